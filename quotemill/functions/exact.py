@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TICKS_PER_UNIT = 10_000
+LAST_KEY = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -41,20 +42,16 @@ class Ratio:
         leading = F.try_divide(scaled, self.denominator).cast("bigint")
         remainder = scaled - leading * self.denominator
         trailing = F.try_divide(remainder * 1_000_000_000_000, self.denominator)
-        return F.struct(
-            leading.isNull().alias("key_missing"),
-            leading.alias("key_high"),
-            (trailing * 1_000_000).cast("bigint").alias("key_low"),
-        )
+        return _sort_key(leading, (trailing * 1_000_000).cast("bigint"))
 
 
 def count_sort_key(count: Column) -> Column:
     """The same kind of key as ``Ratio.sort_key`` for a whole number."""
-    return F.struct(
-        count.isNull().alias("key_missing"),
-        (-count).alias("key_high"),
-        F.lit(0).cast("bigint").alias("key_low"),
-    )
+    return _sort_key(-count, F.lit(0).cast("bigint"))
+
+
+def _sort_key(high: Column, low: Column) -> Column:
+    return F.struct(F.coalesce(high, F.lit(LAST_KEY)).alias("key_high"), low.alias("key_low"))
 
 
 def _in_ticks(amount: Column) -> Column:

@@ -25,6 +25,7 @@ from quotemill.operators.windows import (
     WINDOW,
     Windows,
     merged_totals,
+    only_windows,
     totals,
 )
 
@@ -74,7 +75,7 @@ def report_rows(
     for analysis in analyses:
         rows = analysis.measure(named, analysis.windows)
         if analysis.follows_bar_order:
-            rows = rows.join(well_polled(analysis.windows), "window_end", "left_semi")
+            rows = only_windows(rows, well_polled(analysis.windows))
         reports.append(rows.withColumn("analysis", F.lit(analysis.label)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
 

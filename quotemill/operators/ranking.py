@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.sequences import in_sequence, position
 from quotemill.operators.windows import WINDOW
 
-RANK_ORDER = ("key_missing", "key_high", "key_low", "symbol")
+RANK_ORDER = ("key_high", "key_low", "symbol")
 
 
 def rankable(rows: DataFrame, sort_key: Column, values: Mapping[str, Column]) -> DataFrame:

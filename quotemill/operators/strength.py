@@ -9,14 +9,17 @@ bar is repeated, what is sorted is one row per bar time.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.clock import MINUTES_PER_DAY, minutes
 from quotemill.functions.indicators import gain, loss, rsi, rsi_signal
-from quotemill.operators.windows import MINUTES, WINDOW, Windows, overlapping_days, within_day
+from quotemill.operators.windows import MINUTES, Windows, only_windows, overlapping_days
 
 # An index is published for a time window once it has this many polls.
 MIN_POLLS = 10
 # A bar's own index looks at this many closes.
 TRAILING_CLOSES = 10
 
+SYMBOL_WINDOW = ("symbol", "day_start", "opens")
+
 
 def close_range() -> list[Column]:
     """Aggregates over the typed deliveries of one symbol and bar time."""
@@ -34,17 +37,16 @@ def moves_by_bar_time(bars: DataFrame, windows: Windows) -> DataFrame:
     before the minute is repeated for its windows.
     """
     per_minute = bars.groupBy("symbol", "ts").agg(F.count("*").alias("bar_count"), *close_range())
-    in_time = Window.partitionBy("symbol", "day_start").orderBy("ts")
-    paired = _by_day(per_minute, "ts", windows).withColumns(
-        {"ts_before": F.lag("ts").over(in_time), "before": F.lag("highest_close").over(in_time)}
-    )
-    before_in_window = F.when(F.col("ts_before") >= F.col("window_start"), F.col("before"))
+    in_time = Window.partitionBy("symbol", "day_start").orderBy("minute")
+    before = {f"{name}_before": F.lag(name).over(in_time) for name in ("minute", "highest_close")}
     return (
-        windows.assign(paired, "ts")
-        .where(within_day("window_start"))
-        .groupBy("symbol", "day_start", *WINDOW)
-        .agg(F.sum("bar_count").alias("bar_count"), *_summed_moves(before_in_window))
-        .drop("day_start")
+        _by_day(per_minute, "ts", windows)
+        .withColumns(before)
+        .transform(_in_windows, windows)
+        .withColumn("before", F.expr("IF(minute_before >= opens, highest_close_before, NULL)"))
+        .groupBy(*SYMBOL_WINDOW)
+        .agg(F.sum("bar_count").alias("bar_count"), *_summed_moves())
+        .transform(_with_bounds, windows)
     )
 
 
@@ -54,22 +56,21 @@ def moves_by_arrival(panes: DataFrame, windows: Windows) -> DataFrame:
     Bars arrive out of order, so each window is sorted by itself, on the text of the bar time. The
     panes are shuffled once, and only then repeated for their windows.
     """
-    symbol_window = ("symbol", "day_start", *WINDOW)
-    placed = _by_day(panes, "pane_start", windows).repartition("symbol", "day_start")
-    in_time = Window.partitionBy(*symbol_window).orderBy("bar_time")
+    in_time = Window.partitionBy(*SYMBOL_WINDOW).orderBy("bar_time")
     return (
-        windows.assign(placed, "pane_start")
-        .where(within_day("window_start"))
-        .groupBy(*symbol_window, "bar_time")
+        _by_day(panes, "pane_start", windows)
+        .repartition("symbol", "day_start")
+        .transform(_in_windows, windows)
+        .groupBy(*SYMBOL_WINDOW, "bar_time")
         .agg(
             F.min("lowest_close").alias("lowest_close"),
             F.max("highest_close").alias("highest_close"),
             F.bool_and("all_readable").alias("all_readable"),
         )
         .withColumn("before", F.lag("highest_close").over(in_time))
-        .groupBy(*symbol_window)
-        .agg(*_summed_moves(F.col("before")))
-        .drop("day_start")
+        .groupBy(*SYMBOL_WINDOW)
+        .agg(*_summed_moves())
+        .transform(_with_bounds, windows)
     )
 
 
@@ -102,7 +103,7 @@ def well_polled_windows(
 def published_moves(bars: DataFrame, windows: Windows) -> DataFrame:
     """``moves_by_bar_time`` in the windows that have enough polls for an index."""
     well_polled = well_polled_windows(bars, windows, "ts")
-    return moves_by_bar_time(bars, windows).join(well_polled, "window_end", "left_semi")
+    return only_windows(moves_by_bar_time(bars, windows), well_polled)
 
 
 def with_trailing_rsi(
@@ -124,12 +125,32 @@ def with_trailing_rsi(
 
 
 def _by_day(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """Days with enough overlap to hold the whole of every window that starts in them."""
-    return overlapping_days(rows, time, after=windows.length - 1, origin=windows.origin)
+    """Days that hold the whole of every window starting in them, and each row's ``minute`` there."""
+    days = overlapping_days(rows, time, after=windows.length - 1, origin=windows.origin)
+    return days.withColumn("minute", F.expr(f"CAST({time} - day_start AS bigint) DIV 60"))
+
+
+def _in_windows(days: DataFrame, windows: Windows) -> DataFrame:
+    """Repeat each row for the day's windows around it; a window ``opens`` at a minute of the day.
+
+    Unlike Spark's sliding ``window``, ``explode`` keeps the partitioning by symbol and day, so the
+    repeated rows are never shuffled.
+    """
+    return (
+        days.withColumn("back", F.explode(F.lit(list(range(0, windows.length, windows.step)))))
+        .withColumn("opens", F.expr(f"minute - minute % {windows.step} - back"))
+        .where(f"opens >= 0 AND opens < {MINUTES_PER_DAY} AND minute < opens + {windows.length}")
+    )
+
+
+def _with_bounds(rows: DataFrame, windows: Windows) -> DataFrame:
+    start = F.col("day_start") + minutes(F.col("opens"))
+    bounds = {"window_start": start, "window_end": start + minutes(windows.length)}
+    return rows.withColumns(bounds).drop("day_start", "opens")
 
 
-def _summed_moves(close_before: Column) -> list[Column]:
-    """Sum the step into each close range, unless it opens unreadably, and the rise through it."""
-    step = F.when(F.col("all_readable"), F.col("lowest_close") - close_before)
-    rise = F.col("highest_close") - F.col("lowest_close")
+def _summed_moves() -> list[Column]:
+    """Sum the steps from the close ``before`` into each range, and the rises through the ranges."""
+    step = F.expr("IF(all_readable, lowest_close - before, NULL)")
+    rise = F.expr("highest_close - lowest_close")
     return [F.sum(gain(step) + gain(rise)).alias("gains"), F.sum(loss(step)).alias("losses")]

@@ -35,8 +35,8 @@ class Windows:
     origin: datetime = EPOCH
 
     def __post_init__(self) -> None:
-        if not 0 < self.step <= self.length:
-            raise ValueError(f"step must lie between 1 and the length, not {self.step}")
+        if not 0 < self.step <= self.length or MINUTES_PER_DAY % self.step:
+            raise ValueError(f"the step must divide a day and not exceed the length: {self}")
 
     def counted_from(self, origin: datetime) -> "Windows":
         return replace(self, origin=origin)
@@ -83,6 +83,15 @@ def window_totals(bars: DataFrame, windows: Windows, time: str = "ts") -> DataFr
     return windows.assign(bars, time).groupBy(*WINDOW, "symbol").agg(*totals())
 
 
+def only_windows(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """The aggregated ``rows`` of the windows in ``ends``, which has each ``window_end`` once.
+
+    An inner join on purpose: Spark would push a semi join below the aggregation, and shuffle the
+    rows by window before they are summed up.
+    """
+    return rows.join(ends, "window_end")
+
+
 def longer_bar(order: str) -> list[Column]:
     """Aggregates that join bars, taken by the column ``order``, into one."""
     return [

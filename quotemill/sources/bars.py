@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.readings import PRICE_TYPE, read_bar_time, read_price, read_volume
-from quotemill.sources.tables import read_archive
+from quotemill.sources.tables import on_all_cores, read_archive
 
 PRICES = ("open", "high", "low", "close")
 NUMBERS = (*PRICES, "volume")
@@ -93,4 +93,5 @@ def one_per_minute(bars: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def read_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history: one bar per symbol and minute of the archive."""
-    return final_bars(read_archive(spark, data_dir)).select(*BAR_KEY, *NUMBERS)
+    archive = on_all_cores(read_archive(spark, data_dir), "bar_time")
+    return final_bars(archive).select(*BAR_KEY, *NUMBERS)

@@ -30,6 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread an input of a few splits over the idle cores before it is parsed.
+
+    An input with enough splits of its own, which is any large one, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of earlier polls, with its texts as they were served."""
     return read_table(spark, data_dir, "landed_bars")
@@ -37,12 +46,12 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recently landed poll files, one row per file."""
-    return read_table(spark, data_dir, "poll_files")
+    return on_all_cores(read_table(spark, data_dir, "poll_files"), "poll_id")
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote service's raw answers, one row per request."""
-    return read_table(spark, data_dir, "quote_responses")
+    return on_all_cores(read_table(spark, data_dir, "quote_responses"), "response_id")
 
 
 def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,13 @@ from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars, poll_rows
 from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.carry import Carry
-from quotemill.streaming.runner import CATCH_UP, Schedule, run_in_landing_order, run_streams
+from quotemill.streaming.runner import (
+    CATCH_UP,
+    Schedule,
+    each_batch,
+    run_in_landing_order,
+    run_streams,
+)
 
 
 def stream_rsi_alerts(
@@ -53,7 +59,7 @@ def run_rsi_alerts(
             log.append_batch(alerts, batch_id)
             recent.save(readings.where("is_recent"), batch_id)
 
-    run_streams(output_dir, schedule, alerts=feed.stream(spark).writeStream.foreachBatch(alert))
+    run_streams(output_dir, schedule, alerts=each_batch(feed.stream(spark), alert))
     return log.read().drop("landing_date", "batch_id")
 
 
@@ -134,5 +140,5 @@ def run_silence_alarms(
             ongoing = pauses.where("resumed_at IS NULL")
             last_heard.save(ongoing.withColumn("raised", F.expr("raised OR silent")), batch_id)
 
-    run_streams(output_dir, schedule, alarms=feed.stream(spark).writeStream.foreachBatch(listen))
+    run_streams(output_dir, schedule, alarms=each_batch(feed.stream(spark), listen))
     return alarms.read().drop("alarm_date")

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import folder_stamp, moment
+from quotemill.operators.sizes import rows_per_task
 from quotemill.operators.strength import MIN_POLLS
-from quotemill.operators.windows import TEN_MINUTES_EVERY_ONE, WINDOW_SCHEMA, Windows
+from quotemill.operators.windows import TEN_MINUTES_EVERY_ONE, WINDOW_SCHEMA, Windows, only_windows
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import starts_a_poll
 from quotemill.storage import Table, cached
-from quotemill.streaming.runner import Schedule, running, wait
+from quotemill.streaming.runner import Schedule, each_batch, running, wait
 
 Span = tuple[datetime, datetime]
 
@@ -65,9 +66,8 @@ class ArrivalWindows:
 
     @contextmanager
     def running(self, schedule: Schedule) -> Iterator[StreamingQuery]:
-        writer = self._polls.writeStream.foreachBatch(
-            self._publish_complete if schedule.is_live else self._publish_all
-        )
+        process = self._publish_complete if schedule.is_live else self._publish_all
+        writer = each_batch(self._polls, process)
         with running(writer, self._output_dir, "panes", schedule) as query:
             yield query
         if schedule.is_live and (newest := self._newest_pane or self._find_newest_pane()):
@@ -111,9 +111,12 @@ class ArrivalWindows:
             F.col("pane_start").between(moment(earliest), moment(latest))
         )
         touched_minutes = panes.where(touched).select("pane_start").distinct()
-        due = self._grid.assign(touched_minutes, "pane_start").select("window_end")
+        due = self._grid.assign(touched_minutes, "pane_start").select("window_end").distinct()
         if until:
             due = due.where(F.col("window_end") <= moment(until))
+        # A span lies within one hour, so this bounds the number of due windows.
+        if len(spans) * (60 + self._grid.length) <= rows_per_task(panes.sparkSession):
+            due = F.broadcast(due)
         self._publish(panes, due)
 
     def _find_newest_pane(self, among: Column | None = None) -> datetime | None:
@@ -132,7 +135,7 @@ class WindowTable:
         self._table = Table(spark, path, f"{WINDOW_SCHEMA}, {schema}, hour string", ["hour"])
 
     def save(self, rows: DataFrame, due: DataFrame) -> None:
-        changed = rows.join(due, "window_end", "left_semi")
+        changed = only_windows(rows, due)
         self._table.upsert(changed.withColumn("hour", hour_of("window_start")), self._keys)
 
     def read(self) -> DataFrame:

@@ -22,7 +22,13 @@ from quotemill.sources.polls import poll_bars, poll_rows
 from quotemill.sources.tables import SCHEMAS
 from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.arrival_windows import hour_of
-from quotemill.streaming.runner import CATCH_UP, Schedule, run_in_landing_order, run_streams
+from quotemill.streaming.runner import (
+    CATCH_UP,
+    Schedule,
+    each_batch,
+    run_in_landing_order,
+    run_streams,
+)
 
 DELIVERED_BAR_SCHEMA = f"{BAR_SCHEMA}, poll_id bigint, landed_at timestamp_ntz"
 BOARD_SHARDS = 16
@@ -114,7 +120,7 @@ def run_first_deliveries(
             earlier = passed.read(passed.partitions_of(firsts)).where(F.col("batch_id") < batch_id)
             passed.append_batch(firsts.join(earlier, list(BAR_KEY), "left_anti"), batch_id)
 
-    run_streams(output_dir, schedule, firsts=feed.stream(spark).writeStream.foreachBatch(pass_new))
+    run_streams(output_dir, schedule, firsts=each_batch(feed.stream(spark), pass_new))
     return passed.read().select(*BAR_KEY, *as_doubles(*PRICES), "volume", "poll_id", "landed_at")
 
 

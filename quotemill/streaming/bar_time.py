@@ -29,6 +29,7 @@ from quotemill.streaming.runner import (
     CATCH_UP,
     Schedule,
     checkpoint_folder,
+    each_batch,
     run_in_landing_order,
     run_streams,
 )
@@ -105,7 +106,7 @@ def run_patient_averages(
         output_dir,
         schedule,
         averages=tallies.writeStream.outputMode("append").foreachBatch(publish),
-        set_aside=feed.stream(spark).writeStream.foreachBatch(put_aside),
+        set_aside=each_batch(feed.stream(spark), put_aside),
     )
 
     windows = published.read()
@@ -177,7 +178,7 @@ def run_eager_averages(
                 ledger.append_batch(_as_report(tallies.where("closed_at IS NOT NULL")), batch_id)
                 still_open.save(tallies.where("closed_at IS NULL"), batch_id)
 
-    run_streams(output_dir, schedule, ledger=feed.stream(spark).writeStream.foreachBatch(advance))
+    run_streams(output_dir, schedule, ledger=each_batch(feed.stream(spark), advance))
     entries = ledger.read().unionByName(still_open.latest(), allowMissingColumns=True)
     return _merged(entries, *_losses()).select(
         *WINDOW,

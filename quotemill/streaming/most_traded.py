@@ -12,7 +12,7 @@ from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars
 from quotemill.storage import cached, output_folder
 from quotemill.streaming.carry import Carry
-from quotemill.streaming.runner import CATCH_UP, Schedule, run_streams
+from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 # A count is too low by at most the day's volume / (COUNTERS + 1), which is 0.4% of it.
 COUNTERS = 249
@@ -46,7 +46,7 @@ def run_most_traded(
             counters = _keep_largest(merged.where("symbol IS NOT NULL"))
             summary.save(counters.unionByName(merged.where("symbol IS NULL")), batch_id)
 
-    run_streams(output_dir, schedule, summary=feed.stream(spark).writeStream.foreachBatch(count))
+    run_streams(output_dir, schedule, summary=each_batch(feed.stream(spark), count))
 
     day = Window.partitionBy("landing_date")
     is_total, volume = F.col("symbol").isNull(), F.col("volume")

@@ -8,7 +8,7 @@ from quotemill.functions.indicators import profit, rsi, rsi_signal
 from quotemill.operators.analyses import arrival_panes, pane_totals
 from quotemill.operators.ranking import best_symbol
 from quotemill.operators.strength import moves_by_arrival
-from quotemill.operators.windows import TEN_MINUTES, WINDOW
+from quotemill.operators.windows import TEN_MINUTES, WINDOW, only_windows
 from quotemill.sources.bars import fault, typed_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars, poll_rows
@@ -95,7 +95,7 @@ def run_confirmed_picks(
 
     def publish(panes: DataFrame, due: DataFrame) -> None:
         decisions = _decide(panes.where("symbol IS NOT NULL"))
-        saved.save(decisions.join(well_polled(panes, TEN_MINUTES), "window_end", "left_semi"), due)
+        saved.save(only_windows(decisions, well_polled(panes, TEN_MINUTES)), due)
 
     ArrivalWindows(spark, feed, output_dir, summarize, publish).run(schedule)
     return saved.read().where("qualifier_count > 0")

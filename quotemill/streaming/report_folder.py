@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import folder_stamp
 from quotemill.functions.json_text import MICROSECOND_TIMES
-from quotemill.operators.analyses import Analysis
+from quotemill.operators.analyses import Analysis, metric
 from quotemill.operators.ranking import RANK_ORDER
 from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
+from quotemill.session import setting
 from quotemill.storage import cached, make_folder
 
 
@@ -49,24 +50,30 @@ class ReportFolder:
                 .mode("overwrite")
                 .text(self._path)
             )
-            for analysis in self._analyses:
-                _show(ranked, analysis)
+            self._show(ranked)
 
     def read(self) -> DataFrame:
         values = ", ".join(f"{name} {kind}" for name, kind in self._values.items())
         schema = f"analysis string, {WINDOW_SCHEMA}, symbol string, {values}, rank int"
         reader = self._spark.read.schema(schema).options(**MICROSECOND_TIMES)
-        return reader.json(self._path, recursiveFileLookup=True)
+        # Spark would list the many small folders with one task for each.
+        cores = self._spark.sparkContext.defaultParallelism
+        with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return reader.json(self._path, recursiveFileLookup=True)
 
-
-def _show(ranked: DataFrame, analysis: Analysis) -> None:
-    """Print a line per window with its ``shown_rows`` leading symbols."""
-    value = F.coalesce(F.round(analysis.metric, 4).cast("string"), F.lit("n/a"))
-    entry = F.struct("rank", F.concat_ws(" ", "symbol", value).alias("text"))
-    lines = (
-        ranked.where((F.col("analysis") == analysis.label) & (F.col("rank") <= analysis.shown_rows))
-        .groupBy("window_end")
-        .agg(F.array_join(F.sort_array(F.collect_list(entry))["text"], ", "))
-    )
-    for window_end, leaders in sorted(lines.collect()):
-        print(f"{window_end:%Y-%m-%d %H:%M:%S} UTC  {analysis.title}: {leaders}", flush=True)
+    def _show(self, ranked: DataFrame) -> None:
+        """Print a line per report with its ``shown_rows`` leading symbols."""
+        titles = {each.label: each.title for each in self._analyses}
+        shown_rows = F.coalesce(
+            *[F.when(F.col("analysis") == each.label, each.shown_rows) for each in self._analyses]
+        )
+        value = F.coalesce(metric(self._analyses).cast("decimal(38,4)").cast("string"), F.lit("n/a"))
+        text = F.concat_ws(" ", "symbol", F.regexp_replace(value, r"\.0000$", ""))
+        leaders = F.sort_array(F.collect_list(F.struct("rank", text.alias("text"))))["text"]
+        lines = (
+            ranked.where(F.col("rank") <= shown_rows)
+            .groupBy("window_end", "analysis")
+            .agg(F.array_join(leaders, ", "))
+        )
+        for window_end, label, line in sorted(lines.collect()):
+            print(f"{window_end:%Y-%m-%d %H:%M:%S} UTC  {titles[label]}: {line}", flush=True)

@@ -23,7 +23,7 @@ from quotemill.operators.analyses import (
     metric,
     report_rows,
 )
-from quotemill.operators.windows import WINDOW, Windows
+from quotemill.operators.windows import WINDOW, Windows, only_windows
 from quotemill.plans.ingest.responses import assemble_polls
 from quotemill.sources.bars import typed_bars
 from quotemill.sources.poll_folder import PollFolder
@@ -75,7 +75,7 @@ def report_stream(
 
     def publish(panes: DataFrame, due: DataFrame) -> None:
         rows = report_rows(panes, analyses, lambda windows: well_polled(panes, windows))
-        reports.publish(rows.join(due, "window_end", "left_semi"))
+        reports.publish(only_windows(rows, due))
 
     grid = Windows(max(analysis.windows.length for analysis in analyses), 1, origin)
     return ArrivalWindows(spark, feed, output_dir, summarize, publish, grid), reports

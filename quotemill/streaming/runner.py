@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.clock import moment
 from quotemill.sources.poll_folder import PollFolder
-from quotemill.sources.tables import read_polls
+from quotemill.sources.tables import on_all_cores, read_polls
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,13 @@ LIVE = Schedule(every_seconds=60, run_seconds=1810)
 StreamJob = Callable[[SparkSession, PollFolder, str], DataFrame]
 
 
+def each_batch(polls: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch of polls, and its id, to ``process``."""
+    return polls.writeStream.foreachBatch(
+        lambda batch, batch_id: process(on_all_cores(batch, "poll_id"), batch_id)
+    )
+
+
 def run_streams(output_dir: str, schedule: Schedule, **writers: DataStreamWriter) -> None:
     """Run streams side by side to the end of the schedule. Keywords name their checkpoints."""
     with ExitStack() as stack:
