@@ -3,7 +3,8 @@
 Arrival times are UTC; bar times are the exchange's wall clock.
 """
 
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ SESSION_CLOSE = 16 * 60
 EPOCH = datetime(1970, 1, 1)
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal; ``lit`` would tie the value to a time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -78,3 +83,16 @@ def in_session(exchange_time: Column) -> Column:
 def folder_stamp(time: Column) -> Column:
     """``yyyy-MM-dd_HH-mm-ss``; ``date_format`` would pass through the session's time zone."""
     return F.translate(F.substring(time.cast("string"), 1, 19), " :", "_-")
+
+
+def hour_stamp(column: str) -> Column:
+    """``yyyy-MM-dd_HH``, the name of an hourly partition."""
+    return F.substring(folder_stamp(F.col(column)), 1, 13)
+
+
+def hour_stamps(first: datetime, last: datetime) -> Iterator[str]:
+    """Every ``hour_stamp`` from one time to another."""
+    hour = first.replace(minute=0, second=0, microsecond=0)
+    while hour <= last:
+        yield hour.isoformat("_", "hours")
+        hour += timedelta(hours=1)
