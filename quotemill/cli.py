@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, query):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        command.add_argument("--save", type=_folder, metavar="DIR", help="a new folder for all rows")
+        command.add_argument("--save", type=_folder, metavar="DIR", help="new folder for all rows")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     commands.add_parser("list", help="name all jobs").set_defaults(command=_list)

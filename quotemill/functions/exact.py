@@ -1,10 +1,12 @@
 """Exact quotients, so that ties and signs never depend on floating-point rounding."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Prices have four decimals; a tick is one unit of the last.
 TICKS_PER_UNIT = 10_000
 LAST_KEY = 2**63 - 1
 
@@ -27,7 +29,7 @@ class Ratio:
 
     def value(self) -> Column:
         """The quotient as a double. Whole numbers are divided, so it is rounded only once."""
-        return F.try_divide(_in_ticks(self.numerator), _in_ticks(self.denominator))
+        return F.try_divide(_whole_double(self.numerator), _whole_double(self.denominator))
 
     def sign(self) -> Column:
         return F.signum(self.numerator)
@@ -50,9 +52,18 @@ def count_sort_key(count: Column) -> Column:
     return _sort_key(-count, F.lit(0).cast("bigint"))
 
 
+def to_ticks(price: Column) -> Column:
+    """A price as a whole number, which Spark sorts and adds several times faster than a decimal."""
+    return (price * TICKS_PER_UNIT).cast("bigint")
+
+
+def from_ticks(ticks: Column) -> Column:
+    return ticks * F.lit(Decimal(1) / TICKS_PER_UNIT)
+
+
 def _sort_key(high: Column, low: Column) -> Column:
     return F.struct(F.coalesce(high, F.lit(LAST_KEY)).alias("key_high"), low.alias("key_low"))
 
 
-def _in_ticks(amount: Column) -> Column:
+def _whole_double(amount: Column) -> Column:
     return F.rint(amount.cast("double") * TICKS_PER_UNIT)

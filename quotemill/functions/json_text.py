@@ -12,11 +12,14 @@ def parse_whole(text: Column, schema: str) -> Column:
     """Parse ``text`` as ``schema``; null if it is cut off, has a tail or has another shape.
 
     On its own ``from_json`` stops after the first value and takes an object for an array of one.
-    Here the text is a member of a wrapper object whose last member repeats the text's length:
-    the parser gets that far only if the text was exactly one value.
+    Here the text is the only element of an array, in a wrapper whose last member repeats the
+    text's length: the parser gets that far only if the text was exactly one value.
     """
     length = F.octet_length(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"length":'), length, F.lit("}"))
-    parsed = F.from_json(wrapped, f"array<struct<value:{schema},length:int>>", STANDARD_JSON)
-    complete = F.filter(parsed, lambda wrapper: wrapper["length"] == length)
-    return F.get(complete, 0)["value"]
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"length":'), length, F.lit("}"))
+    wrapper_schema = f"array<struct<values:array<{schema}>,length:int>>"
+    complete = F.filter(
+        F.from_json(wrapped, wrapper_schema, STANDARD_JSON),
+        lambda wrapper: (wrapper["length"] == length) & (F.size(wrapper["values"]) == 1),
+    )
+    return F.get(F.get(complete, 0)["values"], 0)

@@ -24,3 +24,12 @@ def read_volume(text: Column) -> Column:
 def read_bar_time(text: Column) -> Column:
     """A whole minute that exists in the calendar, on the exchange's wall clock."""
     return F.when(text.rlike(BAR_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, for ``withColumn``, where it is costly and later filters will look at it.
+
+    Spark pushes a filter below a projection by parsing the text again for each mention of it,
+    which can triple the cost of a scan. It can't do that to the output of an ``explode``.
+    """
+    return F.explode(F.array(value))

@@ -4,10 +4,12 @@ All four work from *panes*: what arrived for a symbol in one minute, summed up.
 in any order, so the live job and the batch replay share this code and agree with each other.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,6 @@ from quotemill.operators.windows import (
     WINDOW,
     Windows,
     merged_totals,
-    only_windows,
     totals,
 )
 
@@ -39,15 +40,20 @@ class Analysis:
     label: str
     title: str
     windows: Windows
-    measure: Callable[[DataFrame, Windows], DataFrame]
-    values: Mapping[str, str]  # the report's columns and their types
+    values: Callable[[], Mapping[str, Column]]  # the report's columns
     metric: str  # the one by which symbols are ranked
+    sort_key: Callable[[], Column]  # its exact order
     shown_rows: int
+    value_type: str = "double"
     follows_bar_order: bool = False  # it needs panes per bar time, and windows with enough polls
 
     def counted_from(self, origin: datetime) -> "Analysis":
         return replace(self, windows=self.windows.counted_from(origin))
 
+    def in_own_rows(self, value: Column | int) -> Column:
+        """``value`` in the rows of this analysis, and null in those of others."""
+        return F.when(F.col("analysis") == self.label, value)
+
 
 def arrival_panes(
     bars: DataFrame, by: Sequence[str], *extras: Column, origin: datetime = EPOCH
@@ -70,14 +76,20 @@ def report_rows(
     The values of other analyses are null. ``well_polled`` gives the ``window_end`` of the windows
     that have enough polls for a strength index.
     """
+    alike = defaultdict(list)
+    for analysis in analyses:
+        alike[analysis.follows_bar_order, replace(analysis.windows, step=1)].append(analysis)
     named = panes.where("symbol IS NOT NULL")
-    reports = []
+    parts = [_measure_together(named, group) for group in alike.values()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    # Joining after the union shuffles all rows by window once, for this and for their ranking.
     for analysis in analyses:
-        rows = analysis.measure(named, analysis.windows)
         if analysis.follows_bar_order:
-            rows = only_windows(rows, well_polled(analysis.windows))
-        reports.append(rows.withColumn("analysis", F.lit(analysis.label)))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+            ready = well_polled(analysis.windows).withColumn("ready", F.lit(True))
+            rows = rows.join(ready.hint("shuffle_hash"), "window_end", "left")
+            rows = rows.where(F.col("ready") | (F.col("analysis") != analysis.label)).drop("ready")
+    return rows
 
 
 def metric(analyses: Sequence[Analysis]) -> Column:
@@ -85,49 +97,49 @@ def metric(analyses: Sequence[Analysis]) -> Column:
     return F.coalesce(*[F.col(each.metric).cast("double") for each in analyses]).alias("metric")
 
 
-def _moving_averages(panes: DataFrame, windows: Windows) -> DataFrame:
-    values = {"avg_closing_price": mean_close().value()}
-    return rankable(pane_totals(panes, windows), mean_close().sort_key(), values)
-
-
-def _profits(panes: DataFrame, windows: Windows) -> DataFrame:
-    return rankable(pane_totals(panes, windows), profit().sort_key(), profit_values())
-
-
-def _strengths(panes: DataFrame, windows: Windows) -> DataFrame:
-    return rankable(moves_by_arrival(panes, windows), rsi().sort_key(), {"rsi": rsi().value()})
-
+def _measure_together(panes: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
+    """Analyses that need the same sums over windows of the same length share one aggregation."""
+    first = analyses[0]
+    windows = replace(first.windows, step=gcd(*[each.windows.step for each in analyses]))
+    measure = moves_by_arrival if first.follows_bar_order else pane_totals
+    rows = measure(panes, windows)
+    if len(analyses) == 1:
+        return rankable(rows, first.sort_key(), {"analysis": F.lit(first.label), **first.values()})
 
-def _volumes(panes: DataFrame, windows: Windows) -> DataFrame:
-    volume = F.col("total_volume")
-    return rankable(pane_totals(panes, windows), count_sort_key(volume), {"total_volume": volume})
+    labels = [F.when(each.windows.start_at("window_start"), each.label) for each in analyses]
+    rows = rows.withColumn("analysis", F.explode(F.array(*labels)))
+    values = {"analysis": F.col("analysis")}
+    for each in analyses:
+        values |= {name: each.in_own_rows(value) for name, value in each.values().items()}
+    sort_key = F.coalesce(*[each.in_own_rows(each.sort_key()) for each in analyses])
+    return rankable(rows.where("analysis IS NOT NULL"), sort_key, values)
 
 
 SMA = Analysis(
     label="sma",
     title="Average closing price",
     windows=TEN_MINUTES_EVERY_FIVE,
-    measure=_moving_averages,
-    values={"avg_closing_price": "double"},
+    values=lambda: {"avg_closing_price": mean_close().value()},
     metric="avg_closing_price",
+    sort_key=lambda: mean_close().sort_key(),
     shown_rows=LEADING_ROWS,
 )
 PROFIT = Analysis(
     label="mps",
     title="Most profitable stock",
     windows=TEN_MINUTES_EVERY_FIVE,
-    measure=_profits,
-    values={"avg_close": "double", "avg_open": "double", "profit": "double"},
+    values=profit_values,
     metric="profit",
+    sort_key=lambda: profit().sort_key(),
     shown_rows=1,
 )
 RSI = Analysis(
     label="rsi",
     title="Relative strength",
     windows=TEN_MINUTES_EVERY_ONE,
-    measure=_strengths,
-    values={"rsi": "double"},
+    values=lambda: {"rsi": rsi().value()},
     metric="rsi",
+    sort_key=lambda: rsi().sort_key(),
     shown_rows=LEADING_ROWS,
     follows_bar_order=True,
 )
@@ -135,9 +147,10 @@ VOLUME = Analysis(
     label="hvt",
     title="Stock to buy, by volume",
     windows=TEN_MINUTES,
-    measure=_volumes,
-    values={"total_volume": "bigint"},
+    values=lambda: {"total_volume": F.col("total_volume")},
     metric="total_volume",
+    sort_key=lambda: count_sort_key(F.col("total_volume")),
     shown_rows=1,
+    value_type="bigint",
 )
 ALL_ANALYSES = (SMA, PROFIT, RSI, VOLUME)

@@ -1,14 +1,15 @@
 """A join that stays balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.sizes import rows_per_task
+from quotemill.operators.sizes import hot_group_sizes, rows_per_task
 
-# Any further key holds less than a thousandth of the rows and is joined without salt.
-MOST_SALTED_KEYS = 1000
+# Lanes reach tasks by hash, so it takes a few per task to fill them evenly. More would be waste.
+LANES_PER_TASK = 4
 
 
 def salted_join(
@@ -33,10 +34,13 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     rows_per_lane = max(1, rows_per_task(rows.sparkSession) // fan_out)
-    lanes_by_hash = _hot_keys(rows if sized_by is None else sized_by, key, rows_per_lane)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [key, *also_on]
-    if lanes_by_hash:
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in lanes_by_hash.items())
+    if sizes := hot_group_sizes(rows if sized_by is None else sized_by, [key], rows_per_lane):
+        entries = ", ".join(
+            f"{key_hash}L, {min(ceil(size / rows_per_lane), tasks * LANES_PER_TASK)}"
+            for key_hash, size in sizes.items()
+        )
         lanes = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
         # Content and input partition decide the lane: a retried task sends its rows the same way.
         salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -45,17 +49,5 @@ def salted_join(
         keys.append("lane")
     if fan_out > 1:
         # Left alone, Spark would size the tasks by the small input instead of the large output.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartition(tasks, *keys)
     return rows.join(lookup, keys, how).drop("lane")
-
-
-def _hot_keys(rows: DataFrame, key: str, rows_per_lane: int) -> dict[int, int]:
-    """The number of lanes for the hash of each key that needs more than one."""
-    hot = (
-        rows.groupBy(F.xxhash64(key).alias("key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("lanes"))
-        .where("lanes > 1")
-        .orderBy(F.desc("lanes"))
-    )
-    return {row.key_hash: row.lanes for row in hot.take(MOST_SALTED_KEYS)}

@@ -12,17 +12,17 @@ RANK_ORDER = ("key_high", "key_low", "symbol")
 
 
 def rankable(rows: DataFrame, sort_key: Column, values: Mapping[str, Column]) -> DataFrame:
-    """Each window and symbol with its ``values``, and the sort key as the columns of ``RANK_ORDER``."""
+    """Each window and symbol with its ``values``, and the columns of ``RANK_ORDER``."""
     named = [value.alias(name) for name, value in values.items()]
     keyed = rows.select(*WINDOW, "symbol", *named, sort_key.alias("sort_key"))
     return keyed.select("*", "sort_key.*").drop("sort_key")
 
 
 def rank_symbols(
-    rows: DataFrame, symbol_count: int, by: Sequence[str] = ("window_end",)
+    rows: DataFrame, many_symbols: bool, by: Sequence[str] = ("window_end",)
 ) -> DataFrame:
-    """Add ``rank`` to ``rankable`` rows. A window with many symbols is ranked in slices."""
-    ranked = in_sequence(rows, by, RANK_ORDER, symbol_count, {"rank": position()})
+    """Add ``rank`` to ``rankable`` rows. With ``many_symbols``, windows are ranked in slices."""
+    ranked = in_sequence(rows, by, RANK_ORDER, {"rank": position()}, many_symbols)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

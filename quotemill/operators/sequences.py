@@ -2,8 +2,8 @@
 
 A Spark window function sorts each group in one task. That is the best plan while groups are
 small and a hopeless one when a symbol, poller or time window holds a third of the data. So
-``in_sequence`` is told the size of the longest group, and beyond a limit it cuts the groups into
-ordered slices, works on the slices in parallel and passes one value from each slice to the next.
+``in_sequence`` is told which groups are hot. It cuts those into ordered slices, works on the slices
+in parallel and passes one value from each slice to the next.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.operators.sizes import rows_per_task
+from quotemill.operators.sizes import HotRows, hot_rows_apart
 from quotemill.storage import materialize
 
 
@@ -31,7 +31,7 @@ def position() -> Step:
     return Step(
         local=lambda order: F.row_number().over(order).cast("bigint"),
         summary=F.count("*"),
-        carry=lambda summary, slices: F.sum(summary).over(_earlier(slices)),
+        carry=lambda summary, slices: F.sum(summary).over(earlier(slices)),
         combine=lambda local, carry, _: local + F.coalesce(carry, F.lit(0)),
     )
 
@@ -41,7 +41,7 @@ def running_sum(column: str) -> Step:
     return Step(
         local=lambda order: F.sum(column).over(so_far(order)),
         summary=F.sum(column),
-        carry=lambda summary, slices: F.sum(summary).over(_earlier(slices)),
+        carry=lambda summary, slices: F.sum(summary).over(earlier(slices)),
         combine=lambda local, carry, _: local + F.coalesce(carry, F.lit(0)),
     )
 
@@ -80,25 +80,28 @@ def in_sequence(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    longest: int,
     steps: Mapping[str, Step],
+    hot: HotRows,
 ) -> DataFrame:
     """Add a column for each of ``steps``, taking every group's rows in ascending ``order``.
 
-    ``longest`` is a bound on the rows of one group, best measured on cheap raw columns. It picks
-    the plan and has no effect on the result.
+    ``hot`` must be the same for all rows of a group. It has no effect on the result.
     """
-    if longest > rows_per_task(rows.sparkSession):
-        return _in_slices(rows, by, order, steps)
-    whole_group = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumns({name: step.local(whole_group) for name, step in steps.items()})
+
+    def apply(part: DataFrame, is_hot: bool) -> DataFrame:
+        if is_hot:
+            return _in_slices(part, by, order, steps)
+        whole_group = Window.partitionBy(*by).orderBy(*order)
+        return part.withColumns({name: step.local(whole_group) for name, step in steps.items()})
+
+    return hot_rows_apart(rows, hot, apply)
 
 
 def so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _earlier(order: WindowSpec) -> WindowSpec:
+def earlier(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -112,7 +115,7 @@ def _running_extreme(
     return Step(
         local=lambda order: of_rows(column).over(so_far(order)),
         summary=of_rows(column),
-        carry=lambda summary, slices: of_rows(summary).over(_earlier(slices)),
+        carry=lambda summary, slices: of_rows(summary).over(earlier(slices)),
         combine=lambda local, carry, _: of_two(local, carry),
     )
 

@@ -1,22 +1,50 @@
-"""Size checks that choose between a plain plan and one that splits hot groups."""
+"""Size checks that choose between a plain plan and one that splits hot groups.
 
-from pyspark.sql import DataFrame, SparkSession
+They read only the columns they are given, so they are best run on raw rows, before any parsing.
+What they find picks a plan and never changes a result.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.quotemill.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+# Any further group holds less than a thousandth of the rows and takes the plain plan.
+MOST_HOT_GROUPS = 1000
+
+# The rows that need the plan for hot groups: those that meet a condition, or all, or none.
+HotRows = Column | bool
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task should have to work through."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def largest_group(rows: DataFrame, *keys: str) -> int:
-    """How many rows the most frequent key has. Only the key columns are read."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def has_many_values(rows: DataFrame, column: str) -> bool:
+    """Whether a group with one row per value of ``column`` would be too much for a task."""
+    return rows.agg(F.approx_count_distinct(column)).first()[0] > rows_per_task(rows.sparkSession)
+
+
+def hot_group_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
+    """The largest groups with more than ``limit`` rows: their sizes, by the hash of their keys."""
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    return dict(sizes.orderBy(F.desc("count")).take(MOST_HOT_GROUPS))
+
+
+def in_hot_group(rows: DataFrame, *keys: str) -> HotRows:
+    """A condition on ``keys`` that holds for the groups of ``rows`` too large for one task."""
+    hashes = hot_group_sizes(rows.dropna(subset=list(keys)), keys, rows_per_task(rows.sparkSession))
+    return F.xxhash64(*keys).isin(list(hashes)) if hashes else False
 
 
-def distinct_values(rows: DataFrame, column: str) -> int:
-    """Roughly how many different values a column has. Only that column is read."""
-    return rows.agg(F.approx_count_distinct(column)).first()[0]
+def hot_rows_apart(
+    rows: DataFrame, hot: HotRows, work: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``work(rows, are_hot)`` so that only the hot rows pay for the costlier plan."""
+    if isinstance(hot, bool):
+        return work(rows, hot)
+    return work(rows.where(~hot), False).unionByName(work(rows.where(hot), True))

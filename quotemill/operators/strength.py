@@ -6,19 +6,26 @@ highest, and can be reduced to that range before anything is shuffled or sorted.
 bar is repeated, what is sorted is one row per bar time.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import MINUTES_PER_DAY, minutes
+from quotemill.functions.clock import minutes
+from quotemill.functions.exact import from_ticks, to_ticks
 from quotemill.functions.indicators import gain, loss, rsi, rsi_signal
-from quotemill.operators.windows import MINUTES, Windows, only_windows, overlapping_days
+from quotemill.operators.sequences import earlier
+from quotemill.operators.windows import MINUTES, Windows, only_windows
 
 # An index is published for a time window once it has this many polls.
 MIN_POLLS = 10
 # A bar's own index looks at this many closes.
 TRAILING_CLOSES = 10
 
-SYMBOL_WINDOW = ("symbol", "day_start", "opens")
+# At most this many overlapping windows are worked out side by side, from one sort.
+WINDOWS_PER_BLOCK = 10
+# Stands in for an unreadable close among prices in ticks, and sorts before all of them.
+UNREADABLE = -(10**18)
 
 
 def close_range() -> list[Column]:
@@ -31,47 +38,14 @@ def close_range() -> list[Column]:
 
 
 def moves_by_bar_time(bars: DataFrame, windows: Windows) -> DataFrame:
-    """``gains``, ``losses`` and ``bar_count`` per symbol and window on ``ts``, from dated bars.
-
-    A minute has the same predecessor in every window that holds both, so it is looked up once,
-    before the minute is repeated for its windows.
-    """
-    per_minute = bars.groupBy("symbol", "ts").agg(F.count("*").alias("bar_count"), *close_range())
-    in_time = Window.partitionBy("symbol", "day_start").orderBy("minute")
-    before = {f"{name}_before": F.lag(name).over(in_time) for name in ("minute", "highest_close")}
-    return (
-        _by_day(per_minute, "ts", windows)
-        .withColumns(before)
-        .transform(_in_windows, windows)
-        .withColumn("before", F.expr("IF(minute_before >= opens, highest_close_before, NULL)"))
-        .groupBy(*SYMBOL_WINDOW)
-        .agg(F.sum("bar_count").alias("bar_count"), *_summed_moves())
-        .transform(_with_bounds, windows)
-    )
+    """``gains``, ``losses`` and ``bar_count`` per symbol and window on ``ts``, from dated bars."""
+    ranges = bars.groupBy("symbol", "ts").agg(F.count("*").alias("bar_count"), *close_range())
+    return _window_moves(ranges, windows, time="ts", order="ts")
 
 
 def moves_by_arrival(panes: DataFrame, windows: Windows) -> DataFrame:
-    """``gains`` and ``losses`` per symbol and window, from arrival panes with a ``close_range``.
-
-    Bars arrive out of order, so each window is sorted by itself, on the text of the bar time. The
-    panes are shuffled once, and only then repeated for their windows.
-    """
-    in_time = Window.partitionBy(*SYMBOL_WINDOW).orderBy("bar_time")
-    return (
-        _by_day(panes, "pane_start", windows)
-        .repartition("symbol", "day_start")
-        .transform(_in_windows, windows)
-        .groupBy(*SYMBOL_WINDOW, "bar_time")
-        .agg(
-            F.min("lowest_close").alias("lowest_close"),
-            F.max("highest_close").alias("highest_close"),
-            F.bool_and("all_readable").alias("all_readable"),
-        )
-        .withColumn("before", F.lag("highest_close").over(in_time))
-        .groupBy(*SYMBOL_WINDOW)
-        .agg(*_summed_moves())
-        .transform(_with_bounds, windows)
-    )
+    """The same per window of arrival, from panes. Bars go by the raw text of their time."""
+    return _window_moves(panes, windows, time="pane_start", order="bar_time")
 
 
 def well_polled_windows(
@@ -109,7 +83,7 @@ def published_moves(bars: DataFrame, windows: Windows) -> DataFrame:
 def with_trailing_rsi(
     bars: DataFrame, in_time: WindowSpec, closes: int = TRAILING_CLOSES
 ) -> DataFrame:
-    """Add the ``rsi`` and ``signal`` of each bar's last ``closes`` closes; null until it has them."""
+    """Add ``rsi`` and ``signal`` over each bar's last ``closes`` closes; null until it has them."""
     recent = in_time.rowsBetween(2 - closes, Window.currentRow)
     ready = F.row_number().over(in_time) >= closes
     moves = {
@@ -124,33 +98,61 @@ def with_trailing_rsi(
     )
 
 
-def _by_day(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """Days that hold the whole of every window starting in them, and each row's ``minute`` there."""
-    days = overlapping_days(rows, time, after=windows.length - 1, origin=windows.origin)
-    return days.withColumn("minute", F.expr(f"CAST({time} - day_start AS bigint) DIV 60"))
-
-
-def _in_windows(days: DataFrame, windows: Windows) -> DataFrame:
-    """Repeat each row for the day's windows around it; a window ``opens`` at a minute of the day.
+def _window_moves(ranges: DataFrame, windows: Windows, time: str, order: str) -> DataFrame:
+    """Sum up the moves between neighbouring closes within each window.
 
-    Unlike Spark's sliding ``window``, ``explode`` keeps the partitioning by symbol and day, so the
-    repeated rows are never shuffled.
+    Repeating each close for its ten windows would mean sorting ten times the rows. Instead, windows
+    that follow one another form a block, which is sorted once and has a column for each of them.
     """
+    count = min(ceil(windows.length / windows.step), WINDOWS_PER_BLOCK)
+    offsets = range(0, count * windows.step, windows.step)
+    blocks = Windows(offsets[-1] + windows.length, count * windows.step, windows.origin)
+    before = earlier(Window.partitionBy("symbol", "block_start").orderBy(order, "close"))
+
+    predecessors, sums = {}, []
+    for offset in offsets:
+        inside = f"minute >= {offset} AND minute < {offset + windows.length}"
+        previous = f"previous_{offset}"
+        predecessors[previous] = F.last(F.expr(f"IF({inside}, close, NULL)"), True).over(before)
+        readable = f"least(close, {previous}) > {UNREADABLE}"
+        change = F.expr(f"IF({inside} AND {readable}, close - {previous}, 0)")
+        sums.append(
+            F.struct(
+                F.lit(offset).alias("offset"),
+                F.sum(F.expr(f"IF({inside}, bar_count, 0)")).alias("bar_count"),
+                F.sum(gain(change)).alias("gains"),
+                F.sum(loss(change)).alias("losses"),
+            )
+        )
+
+    start = F.col("block_start") + minutes(F.col("offset"))
     return (
-        days.withColumn("back", F.explode(F.lit(list(range(0, windows.length, windows.step)))))
-        .withColumn("opens", F.expr(f"minute - minute % {windows.step} - back"))
-        .where(f"opens >= 0 AND opens < {MINUTES_PER_DAY} AND minute < opens + {windows.length}")
+        blocks.assign(_turning_points(ranges), time, "block")
+        .withColumn("minute", F.expr(f"CAST({time} - block_start AS bigint) DIV 60"))
+        .withColumns(predecessors)
+        .groupBy("symbol", "block_start")
+        .agg(F.array(*sums).alias("windows"))
+        .select("symbol", "block_start", F.inline_outer("windows"))
+        .where("bar_count > 0")
+        .select(
+            start.alias("window_start"),
+            (start + minutes(windows.length)).alias("window_end"),
+            "symbol",
+            "bar_count",
+            *[from_ticks(F.col(name)).alias(name) for name in ("gains", "losses")],
+        )
     )
 
 
-def _with_bounds(rows: DataFrame, windows: Windows) -> DataFrame:
-    start = F.col("day_start") + minutes(F.col("opens"))
-    bounds = {"window_start": start, "window_end": start + minutes(windows.length)}
-    return rows.withColumns(bounds).drop("day_start", "opens")
-
-
-def _summed_moves() -> list[Column]:
-    """Sum the steps from the close ``before`` into each range, and the rises through the ranges."""
-    step = F.expr("IF(all_readable, lowest_close - before, NULL)")
-    rise = F.expr("highest_close - lowest_close")
-    return [F.sum(gain(step) + gain(rise)).alias("gains"), F.sum(loss(step)).alias("losses")]
+def _turning_points(ranges: DataFrame) -> DataFrame:
+    """Each ``close_range`` as the one to three closes that stand for it; the first has its bars."""
+    ends = {"low": to_ticks(F.col("lowest_close")), "high": to_ticks(F.col("highest_close"))}
+    points = f"""
+        stack(3,
+            IF(all_readable, low, {UNREADABLE}), bars,
+            IF(all_readable, NULL, low), 0L,
+            IF(high > low, high, NULL), 0L
+        ) AS (close, bar_count)
+    """
+    with_ends = ranges.withColumns(ends).withColumnRenamed("bar_count", "bars")
+    return with_ends.selectExpr("*", points).where("close IS NOT NULL")

@@ -7,7 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import EPOCH, MINUTES_PER_DAY, date_of, minutes
+from quotemill.functions.clock import (
+    EPOCH,
+    MINUTES_PER_DAY,
+    date_of,
+    minutes,
+    moment,
+    seconds_between,
+)
 
 WINDOW = ("window_start", "window_end")
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
@@ -27,7 +34,8 @@ TOTALS = {
 class Windows:
     """Windows of ``length`` minutes, one starting every ``step`` minutes from ``origin``.
 
-    A window includes its start and excludes its end. By default they follow the clock.
+    A window includes its start and excludes its end. With the default origin, a step that divides
+    a day follows the clock.
     """
 
     length: int
@@ -35,12 +43,16 @@ class Windows:
     origin: datetime = EPOCH
 
     def __post_init__(self) -> None:
-        if not 0 < self.step <= self.length or MINUTES_PER_DAY % self.step:
-            raise ValueError(f"the step must divide a day and not exceed the length: {self}")
+        if not 0 < self.step <= self.length:
+            raise ValueError(f"the step must be positive and not exceed the length: {self}")
 
     def counted_from(self, origin: datetime) -> "Windows":
         return replace(self, origin=origin)
 
+    def start_at(self, time: str) -> Column:
+        """Whether one of these windows starts at ``time``."""
+        return seconds_between(moment(self.origin), F.col(time)) % (self.step * 60) == 0
+
     def spans(self, time: str) -> Column:
         """These windows as Spark's ``window`` column."""
         offset = (self.origin - EPOCH) % timedelta(minutes=self.step) // timedelta(microseconds=1)
@@ -49,7 +61,7 @@ class Windows:
         )
 
     def assign(self, rows: DataFrame, time: str, name: str = "window") -> DataFrame:
-        """Repeat each row for every window around ``time``, as ``<name>_start``/``<name>_end``."""
+        """Repeat each row for every window around ``time``: ``<name>_start``, ``<name>_end``."""
         bounds = {f"{name}_start": F.col("span.start"), f"{name}_end": F.col("span.end")}
         return rows.withColumn("span", self.spans(time)).withColumns(bounds).drop("span")
 
@@ -87,9 +99,9 @@ def only_windows(rows: DataFrame, ends: DataFrame) -> DataFrame:
     """The aggregated ``rows`` of the windows in ``ends``, which has each ``window_end`` once.
 
     An inner join on purpose: Spark would push a semi join below the aggregation, and shuffle the
-    rows by window before they are summed up.
+    rows by window before they are summed up. A ranking that follows reuses the join's shuffle.
     """
-    return rows.join(ends, "window_end")
+    return rows.join(ends.hint("shuffle_hash"), "window_end")
 
 
 def longer_bar(order: str) -> list[Column]:
@@ -121,16 +133,14 @@ def with_next_window(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def overlapping_days(
-    rows: DataFrame, time: str, before: int = 0, after: int = 0, origin: datetime = EPOCH
-) -> DataFrame:
+def overlapping_days(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
     """Cut a history into days that also hold copies of the ``before``/``after`` minutes around.
 
     Work that looks only so far can then run per symbol and ``day_start`` rather than over a
     symbol's whole history. ``within_day`` tells the day's own rows from the copies.
     """
     days = Windows(
-        before + MINUTES_PER_DAY + after, MINUTES_PER_DAY, origin - timedelta(minutes=before)
+        before + MINUTES_PER_DAY + after, MINUTES_PER_DAY, EPOCH - timedelta(minutes=before)
     )
     placed = days.assign(rows, time, "day").drop("day_end")
     return placed.withColumn("day_start", F.col("day_start") + minutes(before))

@@ -14,7 +14,6 @@ from quotemill.sources.bars import (
     NUMBERS,
     dated_bars,
     final_bars,
-    keep_parsed,
     read_final_bars,
     valid_bars,
 )
@@ -84,7 +83,7 @@ def arrival_vs_bar_time_sma(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_clocks(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> DataFrame:
     """Each bar is placed twice on the exchange's clock, so one aggregation gives both sides."""
     clocks = {"arrival": to_exchange_time(F.col("landed_at")), "bar_time": F.col("ts")}
-    placed = keep_parsed(dated_bars(raw), F.col("close").isNotNull()).select(
+    placed = dated_bars(raw).select(
         "symbol", "close", F.posexplode(F.array(*clocks.values())).alias("clock", "time")
     )
     sides = []
@@ -96,6 +95,7 @@ def compare_clocks(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) ->
         windows.assign(placed, "time")
         .groupBy(*WINDOW, "symbol")
         .agg(*sides)
+        .where("arrival_count + bar_time_count > 0")
         .select(
             *WINDOW,
             "symbol",

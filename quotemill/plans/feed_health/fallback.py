@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import delay_seconds
+from quotemill.functions.readings import computed_once
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sequences import in_sequence, running_max
-from quotemill.operators.sizes import largest_group
-from quotemill.sources.bars import DELIVERY_ORDER, keep_parsed, valid_bars
+from quotemill.operators.sizes import in_hot_group
+from quotemill.sources.bars import DELIVERY_ORDER, valid_bars
 from quotemill.sources.responses import parse_responses
 from quotemill.sources.tables import read_archive, read_responses
 from quotemill.storage import materialize
 
 
 def last_known_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request that brought no bar, the newest close that the archive had at that moment."""
-    failed = keep_parsed(parse_responses(read_responses(spark, data_dir)), F.expr("outcome <> 'bar'"))
+    """For each request that brought no bar, the newest close that the archive had just then."""
+    answers = parse_responses(read_responses(spark, data_dir))
+    failed = answers.withColumn("failed", computed_once(F.col("outcome") != "bar")).where("failed")
     requests = materialize(failed.select("response_id", "symbol", "fetched_at"))
     return closes_as_of(requests, read_archive(spark, data_dir))
 
@@ -31,20 +33,17 @@ def closes_as_of(requests: DataFrame, raw: DataFrame) -> DataFrame:
     deliveries = (
         valid_bars(asked_for)
         .where(delay_seconds() >= 0)
-        .select(
-            "symbol",
-            F.col("landed_at").alias("moment"),
-            F.struct("ts", *DELIVERY_ORDER, "close").alias("bar"),
-        )
+        .groupBy("symbol", F.col("landed_at").alias("moment"))
+        .agg(F.max(F.struct("ts", *DELIVERY_ORDER, "close")).alias("bar"))
     )
     timeline = deliveries.unionByName(
         requests.withColumnRenamed("fetched_at", "moment"), allowMissingColumns=True
     )
-    longest = largest_group(raw.select("symbol").union(requests.select("symbol")), "symbol")
+    hot = in_hot_group(raw.select("symbol").union(requests.select("symbol")), "symbol")
     # Deliveries have no response_id, which sorts them before a request of the same moment.
     order = ["moment", "response_id"]
     return (
-        in_sequence(timeline, ["symbol"], order, longest, {"known": running_max("bar")})
+        in_sequence(timeline, ["symbol"], order, {"known": running_max("bar")}, hot)
         .where("response_id IS NOT NULL")
         .select(
             "response_id",

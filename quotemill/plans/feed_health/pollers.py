@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, delay_seconds, seconds_between
+from quotemill.functions.readings import computed_once
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sequences import (
     group_sum,
@@ -13,10 +14,10 @@ from quotemill.operators.sequences import (
     running_sum,
     so_far,
 )
-from quotemill.operators.sizes import largest_group
+from quotemill.operators.sizes import in_hot_group
 from quotemill.operators.strength import MIN_POLLS
 from quotemill.operators.windows import HOURS, MINUTES, TEN_MINUTES_EVERY_ONE, WINDOW, Windows
-from quotemill.sources.bars import dated_bars, keep_parsed
+from quotemill.sources.bars import dated_bars
 from quotemill.sources.polls import parse_polls, poll_rows, starts_a_poll
 from quotemill.sources.responses import parse_responses
 from quotemill.sources.tables import read_archive, read_polls, read_responses, read_watchlists
@@ -63,9 +64,9 @@ def find_runs(polls: DataFrame, down_after_minutes: int = 10) -> DataFrame:
     """
     barless = F.coalesce(F.size("bars") <= 0, F.lit(True))
     files = parse_polls(polls).select("poller_id", "landed_at", barless.alias("barless"))
-    longest = largest_group(polls, "poller_id")
+    hot = in_hot_group(polls, "poller_id")
     paired = in_sequence(
-        files, ["poller_id"], ["landed_at"], longest, {"before": previous("landed_at")}
+        files, ["poller_id"], ["landed_at"], {"before": previous("landed_at")}, hot
     ).withColumn("pause", seconds_between(F.col("before"), F.col("landed_at")))
 
     continues = F.coalesce(F.col("pause") <= down_after_minutes * 60, F.lit(False))
@@ -100,18 +101,18 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage(polls: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Only intact files count. Misses are the gaps between the numbers of the delivering files."""
-    longest = largest_group(polls, "poller_id")
-    intact = keep_parsed(parse_polls(polls), F.col("bars").isNotNull()).select(
-        "poller_id", "landed_at", "poll_id", F.array_distinct("bars.symbol").alias("symbols")
-    )
+    hot = in_hot_group(polls, "poller_id")
+    symbols = computed_once(F.array_distinct("bars.symbol")).alias("symbols")
+    parsed = parse_polls(polls).select("poller_id", "landed_at", "poll_id", symbols)
+    intact = parsed.where("symbols IS NOT NULL")
     files = materialize(
-        in_sequence(intact, ["poller_id"], ["landed_at", "poll_id"], longest, {"no": position()})
+        in_sequence(intact, ["poller_id"], ["landed_at", "poll_id"], {"no": position()}, hot)
     )
 
     entry = ["poller_id", "symbol"]
     deliveries = files.select("poller_id", "landed_at", "no", F.explode("symbols").alias("symbol"))
     delivered = (
-        in_sequence(deliveries, entry, ["no"], longest, {"no_before": previous("no")})
+        in_sequence(deliveries, entry, ["no"], {"no_before": previous("no")}, hot)
         .groupBy(*entry)
         .agg(
             F.count("*").alias("delivered_count"),
@@ -159,7 +160,7 @@ def latencies(raw: DataFrame, late_after_seconds: int = 600) -> DataFrame:
 
     steps = {"reached": running_sum("bars"), "total": group_sum("bars")}
     return (
-        in_sequence(histogram, day, ["delay"], largest_group(raw, "poller_id"), steps)
+        in_sequence(histogram, day, ["delay"], steps, in_hot_group(raw, "poller_id"))
         .groupBy(*day)
         .agg(
             F.sum("bars").alias("bar_count"),

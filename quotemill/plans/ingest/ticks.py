@@ -35,7 +35,7 @@ def build_bars(ticks: DataFrame, periods: Windows) -> DataFrame:
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max(in_time)["price"].alias("close"),
-            F.sum("size").alias("volume"),
+            F.sum(F.col("size").cast("decimal(19,0)")).try_cast("bigint").alias("volume"),
             F.count("*").alias("tick_count"),
         )
         .withColumnRenamed("window_start", "ts")

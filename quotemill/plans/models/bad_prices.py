@@ -39,15 +39,16 @@ def suspect_closes(raw: DataFrame, min_score: float = 25.0, min_error: float = 0
         .agg(F.count("*").alias("deliveries"), F.min("landed_at").alias("first_landed_at"))
     )
     context = materialize(_local_context(quotes))
-    habits = context.groupBy("symbol").agg(
-        F.greatest(F.percentile_approx("move", 0.75, 1000), F.lit(QUIETEST_MOVE)).alias("normal_move")
-    )
+    normal_move = F.greatest(F.percentile_approx("move", 0.75, 1000), F.lit(QUIETEST_MOVE))
+    habits = context.groupBy("symbol").agg(normal_move.alias("normal_move"))
     doubtful = context.where(
         (F.col("context_size") >= MIN_CONTEXT)
         & (F.greatest(_error("lowest"), _error("highest")) > min_error)
     )
     minute = F.struct(*BAR_KEY).alias("bar")
-    judged = doubtful.join(habits, "symbol").select(minute, "expected_close", "allowance", "normal_move")
+    judged = doubtful.join(habits, "symbol").select(
+        minute, "expected_close", "allowance", "normal_move"
+    )
 
     decades = F.abs(F.log10(F.col("close") / F.col("expected_close")))
     shifted = F.abs(decades - F.greatest(F.round(decades), F.lit(1))) < SHIFT_TOLERANCE

@@ -34,11 +34,9 @@ def cluster_symbols(
 
     No cluster is empty, unless there are fewer distinct points than clusters.
     """
-    profiles = materialize(
-        bars.groupBy("symbol")
-        .agg(*[F.avg(F.expr(text)).alias(name) for name, text in FEATURES.items()], F.count("*").alias("bars"))
-        .where(F.col("bars") >= min_bars)
-    )
+    means = [F.avg(F.expr(text)).alias(name) for name, text in FEATURES.items()]
+    per_symbol = bars.groupBy("symbol").agg(*means, F.count("*").alias("bars"))
+    profiles = materialize(per_symbol.where(F.col("bars") >= min_bars))
     points = profiles.withColumn("point", _standardized(profiles))
 
     centres = sorted(row.point for row in points.select("point").distinct().take(clusters + 1))
@@ -56,9 +54,10 @@ def _standardized(profiles: DataFrame) -> Column:
     scales = profiles.agg(
         *[F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in rounded]
     ).first()
-    return F.array(
-        *[(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(rounded, scales)]
-    )
+    scaled = [
+        (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(rounded, scales)
+    ]
+    return F.array(*scaled)
 
 
 def _best_fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
@@ -85,7 +84,7 @@ def _farthest_point(points: DataFrame, centres: list[Point]) -> Point:
 def _nearest(centres: list[Point]) -> Column:
     """The squared ``distance`` to the nearest centre, and its ``cluster_id``."""
     candidates = []
-    for cluster_id, centre in enumerate(centres):
+    for number, centre in enumerate(centres):
         distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
-        candidates.append(F.struct(distance.alias("distance"), F.lit(cluster_id).alias("cluster_id")))
+        candidates.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster_id")))
     return F.array_min(F.array(*candidates))

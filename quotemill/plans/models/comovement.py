@@ -7,7 +7,6 @@ from quotemill.functions.clock import MINUTES_PER_DAY, minute_of_day
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.joins import salted_join
 from quotemill.operators.series import minute_returns
-from quotemill.operators.sizes import largest_group
 from quotemill.sources.bars import read_final_bars
 from quotemill.sources.tables import read_watchlists
 from quotemill.storage import materialize
@@ -36,7 +35,7 @@ def correlate_followed(
     listed = salted_join(
         watchlists, active.where(F.col("known") >= min_minutes), "symbol", "left_semi"
     )
-    pairs = materialize(_listed_together(listed, largest_group(watchlists, "poller_id")))
+    pairs = materialize(_listed_together(listed))
 
     a, b = (
         days.selectExpr(
@@ -164,11 +163,12 @@ def _daily_arrays(returns: DataFrame) -> DataFrame:
     )
 
 
-def _listed_together(watchlists: DataFrame, longest_list: int) -> DataFrame:
+def _listed_together(watchlists: DataFrame) -> DataFrame:
     """Each pair of symbols that share a list, once. A long list is paired up by many tasks."""
+    longest_list = watchlists.groupBy("poller_id").count().agg(F.max("count")).first()[0]
     a, b = (watchlists.withColumnRenamed("symbol", f"symbol_{side}") for side in "ab")
     return (
-        salted_join(a, b, "poller_id", fan_out=max(longest_list, 1))
+        salted_join(a, b, "poller_id", fan_out=longest_list or 1)
         .where("symbol_a < symbol_b")
         .select("symbol_a", "symbol_b")
         .distinct()

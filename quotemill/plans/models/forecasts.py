@@ -5,7 +5,7 @@ cases that end before a cut-off, saved, loaded again, and applied to the later c
 """
 
 import uuid
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import moment
+from quotemill.functions.clock import moment, utc_now
 from quotemill.functions.indicators import gain, loss, mean_close, profit, rsi
 from quotemill.operators.sequences import so_far
 from quotemill.operators.windows import TEN_MINUTES, WINDOW, totals, with_next_window
@@ -152,7 +152,7 @@ def _split(
 
 def _saved(model: Model, models_dir: str) -> Model:
     """Save the model as a new version, leaving earlier ones in place, and load it from there."""
-    path = f"{models_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{models_dir}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     model.save(path)
     return type(model).load(path)
 

@@ -75,7 +75,7 @@ def volume_confirmed_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confirmed_moves(bars: DataFrame, baseline_minutes: int = 30, multiple: int = 2) -> DataFrame:
-    """Heavy is at least ``multiple`` times the volume per bar of the ``baseline_minutes`` before."""
+    """Heavy is ``multiple`` times the volume per bar of the last ``baseline_minutes``, or more."""
     before = (
         Window.partitionBy("symbol")
         .orderBy(minute_number(F.col("window_start")))

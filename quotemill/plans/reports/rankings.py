@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.exact import Ratio, count_sort_key
 from quotemill.functions.indicators import mean_close, profit, profit_values, rsi, rsi_signal
 from quotemill.operators.ranking import best_symbol, rank_symbols, rankable
-from quotemill.operators.sizes import distinct_values
+from quotemill.operators.sizes import has_many_values
 from quotemill.operators.strength import published_moves
 from quotemill.operators.windows import (
     TEN_MINUTES,
@@ -129,5 +129,5 @@ def _ranking(
     raw: DataFrame, rows: DataFrame, sort_key: Column, values: dict[str, Column]
 ) -> DataFrame:
     measured = rankable(rows, sort_key, values)
-    ranked = rank_symbols(measured, distinct_values(raw, "symbol"))
+    ranked = rank_symbols(measured, has_many_values(raw, "symbol"))
     return ranked.select(*WINDOW, "symbol", *values, "rank")

@@ -1,13 +1,16 @@
 """Rebuilding the live job's reports from the archive in one batch run."""
 
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of
-from quotemill.operators.analyses import ALL_ANALYSES, arrival_panes, metric, report_rows
+from quotemill.functions.clock import date_of, moment
+from quotemill.operators.analyses import ALL_ANALYSES, Analysis, arrival_panes, metric, report_rows
 from quotemill.operators.ranking import RANK_ORDER, rank_symbols
-from quotemill.operators.sizes import distinct_values
+from quotemill.operators.sizes import has_many_values
 from quotemill.operators.strength import well_polled_windows
 from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
 from quotemill.sources.bars import typed_bars
@@ -16,12 +19,16 @@ from quotemill.storage import Table, materialize, output_folder
 
 
 def replay_archive_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    analyses: Sequence[Analysis] = ALL_ANALYSES,
+    day: date | None = None,
 ) -> DataFrame:
     """All four reports for the whole archive, by arrival time as the live job saw it.
 
-    They are stored per analysis and day, so one of those can be read or replayed alone, and a
-    replay takes the place of what was there.
+    They are stored per analysis and UTC date of the window's end, and a replay takes the place of
+    what was there. Name some ``analyses`` or a ``day`` to replace those alone.
     """
     reports = Table(
         spark,
@@ -31,16 +38,26 @@ def replay_archive_reports(
         partition_by=["analysis", "report_date"],
         sort_by=["window_end", "rank"],
     )
-    rows = replay_reports(read_archive(spark, data_dir))
+    raw = read_archive(spark, data_dir)
+    rows = replay_day(raw, day, analyses) if day else replay_reports(raw, analyses)
     reports.replace_partitions(rows.withColumn("report_date", date_of("window_end")))
     return reports.read().drop("report_date")
 
 
-def replay_reports(raw: DataFrame) -> DataFrame:
-    """The ranked rows of all analyses. The bars are parsed once, into panes that all four share."""
+def replay_reports(raw: DataFrame, analyses: Sequence[Analysis] = ALL_ANALYSES) -> DataFrame:
+    """The ranked rows of ``analyses``. The bars are parsed once, into panes that they all share."""
     named = raw.where("symbol IS NOT NULL")
     panes = materialize(arrival_panes(typed_bars(named), ["symbol", "bar_time"]))
-    rows = report_rows(panes, ALL_ANALYSES, partial(well_polled_windows, named, time="landed_at"))
-    measured = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(ALL_ANALYSES))
-    ranked = rank_symbols(measured, distinct_values(panes, "symbol"), ["analysis", "window_end"])
+    rows = report_rows(panes, analyses, partial(well_polled_windows, named, time="landed_at"))
+    measured = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(analyses))
+    ranked = rank_symbols(measured, has_many_values(panes, "symbol"), ["window_end", "analysis"])
     return ranked.select("analysis", *WINDOW, "symbol", "metric", "rank")
+
+
+def replay_day(raw: DataFrame, day: date, analyses: Sequence[Analysis] = ALL_ANALYSES) -> DataFrame:
+    """The windows that end on ``day``. The scan skips the bars that landed at other times."""
+    midnight = datetime.combine(day, time())
+    lead_in = timedelta(minutes=max(analysis.windows.length for analysis in analyses))
+    period = moment(midnight - lead_in), moment(midnight + timedelta(days=1))
+    rows = replay_reports(raw.where(F.col("landed_at").between(*period)), analyses)
+    return rows.where(date_of("window_end") == day)

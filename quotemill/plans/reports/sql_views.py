@@ -7,6 +7,7 @@ from quotemill.operators.strength import published_moves
 from quotemill.operators.windows import TEN_MINUTES, WINDOW, Windows, window_totals
 from quotemill.sources.bars import dated_bars
 from quotemill.sources.tables import read_archive
+from quotemill.storage import materialize
 
 BOARD_QUERY = """
     SELECT window_start, window_end, symbol, avg_closing_price, profit, rsi, total_volume
@@ -27,10 +28,11 @@ def register_views(raw: DataFrame, windows: Windows = TEN_MINUTES) -> None:
     """Create the temporary views ``bars``, ``sma``, ``profit``, ``rsi`` and ``volume``.
 
     ``bars`` has the dated bars. The others have a row per window on bar time and symbol; ``rsi``
-    only for windows with enough polls.
+    only for windows with enough polls. The sums that the other three share are worked out here,
+    once, so that a query that joins them doesn't parse the archive for each.
     """
     bars = dated_bars(raw).drop("bar_time", "price_data")
-    totals = window_totals(bars, windows)
+    totals = materialize(window_totals(bars, windows))
     analyses = {
         "sma": (totals, {"avg_closing_price": mean_close().value()}),
         "profit": (totals, profit_values()),

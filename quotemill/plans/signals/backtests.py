@@ -35,7 +35,7 @@ def rsi_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_after_signals(bars: DataFrame, horizons: Sequence[int] = (1, 5, 10)) -> DataFrame:
-    """A reading counts for a horizon if there is a bar exactly that much later, even after midnight."""
+    """A reading counts for a horizon if a bar comes exactly that much later, on whichever date."""
     in_time = Window.partitionBy("symbol", "day_start").orderBy("minute")
     outcomes = [
         F.struct(
@@ -69,7 +69,7 @@ def rsi_strategy_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_on_rsi(bars: DataFrame, stop_percent: int = 99) -> DataFrame:
-    """One row per trade of one share, sold at the latest when it is at ``stop_percent`` of its price.
+    """One row per trade of one share, with a stop-loss at ``stop_percent`` of its price.
 
     When a trade can start depends on when the last one ended, so each symbol's day, 1,440 bars at
     most, is folded in order.
@@ -97,12 +97,13 @@ def trade_on_rsi(bars: DataFrame, stop_percent: int = 99) -> DataFrame:
             .otherwise(account)
         )
 
+    day = F.sort_array(F.collect_list(F.struct("ts", "close", "signal", "is_last")))
     return (
         daily_rsi(bars)
         .withColumn("is_last", F.lead("ts").over(through_the_day()).isNull())
         .where("signal IS NOT NULL")
         .groupBy("symbol", "trade_date")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "close", "signal", "is_last"))).alias("day"))
+        .agg(day.alias("day"))
         .select("symbol", F.inline(F.aggregate("day", _account(None, None, []), step)["trades"]))
         .withColumn("profit", F.col("exit_price") - F.col("entry_price"))
         .withColumns({n: F.col(n).cast("double") for n in ("entry_price", "exit_price", "profit")})

@@ -11,7 +11,7 @@ from quotemill.functions.indicators import as_doubles
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.sequences import in_sequence, previous, so_far
 from quotemill.operators.series import through_the_day, with_trade_date
-from quotemill.operators.sizes import distinct_values
+from quotemill.operators.sizes import has_many_values
 from quotemill.sources.bars import BAR_KEY, final_bars, read_final_bars
 from quotemill.sources.tables import read_archive
 
@@ -82,7 +82,7 @@ def fading_average(raw: DataFrame, period: int = 10) -> DataFrame:
     """
     bars = final_bars(raw).select(*BAR_KEY, "close", minute_number(F.col("ts")).alias("minute"))
     steps = {"close_before": previous("close"), "minute_before": previous("minute")}
-    paired = in_sequence(bars, ["symbol"], ["ts"], distinct_values(raw, "bar_time"), steps)
+    paired = in_sequence(bars, ["symbol"], ["ts"], steps, has_many_values(raw, "bar_time"))
 
     factor = (period - 1) / (period + 1)
     change = F.expr("close - close_before") * F.pow(factor, F.expr("minute - minute_before"))

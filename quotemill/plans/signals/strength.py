@@ -7,7 +7,7 @@ from quotemill.functions.indicators import as_doubles, gain, loss
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.sequences import in_sequence, position, previous, so_far
 from quotemill.operators.series import through_the_day, with_trade_date
-from quotemill.operators.sizes import distinct_values, largest_group
+from quotemill.operators.sizes import has_many_values, in_hot_group
 from quotemill.operators.strength import with_trailing_rsi
 from quotemill.sources.bars import BAR_KEY, dated_bars, final_bars, read_final_bars
 from quotemill.sources.tables import read_archive
@@ -24,7 +24,7 @@ def gains_and_losses(raw: DataFrame) -> DataFrame:
     steps = {"rn": position(), "prev_close": previous("close")}
     change = F.col("close") - F.col("prev_close")
     return (
-        in_sequence(bars, ["symbol"], ["ts", "close"], largest_group(raw, "symbol"), steps)
+        in_sequence(bars, ["symbol"], ["ts", "close"], steps, in_hot_group(raw, "symbol"))
         .withColumns({"gain": gain(change), "loss": loss(change)})
         .select("symbol", "rn", "ts", *as_doubles("close", "prev_close", "gain", "loss"))
     )
@@ -89,7 +89,7 @@ def wilder_rsi(raw: DataFrame, period: int = 10) -> DataFrame:
     """
     bars = final_bars(raw).select(*BAR_KEY, "close")
     steps = {"bar_no": position(), "before": previous("close")}
-    numbered = in_sequence(bars, ["symbol"], ["ts"], distinct_values(raw, "bar_time"), steps)
+    numbered = in_sequence(bars, ["symbol"], ["ts"], steps, has_many_values(raw, "bar_time"))
 
     factor = (period - 1) / period
     first_average = period + 1

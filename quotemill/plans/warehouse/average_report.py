@@ -1,7 +1,5 @@
 """A stored moving-average report that follows the bar table without being rebuilt."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +47,12 @@ def open_average_report(bars: Table, warehouse_dir: str) -> Table:
 
 def refresh(report: Table, bars: Table, changed_bars: DataFrame) -> DataFrame:
     """Recompute the windows around ``changed_bars`` from the bar table and store them."""
-    touched = _in_windows(changed_bars).select(*REPORT_KEY, "report_date").distinct()
-    dates = report.partitions_of(touched)
-    # A date's last window reaches past midnight.
-    nearby = bars.read({day + timedelta(days=ahead) for day in dates for ahead in (0, 1)})
-    fresh = _averages(_in_windows(nearby).join(touched, REPORT_KEY, "left_semi"))
+    placed = _in_windows(changed_bars)
+    touched = placed.select(*REPORT_KEY).distinct()
+    # A date's last window reaches past midnight, so both ends tell which dates to read.
+    both_ends = F.explode(F.array(*map(date_of, WINDOW))).alias("trade_date")
+    dates = bars.partitions_of(placed.select(both_ends))
+    fresh = _averages(_in_windows(bars.read(dates)).join(touched, REPORT_KEY, "left_semi"))
     stored = report.read(dates).selectExpr(
         *REPORT_KEY, "bar_count AS old_bar_count", "avg_close AS old_avg_close"
     )

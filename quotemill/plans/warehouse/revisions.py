@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.indicators import as_doubles
 from quotemill.operators.sequences import following, in_sequence, position, previous
 from quotemill.operators.series import with_trade_date
-from quotemill.operators.sizes import largest_group
+from quotemill.operators.sizes import hot_rows_apart, in_hot_group
 from quotemill.sources.bars import BAR_KEY, BAR_SCHEMA, DELIVERY_ORDER, NUMBERS, PRICES, valid_bars
 from quotemill.sources.tables import read_archive
 from quotemill.storage import Table, output_folder
@@ -35,16 +35,19 @@ def bar_versions(raw: DataFrame) -> DataFrame:
 
     A return to earlier numbers is a new version. ``valid_to`` is null for the current one.
     """
-    longest = largest_group(raw.dropna(subset=["symbol", "bar_time"]), "symbol", "bar_time")
+    return hot_rows_apart(raw, in_hot_group(raw, "symbol", "bar_time"), _versions)
+
+
+def _versions(raw: DataFrame, hot: bool) -> DataFrame:
     deliveries = valid_bars(raw).select(
         *BAR_KEY, *DELIVERY_ORDER, F.struct(*NUMBERS).alias("numbers")
     )
     compared = in_sequence(
-        deliveries, BAR_KEY, DELIVERY_ORDER, longest, {"before": previous("numbers")}
+        deliveries, BAR_KEY, DELIVERY_ORDER, {"before": previous("numbers")}, hot
     )
     changed = compared.where("numbers IS DISTINCT FROM before").drop("before")
     steps = {"version_no": position(), "valid_to": following("landed_at")}
-    return in_sequence(changed, BAR_KEY, DELIVERY_ORDER, longest, steps).select(
+    return in_sequence(changed, BAR_KEY, DELIVERY_ORDER, steps, hot).select(
         *BAR_KEY,
         F.col("version_no").cast("int"),
         "numbers.*",

@@ -61,7 +61,7 @@ def daily_session_summary(
 
 
 def summarize_sessions(bars: DataFrame) -> DataFrame:
-    """One row per symbol and regular session; the return is on its previous session, however old."""
+    """One row per symbol and regular session; the return is on the one before, however old."""
     close, before = F.col("close"), F.col("prev_close")
     return (
         with_trade_date(session_bars(bars))

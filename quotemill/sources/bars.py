@@ -15,7 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.readings import PRICE_TYPE, read_bar_time, read_price, read_volume
+from quotemill.functions.readings import (
+    PRICE_TYPE,
+    computed_once,
+    read_bar_time,
+    read_price,
+    read_volume,
+)
 from quotemill.sources.tables import on_all_cores, read_archive
 
 PRICES = ("open", "high", "low", "close")
@@ -55,27 +61,17 @@ def fault() -> Column:
     )
 
 
-def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a condition on columns that are costly to parse.
-
-    A filter is pushed below the projection and parses a text again for each mention of it, which
-    doubles the cost of a scan. Exploding an array of one element or none stays above it.
-    """
-    return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
-
-
 def dated_bars(raw: DataFrame) -> DataFrame:
-    return keep_parsed(typed_bars(raw.where("symbol IS NOT NULL")), F.col("ts").isNotNull())
+    return _having(typed_bars(raw.where("symbol IS NOT NULL")), "ts", F.col("ts"))
 
 
 def valid_bars(raw: DataFrame) -> DataFrame:
-    return keep_parsed(typed_bars(raw), fault().isNull())
+    return _having(typed_bars(raw), "ts", F.when(fault().isNull(), F.col("ts")))
 
 
 def invalid_bars(raw: DataFrame) -> DataFrame:
     """The bars that ``valid_bars`` leaves out, each with its ``reason``."""
-    judged = typed_bars(raw).withColumn("reason", fault())
-    return keep_parsed(judged, F.col("reason").isNotNull())
+    return _having(typed_bars(raw), "reason", fault())
 
 
 def final_bars(raw: DataFrame, delivery_order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
@@ -95,3 +91,8 @@ def read_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history: one bar per symbol and minute of the archive."""
     archive = on_all_cores(read_archive(spark, data_dir), "bar_time")
     return final_bars(archive).select(*BAR_KEY, *NUMBERS)
+
+
+def _having(bars: DataFrame, name: str, value: Column) -> DataFrame:
+    """The bars for which ``value`` isn't null, with that value as the column ``name``."""
+    return bars.withColumn(name, computed_once(value)).where(F.col(name).isNotNull())

@@ -1,6 +1,6 @@
 """A folder of landed polls, to write to, read in one go or watch as a stream."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,21 +31,33 @@ class PollFolder:
     path: str
     layout: Literal["files", "json", "parquet"] = "files"
     files_per_batch: int | None = None
-    bytes_per_batch: int = 256 * 2**30
+    bytes_per_batch: int | None = 256 * 2**30
 
     @classmethod
     def of_table(cls, data_dir: str) -> "PollFolder":
-        """The ``poll_files`` table where it lies. As a pattern, even a single file can be watched."""
+        """The ``poll_files`` table where it lies. As a pattern, even one file can be watched."""
         return cls(table_path(data_dir, "{poll_files}"), "parquet")
 
+    def in_landing_order(self) -> "PollFolder":
+        """The same folder for a job whose micro-batches must follow one another in time.
+
+        Bare files are taken oldest first anyway. Files that pack many polls overlap in time, so
+        all that are waiting have to go into one micro-batch.
+        """
+        if self.layout == "files":
+            return self
+        return replace(self, files_per_batch=None, bytes_per_batch=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
-            return self._load(reader.option("maxFilesPerTrigger", self.files_per_batch))
-        return self._load(reader.option("maxBytesPerTrigger", self.bytes_per_batch))
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return self._load(reader)
 
     def land(self, polls: DataFrame) -> None:
         """Add polls to the folder. Files appear by renaming, so none is seen half-written."""

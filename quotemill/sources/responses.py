@@ -17,6 +17,7 @@ SERIES_KEY_PREFIX = "Time"
 ENTRY_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
 SERIES_SCHEMA = "map<string,struct<{}>>".format(",".join(f"`{n}`:string" for n in ENTRY_FIELDS))
+RAW_BARS_TYPE = f"array<struct<bar_time:string,price_data:{PRICE_DATA}>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("members", members)
         .withColumn("series_member", series_member)
-        .withColumn("series", series.cast(f"array<struct<bar_time:string,price_data:{PRICE_DATA}>>"))
+        .withColumn("series", series.cast(RAW_BARS_TYPE))
         .withColumns({"newest": newest, "outcome": outcome})
         .drop("body", "members", "series_member")
     )

@@ -116,9 +116,10 @@ class Table:
         folders = file_system.globStatus(pattern)
         return sorted(folder.getPath().getName().partition("=")[2] for folder in folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[object]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The top-level partitions that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
+        values = rows.select(self.partition_by[0]).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)

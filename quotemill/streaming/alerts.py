@@ -12,21 +12,15 @@ from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars, poll_rows
 from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.carry import Carry
-from quotemill.streaming.runner import (
-    CATCH_UP,
-    Schedule,
-    each_batch,
-    run_in_landing_order,
-    run_streams,
-)
+from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 
 def stream_rsi_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Alert once when a symbol turns overbought or oversold, not again for every minute it stays."""
+    """Alert once when a symbol turns overbought or oversold, not again while it stays so."""
     output_dir = output_folder(spark, "rsi-alerts", output_dir)
-    return run_in_landing_order(run_rsi_alerts, spark, data_dir, output_dir)
+    return run_rsi_alerts(spark, PollFolder.of_table(data_dir), output_dir)
 
 
 def run_rsi_alerts(
@@ -59,7 +53,8 @@ def run_rsi_alerts(
             log.append_batch(alerts, batch_id)
             recent.save(readings.where("is_recent"), batch_id)
 
-    run_streams(output_dir, schedule, alerts=each_batch(feed.stream(spark), alert))
+    stream = feed.in_landing_order().stream(spark)
+    run_streams(output_dir, schedule, alerts=each_batch(stream, alert))
     return log.read().drop("landing_date", "batch_id")
 
 
@@ -88,7 +83,7 @@ def stream_silent_symbols(
 ) -> DataFrame:
     """Raise an alarm when a symbol stays away for over 10 minutes, and close it on its return."""
     output_dir = output_folder(spark, "silence-alarms", output_dir)
-    return run_in_landing_order(run_silence_alarms, spark, data_dir, output_dir)
+    return run_silence_alarms(spark, PollFolder.of_table(data_dir), output_dir)
 
 
 def run_silence_alarms(
@@ -111,7 +106,9 @@ def run_silence_alarms(
         partition_by=["alarm_date"],
     )
     last_heard = Carry(
-        spark, f"{output_dir}/last_heard", "symbol string, last_heard_at timestamp_ntz, raised boolean"
+        spark,
+        f"{output_dir}/last_heard",
+        "symbol string, last_heard_at timestamp_ntz, raised boolean",
     )
     in_time = Window.partitionBy("symbol").orderBy("last_heard_at")
 
@@ -140,5 +137,6 @@ def run_silence_alarms(
             ongoing = pauses.where("resumed_at IS NULL")
             last_heard.save(ongoing.withColumn("raised", F.expr("raised OR silent")), batch_id)
 
-    run_streams(output_dir, schedule, alarms=each_batch(feed.stream(spark), listen))
+    stream = feed.in_landing_order().stream(spark)
+    run_streams(output_dir, schedule, alarms=each_batch(stream, listen))
     return alarms.read().drop("alarm_date")

@@ -6,36 +6,49 @@ and the windows it touches are published again from the panes around them. The w
 micro-batch depends on the minutes it covers and not on how long the stream has run.
 """
 
-from collections.abc import Callable, Iterator
+import operator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import batched
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.clock import folder_stamp, moment
-from quotemill.operators.sizes import rows_per_task
+from quotemill.functions.clock import hour_stamp, hour_stamps, moment, utc_now
 from quotemill.operators.strength import MIN_POLLS
-from quotemill.operators.windows import TEN_MINUTES_EVERY_ONE, WINDOW_SCHEMA, Windows, only_windows
+from quotemill.operators.windows import WINDOW_SCHEMA, Windows
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import starts_a_poll
 from quotemill.storage import Table, cached
 from quotemill.streaming.runner import Schedule, each_batch, running, wait
 
-Span = tuple[datetime, datetime]
+MINUTE = timedelta(minutes=1)
+# A backlog of many separate days is published in several parts, to keep each filter short.
+SPANS_PER_PUBLICATION = 32
+
+
+class Span(NamedTuple):
+    """The windows that end from ``first`` to ``last``, which are whole minutes apart."""
+
+    first: datetime
+    last: datetime
 
 
 class ArrivalWindows:
     """A stream that turns polls into panes and has the windows over them published.
 
     * ``summarize(polls)`` returns the panes of a micro-batch, with a ``pane_start``.
-    * ``publish(panes, due)`` saves the windows whose ``window_end`` is in ``due``, in place of
+    * ``publish(panes, is_due)`` saves the windows that meet the condition ``is_due``, in place of
       what it saved for them before. ``panes`` holds all that those windows contain.
-    * ``grid`` has a window ending every minute, as long as the longest that is published.
+    * ``window_minutes`` is the length of the longest window that is published.
 
-    A live run holds a window back until a later poll has landed, and publishes the incomplete last
-    windows when it stops. A catch-up run publishes whatever it has.
+    A live run publishes a window when the clock passes its end, even if the feed has gone quiet,
+    and the incomplete last windows when it stops. A catch-up run publishes whatever it has.
     """
 
     def __init__(
@@ -44,87 +57,79 @@ class ArrivalWindows:
         feed: PollFolder,
         output_dir: str,
         summarize: Callable[[DataFrame], DataFrame],
-        publish: Callable[[DataFrame, DataFrame], None],
-        grid: Windows = TEN_MINUTES_EVERY_ONE,
+        publish: Callable[[DataFrame, Column], None],
+        window_minutes: int = 10,
     ) -> None:
         self._polls = feed.stream(spark)
         self._output_dir = output_dir
         self._summarize = summarize
         self._publish = publish
-        self._grid = grid
+        self._length = timedelta(minutes=window_minutes)
         self._panes = Table(
             spark,
             f"{output_dir}/panes",
             f"{summarize(self._polls).schema.toNullable().toDDL()}, hour string, batch_id bigint",
             partition_by=["hour", "batch_id"],
         )
-        self._newest_pane: datetime | None = None
+        self._pending: list[Span] | None = None
+        self._lock = Lock()
 
     def run(self, schedule: Schedule) -> None:
+        def publish_overdue() -> None:
+            # An idle stream has seen every file that landed more than one interval ago.
+            if schedule.is_live and not query.status["isTriggerActive"]:
+                self._advance(until=utc_now() - timedelta(seconds=schedule.every_seconds))
+
         with self.running(schedule) as query:
-            wait([query], schedule)
+            wait([query], schedule, meanwhile=publish_overdue)
 
     @contextmanager
     def running(self, schedule: Schedule) -> Iterator[StreamingQuery]:
-        process = self._publish_complete if schedule.is_live else self._publish_all
-        writer = each_batch(self._polls, process)
+        def take_in(polls: DataFrame, batch_id: int) -> None:
+            if self._pending is None:
+                self._pending = self._left_open(F.col("batch_id") < batch_id)
+            touched = self._store_panes(polls, batch_id)
+            self._advance(touched, until=utc_now() if schedule.is_live else None)
+
+        writer = each_batch(self._polls, take_in)
         with running(writer, self._output_dir, "panes", schedule) as query:
             yield query
-        if schedule.is_live and (newest := self._newest_pane or self._find_newest_pane()):
-            self._publish_around([(newest, newest)], F.col("pane_start") == moment(newest))
-
-    def _publish_all(self, polls: DataFrame, batch_id: int) -> None:
-        spans, touched = self._take_in(polls, batch_id)
-        self._publish_around(spans, touched)
-
-    def _publish_complete(self, polls: DataFrame, batch_id: int) -> None:
-        spans, touched = self._take_in(polls, batch_id)
-        self._publish_around(spans, touched, until=self._newest_pane)
-
-    def _take_in(self, polls: DataFrame, batch_id: int) -> tuple[list[Span], Column]:
-        """Store a micro-batch's panes; return the time spans and the panes whose windows are due.
-
-        Every window that was held back contains the newest earlier pane, so that one is due too.
-        """
-        held = self._newest_pane or self._find_newest_pane(F.col("batch_id") < batch_id)
-        with cached(self._summarize(polls).withColumn("hour", hour_of("pane_start"))) as fresh:
+        if schedule.is_live:
+            if self._pending is None:
+                self._pending = self._left_open(F.lit(True))
+            self._advance()
+
+    def _store_panes(self, polls: DataFrame, batch_id: int) -> list[Span]:
+        """Append a micro-batch's panes, and return the windows they lie in: a span per hour."""
+        with cached(self._summarize(polls).withColumn("hour", hour_stamp("pane_start"))) as fresh:
             self._panes.append_batch(fresh, batch_id)
-            per_hour = fresh.groupBy("hour").agg(F.min("pane_start"), F.max("pane_start"))
-            spans = [(first, last) for _, first, last in per_hour.collect()]
-
-        touched = F.col("batch_id") == batch_id
-        if held:
-            spans.append((held, held))
-            touched |= F.col("pane_start") == moment(held)
-        self._newest_pane = max((last for _, last in spans), default=None)
-        return spans, touched
-
-    def _publish_around(
-        self, spans: list[Span], touched: Column, until: datetime | None = None
-    ) -> None:
-        if not spans:
-            return
-        reach = timedelta(minutes=self._grid.length - 1)
-        needed = [(first - reach, last + reach) for first, last in spans]
-        earliest, latest = min(first for first, _ in needed), max(last for _, last in needed)
-        panes = self._panes.read({hour for span in needed for hour in _hours(*span)}).where(
-            F.col("pane_start").between(moment(earliest), moment(latest))
-        )
-        touched_minutes = panes.where(touched).select("pane_start").distinct()
-        due = self._grid.assign(touched_minutes, "pane_start").select("window_end").distinct()
-        if until:
-            due = due.where(F.col("window_end") <= moment(until))
-        # A span lies within one hour, so this bounds the number of due windows.
-        if len(spans) * (60 + self._grid.length) <= rows_per_task(panes.sparkSession):
-            due = F.broadcast(due)
-        self._publish(panes, due)
-
-    def _find_newest_pane(self, among: Column | None = None) -> datetime | None:
+            hours = fresh.groupBy("hour").agg(F.min("pane_start"), F.max("pane_start")).collect()
+        return [Span(first + MINUTE, last + self._length) for _, first, last in hours]
+
+    def _left_open(self, among: Column) -> list[Span]:
+        """The windows that a killed run may have been waiting for: those of its newest pane."""
         for hour in reversed(self._panes.partitions()):
-            panes = self._panes.read([hour]).where(F.lit(True) if among is None else among)
-            if newest := panes.agg(F.max("pane_start")).first()[0]:
-                return newest
-        return None
+            if newest := self._panes.read([hour]).where(among).agg(F.max("pane_start")).first()[0]:
+                return [Span(newest + MINUTE, newest + self._length)]
+        return []
+
+    def _advance(self, touched: Iterable[Span] = (), until: datetime | None = None) -> None:
+        """Publish the pending and ``touched`` windows that have ended by ``until``, or else all."""
+        with self._lock:
+            due, waiting = merge_spans([*(self._pending or ()), *touched]), []
+            if not due:
+                return
+            if until:
+                # A poll shows that its own minute has begun, whatever this machine's clock says.
+                due, waiting = split_spans(due, max(until, due[-1].last - self._length))
+            for spans in batched(due, SPANS_PER_PUBLICATION):
+                self._publish(self._panes_within(spans), _in_any("window_end", spans))
+            self._pending = waiting
+
+    def _panes_within(self, spans: Sequence[Span]) -> DataFrame:
+        periods = [(first - self._length, last - MINUTE) for first, last in spans]
+        hours = {hour for period in periods for hour in hour_stamps(*period)}
+        return self._panes.read(hours).where(_in_any("pane_start", periods))
 
 
 class WindowTable:
@@ -134,9 +139,8 @@ class WindowTable:
         self._keys = ["window_end", *keys]
         self._table = Table(spark, path, f"{WINDOW_SCHEMA}, {schema}, hour string", ["hour"])
 
-    def save(self, rows: DataFrame, due: DataFrame) -> None:
-        changed = only_windows(rows, due)
-        self._table.upsert(changed.withColumn("hour", hour_of("window_start")), self._keys)
+    def save(self, rows: DataFrame) -> None:
+        self._table.upsert(rows.withColumn("hour", hour_stamp("window_start")), self._keys)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("hour")
@@ -149,9 +153,8 @@ def poll_count() -> Column:
 
 def well_polled(panes: DataFrame, windows: Windows) -> DataFrame:
     """The ``window_end`` of each window whose ``poll_count`` is enough for a strength index."""
-    per_minute = panes.groupBy("pane_start").agg(F.sum("poll_count").alias("poll_count"))
     return (
-        windows.assign(per_minute, "pane_start")
+        windows.assign(panes.where("poll_count > 0"), "pane_start")
         .groupBy("window_end")
         .agg(F.sum("poll_count").alias("poll_count"))
         .where(F.col("poll_count") >= MIN_POLLS)
@@ -159,12 +162,29 @@ def well_polled(panes: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def hour_of(column: str) -> Column:
-    return F.substring(folder_stamp(F.col(column)), 1, 13)
-
-
-def _hours(first: datetime, last: datetime) -> Iterator[str]:
-    hour = first.replace(minute=0, second=0, microsecond=0)
-    while hour <= last:
-        yield hour.isoformat("_", "hours")
-        hour += timedelta(hours=1)
+def merge_spans(spans: Iterable[Span]) -> list[Span]:
+    """The same windows in as few spans as possible, in time order."""
+    merged: list[Span] = []
+    for span in sorted(spans):
+        if merged and span.first <= merged[-1].last + MINUTE:
+            merged[-1] = Span(merged[-1].first, max(merged[-1].last, span.last))
+        else:
+            merged.append(span)
+    return merged
+
+
+def split_spans(spans: Iterable[Span], time: datetime) -> tuple[list[Span], list[Span]]:
+    """The windows that have ended by ``time``, and those that haven't."""
+    ended, unfinished = [], []
+    for first, last in spans:
+        cut = time - (time - first) % MINUTE
+        if first <= cut:
+            ended.append(Span(first, min(last, cut)))
+        if last > cut:
+            unfinished.append(Span(max(first, cut + MINUTE), last))
+    return ended, unfinished
+
+
+def _in_any(column: str, periods: Iterable[tuple[datetime, datetime]]) -> Column:
+    within = [F.col(column).between(moment(first), moment(last)) for first, last in periods]
+    return reduce(operator.or_, within)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of, delay_seconds
+from quotemill.functions.clock import date_of, delay_seconds, hour_stamp
 from quotemill.functions.indicators import as_doubles
 from quotemill.operators.series import with_trade_date
 from quotemill.sources.bars import (
@@ -21,14 +21,7 @@ from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars, poll_rows
 from quotemill.sources.tables import SCHEMAS
 from quotemill.storage import Table, cached, output_folder
-from quotemill.streaming.arrival_windows import hour_of
-from quotemill.streaming.runner import (
-    CATCH_UP,
-    Schedule,
-    each_batch,
-    run_in_landing_order,
-    run_streams,
-)
+from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 DELIVERED_BAR_SCHEMA = f"{BAR_SCHEMA}, poll_id bigint, landed_at timestamp_ntz"
 BOARD_SHARDS = 16
@@ -71,20 +64,20 @@ def run_bar_loader(
     is_bar, is_valid = F.col("status") == "bar", F.col("reason").isNull()
     is_bad_file = F.col("status").isin("blank", "broken")
 
-    def load(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            bars.append_batch(rows.where(is_bar & is_valid), batch_id)
-            bad_bars.append_batch(rows.where(is_bar & ~is_valid), batch_id)
-            bad_files.append_batch(rows.where(is_bad_file), batch_id)
-
-    judged = (
-        with_trade_date(typed_bars(poll_rows(feed.stream(spark))))
-        .withColumns({"reason": fault(), "landing_date": date_of("landed_at")})
-        # Raw texts are needed for the quarantine only; the rest needn't be cached with them.
-        .withColumn("file_text", F.when(is_bad_file, F.col("file_text")))
-        .withColumn("price_data", F.when(~is_valid, F.col("price_data")))
-    )
-    run_streams(output_dir, schedule, load=judged.writeStream.foreachBatch(load))
+    def load(polls: DataFrame, batch_id: int) -> None:
+        judged = (
+            with_trade_date(typed_bars(poll_rows(polls)))
+            .withColumns({"reason": fault(), "landing_date": date_of("landed_at")})
+            # Raw texts are needed for the quarantine only; the rest needn't be cached with them.
+            .withColumn("file_text", F.when(is_bad_file, F.col("file_text")))
+            .withColumn("price_data", F.when(~is_valid, F.col("price_data")))
+        )
+        with cached(judged):
+            bars.append_batch(judged.where(is_bar & is_valid), batch_id)
+            bad_bars.append_batch(judged.where(is_bar & ~is_valid), batch_id)
+            bad_files.append_batch(judged.where(is_bad_file), batch_id)
+
+    run_streams(output_dir, schedule, load=each_batch(feed.stream(spark), load))
     return bars.read().drop("batch_id")
 
 
@@ -93,7 +86,7 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Remove repeats from the live feed: pass each symbol and minute on exactly once."""
     output_dir = output_folder(spark, "first-deliveries", output_dir)
-    return run_in_landing_order(run_first_deliveries, spark, data_dir, output_dir)
+    return run_first_deliveries(spark, PollFolder.of_table(data_dir), output_dir)
 
 
 def run_first_deliveries(
@@ -114,13 +107,14 @@ def run_first_deliveries(
 
     def pass_new(polls: DataFrame, batch_id: int) -> None:
         firsts = one_per_minute(valid_bars(poll_bars(polls)), DELIVERY_ORDER).select(
-            *BAR_KEY, *NUMBERS, "poll_id", "landed_at", hour_of("ts").alias("hour")
+            *BAR_KEY, *NUMBERS, "poll_id", "landed_at", hour_stamp("ts").alias("hour")
         )
         with cached(firsts):
             earlier = passed.read(passed.partitions_of(firsts)).where(F.col("batch_id") < batch_id)
             passed.append_batch(firsts.join(earlier, list(BAR_KEY), "left_anti"), batch_id)
 
-    run_streams(output_dir, schedule, firsts=each_batch(feed.stream(spark), pass_new))
+    stream = feed.in_landing_order().stream(spark)
+    run_streams(output_dir, schedule, firsts=each_batch(stream, pass_new))
     return passed.read().select(*BAR_KEY, *as_doubles(*PRICES), "volume", "poll_id", "landed_at")
 
 

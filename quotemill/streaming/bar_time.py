@@ -18,6 +18,7 @@ from quotemill.functions.clock import (
 from quotemill.functions.indicators import mean_close
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sequences import in_sequence, running_min
+from quotemill.operators.sizes import rows_per_task
 from quotemill.operators.windows import SUM_TYPE, TEN_MINUTES_EVERY_FIVE, WINDOW, WINDOW_SCHEMA
 from quotemill.sources.bars import dated_bars, typed_bars
 from quotemill.sources.poll_folder import PollFolder
@@ -30,7 +31,6 @@ from quotemill.streaming.runner import (
     Schedule,
     checkpoint_folder,
     each_batch,
-    run_in_landing_order,
     run_streams,
 )
 
@@ -45,7 +45,7 @@ def stream_bar_time_sma(
 ) -> DataFrame:
     """A moving average that waits 10 minutes for stragglers and sets later ones aside."""
     output_dir = output_folder(spark, "bar-time-averages", output_dir)
-    return run_in_landing_order(run_patient_averages, spark, data_dir, output_dir)
+    return run_patient_averages(spark, PollFolder.of_table(data_dir), output_dir)
 
 
 def run_patient_averages(
@@ -84,6 +84,7 @@ def run_patient_averages(
         labelled = bars.withColumns({"reason": reason, "landing_date": date_of("landed_at")})
         set_aside.append_batch(labelled, batch_id)
 
+    feed = feed.in_landing_order()
     # Rows that aren't on-time bars stay, without a symbol, to tell the watermark the time.
     tallies = (
         typed_bars(poll_rows(feed.stream(spark)))
@@ -143,7 +144,7 @@ def stream_early_closing_windows(
 ) -> DataFrame:
     """A moving average that doesn't wait at all, and how many bars each window lost by that."""
     output_dir = output_folder(spark, "early-averages", output_dir)
-    return run_in_landing_order(run_eager_averages, spark, data_dir, output_dir)
+    return run_eager_averages(spark, PollFolder.of_table(data_dir), output_dir)
 
 
 def run_eager_averages(
@@ -178,7 +179,8 @@ def run_eager_averages(
                 ledger.append_batch(_as_report(tallies.where("closed_at IS NOT NULL")), batch_id)
                 still_open.save(tallies.where("closed_at IS NULL"), batch_id)
 
-    run_streams(output_dir, schedule, ledger=each_batch(feed.stream(spark), advance))
+    stream = feed.in_landing_order().stream(spark)
+    run_streams(output_dir, schedule, ledger=each_batch(stream, advance))
     entries = ledger.read().unionByName(still_open.latest(), allowMissingColumns=True)
     return _merged(entries, *_losses()).select(
         *WINDOW,
@@ -203,8 +205,8 @@ def _closing_times(known: DataFrame, placed: DataFrame) -> DataFrame:
         .agg(F.min("closed_at").alias("passed_at"))
         .withColumn("age", -minute_number(F.col("window_end")))
     )
-    steps = {"closed_at": running_min("passed_at")}
-    return in_sequence(boundaries, [], ["age"], boundaries.count(), steps)
+    is_long = boundaries.count() > rows_per_task(placed.sparkSession)
+    return in_sequence(boundaries, [], ["age"], {"closed_at": running_min("passed_at")}, is_long)
 
 
 def _eager_tallies(rows: DataFrame, closings: DataFrame) -> DataFrame:

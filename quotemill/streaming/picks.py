@@ -1,6 +1,6 @@
 """Buying decisions on the live feed, one for every 10 minutes of arrival."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.exact import count_sort_key
@@ -47,7 +47,7 @@ def run_watchlist_picks(
         panes = arrival_panes(typed_bars(poll_bars(polls)), entry)
         return panes.select("pane_start", *entry, "total_volume")
 
-    def publish(panes: DataFrame, due: DataFrame) -> None:
+    def publish(panes: DataFrame, is_due: Column) -> None:
         picks = (
             TEN_MINUTES.assign(panes, "pane_start")
             .groupBy(*WINDOW, *entry)
@@ -59,7 +59,7 @@ def run_watchlist_picks(
                 F.count("*").alias("symbol_count"),
             )
         )
-        saved.save(picks.select("*", "best.*"), due)
+        saved.save(picks.select("*", "best.*").where(is_due))
 
     ArrivalWindows(spark, feed, output_dir, summarize, publish).run(schedule)
     return saved.read().select("poller_id", *WINDOW, "symbol", "total_volume", "symbol_count")
@@ -93,9 +93,9 @@ def run_confirmed_picks(
         rows = rows.withColumn("symbol", F.when(fault().isNull(), F.col("symbol")))
         return arrival_panes(rows, ["symbol", "bar_time"], poll_count())
 
-    def publish(panes: DataFrame, due: DataFrame) -> None:
+    def publish(panes: DataFrame, is_due: Column) -> None:
         decisions = _decide(panes.where("symbol IS NOT NULL"))
-        saved.save(only_windows(decisions, well_polled(panes, TEN_MINUTES)), due)
+        saved.save(only_windows(decisions, well_polled(panes, TEN_MINUTES)).where(is_due))
 
     ArrivalWindows(spark, feed, output_dir, summarize, publish).run(schedule)
     return saved.read().where("qualifier_count > 0")

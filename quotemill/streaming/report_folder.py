@@ -13,6 +13,8 @@ from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
 from quotemill.session import setting
 from quotemill.storage import cached, make_folder
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class ReportFolder:
     """One subfolder per analysis and window, such as ``report=sma_2024-03-12_13-45-00``.
@@ -25,7 +27,7 @@ class ReportFolder:
         self._spark = spark
         self._path = path
         self._analyses = analyses
-        self._values = {name: kind for each in analyses for name, kind in each.values.items()}
+        self._values = {name: each.value_type for each in analyses for name in each.values()}
         make_folder(spark, path)
 
     def publish(self, rows: DataFrame) -> None:
@@ -34,13 +36,10 @@ class ReportFolder:
         A file has one writer, so a report is ranked by the task that writes it. That task gets one
         row per symbol, however many bars were behind them, and spills if it must.
         """
-        in_report = Window.partitionBy("report").orderBy(*RANK_ORDER)
+        in_report = Window.partitionBy("window_end", "analysis").orderBy(*RANK_ORDER)
+        report = F.concat_ws("_", "analysis", folder_stamp(F.col("window_end"))).alias("report")
         fields = ["rank", "symbol", *self._values, "analysis", *WINDOW]
-        ranked = (
-            rows.withColumn("report", F.concat_ws("_", "analysis", folder_stamp(F.col("window_end"))))
-            .withColumn("rank", F.row_number().over(in_report))
-            .select("report", *fields)
-        )
+        ranked = rows.withColumn("rank", F.row_number().over(in_report)).select(report, *fields)
         with cached(ranked):
             (
                 ranked.sortWithinPartitions("report", "rank")
@@ -57,23 +56,21 @@ class ReportFolder:
         schema = f"analysis string, {WINDOW_SCHEMA}, symbol string, {values}, rank int"
         reader = self._spark.read.schema(schema).options(**MICROSECOND_TIMES)
         # Spark would list the many small folders with one task for each.
-        cores = self._spark.sparkContext.defaultParallelism
-        with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        with setting(self._spark, LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
             return reader.json(self._path, recursiveFileLookup=True)
 
     def _show(self, ranked: DataFrame) -> None:
         """Print a line per report with its ``shown_rows`` leading symbols."""
         titles = {each.label: each.title for each in self._analyses}
-        shown_rows = F.coalesce(
-            *[F.when(F.col("analysis") == each.label, each.shown_rows) for each in self._analyses]
-        )
-        value = F.coalesce(metric(self._analyses).cast("decimal(38,4)").cast("string"), F.lit("n/a"))
-        text = F.concat_ws(" ", "symbol", F.regexp_replace(value, r"\.0000$", ""))
-        leaders = F.sort_array(F.collect_list(F.struct("rank", text.alias("text"))))["text"]
+        shown_rows = F.coalesce(*[each.in_own_rows(each.shown_rows) for each in self._analyses])
+        number = metric(self._analyses).cast("decimal(38,4)").cast("string")
+        value = F.coalesce(F.regexp_replace(number, r"\.0000$", ""), F.lit("n/a"))
+        entry = F.struct("rank", F.concat_ws(" ", "symbol", value).alias("text"))
         lines = (
             ranked.where(F.col("rank") <= shown_rows)
             .groupBy("window_end", "analysis")
-            .agg(F.array_join(leaders, ", "))
+            .agg(F.array_join(F.sort_array(F.collect_list(entry))["text"], ", "))
+            .orderBy("window_end", "analysis")
         )
-        for window_end, label, line in sorted(lines.collect()):
+        for window_end, label, line in lines.toLocalIterator():
             print(f"{window_end:%Y-%m-%d %H:%M:%S} UTC  {titles[label]}: {line}", flush=True)

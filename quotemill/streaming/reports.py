@@ -6,12 +6,13 @@ delivered; unreadable numbers are skipped and broken files give no bars.
 
 import time
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import EPOCH, moment
+from quotemill.functions.clock import EPOCH, moment, utc_now
 from quotemill.operators.analyses import (
     ALL_ANALYSES,
     PROFIT,
@@ -23,7 +24,7 @@ from quotemill.operators.analyses import (
     metric,
     report_rows,
 )
-from quotemill.operators.windows import WINDOW, Windows, only_windows
+from quotemill.operators.windows import WINDOW
 from quotemill.plans.ingest.responses import assemble_polls
 from quotemill.sources.bars import typed_bars
 from quotemill.sources.poll_folder import PollFolder
@@ -48,8 +49,8 @@ def run_reports(
     By default this looks for polls every 60 seconds and stops after 1810. With ``from_now`` it
     ignores the polls that are already there, and counts windows from this moment, not the hour.
     """
-    start = datetime.now(UTC).replace(tzinfo=None, microsecond=0) if from_now else None
-    stream, reports = report_stream(spark, feed, output_dir, analyses, start)
+    start = utc_now().replace(microsecond=0) if from_now else None
+    stream, reports = report_stream(spark, feed, output_dir.rstrip("/"), analyses, start)
     stream.run(schedule)
     return reports.read()
 
@@ -68,17 +69,19 @@ def report_stream(
     pane_keys = ["symbol", "bar_time"] if by_bar_time else ["symbol"]
     reports = ReportFolder(spark, f"{output_dir}/reports", analyses)
 
+    def since_start(rows: DataFrame, time_column: str) -> DataFrame:
+        return rows.where(F.col(time_column) >= moment(start)) if start else rows
+
     def summarize(polls: DataFrame) -> DataFrame:
-        if start:
-            polls = polls.where(F.col("landed_at") >= moment(start))
-        return arrival_panes(typed_bars(poll_rows(polls)), pane_keys, poll_count(), origin=origin)
+        rows = typed_bars(poll_rows(since_start(polls, "landed_at")))
+        return arrival_panes(rows, pane_keys, poll_count(), origin=origin)
 
-    def publish(panes: DataFrame, due: DataFrame) -> None:
-        rows = report_rows(panes, analyses, lambda windows: well_polled(panes, windows))
-        reports.publish(only_windows(rows, due))
+    def publish(panes: DataFrame, is_due: Column) -> None:
+        panes = since_start(panes, "pane_start")
+        reports.publish(report_rows(panes, analyses, partial(well_polled, panes)).where(is_due))
 
-    grid = Windows(max(analysis.windows.length for analysis in analyses), 1, origin)
-    return ArrivalWindows(spark, feed, output_dir, summarize, publish, grid), reports
+    longest = max(analysis.windows.length for analysis in analyses)
+    return ArrivalWindows(spark, feed, output_dir, summarize, publish, longest), reports
 
 
 def stream_four_analyses(

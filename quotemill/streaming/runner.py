@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.clock import moment
 from quotemill.sources.poll_folder import PollFolder
-from quotemill.sources.tables import on_all_cores, read_polls
+from quotemill.sources.tables import on_all_cores
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,6 @@ class Schedule:
 CATCH_UP = Schedule()
 LIVE = Schedule(every_seconds=60, run_seconds=1810)
 
-StreamJob = Callable[[SparkSession, PollFolder, str], DataFrame]
-
 
 def each_batch(polls: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each micro-batch of polls, and its id, to ``process``."""
@@ -73,16 +71,19 @@ def checkpoint_folder(output_dir: str, name: str) -> str:
     return f"{output_dir}/checkpoints/{name}"
 
 
-def wait(queries: list[StreamingQuery], schedule: Schedule) -> None:
+def wait(
+    queries: list[StreamingQuery], schedule: Schedule, meanwhile: Callable[[], None] = lambda: None
+) -> None:
     """Return when all streams have ended or the run time is up; raise as soon as one fails."""
     limit = float("inf") if schedule.run_seconds is None else schedule.run_seconds
     deadline = time.monotonic() + limit
     while queries and time.monotonic() < deadline:
         queries = [query for query in queries if not query.awaitTermination(0.1)]
+        meanwhile()
 
 
 def _finish_micro_batch(query: StreamingQuery) -> None:
-    """Wait until the stream is idle, or, if it has a backlog, has completed one more micro-batch."""
+    """Wait until the stream is idle or, with a backlog, has completed one more micro-batch."""
 
     def last_trigger() -> str | None:
         progress = query.lastProgress
@@ -105,17 +106,3 @@ def replay(polls: DataFrame, feed: PollFolder, parts: int = 2) -> Iterator[PollF
         yield feed
     feed.land(polls)
     yield feed
-
-
-def run_in_landing_order(
-    job: StreamJob, spark: SparkSession, data_dir: str, output_dir: str
-) -> DataFrame:
-    """Feed ``poll_files`` to a job that needs polls in the order in which they landed.
-
-    A table's files have no such order, so it is replayed into a folder part by part, and the job
-    resumes from its checkpoint for each part. Polls that an earlier replay landed are skipped.
-    """
-    feed = PollFolder(f"{output_dir}/replayed_polls", "parquet")
-    for _ in replay(feed.not_landed(read_polls(spark, data_dir)), feed):
-        result = job(spark, feed, output_dir)
-    return result

@@ -1,6 +1,6 @@
 """Running totals per window and symbol, and a drill that interrupts them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quotemill.functions.indicators import mean_close
 from quotemill.operators.analyses import arrival_panes, pane_totals
@@ -8,9 +8,10 @@ from quotemill.operators.windows import TEN_MINUTES_EVERY_FIVE
 from quotemill.sources.bars import typed_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars
+from quotemill.sources.tables import read_polls
 from quotemill.storage import output_folder
 from quotemill.streaming.arrival_windows import ArrivalWindows, WindowTable
-from quotemill.streaming.runner import CATCH_UP, Schedule, run_in_landing_order
+from quotemill.streaming.runner import CATCH_UP, Schedule, replay
 
 
 def stream_restart_from_checkpoint(
@@ -22,7 +23,10 @@ def stream_restart_from_checkpoint(
     run read only those, and the saved totals are the same as if it had never stopped.
     """
     output_dir = output_folder(spark, "window-totals", output_dir)
-    return run_in_landing_order(run_window_totals, spark, data_dir, output_dir)
+    feed = PollFolder(f"{output_dir}/replayed_polls", "parquet")
+    for _ in replay(feed.not_landed(read_polls(spark, data_dir)), feed):
+        totals = run_window_totals(spark, feed, output_dir)
+    return totals
 
 
 def run_window_totals(
@@ -39,9 +43,9 @@ def run_window_totals(
     def summarize(polls: DataFrame) -> DataFrame:
         return arrival_panes(typed_bars(poll_bars(polls).where("symbol IS NOT NULL")), ["symbol"])
 
-    def publish(panes: DataFrame, due: DataFrame) -> None:
-        rows = pane_totals(panes, TEN_MINUTES_EVERY_FIVE)
-        saved.save(rows.withColumn("avg_closing_price", mean_close().value()), due)
+    def publish(panes: DataFrame, is_due: Column) -> None:
+        rows = pane_totals(panes, TEN_MINUTES_EVERY_FIVE).where(is_due)
+        saved.save(rows.withColumn("avg_closing_price", mean_close().value()))
 
     ArrivalWindows(spark, feed, output_dir, summarize, publish).run(schedule)
     return saved.read()

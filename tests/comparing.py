@@ -16,7 +16,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
