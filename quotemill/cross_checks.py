@@ -6,6 +6,7 @@ as whole ten-thousandths so that sums and ties are exact.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 from string import Template
 
@@ -40,10 +41,12 @@ SHARED_STEPS = {
 def cross_checks() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
     files = [*PACKAGE.glob("plans/*/*.sql"), *PACKAGE.glob("streaming/*.sql")]
-    return {path.stem: _with_shared_steps(path.read_text()) for path in sorted(files)}
+    return {path.stem: with_shared_steps(path.read_text()) for path in sorted(files)}
 
 
-def _with_shared_steps(statement: str) -> str:
+@cache
+def with_shared_steps(statement: str) -> str:
+    """Put the shared steps that ``statement`` needs in front of it."""
     steps: list[str] = []
     for name, (file, source) in reversed(SHARED_STEPS.items()):
         if any(re.search(rf"\b{name}\b", text) for text in [statement, *steps]):

@@ -1,7 +1,8 @@
-"""Exact quotients, so that ties and signs never depend on floating-point rounding."""
+"""Exact sums and quotients, so that ties and signs never depend on floating-point rounding."""
 
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class Ratio:
     def __sub__(self, other: "Ratio") -> "Ratio":
         return Ratio(
             self.numerator * other.denominator - other.numerator * self.denominator,
-            self.denominator * other.denominator,
+            _as_decimal(self.denominator) * other.denominator,
         )
 
     def value(self) -> Column:
@@ -40,9 +41,9 @@ class Ratio:
         Two steps of long division give 27 decimals, far more than one Spark division keeps.
         Equal quotients always get equal keys. The quotient must lie within +/- 9e9.
         """
-        scaled = self.numerator * -1_000_000_000
+        scaled = self.numerator * Decimal(-1_000_000_000)
         leading = F.try_divide(scaled, self.denominator).cast("bigint")
-        remainder = scaled - leading * self.denominator
+        remainder = scaled - _as_decimal(leading) * self.denominator
         trailing = F.try_divide(remainder * 1_000_000_000_000, self.denominator)
         return _sort_key(leading, (trailing * 1_000_000).cast("bigint"))
 
@@ -58,12 +59,23 @@ def to_ticks(price: Column) -> Column:
 
 
 def from_ticks(ticks: Column) -> Column:
-    return ticks * F.lit(Decimal(1) / TICKS_PER_UNIT)
+    return ticks * (Decimal(1) / TICKS_PER_UNIT)
+
+
+def summable_parts(value: Column) -> list[Column]:
+    """A double as three of a few bits each, so that millions of any one part add up exactly."""
+    rounded = [F.rint(value * 2.0**bits) / 2.0**bits for bits in (24, 56, 88)]
+    return [rounded[0], *[finer - coarser for coarser, finer in pairwise(rounded)]]
 
 
 def _sort_key(high: Column, low: Column) -> Column:
     return F.struct(F.coalesce(high, F.lit(LAST_KEY)).alias("key_high"), low.alias("key_low"))
 
 
+def _as_decimal(number: Column) -> Column:
+    """A product of two ``bigint`` values would overflow in a group of many rows."""
+    return number * Decimal(1)
+
+
 def _whole_double(amount: Column) -> Column:
     return F.rint(amount.cast("double") * TICKS_PER_UNIT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, in_session, minutes
+from quotemill.functions.exact import Ratio
 from quotemill.operators.windows import overlapping_days, within_day
 
 
@@ -22,13 +23,14 @@ def session_bars(bars: DataFrame) -> DataFrame:
 
 
 def minute_returns(bars: DataFrame) -> DataFrame:
-    """``minute_return``, as a decimal, for each bar that has one exactly a minute before it."""
+    """The relative change of close, for each bar that has another exactly a minute before it."""
     in_time = Window.partitionBy("symbol", "day_start").orderBy("ts")
     before = F.lag("close").over(in_time)
     adjoins = F.lag("ts").over(in_time) + minutes(1) == F.col("ts")
+    change = Ratio(F.col("close") - F.col("before"), F.col("before"))
     return (
         overlapping_days(bars, "ts", before=1)
         .withColumn("before", F.when(adjoins, before))
         .where(F.col("before").isNotNull() & within_day("ts"))
-        .selectExpr("symbol", "day_start", "ts", "(close - before) / before AS minute_return")
+        .select("symbol", "day_start", "ts", change.value().alias("minute_return"))
     )

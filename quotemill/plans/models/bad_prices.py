@@ -1,15 +1,19 @@
-"""Finding bars that are well-formed and yet almost certainly wrong."""
+"""Finding bars that are well-formed and yet almost certainly wrong.
+
+This is a Hampel filter with a scale learned per symbol. It learns from valid bars only, but judges
+every bar with a readable price, since the rankings take those as they come.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import MINUTES_PER_DAY, date_of, minute_number
 from quotemill.operators.joins import salted_join
-from quotemill.sources.bars import BAR_KEY, valid_bars
+from quotemill.sources.bars import BAR_KEY, PRICES, dated_bars, fault
 from quotemill.sources.tables import read_archive
 from quotemill.storage import materialize
 
-# A close is compared with the median of its own minute and this many on either side.
+# A price is compared with the median close of its own minute and this many on either side.
 NEIGHBOURS = 5
 # It takes three minutes to tell which one is off.
 MIN_CONTEXT = 3
@@ -17,82 +21,101 @@ MIN_CONTEXT = 3
 QUIETEST_MOVE = 0.0005
 # How near, in powers of ten, an error must be to a whole one to count as a shifted decimal point.
 SHIFT_TOLERANCE = 0.1
+# Stands in for a price of zero or less, which has no logarithm.
+NEXT_TO_NOTHING = 1e-6
 
 
 def bad_price_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag valid bars whose close is probably a feed error, before they win a ranking."""
-    return suspect_closes(read_archive(spark, data_dir))
+    """Flag bars with a price that is probably a feed error, before they win a ranking."""
+    return suspect_bars(read_archive(spark, data_dir))
 
 
-def suspect_closes(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2) -> DataFrame:
-    """One row per symbol, minute and suspect close, including ones that were later corrected.
+def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2) -> DataFrame:
+    """One row per symbol, minute and suspect set of prices, even if it was later corrected.
 
-    This is a Hampel filter with a scale learned per symbol. ``expected_close`` is a local median,
-    which follows a real jump but not a lone spike. ``score`` is the distance from it in units of
-    the symbol's ``normal_move``, allowing for the time between the two. A close is suspect above
-    ``min_score`` if its logarithm is also off by more than ``min_error``. ``kind`` is
-    'decimal_shift' where the error is a power of ten, or else 'spike'.
+    * ``expected_price`` is a local median, which follows a real jump but not a lone spike.
+    * ``worst_price`` names the price farthest from it. ``score`` is that distance in units of the
+      symbol's ``normal_move``, allowing for the time between the two.
+    * ``kind`` is 'not_positive', 'decimal_shift' if the error is a power of ten, or 'spike' if the
+      score exceeds ``min_score`` and the logarithm is off by more than ``min_error``.
+    * ``is_valid`` tells whether validation alone would have let the bar through.
     """
     quotes = materialize(
-        valid_bars(raw)
-        .groupBy(*BAR_KEY, F.col("close").cast("double").alias("close"))
-        .agg(F.count("*").alias("deliveries"), F.min("landed_at").alias("first_landed_at"))
-    )
-    context = materialize(_local_context(quotes))
-    normal_move = F.greatest(F.percentile_approx("move", 0.75, 1000), F.lit(QUIETEST_MOVE))
-    habits = context.groupBy("symbol").agg(normal_move.alias("normal_move"))
-    doubtful = context.where(
-        (F.col("context_size") >= MIN_CONTEXT)
-        & (F.greatest(_error("lowest"), _error("highest")) > min_error)
-    )
+        dated_bars(raw)
+        .groupBy(*BAR_KEY, *PRICES)
+        .agg(
+            F.bool_or(fault().isNull()).alias("is_valid"),
+            F.count("*").alias("deliveries"),
+            F.min("landed_at").alias("first_landed_at"),
+        )
+    ).withColumns({name: F.col(name).cast("double") for name in PRICES})
     minute = F.struct(*BAR_KEY).alias("bar")
-    judged = doubtful.join(habits, "symbol").select(
-        minute, "expected_close", "allowance", "normal_move"
+    doubtful = _doubtful_minutes(quotes, min_error).select(
+        minute, "expected_price", "allowance", "normal_move"
     )
 
-    decades = F.abs(F.log10(F.col("close") / F.col("expected_close")))
-    shifted = F.abs(decades - F.greatest(F.round(decades), F.lit(1))) < SHIFT_TOLERANCE
+    errors = [F.struct(_error(name).alias("error"), F.lit(name).alias("name")) for name in PRICES]
+    error, score = F.col("worst.error"), F.col("score")
+    decades = error / F.log(F.lit(10))
+    is_shifted = F.abs(decades - F.greatest(F.round(decades), F.lit(1))) < SHIFT_TOLERANCE
+    kind = (
+        F.when(F.least(*PRICES) <= 0, "not_positive")
+        .when(is_shifted, "decimal_shift")
+        .when((score > min_score) & (error > min_error), "spike")
+    )
     return (
-        salted_join(quotes.select("*", minute), judged, "bar")
-        .withColumn("score", _error("close") / F.col("normal_move") / F.col("allowance"))
-        .where(shifted | ((F.col("score") > min_score) & (_error("close") > min_error)))
+        salted_join(quotes.select("*", minute), doubtful, "bar")
+        .withColumn("worst", F.greatest(*errors))
+        .withColumn("score", error / F.col("normal_move") / F.col("allowance"))
         .select(
             *BAR_KEY,
-            "close",
-            "expected_close",
+            *PRICES,
+            "expected_price",
             "normal_move",
-            "score",
-            F.when(shifted, "decimal_shift").otherwise("spike").alias("kind"),
+            F.col("worst.name").alias("worst_price"),
+            score,
+            kind.alias("kind"),
+            "is_valid",
             "deliveries",
             "first_landed_at",
         )
+        .where("kind IS NOT NULL")
     )
 
 
+def _doubtful_minutes(quotes: DataFrame, min_error: float) -> DataFrame:
+    """The few minutes with any price far from the expected one, and their symbol's normal move."""
+    context = materialize(_local_context(quotes))
+    normal_move = F.greatest(F.percentile_approx("move", 0.75, 1000), F.lit(QUIETEST_MOVE))
+    habits = context.groupBy("symbol").agg(normal_move.alias("normal_move"))
+    is_far = F.greatest(_error("lowest"), _error("highest")) > min_error
+    return context.where(is_far & (F.col("context_size") >= MIN_CONTEXT)).join(habits, "symbol")
+
+
 def _local_context(quotes: DataFrame) -> DataFrame:
-    """Per symbol and minute: its range of closes, its move, and what its neighbours suggest."""
+    """Per symbol and minute: its range of prices, its move, and what its neighbours suggest."""
     in_time = Window.partitionBy("symbol", F.trunc(date_of("ts"), "month")).orderBy("ts")
-    around = in_time.rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    nearby = F.sort_array(F.collect_list(F.struct("close", "minute")).over(around))
-    median = F.col("nearby")[F.floor(F.size("nearby") / 2).cast("int")]
+    trusted = F.when(F.col("is_valid"), F.struct("deliveries", "first_landed_at", "close"))
+    witness = F.when(F.col("close").isNotNull(), F.struct("close", "minute"))
+    nearby = F.collect_list(witness).over(in_time.rowsBetween(-NEIGHBOURS, NEIGHBOURS))
+    median = F.get("nearby", F.floor(F.size("nearby") / 2).cast("int"))
     since_before = F.abs(F.log(F.col("close") / F.lag("close").over(in_time)))
+    move = since_before / _allowance(F.lag("minute").over(in_time))
     return (
         quotes.groupBy(*BAR_KEY)
         .agg(
-            F.max(F.struct("deliveries", "first_landed_at", "close"))["close"].alias("close"),
-            F.min("close").alias("lowest"),
-            F.max("close").alias("highest"),
+            F.max(trusted)["close"].alias("close"),
+            F.min(F.least(*PRICES)).alias("lowest"),
+            F.max(F.greatest(*PRICES)).alias("highest"),
         )
         .withColumn("minute", minute_number(F.col("ts")))
-        .withColumns(
-            {"nearby": nearby, "move": since_before / _allowance(F.lag("minute").over(in_time))}
-        )
+        .withColumns({"nearby": F.sort_array(nearby), "move": move})
         .select(
             *BAR_KEY,
             "lowest",
             "highest",
             "move",
-            median["close"].alias("expected_close"),
+            median["close"].alias("expected_price"),
             _allowance(median["minute"]).alias("allowance"),
             F.size("nearby").alias("context_size"),
         )
@@ -105,5 +128,6 @@ def _allowance(other_minute: Column) -> Column:
     return F.sqrt(F.least(F.greatest(apart, F.lit(1)), F.lit(MINUTES_PER_DAY)))
 
 
-def _error(close: str) -> Column:
-    return F.abs(F.log(F.col(close) / F.col("expected_close")))
+def _error(column: str) -> Column:
+    price = F.when(F.col(column) <= 0, NEXT_TO_NOTHING).otherwise(F.col(column))
+    return F.abs(F.log(price / F.col("expected_price")))

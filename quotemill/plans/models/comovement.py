@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import MINUTES_PER_DAY, minute_of_day
+from quotemill.functions.exact import summable_parts
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.joins import salted_join
 from quotemill.operators.series import minute_returns
@@ -100,25 +101,23 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_betas(bars: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """A symbol's market is the mean return of all others in that minute.
 
-    That is the minute's total less its own return. The total is a decimal, so taking a return out
-    again leaves no rounding behind.
+    That is the minute's total less its own return. The total is summed in exact parts, so taking
+    a return out again leaves no rounding behind.
     """
+    parts = {f"part_{n}": part for n, part in enumerate(summable_parts(F.col("minute_return")))}
     returns = materialize(minute_returns(bars).drop("day_start"))
     market = materialize(
         returns.groupBy("ts").agg(
-            F.sum("minute_return").cast("decimal(37,18)").alias("total"),
             (F.count("*") - 1).alias("others"),
+            *[F.sum(part).alias(name) for name, part in parts.items()],
         )
     )
+    of_others = sum(F.col(name) - part for name, part in parts.items()) / F.col("others")
     x, y, beta = F.col("x"), F.col("y"), F.col("beta")
     slope = F.when(_varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
     return (
         salted_join(returns, market.where("others > 0"), "ts")
-        .selectExpr(
-            "symbol",
-            "CAST(total - minute_return AS double) / others AS x",
-            "CAST(minute_return AS double) AS y",
-        )
+        .select("symbol", of_others.alias("x"), F.col("minute_return").alias("y"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("minute_count"),
@@ -147,13 +146,11 @@ def _daily_arrays(returns: DataFrame) -> DataFrame:
     minute = F.col("minute")
     in_time = Window.partitionBy("symbol", "day_start").orderBy("ts")
     skipped = F.coalesce(minute - F.lag(minute).over(in_time) - 1, F.lit(0))
-    piece = F.array_append(
-        F.array_repeat(F.lit(None).cast("double"), skipped), F.col("minute_return").cast("double")
-    )
+    holes = F.array_repeat(F.lit(None).cast("double"), skipped)
     pieces = F.sort_array(F.collect_list(F.struct("minute", "piece")))["piece"]
     return (
         returns.withColumn("minute", minute_of_day(F.col("ts")))
-        .withColumn("piece", piece)
+        .withColumn("piece", F.array_append(holes, F.col("minute_return")))
         .groupBy("symbol", "day_start")
         .agg(
             F.min(minute).alias("first_minute"),

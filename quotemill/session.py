@@ -18,8 +18,10 @@ DEFAULT_SETTINGS = {
     # Bars compress to a few bytes each, so a megabyte of them is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
-    # Recording the call site of every expression would slow down each micro-batch.
+    # Every micro-batch builds and compiles much the same plans. These three make that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

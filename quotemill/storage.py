@@ -135,10 +135,16 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Write the table's first content, unless an earlier run has finished doing so."""
-        marker = f"{self.path}/_seeded"
-        if not exists(self.spark, marker):
+        if not self.is_marked("seeded"):
             self.replace_partitions(rows)
-            make_folder(self.spark, marker)
+            self.mark("seeded")
+
+    def mark(self, fact: str) -> None:
+        """Leave a note for later runs. Readers of the table don't see it."""
+        make_folder(self.spark, f"{self.path}/_{fact}")
+
+    def is_marked(self, fact: str) -> bool:
+        return exists(self.spark, f"{self.path}/_{fact}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by ``keys``, which must determine the partition."""

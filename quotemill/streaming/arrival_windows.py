@@ -15,7 +15,7 @@ from itertools import batched
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,14 +71,14 @@ class ArrivalWindows:
             f"{summarize(self._polls).schema.toNullable().toDDL()}, hour string, batch_id bigint",
             partition_by=["hour", "batch_id"],
         )
-        self._pending: list[Span] | None = None
+        self._pending: list[Span] = []
         self._lock = Lock()
 
     def run(self, schedule: Schedule) -> None:
         def publish_overdue() -> None:
             # An idle stream has seen every file that landed more than one interval ago.
             if schedule.is_live and not query.status["isTriggerActive"]:
-                self._advance(until=utc_now() - timedelta(seconds=schedule.every_seconds))
+                self.publish_ended_by(utc_now() - timedelta(seconds=schedule.every_seconds))
 
         with self.running(schedule) as query:
             wait([query], schedule, meanwhile=publish_overdue)
@@ -86,18 +86,29 @@ class ArrivalWindows:
     @contextmanager
     def running(self, schedule: Schedule) -> Iterator[StreamingQuery]:
         def take_in(polls: DataFrame, batch_id: int) -> None:
-            if self._pending is None:
-                self._pending = self._left_open(F.col("batch_id") < batch_id)
-            touched = self._store_panes(polls, batch_id)
-            self._advance(touched, until=utc_now() if schedule.is_live else None)
-
+            with self._lock:
+                self._pending = merge_spans([*self._pending, *self._store_panes(polls, batch_id)])
+            self.publish_ended_by(utc_now() if schedule.is_live else None)
+
+        if self._panes.is_marked("live"):
+            self._pending = self._left_open()
+        elif schedule.is_live:
+            self._panes.mark("live")
         writer = each_batch(self._polls, take_in)
         with running(writer, self._output_dir, "panes", schedule) as query:
             yield query
-        if schedule.is_live:
-            if self._pending is None:
-                self._pending = self._left_open(F.lit(True))
-            self._advance()
+        self.publish_ended_by(None)
+
+    def publish_ended_by(self, time: datetime | None) -> None:
+        """Publish the pending windows that have ended by ``time``, or without one, all of them."""
+        with self._lock:
+            due, waiting = self._pending, []
+            if due and time:
+                # A poll shows that its own minute has begun, whatever this machine's clock says.
+                due, waiting = split_spans(due, max(time, due[-1].last - self._length))
+            for spans in batched(due, SPANS_PER_PUBLICATION):
+                self._publish(self._panes_within(spans), _in_any("window_end", spans))
+            self._pending = waiting
 
     def _store_panes(self, polls: DataFrame, batch_id: int) -> list[Span]:
         """Append a micro-batch's panes, and return the windows they lie in: a span per hour."""
@@ -106,25 +117,22 @@ class ArrivalWindows:
             hours = fresh.groupBy("hour").agg(F.min("pane_start"), F.max("pane_start")).collect()
         return [Span(first + MINUTE, last + self._length) for _, first, last in hours]
 
-    def _left_open(self, among: Column) -> list[Span]:
-        """The windows that a killed run may have been waiting for: those of its newest pane."""
-        for hour in reversed(self._panes.partitions()):
-            if newest := self._panes.read([hour]).where(among).agg(F.max("pane_start")).first()[0]:
-                return [Span(newest + MINUTE, newest + self._length)]
-        return []
+    def _left_open(self) -> list[Span]:
+        """The windows that a killed live run may have held back: those around its newest pane.
 
-    def _advance(self, touched: Iterable[Span] = (), until: datetime | None = None) -> None:
-        """Publish the pending and ``touched`` windows that have ended by ``until``, or else all."""
-        with self._lock:
-            due, waiting = merge_spans([*(self._pending or ()), *touched]), []
-            if not due:
-                return
-            if until:
-                # A poll shows that its own minute has begun, whatever this machine's clock says.
-                due, waiting = split_spans(due, max(until, due[-1].last - self._length))
-            for spans in batched(due, SPANS_PER_PUBLICATION):
-                self._publish(self._panes_within(spans), _in_any("window_end", spans))
-            self._pending = waiting
+        That pane's micro-batch may not have finished, so the newest one before it counts too.
+        """
+        last = self._newest_pane(F.lit(True))
+        before = last and self._newest_pane(F.col("batch_id") < last.batch_id)
+        starts = [pane.pane_start for pane in (last, before) if pane]
+        return merge_spans(Span(start + MINUTE, start + self._length) for start in starts)
+
+    def _newest_pane(self, among: Column) -> Row | None:
+        for hour in reversed(self._panes.partitions()):
+            panes = self._panes.read([hour]).where(among)
+            if newest := panes.agg(F.max(F.struct("pane_start", "batch_id"))).first()[0]:
+                return newest
+        return None
 
     def _panes_within(self, spans: Sequence[Span]) -> DataFrame:
         periods = [(first - self._length, last - MINUTE) for first, last in spans]
