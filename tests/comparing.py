@@ -25,6 +25,16 @@ def assert_matches_sql(rows: DataFrame, job: str, data_dir: str) -> None:
     assert_same_rows(rows.toArrow(), run_sql(cross_checks()[job], data_dir))
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of all rows, sorted by them."""
+    return [tuple(row) for row in rows.select(*columns).coalesce(1).sort(*columns).collect()]
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file under ``folder`` was written, to tell whether a run has touched it."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
