@@ -102,17 +102,21 @@ def _measure_together(panes: DataFrame, analyses: Sequence[Analysis]) -> DataFra
     first = analyses[0]
     windows = replace(first.windows, step=gcd(*[each.windows.step for each in analyses]))
     measure = moves_by_arrival if first.follows_bar_order else pane_totals
-    rows = measure(panes, windows)
-    if len(analyses) == 1:
-        return rankable(rows, first.sort_key(), {"analysis": F.lit(first.label), **first.values()})
-
-    labels = [F.when(each.windows.start_at("window_start"), each.label) for each in analyses]
-    rows = rows.withColumn("analysis", F.explode(F.array(*labels)))
-    values = {"analysis": F.col("analysis")}
+    labels, results, values = [], {}, {"analysis": F.col("analysis")}
     for each in analyses:
-        values |= {name: each.in_own_rows(value) for name, value in each.values().items()}
-    sort_key = F.coalesce(*[each.in_own_rows(each.sort_key()) for each in analyses])
-    return rankable(rows.where("analysis IS NOT NULL"), sort_key, values)
+        own = each.values()
+        labels.append(F.when(each.windows.start_at("window_start"), each.label))
+        results |= {**own, f"{each.label}_key": each.sort_key()}
+        values |= {name: each.in_own_rows(F.col(name)) for name in own}
+
+    rows = (
+        measure(panes, windows)
+        .withColumns(results)
+        .withColumn("analysis", F.explode(F.array(*labels)))
+        .where("analysis IS NOT NULL")
+    )
+    sort_key = F.coalesce(*[each.in_own_rows(F.col(f"{each.label}_key")) for each in analyses])
+    return rankable(rows, sort_key, values)
 
 
 SMA = Analysis(

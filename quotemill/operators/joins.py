@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.sizes import hot_group_sizes, rows_per_task
+from quotemill.operators.sizes import hot_group_sizes, rows_per_task, shuffle_tasks
 
 # Lanes reach tasks by hash, so it takes a few per task to fill them evenly. More would be waste.
 LANES_PER_TASK = 4
@@ -34,7 +34,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     rows_per_lane = max(1, rows_per_task(rows.sparkSession) // fan_out)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     keys = [key, *also_on]
     if sizes := hot_group_sizes(rows if sized_by is None else sized_by, [key], rows_per_lane):
         entries = ", ".join(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.operators.sizes import HotRows, hot_rows_apart
+from quotemill.operators.sizes import HotRows, hot_rows_apart, shuffle_tasks
 from quotemill.storage import materialize
 
 
@@ -136,19 +136,22 @@ def _neighbour(column: str, shift: Callable[..., Column], edge_value: Column) ->
 def _in_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
+    tasks = shuffle_tasks(rows.sparkSession)
     # The input partition breaks ties, so that even exact copies spread over several slices.
     # Range bounds differ between evaluations; writing the slices down fixes them for both uses.
     sliced = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_source")
+        .repartitionByRange(tasks, *by, *order, "_source")
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         .drop("_source")
-    ).withColumn("_group", F.struct(*by))
+    )
 
+    # As a struct, a null key equals itself in the join.
+    group = F.struct(*by)
     slices = Window.partitionBy("_group").orderBy("_slice")
     carries = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(group.alias("_group"), "_slice")
         .agg(*[step.summary.alias(f"_{name}") for name, step in steps.items()])
         .withColumns({f"_{name}": s.carry(F.col(f"_{name}"), slices) for name, s in steps.items()})
         .withColumn("_slices", F.count("*").over(Window.partitionBy("_group")))
@@ -156,8 +159,12 @@ def _in_slices(
     )
 
     # Only the first and the last group of a slice can be cut: at most two carries per partition.
-    joined = sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
-    one_slice = Window.partitionBy(*by, "_slice").orderBy("_row")
+    joined = (
+        sliced.repartitionById(tasks, "_slice")
+        .withColumn("_group", group)
+        .join(F.broadcast(carries), ["_group", "_slice"], "left")
+    )
+    one_slice = Window.partitionBy("_slice", *by).orderBy("_row")
     results = [
         step.combine(step.local(one_slice), F.col(f"_{name}"), one_slice).alias(name)
         for name, step in steps.items()

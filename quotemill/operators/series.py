@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, in_session, minutes
 from quotemill.functions.exact import Ratio
+from quotemill.operators.sizes import HotRows, has_many_values, in_hot_group
 from quotemill.operators.windows import overlapping_days, within_day
 
 
@@ -17,6 +18,11 @@ def through_the_day() -> WindowSpec:
     return Window.partitionBy("symbol", "trade_date").orderBy("ts")
 
 
+def long_histories(raw: DataFrame) -> HotRows:
+    """The symbols whose final bars, of all dates together, may be too many for one task."""
+    return has_many_values(raw, "bar_time") and in_hot_group(raw, "symbol")
+
+
 def session_bars(bars: DataFrame) -> DataFrame:
     """The bars of regular trading hours."""
     return bars.where(in_session(F.col("ts")))

@@ -24,6 +24,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """For ``repartition``. Unless it is told a number, Spark merges tasks by their input bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_many_values(rows: DataFrame, column: str) -> bool:
     """Whether a group with one row per value of ``column`` would be too much for a task."""
     return rows.agg(F.approx_count_distinct(column)).first()[0] > rows_per_task(rows.sparkSession)

@@ -118,7 +118,7 @@ def reconcile(archived: DataFrame, served: DataFrame) -> DataFrame:
     """Compare two sets of final bars per symbol and date, over the span that ``served`` covers."""
 
     def side(bars: DataFrame, name: str) -> DataFrame:
-        return with_trade_date(bars.select(*BAR_KEY, F.struct(*NUMBERS).alias(name)))
+        return bars.select(*BAR_KEY, F.struct(*NUMBERS).alias(name))
 
     def difference(number: str) -> Column:
         return F.col(f"served.{number}") - F.col(f"archived.{number}")
@@ -128,7 +128,8 @@ def reconcile(archived: DataFrame, served: DataFrame) -> DataFrame:
     day = Window.partitionBy("symbol", "trade_date")
     return (
         side(archived, "archived")
-        .join(side(served, "served"), [*BAR_KEY, "trade_date"], "full")
+        .join(side(served, "served"), list(BAR_KEY), "full")
+        .transform(with_trade_date)
         .withColumns({"first": F.min(served_ts).over(day), "last": F.max(served_ts).over(day)})
         .where(F.col("ts").between(F.col("first"), F.col("last")))
         .groupBy("symbol", "trade_date")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import MINUTES_PER_DAY, date_of, minute_number
-from quotemill.operators.joins import salted_join
 from quotemill.sources.bars import BAR_KEY, PRICES, dated_bars, fault
 from quotemill.sources.tables import read_archive
 from quotemill.storage import materialize
@@ -49,10 +48,8 @@ def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2
             F.min("landed_at").alias("first_landed_at"),
         )
     ).withColumns({name: F.col(name).cast("double") for name in PRICES})
-    minute = F.struct(*BAR_KEY).alias("bar")
-    doubtful = _doubtful_minutes(quotes, min_error).select(
-        minute, "expected_price", "allowance", "normal_move"
-    )
+    # Written down, they have a known size, and Spark broadcasts them if it is small enough.
+    doubtful = materialize(_doubtful_minutes(quotes, min_error))
 
     errors = [F.struct(_error(name).alias("error"), F.lit(name).alias("name")) for name in PRICES]
     error, score = F.col("worst.error"), F.col("score")
@@ -64,7 +61,7 @@ def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2
         .when((score > min_score) & (error > min_error), "spike")
     )
     return (
-        salted_join(quotes.select("*", minute), doubtful, "bar")
+        quotes.join(doubtful, list(BAR_KEY))
         .withColumn("worst", F.greatest(*errors))
         .withColumn("score", error / F.col("normal_move") / F.col("allowance"))
         .select(

@@ -125,7 +125,7 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 def archive(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from quotemill.operators.sizes import ROWS_PER_TASK_SETTING
 from quotemill.session import build_session, setting
 from tests.building import write_tables
+from tests.settings import FOREIGN_ZONE, TINY_TASKS
 from tests.unruly_feed import unruly_tables
 
 
@@ -50,16 +51,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make a few dozen rows count as a hot group, so that small inputs take the plans for skew."""
-    with setting(spark, ROWS_PER_TASK_SETTING, 40):
-        yield
+    yield from _with_settings(spark, TINY_TASKS)
 
 
 @pytest.fixture
-def foreign_session(spark: SparkSession) -> Iterator[None]:
-    """A session in a zone with its own clock changes, and without ANSI mode."""
-    with (
-        setting(spark, "spark.sql.session.timeZone", "America/St_Johns"),
-        setting(spark, "spark.sql.ansi.enabled", "false"),
-    ):
+def foreign_zone(spark: SparkSession) -> Iterator[None]:
+    yield from _with_settings(spark, FOREIGN_ZONE)
+
+
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(setting(spark, key, value))
         yield

@@ -1,10 +1,13 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotemill import jobs
 from quotemill.cross_checks import cross_checks
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, run_sql
+from tests.settings import FOREIGN_ZONE, TINY_TASKS, WITHOUT_ANSI
 
 # Estimates, models and the live run have tests of their own.
 WITHOUT_SQL = {
@@ -18,22 +21,39 @@ WITHOUT_SQL = {
     "symbol_clusters",
 }
 
+# The fixture that gives the tables, and the settings under which the jobs read them.
+INPUTS = {"small_dir": WITHOUT_ANSI, "unruly_dir": TINY_TASKS | FOREIGN_ZONE, "empty_dir": {}}
 
-def test_every_exact_job_has_a_statement():
-    assert set(cross_checks()) == set(jobs.__all__) - WITHOUT_SQL
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The results for the selected tests. Small jobs mostly plan, so several run at a time."""
+    folders = {tables: request.getfixturevalue(tables) for tables in INPUTS}
 
-@pytest.mark.parametrize("job", sorted(cross_checks()))
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, small_dir), job, small_dir)
+    def run(job, tables):
+        session = spark.newSession()
+        for key, value in INPUTS[tables].items():
+            session.conf.set(key, value)
+        return getattr(jobs, job)(session, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_exact_job_has_a_statement():
+    assert set(cross_checks()) == set(jobs.__all__) - WITHOUT_SQL
 
 
-@pytest.mark.usefixtures("tiny_tasks", "foreign_session")
+@pytest.mark.parametrize("tables", ["small_dir", "unruly_dir"])
 @pytest.mark.parametrize("job", sorted(cross_checks()))
-def test_on_an_unruly_feed_with_hot_groups_in_a_foreign_session(spark, unruly_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, unruly_dir), job, unruly_dir)
+def test_a_job_agrees_with_its_statement(request, runs, job, tables):
+    expected = run_sql(cross_checks()[job], request.getfixturevalue(tables))
+    assert_same_rows(runs[job, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("job", jobs.__all__)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert getattr(jobs, job)(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(runs, job, tables):
+    assert runs[job, tables].result().num_rows == 0

@@ -44,7 +44,7 @@ def test_volumes(assert_maps):
     assert_maps(read_volume, "string", readable | dict.fromkeys(unreadable))
 
 
-@pytest.mark.usefixtures("foreign_session")
+@pytest.mark.usefixtures("foreign_zone")
 def test_bar_times(assert_maps):
     readable = ["2024-02-29 09:30:00", "2024-03-10 02:30:00", "1969-12-31 23:59:00"]
     impossible = ["2023-02-29 09:30:00", "2024-03-12 24:00:00", "0000-01-01 00:00:00"]
@@ -81,7 +81,7 @@ def test_the_session_includes_its_open_and_excludes_its_close(assert_maps):
     assert_maps(in_session, "timestamp_ntz", expected)
 
 
-@pytest.mark.usefixtures("foreign_session")
+@pytest.mark.usefixtures("foreign_zone")
 def test_utc_times_ignore_the_zone_of_the_session(assert_maps):
     skipped_there = datetime(2024, 3, 10, 2, 30, 1, 999_999)
     assert_maps(folder_stamp, "timestamp_ntz", {skipped_there: "2024-03-10_02-30-01"})

@@ -82,13 +82,13 @@ def test_sequences(skewed, hot):
     assert tuples(result, "n", *steps) == sorted(expected)
 
 
-@pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")
+@pytest.mark.usefixtures("tiny_tasks")
 def test_even_exact_copies_are_numbered_by_several_tasks(spark):
     copies = spark.range(0, 800, 1, 16).selectExpr("id DIV 800 AS key", "id DIV 800 AS time")
     steps = {"position": sequences.position()}
     numbered = sequences.in_sequence(copies, ["key"], ["time"], steps, in_hot_group(copies, "key"))
     assert tuples(numbered, "position") == [(n,) for n in range(1, 801)]
-    assert busiest_share(numbered) <= 0.5
+    assert busiest_share(numbered) < 0.3
 
 
 @pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")

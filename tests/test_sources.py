@@ -125,7 +125,7 @@ def test_bare_polls_can_be_read_as_plain_json(spark, tmp_path):
     assert tuples(bars, "symbol", "close") == [("A", "1"), ("A", "2")]
 
 
-@pytest.mark.usefixtures("foreign_session")
+@pytest.mark.usefixtures("foreign_zone")
 def test_a_bare_file_arrives_when_it_was_written(spark, tmp_path):
     file = tmp_path / "quotes 1.json"
     file.write_text("[]")
