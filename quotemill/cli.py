@@ -21,7 +21,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments print the usage and exit before Spark is started."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if getattr(arguments, "job_output", None) and not _writes(arguments.job):
+    if arguments.command is _watch and _lies_in(arguments.output_dir, arguments.input_dir):
+        parser.error("the output folder must not lie in the watched folder")
+    if arguments.command is _run and arguments.output_dir and not _writes(arguments.job):
         parser.error(f"{arguments.job} keeps no files of its own; use --save for its result")
     arguments.command(arguments)
 
@@ -38,7 +40,7 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = getattr(jobs, arguments.job)
-    options = {"output_dir": arguments.job_output} if arguments.job_output else {}
+    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
     _deliver(job(build_session(), arguments.data_dir, **options), arguments)
 
 
@@ -65,6 +67,10 @@ def _writes(job: str) -> bool:
     return "output_dir" in inspect.signature(getattr(jobs, job)).parameters
 
 
+def _lies_in(folder: str, parent: str) -> bool:
+    return f"{folder}/".startswith(f"{parent}/")
+
+
 def _folder(text: str) -> str:
     if not text.rstrip("/"):
         raise argparse.ArgumentTypeError("a folder needs a name")
@@ -108,7 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", type=_folder)
     run.add_argument(
         "--output-dir",
-        dest="job_output",
         type=_folder,
         metavar="DIR",
         help="where a job that writes keeps its tables and checkpoint",

@@ -14,6 +14,8 @@ from quotemill.storage import exists, materialize
 
 # By default Spark passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+# By default it takes a line of JSON with a text of over 20 MB for a broken one.
+ANY_TEXT_LENGTH = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class PollFolder:
         reader = reader.option("recursiveFileLookup", True)
         if self.layout != "files":
             reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
-            return reader.options(**MICROSECOND_TIMES).load(self.path)
+            return reader.load(self.path, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
 
         path = F.col("_metadata.file_path")
         poll_id, poller_id = (

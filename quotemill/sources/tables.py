@@ -36,7 +36,7 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     An input with enough splits of its own, which is any large one, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,10 @@ class ArrivalWindows:
     @contextmanager
     def running(self, schedule: Schedule) -> Iterator[StreamingQuery]:
         def take_in(polls: DataFrame, batch_id: int) -> None:
+            found_by = utc_now() if schedule.is_live else None
             with self._lock:
                 self._pending = merge_spans([*self._pending, *self._store_panes(polls, batch_id)])
-            self.publish_ended_by(utc_now() if schedule.is_live else None)
+            self.publish_ended_by(found_by)
 
         if self._panes.is_marked("live"):
             self._pending = self._left_open()

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import moment
+from quotemill.operators.windows import MINUTES
 from quotemill.plans.feed_health.fallback import closes_as_of
+from quotemill.plans.ingest.ticks import as_archive, build_bars
 from quotemill.plans.reports.rankings import (
     best_profits,
     most_traded,
@@ -70,6 +72,16 @@ def test_volume_ties_go_to_the_smallest_symbol(spark):
     ]
 
 
+def test_the_analyses_run_on_bars_built_from_ticks(spark):
+    trades = [("A", 0.9, 3.0), ("A", 0.1, 1.5), ("A", 0.5, float("nan")), ("B", 0.2, 9.0)]
+    ticks = spark.createDataFrame(
+        [(symbol, exchange_time(minute), 0, price, 1) for symbol, minute, price in trades],
+        "symbol string, ts timestamp_ntz, tick_id bigint, price double, size bigint",
+    )
+    best = first_ten_minutes(best_profits(as_archive(build_bars(ticks, MINUTES), MINUTES)))
+    assert tuples(best, "symbol", "profit") == [("A", 1.5)]
+
+
 def test_relative_strength(spark):
     bars = [
         *series("RISING", [1, 2, 4]),

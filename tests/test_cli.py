@@ -31,6 +31,7 @@ def data_dir(tmp_path):
         ["watch", "in"],
         ["watch", "in", "out", "more"],
         ["watch", "", "out"],
+        ["watch", "in", "in/out"],
         ["run", "no_such_job", "in"],
         ["run", "rsi_signals", "in", "--output-dir", "out"],
     ],

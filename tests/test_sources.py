@@ -5,6 +5,7 @@ from datetime import UTC
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quotemill.plans.ingest.responses import assemble_polls
@@ -118,6 +119,13 @@ def test_bars_survive_landing_unchanged_and_land_only_once(spark, tmp_path, layo
     assert tuples(poll_bars(folder.read(spark)), *columns) == tuples(archive(spark, rows), *columns)
 
 
+def test_an_enormous_poll_is_read_back_whole(spark, tmp_path):
+    text = F.concat(F.lit("["), F.repeat(F.lit(" "), 25_000_000), F.lit("]"))
+    folder = PollFolder(f"{tmp_path}/polls", "json")
+    folder.land(frame(spark, "poll_files", [poll(0, "")]).withColumn("file_text", text))
+    assert tuples(poll_rows(folder.read(spark)), "status") == [("no_bars",)]
+
+
 def test_bare_polls_can_be_read_as_plain_json(spark, tmp_path):
     PollFolder(str(tmp_path)).land(to_polls(archive(spark, series("A", [1, 2]))))
     schema = DataType.fromDDL(POLL_TEXT_SCHEMA).elementType
