@@ -1,9 +1,9 @@
 """Building bars from single trades, so that the analyses can run on a tick feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import minute_number, minutes, to_utc
+from quotemill.functions.clock import minute_number
 from quotemill.functions.json_text import parse_whole
 from quotemill.functions.readings import PRICE_TYPE
 from quotemill.operators.windows import HOURS, Windows
@@ -45,18 +45,7 @@ def build_bars(ticks: DataFrame, periods: Windows) -> DataFrame:
     )
 
 
-def as_archive(bars: DataFrame, periods: Windows) -> DataFrame:
-    """Built bars as rows of the archive, which is what the analyses read.
-
-    Each period counts as one poll that lands when the period ends. Prices keep four decimals.
-    """
-    prices = [F.col(name).try_cast(PRICE_TYPE).cast("string").alias(name) for name in PRICES]
-    return bars.select(
-        minute_number(F.col("ts")).alias("poll_id"),
-        (F.row_number().over(Window.partitionBy("ts").orderBy("symbol")) - 1).alias("pos"),
-        F.lit(0).cast("bigint").alias("poller_id"),
-        (to_utc(F.col("ts")) + minutes(periods.length)).alias("landed_at"),
-        "symbol",
-        F.col("ts").cast("string").alias("bar_time"),
-        F.struct(*prices, F.col("volume").cast("string").alias("volume")).alias("price_data"),
-    )
+def as_polled(bars: DataFrame) -> DataFrame:
+    """Built bars as the analyses take them: prices of four decimals, and one poll per period."""
+    prices = {name: F.col(name).try_cast(PRICE_TYPE) for name in PRICES}
+    return bars.withColumns({**prices, "poll_id": minute_number(F.col("ts"))})

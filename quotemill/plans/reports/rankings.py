@@ -1,6 +1,8 @@
 """The four analyses over the whole archive, windowed by the bars' own time.
 
-As in the live reports, every delivery of a bar counts and unreadable numbers are skipped.
+As in the live reports, every delivery of a bar counts and unreadable numbers are skipped. The
+functions behind the jobs take any dated bars: give them final bars to count each minute once.
+Those that rank first count the symbols, in ``sized_by`` if that is cheaper to read than ``bars``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,38 +27,43 @@ from quotemill.sources.tables import read_archive
 
 def sma_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's average close over 10 minutes, every 5 minutes of history, ranked."""
-    return rank_averages(read_archive(spark, data_dir))
+    raw = read_archive(spark, data_dir)
+    return rank_averages(dated_bars(raw), sized_by=raw)
 
 
-def rank_averages(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> DataFrame:
-    rows = window_totals(dated_bars(raw), windows)
+def rank_averages(
+    bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE, sized_by: DataFrame | None = None
+) -> DataFrame:
     values = {"bar_count": F.col("bar_count"), "avg_closing_price": mean_close().value()}
-    return _ranking(raw, rows, mean_close().sort_key(), values)
+    return _ranking(window_totals(bars, windows), mean_close().sort_key(), values, sized_by or bars)
 
 
 def profit_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols ranked by average close minus average open, every 5 minutes of history."""
-    return rank_profits(read_archive(spark, data_dir))
+    raw = read_archive(spark, data_dir)
+    return rank_profits(dated_bars(raw), sized_by=raw)
 
 
-def rank_profits(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> DataFrame:
-    rows = window_totals(dated_bars(raw), windows)
-    return _ranking(raw, rows, profit().sort_key(), profit_values())
+def rank_profits(
+    bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE, sized_by: DataFrame | None = None
+) -> DataFrame:
+    rows = window_totals(bars, windows)
+    return _ranking(rows, profit().sort_key(), profit_values(), sized_by or bars)
 
 
 def most_profitable_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one symbol per window with the greatest average close minus average open."""
-    return best_profits(read_archive(spark, data_dir))
+    return best_profits(dated_bars(read_archive(spark, data_dir)))
 
 
-def best_profits(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> DataFrame:
+def best_profits(bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> DataFrame:
     values = profit_values()
     return (
-        window_totals(dated_bars(raw), windows)
-        .withColumns(values)
+        window_totals(bars, windows)
+        .withColumns({**values, "sort_key": profit().sort_key()})
         .groupBy(*WINDOW)
         .agg(
-            best_symbol(profit().sort_key(), *values).alias("best"),
+            best_symbol(F.col("sort_key"), *values).alias("best"),
             F.count("*").alias("symbol_count"),
         )
         .select(*WINDOW, "best.symbol", *[f"best.{name}" for name in values], "symbol_count")
@@ -65,17 +72,23 @@ def best_profits(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) -> D
 
 def rsi_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's relative strength over 10 minutes, for every minute of history, ranked."""
-    return rank_strengths(read_archive(spark, data_dir))
+    raw = read_archive(spark, data_dir)
+    return rank_strengths(dated_bars(raw), sized_by=raw)
 
 
-def rank_strengths(raw: DataFrame, windows: Windows = TEN_MINUTES_EVERY_ONE) -> DataFrame:
-    """Windows with too few polls are left out. The averages include a window's first bar as 0."""
+def rank_strengths(
+    bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_ONE, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Windows with too few polls, by ``poll_id``, are left out.
+
+    A window's first bar has no change, and counts in the averages as 0.
+    """
     values = {
         "avg_gain": Ratio(F.col("gains"), F.col("bar_count")).value(),
         "avg_loss": Ratio(F.col("losses"), F.col("bar_count")).value(),
         "rsi": rsi().value(),
     }
-    return _ranking(raw, published_moves(dated_bars(raw), windows), rsi().sort_key(), values)
+    return _ranking(published_moves(bars, windows), rsi().sort_key(), values, sized_by or bars)
 
 
 def rsi_window_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +101,26 @@ def rsi_window_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols ranked by traded volume, for every 10 minutes of history."""
-    return rank_volumes(read_archive(spark, data_dir))
+    raw = read_archive(spark, data_dir)
+    return rank_volumes(dated_bars(raw), sized_by=raw)
 
 
-def rank_volumes(raw: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
+def rank_volumes(
+    bars: DataFrame, windows: Windows = TEN_MINUTES, sized_by: DataFrame | None = None
+) -> DataFrame:
     volume = F.col("total_volume")
-    rows = window_totals(dated_bars(raw), windows)
-    return _ranking(raw, rows, count_sort_key(volume), {"total_volume": volume})
+    rows = window_totals(bars, windows)
+    return _ranking(rows, count_sort_key(volume), {"total_volume": volume}, sized_by or bars)
 
 
 def stock_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most traded symbol of every 10 minutes, the runner-up, and the volume of all."""
-    return most_traded(read_archive(spark, data_dir))
+    return most_traded(dated_bars(read_archive(spark, data_dir)))
 
 
-def most_traded(raw: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
+def most_traded(bars: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """Each task passes on only its own two best symbols of a window."""
-    volumes = window_totals(dated_bars(raw), windows)
+    volumes = window_totals(bars, windows)
     by_volume = Window.partitionBy(*WINDOW).orderBy(F.desc_nulls_last("total_volume"), "symbol")
 
     def in_place(place: int, column: str) -> Column:
@@ -126,8 +142,7 @@ def most_traded(raw: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
 
 
 def _ranking(
-    raw: DataFrame, rows: DataFrame, sort_key: Column, values: dict[str, Column]
+    rows: DataFrame, sort_key: Column, values: dict[str, Column], sized_by: DataFrame
 ) -> DataFrame:
-    measured = rankable(rows, sort_key, values)
-    ranked = rank_symbols(measured, has_many_values(raw, "symbol"))
+    ranked = rank_symbols(rankable(rows, sort_key, values), has_many_values(sized_by, "symbol"))
     return ranked.select(*WINDOW, "symbol", *values, "rank")

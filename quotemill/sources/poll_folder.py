@@ -1,13 +1,14 @@
 """A folder of landed polls, to write to, read in one go or watch as a stream."""
 
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quotemill.functions.clock import from_instant
+from quotemill.functions.clock import from_instant, moment
 from quotemill.functions.json_text import MICROSECOND_TIMES
 from quotemill.sources.tables import SCHEMAS, table_path
 from quotemill.storage import exists, materialize
@@ -17,6 +18,8 @@ ANY_FILE_AGE = "36500d"
 # By default it takes a line of JSON with a text of over 20 MB for a broken one.
 ANY_TEXT_LENGTH = 2**31 - 1
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class PollFolder:
@@ -28,12 +31,14 @@ class PollFolder:
     * ``parquet``: the same rows in Parquet.
 
     A backlog is streamed ``bytes_per_batch`` at a time, or ``files_per_batch`` if that is given.
+    With ``since``, the scan skips the polls that landed earlier.
     """
 
     path: str
     layout: Literal["files", "json", "parquet"] = "files"
     files_per_batch: int | None = None
     bytes_per_batch: int | None = 256 * 2**30
+    since: datetime | None = None
 
     @classmethod
     def of_table(cls, data_dir: str) -> "PollFolder":
@@ -80,21 +85,28 @@ class PollFolder:
             return polls
         return materialize(polls.join(self.read(spark), "poll_id", "left_anti"))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
-        if self.layout != "files":
-            reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
-            return reader.load(self.path, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
-
-        path = F.col("_metadata.file_path")
+        return self._load_bare(reader) if self.layout == "files" else self._load_packed(reader)
+
+    def _load_packed(self, reader: Reader) -> DataFrame:
+        reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
+        polls = reader.load(self.path, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
+        return polls.where(F.col("landed_at") >= moment(self.since)) if self.since else polls
+
+    def _load_bare(self, reader: Reader) -> DataFrame:
+        files = reader.text(self.path, wholetext=True)
+        path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+        if self.since:
+            files = files.where(written >= self.since.replace(tzinfo=UTC))
         poll_id, poller_id = (
             F.regexp_extract(path, f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
             for name in ("poll_id", "poller_id")
         )
-        return reader.text(self.path, wholetext=True).select(
+        return files.select(
             F.coalesce(poll_id, F.xxhash64(path)).alias("poll_id"),
             F.coalesce(poller_id, F.lit(0)).alias("poller_id"),
             F.col("_metadata.file_name").alias("file_name"),
-            from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
+            from_instant(written).alias("landed_at"),
             F.col("value").alias("file_text"),
         )

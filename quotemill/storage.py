@@ -51,6 +51,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
@@ -100,11 +107,7 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some top-level partitions without listing any of the others."""
-        if partitions is None:
-            paths = [self.path]
-        else:
-            paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in partitions]
-        paths = [path for path in paths if exists(self.spark, path)]
+        paths = self._stored_paths(partitions)
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -112,9 +115,9 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values of the stored top-level partitions, as sorted texts."""
-        file_system, pattern = _locate(self.spark, f"{self.path}/{self.partition_by[0]}=*")
-        folders = file_system.globStatus(pattern)
-        return sorted(folder.getPath().getName().partition("=")[2] for folder in folders)
+        prefix = f"{self.partition_by[0]}="
+        names = names_in(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The top-level partitions that ``rows`` fall into."""
@@ -134,7 +137,8 @@ class Table:
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def seed(self, rows: DataFrame) -> None:
-        """Write the table's first content, unless an earlier run has finished doing so."""
+        """Make the table ready: write its first content, unless an earlier run has done so."""
+        self._finish_upserts()
         if not self.is_marked("seeded"):
             self.replace_partitions(rows)
             self.mark("seeded")
@@ -147,12 +151,40 @@ class Table:
         return exists(self.spark, f"{self.path}/_{fact}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by ``keys``, which must determine the partition."""
+        """Insert or replace rows by ``keys``, which must determine the partition.
+
+        A crash while a partition is being replaced can lose it. So the merged rows are staged
+        first, and the next run finishes the job from there.
+        """
+        self._finish_upserts()
         with cached(changes.select(*self.columns)) as rows:
             touched = self.partitions_of(rows)
-            if touched:
-                untouched_rows = self.read(touched).join(rows, list(keys), "left_anti")
-                self.replace_partitions(untouched_rows.unionByName(rows))
+            if not self._stored_paths(touched):
+                self.replace_partitions(rows)
+                return
+            staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
+            unchanged = self.read(touched).join(rows, list(keys), "left_anti")
+            unchanged.unionByName(rows).write.parquet(f"{staged}/rows")
+        make_folder(self.spark, f"{staged}/ready")
+        self._finish_upserts()
+        for own_folder in (f"{staged}/ready", staged):
+            file_system, location = _locate(self.spark, own_folder)
+            file_system.delete(location, True)
+
+    def _finish_upserts(self) -> None:
+        for name in names_in(self.spark, f"{self.path}/_staged"):
+            staged = f"{self.path}/_staged/{name}"
+            if names_in(self.spark, staged) == ["ready", "rows"]:
+                rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
+                self.replace_partitions(rows)
+                make_folder(self.spark, f"{staged}/applied")
+
+    def _stored_paths(self, partitions: Iterable[object] | None) -> list[str]:
+        if partitions is None:
+            paths = [self.path]
+        else:
+            paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in partitions]
+        return [path for path in paths if exists(self.spark, path)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Few large files per partition; an oversized partition is split over many tasks."""

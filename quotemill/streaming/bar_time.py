@@ -11,7 +11,6 @@ from quotemill.functions.clock import (
     delay_seconds,
     from_instant,
     minute_number,
-    moment,
     to_instant,
     to_utc,
 )

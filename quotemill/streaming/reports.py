@@ -6,13 +6,14 @@ delivered; unreadable numbers are skipped and broken files give no bars.
 
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import EPOCH, moment, utc_now
+from quotemill.functions.clock import EPOCH, utc_now
 from quotemill.operators.analyses import (
     ALL_ANALYSES,
     PROFIT,
@@ -62,26 +63,25 @@ def report_stream(
     analyses: Sequence[Analysis],
     start: datetime | None = None,
 ) -> tuple[ArrivalWindows, ReportFolder]:
-    """One stream for all ``analyses``: each poll is read and parsed once."""
+    """One stream for all ``analyses``: each poll is read and parsed once.
+
+    A run from a ``start`` has minutes of its own, so it shares no panes or checkpoint with others.
+    """
     origin = start or EPOCH
+    state_dir = f"{output_dir}/since_{start:%Y-%m-%d_%H-%M-%S}" if start else output_dir
     analyses = [analysis.counted_from(origin) for analysis in analyses]
-    by_bar_time = any(analysis.follows_bar_order for analysis in analyses)
-    pane_keys = ["symbol", "bar_time"] if by_bar_time else ["symbol"]
     reports = ReportFolder(spark, f"{output_dir}/reports", analyses)
 
-    def since_start(rows: DataFrame, time_column: str) -> DataFrame:
-        return rows.where(F.col(time_column) >= moment(start)) if start else rows
-
     def summarize(polls: DataFrame) -> DataFrame:
-        rows = typed_bars(poll_rows(since_start(polls, "landed_at")))
-        return arrival_panes(rows, pane_keys, poll_count(), origin=origin)
+        rows = typed_bars(poll_rows(polls))
+        return arrival_panes(rows, ["symbol", "bar_time"], poll_count(), origin=origin)
 
     def publish(panes: DataFrame, is_due: Column) -> None:
-        panes = since_start(panes, "pane_start")
         reports.publish(report_rows(panes, analyses, partial(well_polled, panes)).where(is_due))
 
+    feed = replace(feed, since=start or feed.since)
     longest = max(analysis.windows.length for analysis in analyses)
-    return ArrivalWindows(spark, feed, output_dir, summarize, publish, longest), reports
+    return ArrivalWindows(spark, feed, state_dir, summarize, publish, longest), reports
 
 
 def stream_four_analyses(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import moment
 from quotemill.operators.windows import MINUTES
 from quotemill.plans.feed_health.fallback import closes_as_of
-from quotemill.plans.ingest.ticks import as_archive, build_bars
+from quotemill.plans.ingest.ticks import as_polled, build_bars
 from quotemill.plans.reports.rankings import (
     best_profits,
     most_traded,
@@ -16,11 +16,15 @@ from quotemill.plans.reports.rankings import (
 from quotemill.plans.signals.backtests import trade_on_rsi
 from quotemill.plans.signals.moving_averages import crossovers, fading_average
 from quotemill.plans.signals.strength import daily_rsi, wilder_rsi
-from quotemill.sources.bars import final_bars
+from quotemill.sources.bars import dated_bars, final_bars
 from tests.building import archive, bar, exchange_time, series, utc
 from tests.comparing import tuples
 
 
+def dated(spark, rows):
+    return dated_bars(archive(spark, rows))
+
+
 def first_ten_minutes(rows):
     return rows.where(F.col("window_start") == moment(exchange_time(0)))
 
@@ -36,7 +40,7 @@ def test_averages_count_repeats_skip_bad_closes_and_tie_exactly(spark):
         *series("TIED_A", ["0.15"]),
         bar("NEXT_WINDOW", 10, 99),
     ]
-    ranked = first_ten_minutes(rank_averages(archive(spark, bars)))
+    ranked = first_ten_minutes(rank_averages(dated(spark, bars)))
     assert tuples(ranked, "rank", "symbol", "bar_count", "avg_closing_price") == [
         (1, "REPEATED", 3, 3.0),
         (2, "PATCHY", 2, 2.0),
@@ -47,7 +51,7 @@ def test_averages_count_repeats_skip_bad_closes_and_tie_exactly(spark):
 
 
 def test_a_lone_bar_is_reported_in_both_of_its_windows(spark):
-    ranked = rank_averages(archive(spark, [bar("A", 4, 1)]))
+    ranked = rank_averages(dated(spark, [bar("A", 4, 1)]))
     assert tuples(ranked, "window_end") == [(exchange_time(5),), (exchange_time(10),)]
 
 
@@ -57,7 +61,7 @@ def test_the_best_profit_may_be_a_loss_and_averages_each_side_on_its_own(spark):
         *[bar("B", 0, 4, open=6), bar("B", 1, 6, open="N/A")],
         bar("C", 0, 1, open=2),
     ]
-    best = first_ten_minutes(best_profits(archive(spark, bars)))
+    best = first_ten_minutes(best_profits(dated(spark, bars)))
     assert tuples(best, "symbol", "avg_close", "profit", "symbol_count") == [("B", 5.0, -1.0, 3)]
 
 
@@ -67,7 +71,7 @@ def test_volume_ties_go_to_the_smallest_symbol(spark):
         bar("C", 0, 1, volume=2**33),
         bar("A", 0, 1, volume=-2),
     ]
-    assert [row[2:] for row in most_traded(archive(spark, bars)).collect()] == [
+    assert [row[2:] for row in most_traded(dated(spark, bars)).collect()] == [
         ("C", 2**33, "b", 2**33, 2**34 - 2)
     ]
 
@@ -78,7 +82,7 @@ def test_the_analyses_run_on_bars_built_from_ticks(spark):
         [(symbol, exchange_time(minute), 0, price, 1) for symbol, minute, price in trades],
         "symbol string, ts timestamp_ntz, tick_id bigint, price double, size bigint",
     )
-    best = first_ten_minutes(best_profits(as_archive(build_bars(ticks, MINUTES), MINUTES)))
+    best = first_ten_minutes(best_profits(as_polled(build_bars(ticks, MINUTES))))
     assert tuples(best, "symbol", "profit") == [("A", 1.5)]
 
 
@@ -91,7 +95,7 @@ def test_relative_strength(spark):
         *series("GAPPED", [9, "N/A", 1, 2, 1]),
         *[bar("REVISED", 0, 3), bar("REVISED", 0, 2), bar("REVISED", 1, 0)],
     ]
-    ranked = first_ten_minutes(rank_strengths(archive(spark, bars)))
+    ranked = first_ten_minutes(rank_strengths(dated(spark, bars)))
     assert tuples(ranked, "rank", "symbol", "rsi", "avg_gain", "avg_loss") == [
         (1, "RISING", 100.0, 1.0, 0.0),
         (2, "MIXED", 75.0, 0.75, 0.25),
@@ -105,7 +109,7 @@ def test_relative_strength(spark):
 def test_relative_strength_needs_ten_polls_and_not_just_ten_bars(spark):
     ten_polls = series("A", range(10))
     more_bars = [{**row, "symbol": "B", "pos": 1} for row in ten_polls]
-    ranked = rank_strengths(archive(spark, ten_polls + more_bars))
+    ranked = rank_strengths(dated(spark, ten_polls + more_bars))
     assert tuples(ranked, "window_start", "symbol") == [(exchange_time(0), name) for name in "AB"]
 
 

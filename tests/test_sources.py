@@ -135,8 +135,9 @@ def test_bare_polls_can_be_read_as_plain_json(spark, tmp_path):
 
 @pytest.mark.usefixtures("foreign_zone")
 def test_a_bare_file_arrives_when_it_was_written(spark, tmp_path):
-    file = tmp_path / "quotes 1.json"
-    file.write_text("[]")
-    os.utime(file, (0, utc(3).replace(tzinfo=UTC).timestamp()))
-    polls = PollFolder(str(tmp_path)).read(spark)
+    for minute in (2, 3):
+        file = tmp_path / f"quotes {minute}.json"
+        file.write_text("[]")
+        os.utime(file, (0, utc(minute).replace(tzinfo=UTC).timestamp()))
+    polls = PollFolder(str(tmp_path), since=utc(3)).read(spark)
     assert tuples(polls, "landed_at", "file_text") == [(utc(3), "[]")]

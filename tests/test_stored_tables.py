@@ -7,6 +7,8 @@ import pytest
 
 from quotemill import jobs
 from quotemill.operators.analyses import VOLUME
+from quotemill.plans.signals.moving_averages import crossovers
+from quotemill.plans.warehouse.bar_table import open_bar_table
 from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize
 from tests.building import bar, exchange_time, poll, series, utc, write_tables
 from tests.comparing import assert_matches_sql, file_states, tuples
@@ -54,6 +56,32 @@ def test_an_upsert_rewrites_only_the_partitions_it_has_rows_for(spark, tmp_path)
     assert file_states(tmp_path / "part=1") == untouched
 
 
+def test_an_upsert_that_died_while_replacing_a_partition_is_finished(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "key int, value string, part int", ["part"])
+    stored = spark.createDataFrame([(1, "old", 1), (2, "old", 1)], table.schema)
+    table.seed(stored)
+
+    def lose_the_partition(*_):
+        for file in (tmp_path / "part=1").iterdir():
+            file.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "replace_partitions", lose_the_partition)
+        table.upsert(spark.createDataFrame([(2, "new", 1)], table.schema), ["key"])
+
+    table.seed(stored)
+    assert tuples(table.read(), "key", "value") == [(1, "old"), (2, "new")]
+    table.upsert(spark.createDataFrame([(2, "newer", 1)], table.schema), ["key"])
+    table.seed(stored)
+    assert tuples(table.read(), "key", "value") == [(1, "old"), (2, "newer")]
+
+
+def test_signals_can_run_on_the_stored_table_instead_of_the_archive(spark, small_dir, tmp_path):
+    bars = open_bar_table(spark, small_dir, str(tmp_path)).read()
+    assert_matches_sql(crossovers(bars), "sma_crossovers", small_dir)
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, tmp_path):
     revised, stale, added = bar("A", 0, 7), bar("A", 9, 99), bar("A", 1, 4)
     data_dir = write_tables(

@@ -3,7 +3,6 @@
 Everything here is made up for the tests, and much of it is corrupted on purpose.
 """
 
-import json
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from random import Random
@@ -25,7 +24,10 @@ SESSION_STARTS = [
 ]
 SESSION_MINUTES = 36
 
-ODD_NUMBERS = [None, "", "N/A", "NaN", "1,204.5", "1e2", "+5", ".5", "7\n", "٣", " 9.5 ", "0", "-3"]
+ODD_NUMBERS = [
+    *[None, "", "N/A", "NaN", "1,204.5", "1e2", "+5", ".5", "7\n", "\N{ARABIC-INDIC DIGIT THREE}"],
+    *[" 9.5 ", "0", "-0.0000", "-3", "0.0001", "000000001", "999999999.9999", "-999999999.9999"],
+]
 ODD_TIMES = [
     None,
     "",
@@ -37,8 +39,14 @@ ODD_TIMES = [
     "1970-01-01 00:00:00",
     "1969-12-31 23:58:00",
     "2024-03-10 02:30:00",
+    "0001-01-01 00:00:00",
+    "1582-10-10 10:00:00",
+    "9999-12-31 23:59:00",
+]
+ODD_FILES = [
+    *["", " ", "null", "{}", '"[]"', "[1]", "[null]", "[[]]", "[]]", "[],[]", '[{}, ""]'],
+    *["[]", "[ ]\n", "[{}]", '[{"Symbol": "HOT"}]', r'[{"symbol": "HOT", "extra": [1]}]'],
 ]
-ODD_FILES = ["", " ", "[]", "[ ]", "null", "{}", "[1]", "[null]", "[{}]", "[[]]", "[]]", "[],[]"]
 ODD_BODIES = [
     None,
     "",
@@ -47,6 +55,8 @@ ODD_BODIES = [
     "{}",
     '{"Note": "Time out", "time series": {}}',
     '{"Time Series": {}}',
+    '{"Time Series": null}',
+    '{"Time Series": {"2024-03-11 15:41:00": {}}}',
     '{"Time Series": {"soon": {"4. close": "1"}}}',
     '{"Time A": {}, "Time B": {"2024-03-11 15:40:00": {"4. close": "1"}}}',
 ]
@@ -123,7 +133,7 @@ class _Feed:
                 "ts": self._mostly(SESSION_STARTS[0] + self._seconds(*range(0, 9000, 600)), [None]),
                 "event_type": self._mostly(self.random.choice(SYMBOLS[4:8]), [None]),
                 "value": self._mostly(self.random.random(), [None, float("nan"), float("-inf")]),
-                "props": self._mostly(json.dumps({"k": self.random.randint(-5, 9)}), odd_props, 0.3),
+                "props": self._mostly(f'{{"k": {self.random.randint(-5, 9)}}}', odd_props, 0.3),
             }
             for _ in range(300)
         ]
