@@ -1,12 +1,12 @@
 """How symbols move together, measured on their minute returns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import MINUTES_PER_DAY, minute_of_day
 from quotemill.functions.exact import summable_parts
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.joins import salted_join
+from quotemill.operators.pairs import daily_series, shared_minutes
 from quotemill.operators.series import minute_returns
 from quotemill.sources.bars import read_final_bars
 from quotemill.sources.tables import read_watchlists
@@ -28,37 +28,20 @@ def correlate_followed(
 ) -> DataFrame:
     """The Pearson correlation of each pair that shares a list; null if a series is constant.
 
-    Returns travel as one array per symbol and day, so what is shuffled is a row per pair and day.
-    Single minutes exist only between that join and the aggregation, within one task.
+    Symbols with too few minutes are left out before any pair is formed.
     """
-    days = materialize(_daily_arrays(minute_returns(bars)))
+    days = materialize(daily_series(minute_returns(bars)))
     active = days.groupBy("symbol").agg(F.sum("known").alias("known"))
     listed = salted_join(
         watchlists, active.where(F.col("known") >= min_minutes), "symbol", "left_semi"
     )
-    pairs = materialize(_listed_together(listed))
-
-    a, b = (
-        days.selectExpr(
-            f"symbol AS symbol_{side}",
-            "day_start",
-            f"first_minute AS first_{side}",
-            f"returns AS returns_{side}",
-        )
-        for side in "ab"
-    )
-    with_a = salted_join(pairs, a, "symbol_a", fan_out=MINUTES_PER_DAY)
-    with_both = salted_join(
-        with_a, b, "symbol_b", fan_out=MINUTES_PER_DAY, also_on=["day_start"], sized_by=pairs
-    )
+    pairs = materialize(_listed_together(materialize(listed)))
 
     x, y = F.col("x"), F.col("y")
     spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
     return (
-        with_both.select("*", F.posexplode("returns_a").alias("offset", "x"))
-        .withColumn("y", F.get("returns_b", F.col("offset") + F.col("first_a") - F.col("first_b")))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("symbol_a", "symbol_b")
+        shared_minutes(pairs, days)
+        .groupBy("cell", "symbol_a", "symbol_b")
         .agg(
             F.count("*").alias("shared_minutes"),
             F.when(_varies(x) & _varies(y), F.try_divide(F.covar_pop(x, y), spread)).alias("r"),
@@ -141,25 +124,6 @@ def _varies(values: Column) -> Column:
     return F.max(values) - F.min(values) > F.abs(F.max(values)) * ROUNDING
 
 
-def _daily_arrays(returns: DataFrame) -> DataFrame:
-    """``returns`` per symbol and day: an element per minute from ``first_minute``, null if none."""
-    minute = F.col("minute")
-    in_time = Window.partitionBy("symbol", "day_start").orderBy("ts")
-    skipped = F.coalesce(minute - F.lag(minute).over(in_time) - 1, F.lit(0))
-    holes = F.array_repeat(F.lit(None).cast("double"), skipped)
-    pieces = F.sort_array(F.collect_list(F.struct("minute", "piece")))["piece"]
-    return (
-        returns.withColumn("minute", minute_of_day(F.col("ts")))
-        .withColumn("piece", F.array_append(holes, F.col("minute_return")))
-        .groupBy("symbol", "day_start")
-        .agg(
-            F.min(minute).alias("first_minute"),
-            F.count("*").alias("known"),
-            F.flatten(pieces).alias("returns"),
-        )
-    )
-
-
 def _listed_together(watchlists: DataFrame) -> DataFrame:
     """Each pair of symbols that share a list, once. A long list is paired up by many tasks."""
     longest_list = watchlists.groupBy("poller_id").count().agg(F.max("count")).first()[0]
