@@ -9,27 +9,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every micro-batch builds and compiles much the same plans. These three make that cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Bars compress to a few bytes each, so a megabyte of them is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
-    # Every micro-batch builds and compiles much the same plans. These three make that cheap.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master, memory and parallelism are left to ``spark-submit``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("quotemill").config(map=chosen).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("quotemill").config(map=chosen).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
 
 
 @contextmanager

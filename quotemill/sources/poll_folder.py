@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quotemill.functions.clock import from_instant, moment
 from quotemill.functions.json_text import MICROSECOND_TIMES
 from quotemill.sources.tables import SCHEMAS, table_path
-from quotemill.storage import exists, materialize
+from quotemill.storage import exists, is_file, materialize
 
 # By default Spark passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -42,8 +42,8 @@ class PollFolder:
 
     @classmethod
     def of_table(cls, data_dir: str) -> "PollFolder":
-        """The ``poll_files`` table where it lies. As a pattern, even one file can be watched."""
-        return cls(table_path(data_dir, "{poll_files}"), "parquet")
+        """The ``poll_files`` table, watched where it lies."""
+        return cls(table_path(data_dir, "poll_files"), "parquet")
 
     def in_landing_order(self) -> "PollFolder":
         """The same folder for a job whose micro-batches must follow one another in time.
@@ -56,7 +56,7 @@ class PollFolder:
         return replace(self, files_per_batch=None, bytes_per_batch=None)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+        return self._load(spark.read, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
@@ -64,7 +64,10 @@ class PollFolder:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return self._load(reader)
+        # Spark won't watch a single file, but it will watch a pattern that matches just that one.
+        folder, slash, name = self.path.rpartition("/")
+        pattern = f"{folder}{slash}{{{name}}}"
+        return self._load(reader, pattern if is_file(spark, self.path) else self.path)
 
     def land(self, polls: DataFrame) -> None:
         """Add polls to the folder. Files appear by renaming, so none is seen half-written."""
@@ -85,17 +88,17 @@ class PollFolder:
             return polls
         return materialize(polls.join(self.read(spark), "poll_id", "left_anti"))
 
-    def _load(self, reader: Reader) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
-        return self._load_bare(reader) if self.layout == "files" else self._load_packed(reader)
+    def _load(self, reader: Reader, source: str) -> DataFrame:
+        load = self._load_bare if self.layout == "files" else self._load_packed
+        return load(reader.option("recursiveFileLookup", True), source)
 
-    def _load_packed(self, reader: Reader) -> DataFrame:
+    def _load_packed(self, reader: Reader, source: str) -> DataFrame:
         reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
-        polls = reader.load(self.path, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
+        polls = reader.load(source, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
         return polls.where(F.col("landed_at") >= moment(self.since)) if self.since else polls
 
-    def _load_bare(self, reader: Reader) -> DataFrame:
-        files = reader.text(self.path, wholetext=True)
+    def _load_bare(self, reader: Reader, source: str) -> DataFrame:
+        files = reader.text(source, wholetext=True)
         path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
         if self.since:
             files = files.where(written >= self.since.replace(tzinfo=UTC))

@@ -46,6 +46,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -167,6 +172,7 @@ class Table:
             unchanged.unionByName(rows).write.parquet(f"{staged}/rows")
         make_folder(self.spark, f"{staged}/ready")
         self._finish_upserts()
+        # The mark goes first, so that half-removed rows can never be taken for ready ones.
         for own_folder in (f"{staged}/ready", staged):
             file_system, location = _locate(self.spark, own_folder)
             file_system.delete(location, True)

@@ -50,6 +50,15 @@ def test_averages_count_repeats_skip_bad_closes_and_tie_exactly(spark):
     ]
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_window_with_too_many_symbols_for_one_task_is_ranked_alike(spark):
+    closes = {f"S{n:03}": n * 7 % 30 for n in range(200)}
+    bars = [bar(symbol, 0, close) for symbol, close in closes.items()]
+    expected = enumerate(sorted(closes, key=lambda symbol: -closes[symbol]), 1)
+    ranked = first_ten_minutes(rank_averages(dated(spark, bars)))
+    assert tuples(ranked, "rank", "symbol") == list(expected)
+
+
 def test_a_lone_bar_is_reported_in_both_of_its_windows(spark):
     ranked = rank_averages(dated(spark, [bar("A", 4, 1)]))
     assert tuples(ranked, "window_end") == [(exchange_time(5),), (exchange_time(10),)]

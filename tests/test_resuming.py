@@ -4,6 +4,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quotemill import jobs
 from quotemill.sources.poll_folder import PollFolder
@@ -83,6 +84,11 @@ def test_a_backlog_of_packed_files_is_not_split_against_landing_order(spark, tmp
     assert tuples(run_first_deliveries(spark, feed, f"{tmp_path}/out"), "landed_at") == [(utc(1),)]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_feed(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.stream_volume_report(spark, str(tmp_path))
+
+
 def test_the_loader_quarantines_what_it_cannot_store(spark, tmp_path):
     polls = [poll(0, series("A", [1, "N/A"])), poll(1, "[]"), poll(2, "[{"), poll(3, "")]
     stored = run_bar_loader(spark, land(tmp_path / "in", polls), f"{tmp_path}/out")
