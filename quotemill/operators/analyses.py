@@ -30,6 +30,7 @@ from quotemill.operators.windows import (
     totals,
 )
 
+# How many symbols the console shows of a report that isn't about a single winner.
 LEADING_ROWS = 20
 
 
@@ -119,6 +120,7 @@ def _measure_together(panes: DataFrame, analyses: Sequence[Analysis]) -> DataFra
     return rankable(rows, sort_key, values)
 
 
+# The four standard reports. Their labels name the output folders that consumers look for.
 SMA = Analysis(
     label="sma",
     title="Average closing price",

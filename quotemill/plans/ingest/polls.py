@@ -8,7 +8,7 @@ from quotemill.functions.indicators import as_doubles
 from quotemill.sources.bars import PRICES, typed_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import bar_number, parse_polls, poll_rows, to_polls
-from quotemill.sources.tables import SCHEMAS, read_archive, read_polls
+from quotemill.sources.tables import SCHEMAS, read_archive, read_polls, read_table
 from quotemill.storage import Table, output_folder
 
 
@@ -52,20 +52,25 @@ def export_nested_polls(
 def compact_poll_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pack the many tiny poll files into a few large ones per day, and list what was packed.
+    """Pack the many tiny poll files into a few large ones per day, and list what was packed."""
+    folder = output_folder(spark, "packed-polls", output_dir)
+    return manifest(pack_polls(read_table(spark, data_dir, "poll_files"), folder))
 
-    Every file is kept with its exact text, broken ones included. Packing a day again replaces it.
+
+def pack_polls(polls: DataFrame, folder: str) -> DataFrame:
+    """Keep every poll, broken ones too, with its exact text; return all that ``folder`` holds.
+
+    Packing a day again replaces it, so ``polls`` must have all polls of the days they cover.
     """
     packed = Table(
-        spark,
-        output_folder(spark, "packed-polls", output_dir),
+        polls.sparkSession,
+        folder,
         f"{SCHEMAS['poll_files']}, landing_date date",
         partition_by=["landing_date"],
         sort_by=["poller_id", "landed_at"],
     )
-    polls = read_polls(spark, data_dir)
     packed.replace_partitions(polls.withColumn("landing_date", date_of("landed_at")))
-    return manifest(packed.read())
+    return packed.read()
 
 
 def manifest(packed: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ def _versions(raw: DataFrame, hot: bool) -> DataFrame:
     deliveries = valid_bars(raw).select(
         *BAR_KEY, *DELIVERY_ORDER, F.struct(*NUMBERS).alias("numbers")
     )
+    if hot:
+        # Exact copies never start a version, and may be all that makes a bar hot.
+        deliveries = deliveries.distinct()
     compared = in_sequence(
         deliveries, BAR_KEY, DELIVERY_ORDER, {"before": previous("numbers")}, hot
     )

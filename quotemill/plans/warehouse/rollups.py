@@ -1,6 +1,7 @@
 """The cleaned minute history at other resolutions."""
 
 from collections.abc import Sequence
+from datetime import date
 from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import MINUTES_PER_DAY, minute_of_day, minutes
 from quotemill.functions.exact import Ratio
 from quotemill.functions.indicators import as_doubles
+from quotemill.functions.readings import PRICE_TYPE
 from quotemill.operators.series import session_bars, through_the_day, with_trade_date
 from quotemill.operators.windows import Windows, longer_bar
-from quotemill.sources.bars import PRICES, read_final_bars
+from quotemill.sources.bars import PRICES, final_bars, read_final_bars
+from quotemill.sources.tables import read_archive
 from quotemill.storage import Table, output_folder
 
 
@@ -45,9 +48,13 @@ def resample(bars: DataFrame, lengths: Sequence[int] = (5, 10, 60)) -> DataFrame
 
 
 def daily_session_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
-    """Store the end-of-day table: each symbol's session bar, volume-weighted price and return."""
+    """Store the end-of-day table: each symbol's session bar, volume-weighted price and return.
+
+    With a ``day``, only that date's bars are read and only that date is replaced. Earlier closes
+    then come from the table itself, and the returns of later dates stay as they are.
+    """
     summary = Table(
         spark,
         output_folder(spark, "daily-sessions", output_dir),
@@ -56,37 +63,47 @@ def daily_session_summary(
         partition_by=["trade_date"],
         sort_by=["symbol"],
     )
-    summary.replace_partitions(summarize_sessions(read_final_bars(spark, data_dir)))
+    if day:
+        of_day = read_archive(spark, data_dir).where(F.col("bar_time").startswith(day.isoformat()))
+        earlier = summary.read().where(F.col("trade_date") < day)
+        closes = earlier.select("symbol", "trade_date", F.col("close").cast(PRICE_TYPE))
+        sessions = session_totals(final_bars(of_day)).unionByName(closes, allowMissingColumns=True)
+        summary.replace_partitions(with_day_returns(sessions).where(F.col("trade_date") == day))
+    else:
+        sessions = session_totals(read_final_bars(spark, data_dir))
+        summary.replace_partitions(with_day_returns(sessions))
     return summary.read()
 
 
-def summarize_sessions(bars: DataFrame) -> DataFrame:
-    """One row per symbol and regular session; the return is on the one before, however old."""
-    close, before = F.col("close"), F.col("prev_close")
+def session_totals(bars: DataFrame) -> DataFrame:
+    """Final bars joined into one per symbol and regular session, with its ``turnover``."""
     return (
         with_trade_date(session_bars(bars))
         .groupBy("symbol", "trade_date")
         .agg(
             *longer_bar("ts"),
             F.count("*").alias("bar_count"),
-            F.sum(close * F.col("volume")).alias("turnover"),
-        )
-        .withColumn(
-            "prev_close", F.lag(close).over(Window.partitionBy("symbol").orderBy("trade_date"))
-        )
-        .select(
-            "symbol",
-            "trade_date",
-            *as_doubles(*PRICES),
-            "volume",
-            "bar_count",
-            Ratio(F.col("turnover"), F.col("volume")).value().alias("vwap"),
-            *as_doubles("prev_close"),
-            Ratio(close - before, before).value().alias("day_return"),
+            F.sum(F.col("close") * F.col("volume")).alias("turnover"),
         )
     )
 
 
+def with_day_returns(sessions: DataFrame) -> DataFrame:
+    """The rows of the end-of-day table. A return is on the session before, however old that is."""
+    close, before = F.col("close"), F.col("prev_close")
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    return sessions.withColumn("prev_close", F.lag(close).over(by_date)).select(
+        "symbol",
+        "trade_date",
+        *as_doubles(*PRICES),
+        "volume",
+        "bar_count",
+        Ratio(F.col("turnover"), F.col("volume")).value().alias("vwap"),
+        *as_doubles("prev_close"),
+        Ratio(close - before, before).value().alias("day_return"),
+    )
+
+
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's volume spreads over the session: the yardstick for a 10-minute total."""
     return volume_profile(read_final_bars(spark, data_dir))

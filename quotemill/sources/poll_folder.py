@@ -26,7 +26,8 @@ class PollFolder:
     """Polls in one of three layouts, all read as rows with the columns of ``poll_files``.
 
     * ``files``: one bare file per poll, as a simple poller leaves it. It arrived when it was last
-      modified. Ids are taken from ``poll_id=``/``poller_id=`` folders in its path, if any.
+      modified. Ids are taken from ``poll_id=``/``poller_id=`` folders in its path, if any. Spark
+      passes over files of length zero.
     * ``json``: one line per poll, with its ids, arrival time and text; many polls to a file.
     * ``parquet``: the same rows in Parquet.
 

@@ -45,7 +45,7 @@ class ReportFolder:
                 ranked.sortWithinPartitions("report", "rank")
                 .select("report", F.to_json(F.struct(*fields), MICROSECOND_TIMES))
                 .write.partitionBy("report")
-                .option("partitionOverwriteMode", "dynamic")
+                .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
                 .mode("overwrite")
                 .text(self._path)
             )

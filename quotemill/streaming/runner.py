@@ -30,6 +30,7 @@ class Schedule:
 
 
 CATCH_UP = Schedule()
+# Every minute for half an hour, and ten seconds more so that the last windows fall due.
 LIVE = Schedule(every_seconds=60, run_seconds=1810)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from quotemill import jobs
-from quotemill.plans.warehouse.rollups import summarize_sessions
+from quotemill.plans.warehouse.rollups import session_totals
 from quotemill.sources.bars import read_final_bars
 
 
@@ -24,7 +24,7 @@ def test_a_moving_average_reads_only_the_close_of_the_nested_prices(spark, small
 
 def test_each_text_is_parsed_once_however_many_filters_follow(spark, small_dir, plan_of):
     time_and_five_numbers = 6
-    plan = plan_of(summarize_sessions(read_final_bars(spark, small_dir)))
+    plan = plan_of(session_totals(read_final_bars(spark, small_dir)))
     assert plan.count("RLIKE") == time_and_five_numbers
 
 

@@ -7,8 +7,10 @@ import pytest
 
 from quotemill import jobs
 from quotemill.operators.analyses import VOLUME
+from quotemill.plans.ingest.polls import pack_polls
 from quotemill.plans.signals.moving_averages import crossovers
 from quotemill.plans.warehouse.bar_table import open_bar_table
+from quotemill.sources.tables import read_polls
 from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize
 from tests.building import bar, exchange_time, poll, series, utc, write_tables
 from tests.comparing import assert_matches_sql, file_states, tuples
@@ -111,10 +113,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, tmp_path
     assert untouched and file_states(report / yesterday) == untouched
 
 
-def test_a_return_to_earlier_numbers_is_a_new_version(spark, tmp_path):
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_return_to_earlier_numbers_is_a_new_version(spark, tmp_path, copies):
     closes = ["1", "1.00", "2", "N/A", "2", "1"]
     bars = [bar("A", 0, close, landed_at=utc(minute)) for minute, close in enumerate(closes)]
-    history = jobs.bar_revision_history(spark, write_tables(tmp_path, landed_bars=bars))
+    history = jobs.bar_revision_history(spark, write_tables(tmp_path, landed_bars=bars * copies))
     assert tuples(history, "version_no", "close", "valid_from", "valid_to") == [
         (1, 1.0, utc(0), utc(2)),
         (2, 2.0, utc(2), utc(5)),
@@ -122,6 +126,23 @@ def test_a_return_to_earlier_numbers_is_a_new_version(spark, tmp_path):
     ]
 
 
+def test_one_session_can_be_summarized_alone(spark, small_dir, tmp_path):
+    jobs.daily_session_summary(spark, small_dir, str(tmp_path))
+    before = file_states(tmp_path)
+
+    stored = jobs.daily_session_summary(spark, small_dir, str(tmp_path), date(2024, 3, 11))
+
+    assert_matches_sql(stored, "daily_session_summary", small_dir)
+    rewritten = {path.parent for path in file_states(tmp_path).keys() ^ before.keys()}
+    assert rewritten == {tmp_path / "trade_date=2024-03-11"}
+
+
+def test_packing_keeps_every_character(spark, unruly_dir, tmp_path):
+    polls = read_polls(spark, unruly_dir)
+    packed = pack_polls(polls, str(tmp_path))
+    assert tuples(packed, *polls.columns) == tuples(polls, *polls.columns)
+
+
 def test_one_analysis_and_day_can_be_replayed_alone(spark, tmp_path):
     before_utc_midnight = 10 * 60 - 12
     bars = [
