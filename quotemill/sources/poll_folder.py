@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.functions.clock import from_instant, moment
-from quotemill.functions.json_text import MICROSECOND_TIMES
 from quotemill.sources.tables import SCHEMAS, table_path
 from quotemill.storage import exists, is_file, materialize
 
@@ -17,6 +16,8 @@ from quotemill.storage import exists, is_file, materialize
 ANY_FILE_AGE = "36500d"
 # By default it takes a line of JSON with a text of over 20 MB for a broken one.
 ANY_TEXT_LENGTH = 2**31 - 1
+# By default it writes times to JSON with milliseconds only.
+EXACT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -76,7 +77,7 @@ class PollFolder:
             ids = ("poller_id", "poll_id")
             polls.select(*ids, "file_text").write.partitionBy(*ids).mode("append").text(self.path)
         else:
-            writer = polls.write.format(self.layout).options(**MICROSECOND_TIMES)
+            writer = polls.write.format(self.layout).option("timestampNTZFormat", EXACT_TIMES)
             writer.mode("append").save(self.path)
 
     def land_new(self, polls: DataFrame) -> None:
@@ -95,7 +96,7 @@ class PollFolder:
 
     def _load_packed(self, reader: Reader, source: str) -> DataFrame:
         reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
-        polls = reader.load(source, maxStringLen=ANY_TEXT_LENGTH, **MICROSECOND_TIMES)
+        polls = reader.load(source, maxStringLen=ANY_TEXT_LENGTH)
         return polls.where(F.col("landed_at") >= moment(self.since)) if self.since else polls
 
     def _load_bare(self, reader: Reader, source: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import folder_stamp
-from quotemill.functions.json_text import MICROSECOND_TIMES
 from quotemill.operators.analyses import Analysis, metric
 from quotemill.operators.ranking import RANK_ORDER
 from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
@@ -38,12 +37,13 @@ class ReportFolder:
         """
         in_report = Window.partitionBy("window_end", "analysis").orderBy(*RANK_ORDER)
         report = F.concat_ws("_", "analysis", folder_stamp(F.col("window_end"))).alias("report")
-        fields = ["rank", "symbol", *self._values, "analysis", *WINDOW]
-        ranked = rows.withColumn("rank", F.row_number().over(in_report)).select(report, *fields)
-        with cached(ranked):
+        fields = ["rank", "symbol", *self._values, "analysis"]
+        line = F.to_json(F.struct(*fields, *[F.col(n).cast("string").alias(n) for n in WINDOW]))
+        numbered = rows.withColumn("rank", F.row_number().over(in_report))
+        with cached(numbered.select(report, *fields, *WINDOW)) as ranked:
             (
                 ranked.sortWithinPartitions("report", "rank")
-                .select("report", F.to_json(F.struct(*fields), MICROSECOND_TIMES))
+                .select("report", line)
                 .write.partitionBy("report")
                 .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
                 .mode("overwrite")
@@ -54,10 +54,9 @@ class ReportFolder:
     def read(self) -> DataFrame:
         values = ", ".join(f"{name} {kind}" for name, kind in self._values.items())
         schema = f"analysis string, {WINDOW_SCHEMA}, symbol string, {values}, rank int"
-        reader = self._spark.read.schema(schema).options(**MICROSECOND_TIMES)
         # Spark would list the many small folders with one task for each.
         with setting(self._spark, LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
-            return reader.json(self._path, recursiveFileLookup=True)
+            return self._spark.read.json(self._path, schema, recursiveFileLookup=True)
 
     def _show(self, ranked: DataFrame) -> None:
         """Print a line per report with its ``shown_rows`` leading symbols."""

@@ -1,8 +1,9 @@
 """Building small inputs. All symbols, prices and texts in the tests are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -147,3 +148,13 @@ def land(folder: Path, polls: Sequence[dict]) -> PollFolder:
     pq.write_table(arrow_table("poll_files", polls), folder / f"_{name}")
     (folder / f"_{name}").rename(folder / name)
     return PollFolder(str(folder), "parquet")
+
+
+def land_bare(folder: Path, polls: Sequence[dict]) -> PollFolder:
+    """Leave one file per poll, last modified when the poll landed."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for row in polls:
+        file = folder / row["file_name"]
+        file.write_text(row["file_text"])
+        os.utime(file, (0, row["landed_at"].replace(tzinfo=UTC).timestamp()))
+    return PollFolder(str(folder))

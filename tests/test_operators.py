@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from random import Random
 
 import pytest
@@ -15,6 +15,7 @@ from quotemill.operators.analyses import arrival_panes
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.joins import salted_join
+from quotemill.operators.pairs import daily_series, shared_minutes
 from quotemill.operators.sizes import in_hot_group
 from quotemill.operators.strength import moves_by_arrival
 from quotemill.operators.windows import Windows
@@ -121,6 +122,32 @@ def test_components_follow_long_chains_and_stars(spark):
     assert tuples(smallest_connected(links), "node", "root") == expected
 
 
+@pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")
+def test_pairs_meet_in_exactly_the_minutes_they_share(spark):
+    random = Random(9)
+    minutes = [utc(minute) for minute in range(590, 610)]
+    returns = {
+        f"S{n}": {ts: random.random() for ts in random.sample(minutes, 8)} for n in range(30)
+    }
+    pairs = [("S0", "UNKNOWN"), *random.sample(list(combinations(returns, 2)), 150)]
+    rows = spark.createDataFrame(
+        [
+            (symbol, ts.replace(hour=0, minute=0), ts, value)
+            for symbol, values in returns.items()
+            for ts, value in values.items()
+        ],
+        "symbol string, day_start timestamp_ntz, ts timestamp_ntz, minute_return double",
+    )
+
+    met = shared_minutes(spark.createDataFrame(pairs, ["symbol_a", "symbol_b"]), daily_series(rows))
+
+    assert tuples(met, "symbol_a", "symbol_b", "x", "y") == sorted(
+        (a, b, returns[a][ts], returns[b][ts])
+        for a, b in pairs[1:]
+        for ts in returns[a].keys() & returns[b].keys()
+    )
+
+
 @pytest.mark.parametrize("factor", [0.9, 0.001])
 def test_decayed_sums_follow_the_recurrence_across_blocks(spark, factor):
     random = Random(4)

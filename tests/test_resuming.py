@@ -1,5 +1,6 @@
 """Streams give the same result however the feed is cut, and wherever they are interrupted."""
 
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -8,10 +9,10 @@ from pyspark.errors import AnalysisException
 
 from quotemill import jobs
 from quotemill.sources.poll_folder import PollFolder
-from quotemill.streaming.alerts import run_silence_alarms
+from quotemill.streaming.alerts import run_rsi_alerts, run_silence_alarms
 from quotemill.streaming.bar_tables import run_bar_loader, run_first_deliveries
 from quotemill.streaming.bar_time import run_patient_averages
-from tests.building import bar, exchange_time, land, poll, series, utc, write_tables
+from tests.building import bar, exchange_time, land, land_bare, poll, series, utc, write_tables
 from tests.comparing import assert_matches_sql, file_states, tuples
 from tests.unruly_feed import unruly_tables
 
@@ -84,6 +85,20 @@ def test_a_backlog_of_packed_files_is_not_split_against_landing_order(spark, tmp
     assert tuples(run_first_deliveries(spark, feed, f"{tmp_path}/out"), "landed_at") == [(utc(1),)]
 
 
+def test_a_backlog_of_bare_files_is_worked_off_oldest_first(spark, tmp_path):
+    closes = [*range(10, 23), 1, 1]
+    polls = [poll(minute + 0.5, [bar("A", minute, close)]) for minute, close in enumerate(closes)]
+    feed = replace(land_bare(tmp_path / "in", polls[::-1]), files_per_batch=6)
+
+    alerts = run_rsi_alerts(spark, feed, f"{tmp_path}/out")
+
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]*"))) == 3
+    assert tuples(alerts, "ts", "signal") == [
+        (exchange_time(9), "overbought"),
+        (exchange_time(13), "oversold"),
+    ]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_feed(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.stream_volume_report(spark, str(tmp_path))

@@ -1,7 +1,6 @@
 """Poll files, responses and the bars inside them."""
 
-import os
-from datetime import UTC
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -13,7 +12,17 @@ from quotemill.sources.bars import final_bars, invalid_bars, valid_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import POLL_TEXT_SCHEMA, poll_bars, poll_rows, to_polls
 from quotemill.sources.responses import parse_responses
-from tests.building import archive, bar, frame, poll, poll_text, response_body, series, utc
+from tests.building import (
+    archive,
+    bar,
+    frame,
+    land_bare,
+    poll,
+    poll_text,
+    response_body,
+    series,
+    utc,
+)
 from tests.comparing import tuples
 
 
@@ -119,6 +128,14 @@ def test_bars_survive_landing_unchanged_and_land_only_once(spark, tmp_path, layo
     assert tuples(poll_bars(folder.read(spark)), *columns) == tuples(archive(spark, rows), *columns)
 
 
+@pytest.mark.usefixtures("foreign_zone")
+def test_a_packed_poll_keeps_its_arrival_to_the_microsecond(spark, tmp_path):
+    arrival = utc(0).replace(microsecond=999_999)
+    folder = PollFolder(f"{tmp_path}/polls", "json")
+    folder.land(frame(spark, "poll_files", [poll(0, "[]", landed_at=arrival)]))
+    assert tuples(folder.read(spark), "landed_at") == [(arrival,)]
+
+
 def test_an_enormous_poll_is_read_back_whole(spark, tmp_path):
     text = F.concat(F.lit("["), F.repeat(F.lit(" "), 25_000_000), F.lit("]"))
     folder = PollFolder(f"{tmp_path}/polls", "json")
@@ -135,9 +152,6 @@ def test_bare_polls_can_be_read_as_plain_json(spark, tmp_path):
 
 @pytest.mark.usefixtures("foreign_zone")
 def test_a_bare_file_arrives_when_it_was_written(spark, tmp_path):
-    for minute in (2, 3):
-        file = tmp_path / f"quotes {minute}.json"
-        file.write_text("[]")
-        os.utime(file, (0, utc(minute).replace(tzinfo=UTC).timestamp()))
-    polls = PollFolder(str(tmp_path), since=utc(3)).read(spark)
+    folder = land_bare(tmp_path, [poll(2, "[]"), poll(3, "[]", file_name="with space.json")])
+    polls = replace(folder, since=utc(3)).read(spark)
     assert tuples(polls, "landed_at", "file_text") == [(utc(3), "[]")]

@@ -1,6 +1,7 @@
 """Jobs that write: repeating one changes nothing, and it touches only the dates it must."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from quotemill.plans.ingest.polls import pack_polls
 from quotemill.plans.signals.moving_averages import crossovers
 from quotemill.plans.warehouse.bar_table import open_bar_table
 from quotemill.sources.tables import read_polls
-from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize
+from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize, work_folder
 from tests.building import bar, exchange_time, poll, series, utc, write_tables
 from tests.comparing import assert_matches_sql, file_states, tuples
 
@@ -42,6 +43,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(WORK_FOLDER_SETTING) in path for path in files)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=WORK_FOLDER_SETTING):
+        work_folder(Mock(conf={}, sparkContext=context))
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_has_rows_for(spark, tmp_path):
     table = Table(spark, str(tmp_path), "key int, value string, part int", ["part"])
 
