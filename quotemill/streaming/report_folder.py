@@ -56,7 +56,8 @@ class ReportFolder:
         schema = f"analysis string, {WINDOW_SCHEMA}, symbol string, {values}, rank int"
         # Spark would list the many small folders with one task for each.
         with setting(self._spark, LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
-            return self._spark.read.json(self._path, schema, recursiveFileLookup=True)
+            saved = self._spark.read.json(self._path, schema, recursiveFileLookup=True)
+        return saved.where(F.col("analysis").isin([each.label for each in self._analyses]))
 
     def _show(self, ranked: DataFrame) -> None:
         """Print a line per report with its ``shown_rows`` leading symbols."""

@@ -65,10 +65,13 @@ def report_stream(
 ) -> tuple[ArrivalWindows, ReportFolder]:
     """One stream for all ``analyses``: each poll is read and parsed once.
 
-    A run from a ``start`` has minutes of its own, so it shares no panes or checkpoint with others.
+    Runs with other analyses or another ``start`` may share the output folder, so the panes and the
+    checkpoint lie in a subfolder named after both.
     """
     origin = start or EPOCH
-    state_dir = f"{output_dir}/since_{start:%Y-%m-%d_%H-%M-%S}" if start else output_dir
+    labels = "_".join(sorted(analysis.label for analysis in analyses))
+    since = f"_since_{start:%Y-%m-%d_%H-%M-%S}" if start else ""
+    state_dir = f"{output_dir}/streams/{labels}{since}"
     analyses = [analysis.counted_from(origin) for analysis in analyses]
     reports = ReportFolder(spark, f"{output_dir}/reports", analyses)
 

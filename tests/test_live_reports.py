@@ -8,7 +8,7 @@ import pytest
 
 from quotemill import jobs
 from quotemill.cross_checks import cross_checks
-from quotemill.operators.analyses import RSI, VOLUME
+from quotemill.operators.analyses import RSI, SMA, VOLUME
 from quotemill.streaming import arrival_windows, reports
 from quotemill.streaming.arrival_windows import Span, merge_spans, split_spans
 from quotemill.streaming.reports import report_stream, run_reports
@@ -59,7 +59,15 @@ def test_each_report_is_one_ranked_text_file_and_its_leaders_are_shown(spark, tm
         "2024-03-12 14:10:00 UTC  Most profitable stock: C 1",
         "2024-03-12 14:10:00 UTC  Average closing price: B 3, C 2, A 1",
     ]
-    assert (tmp_path / "out/checkpoints").is_dir()
+    assert list(tmp_path.glob("out/**/checkpoints/*/commits/0"))
+
+
+def test_different_reports_can_share_an_output_folder(spark, tmp_path):
+    feed = land(tmp_path / "in", [traded(1, 5)])
+    run_reports(spark, feed, f"{tmp_path}/out", CATCH_UP, [SMA])
+    volumes = run_reports(spark, feed, f"{tmp_path}/out", CATCH_UP, [VOLUME])
+    assert tuples(volumes, "analysis", "total_volume") == [("hvt", 5)]
+    assert len(report_names(tmp_path / "out")) == 3
 
 
 def test_any_file_with_text_counts_towards_the_ten_polls(spark, tmp_path):

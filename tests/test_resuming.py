@@ -44,7 +44,9 @@ def in_three_parts(polls, keep_landing_order):
 
 def lose_last_commit(output_dir):
     """Leave the checkpoints as a crash would, just after a micro-batch's output was written."""
-    for commits in output_dir.glob("checkpoints/*/commits"):
+    logs = list(output_dir.glob("**/checkpoints/*/commits"))
+    assert logs
+    for commits in logs:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink()
