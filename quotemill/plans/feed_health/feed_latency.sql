@@ -5,5 +5,9 @@ SELECT poller_id, landed_at::DATE AS landing_date,
     list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_delay,
     list(seconds ORDER BY seconds)[(count(*) * 95 + 99) // 100] AS p95_delay,
     max(seconds) AS max_delay
-FROM (SELECT *, floor(delay / 1e6)::BIGINT AS seconds FROM archive_bars WHERE dated)
+FROM (
+    SELECT *, delay // 1000000 - (delay % 1000000 < 0)::INTEGER AS seconds
+    FROM archive_bars
+    WHERE dated
+)
 GROUP BY 1, 2
