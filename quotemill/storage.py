@@ -56,6 +56,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file where all machines can read it until the application ends."""
+    folder = output_folder(spark, "shared")
+    file_system, location = _locate(spark, f"{folder}/{name}")
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(location.getParent())
+    return qualified(spark, f"{folder}/{name}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
