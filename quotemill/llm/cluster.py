@@ -14,9 +14,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 import quotemill
+from quotemill.operators.joins import salted_join
 from quotemill.session import setting
 from quotemill.storage import make_folder, materialize, names_in, qualified, share_file
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hadoop's names for the stores that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -39,10 +41,19 @@ def ship_library(spark: SparkSession) -> None:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared work folder, and free the shuffle files that led to them."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, True):
         return materialize(rows)
 
 
+def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one ``key`` may be very common, with ``facts`` about each key.
+
+    The hottest keys are salted. Storing the facts first lets Spark split uneven partitions as well,
+    or see that the facts are few enough to leave the rows where they are.
+    """
+    return salted_join(rows, settle(facts), key, how)
+
+
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """The full URI of a new or empty folder. One that holds anything is refused, not cleared."""
     if names_in(spark, folder):

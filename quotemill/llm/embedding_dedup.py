@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import list_column, numbers, ranges, scramble, unnest
-from quotemill.llm.cluster import settle, ship_library
+from quotemill.llm.cluster import look_up, settle, ship_library
 from quotemill.llm.rows import one_per_id
 from quotemill.llm.tiles import TILE, into_tiles
 from quotemill.operators.components import smallest_connected
-from quotemill.operators.joins import salted_join
 
 MIN_COSINE = 0.9
 MIN_BITS = 8
@@ -119,7 +118,7 @@ def similar_vector_groups(
         .selectExpr("digest", "weight - 1 + nvl(links, 0) AS links", "nvl(root, vec_id) AS root")
     )
     component = F.coalesce("root", "vec_id")
-    return salted_join(vectors.drop("vector"), classes, "digest", "left").select(
+    return look_up(vectors.drop("vector"), classes, "digest", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.cluster import settle
+from quotemill.llm.cluster import look_up, settle
 from quotemill.llm.ordering import uniform, with_total_before
 from quotemill.llm.rows import keyed, unpacked
-from quotemill.operators.joins import salted_join
 
 
 def assign_shards(
@@ -38,7 +37,7 @@ def assign_shards(
     stratum = F.to_json(F.struct(*(F.col("row")[name].alias(name) for name in strata)))
     keys = rows.select("key", stratum.alias("stratum"), uniform("key", F.lit(seed)).alias("draw"))
 
-    sized = salted_join(keys, keys.groupBy("stratum").count(), "stratum")
+    sized = look_up(keys, keys.groupBy("stratum").count(), "stratum")
     ranked = with_total_before(sized, "rank", F.lit(1), "draw", "key", within=["stratum"])
     # Each source starts at a phase of its own, or those of equal size would come in bursts.
     fraction = (F.col("rank") + uniform("stratum", F.lit(seed))) / F.col("count")

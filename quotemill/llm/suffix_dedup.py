@@ -31,7 +31,7 @@ from quotemill.llm.arrays import (
     runs,
     without_spans,
 )
-from quotemill.llm.cluster import settle, ship_library
+from quotemill.llm.cluster import look_up, settle, ship_library
 from quotemill.llm.rows import Blocks, texts_by_id
 from quotemill.llm.suffix_order import anchored_runs, longest_previous_factors, sorted_suffixes
 from quotemill.operators.joins import salted_join
@@ -90,7 +90,7 @@ def _matches(blocks: Blocks, length: int, most: int) -> Iterator[DataFrame]:
     texts = blocks.rows.dropna().select("doc_id", F.lit(0).alias("start"), "text")
     segments = _sharing_anchors(_segments(texts, length, choices, with_text=False))
     distinct = _distinct(segments)
-    contested = distinct.where("rivals > 0").drop("copies")
+    contested = _contested(distinct)
     contested = settle(blocks.visit(contested, "doc_id", partial(_spell, length), contested.schema))
     while True:
         yield _ties(segments, distinct)
@@ -101,7 +101,7 @@ def _matches(blocks: Blocks, length: int, most: int) -> Iterator[DataFrame]:
         choices = max(1, choices // 4)
         segments = _segments(crowded, length, choices, with_text=True)
         distinct = _distinct(segments)
-        contested = distinct.where("rivals > 0")
+        contested = settle(_contested(distinct))
 
 
 def _segments(texts: DataFrame, length: int, choices: int, with_text: bool) -> DataFrame:
@@ -114,17 +114,21 @@ def _segments(texts: DataFrame, length: int, choices: int, with_text: bool) -> D
 
 def _sharing_anchors(segments: DataFrame) -> DataFrame:
     anchors = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return settle(salted_join(segments, anchors, "anchor"))
+    return settle(look_up(segments, anchors, "anchor"))
 
 
 def _distinct(segments: DataFrame) -> DataFrame:
-    """The first of equal segments, its ``copies``, and how many others its bucket holds."""
+    """The first of equal segments, with their number as ``copies``."""
     distinct = segments.groupBy("anchor", "digest", "n_starts", "lead", "text").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")
     )
-    distinct = distinct.select("first.*", "*").drop("first")
+    return settle(distinct.select("first.*", "*").drop("first"))
+
+
+def _contested(distinct: DataFrame) -> DataFrame:
+    """The distinct segments that share their bucket, with the number of ``rivals`` there."""
     rivals = distinct.groupBy("anchor").agg((F.count("*") - 1).alias("rivals"))
-    return settle(salted_join(distinct, rivals, "anchor", sized_by=segments))
+    return look_up(distinct.drop("copies"), rivals.where("rivals > 0"), "anchor")
 
 
 def _ties(segments: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.arrays import BITE_BYTES, bites
-from quotemill.llm.cluster import claim_folder, open_file, publish_file, settle, ship_library
+from quotemill.llm.cluster import (
+    claim_folder,
+    look_up,
+    open_file,
+    publish_file,
+    settle,
+    ship_library,
+)
 from quotemill.llm.rows import keyed, unpacked
 from quotemill.llm.warc_format import (
     BLANK_LINE,
@@ -31,7 +38,6 @@ from quotemill.llm.warc_format import (
     parse_records,
     split_http,
 )
-from quotemill.operators.joins import salted_join
 
 PAGE_ID_HEADER = "Quotemill-Page-ID"
 
@@ -147,7 +153,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     revisits = records.where(~is_response).select("payload_digest", F.struct("*").alias("row"))
-    resolved = salted_join(revisits, originals, "payload_digest", "left")
+    resolved = look_up(revisits, originals, "payload_digest", "left")
     responses = records.where(is_response).drop("original")
     return responses.unionByName(unpacked(resolved, *restored, "original"), allowMissingColumns=True)
 
@@ -174,7 +180,7 @@ def _revisits(captures: DataFrame, min_bytes: int, keep_last: bool) -> DataFrame
     originals = headers.groupBy("digest").agg(
         (F.max("own") if keep_last else F.min("own")).alias("original"), F.count("*").alias("copies")
     )
-    joined = salted_join(headers.select("digest", "own.key"), originals.where("copies > 1"), "digest")
+    joined = look_up(headers.select("digest", "own.key"), originals.where("copies > 1"), "digest")
     return joined.where("key <> original.key").select("key", "original")
 
 
