@@ -21,6 +21,7 @@ def salted_join(
     also_on: Sequence[str] = (),
     fan_out: int = 1,
     sized_by: DataFrame | None = None,
+    lane_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, [key, *also_on], how)``, with each hot ``key`` spread over several lanes.
 
@@ -30,10 +31,11 @@ def salted_join(
     * ``fan_out``: about how many rows each of ``rows`` will turn into. A key can be hot by what it
       produces, which Spark's own skew handling cannot see.
     * ``sized_by``: a cheaper frame in which to count the keys, instead of ``rows``.
+    * ``lane_rows``: the rows above which a key is hot, instead of the session's rows per task.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    rows_per_lane = max(1, rows_per_task(rows.sparkSession) // fan_out)
+    rows_per_lane = max(1, (lane_rows or rows_per_task(rows.sparkSession)) // fan_out)
     tasks = shuffle_tasks(rows.sparkSession)
     keys = [key, *also_on]
     if sizes := hot_group_sizes(rows if sized_by is None else sized_by, [key], rows_per_lane):
