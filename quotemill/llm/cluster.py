@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import quotemill
 from quotemill.operators.joins import salted_join
+from quotemill.operators.sizes import rows_per_task, shuffle_tasks
 from quotemill.session import setting
 from quotemill.storage import make_folder, materialize, names_in, qualified, share_file
 
@@ -48,10 +49,12 @@ def settle(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one ``key`` may be very common, with ``facts`` about each key.
 
-    The hottest keys are salted. Storing the facts first lets Spark split uneven partitions as well,
-    or see that the facts are few enough to leave the rows where they are.
+    Every key with more than one task's fair share of the rows is salted. The facts are stored
+    first, so that Spark sees when they are few enough to leave the rows where they are.
     """
-    return salted_join(rows, settle(facts), key, how)
+    spark = rows.sparkSession
+    fair_share = min(rows.count() // shuffle_tasks(spark) + 1, rows_per_task(spark))
+    return salted_join(rows, settle(facts), key, how, lane_rows=fair_share)
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:

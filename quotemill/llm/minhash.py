@@ -36,7 +36,7 @@ from quotemill.llm.arrays import (
     unnest,
 )
 from quotemill.llm.census import Question, take_census
-from quotemill.llm.cluster import settle, ship_library
+from quotemill.llm.cluster import look_up, settle, ship_library
 from quotemill.llm.rows import Blocks, one_per_id, texts_by_id
 from quotemill.llm.tiles import TILE, into_tiles
 from quotemill.llm.words import LOWER_CASE, Fingerprints, Words
@@ -127,7 +127,7 @@ def near_duplicate_groups(
     )
     roots = _connect(distinct.drop("digest"), texts, method)
     classes = _with_family(distinct.select("doc_id", "digest"), roots).drop("doc_id")
-    placed = salted_join(sketches.drop("signature"), classes, "digest", "left")
+    placed = look_up(sketches.drop("signature"), classes, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("family", "doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -205,7 +205,7 @@ def _shared_buckets(signatures: DataFrame, method: MinHash) -> DataFrame:
     leaders = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("size")
     )
-    return settle(salted_join(members, leaders.where("size > 1").drop("size"), "bucket"))
+    return settle(look_up(members, leaders.where("size > 1").drop("size"), "bucket"))
 
 
 def _links_to_leaders(
@@ -230,7 +230,7 @@ def _with_family(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     mixed = members.groupBy("bucket").agg((F.min("family") < F.max("family")).alias("mixed"))
-    return settle(salted_join(members, mixed.where("mixed").drop("mixed"), "bucket"))
+    return settle(look_up(members, mixed.where("mixed").drop("mixed"), "bucket"))
 
 
 def _suspects(sets: DataFrame, method: MinHash) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.llm.cluster import look_up
 
 TILE = ["bucket", "low_chunk", "high_chunk"]
 
@@ -34,7 +34,7 @@ def into_tiles(members: DataFrame, id_col: str, chunk_rows: int) -> DataFrame:
     inner, outer = F.col("inner_chunks"), F.col("outer_chunks")
     chunk = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    placed = salted_join(members, layout, "bucket").select(
+    placed = look_up(members, layout, "bucket").select(
         *members.columns, chunk.alias("chunk"), F.explode(partners).alias("partner")
     )
     return placed.withColumns(
