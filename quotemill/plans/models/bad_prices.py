@@ -7,7 +7,7 @@ every bar with a readable price, since the rankings take those as they come.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import MINUTES_PER_DAY, date_of, minute_number
+from quotemill.functions.clock import MINUTES_PER_DAY, minute_number
 from quotemill.sources.bars import BAR_KEY, PRICES, dated_bars, fault
 from quotemill.sources.tables import read_archive
 from quotemill.storage import materialize
@@ -29,14 +29,14 @@ def bad_price_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspect_bars(read_archive(spark, data_dir))
 
 
-def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2) -> DataFrame:
+def suspect_bars(raw: DataFrame, min_score: float = 25.0) -> DataFrame:
     """One row per symbol, minute and suspect set of prices, even if it was later corrected.
 
     * ``expected_price`` is a local median, which follows a real jump but not a lone spike.
     * ``worst_price`` names the price farthest from it. ``score`` is that distance in units of the
       symbol's ``normal_move``, allowing for the time between the two.
     * ``kind`` is 'not_positive', 'decimal_shift' if the error is a power of ten, or 'spike' if the
-      score exceeds ``min_score`` and the logarithm is off by more than ``min_error``.
+      score exceeds ``min_score``. The last two need at least three valid minutes to compare.
     * ``is_valid`` tells whether validation alone would have let the bar through.
     """
     quotes = materialize(
@@ -49,7 +49,7 @@ def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2
         )
     ).withColumns({name: F.col(name).cast("double") for name in PRICES})
     # Written down, they have a known size, and Spark broadcasts them if it is small enough.
-    doubtful = materialize(_doubtful_minutes(quotes, min_error))
+    doubtful = materialize(_doubtful_minutes(quotes, min_score))
 
     errors = [F.struct(_error(name).alias("error"), F.lit(name).alias("name")) for name in PRICES]
     error, score = F.col("worst.error"), F.col("score")
@@ -58,7 +58,7 @@ def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2
     kind = (
         F.when(F.least(*PRICES) <= 0, "not_positive")
         .when(is_shifted, "decimal_shift")
-        .when((score > min_score) & (error > min_error), "spike")
+        .when(score > min_score, "spike")
     )
     return (
         quotes.join(doubtful, list(BAR_KEY))
@@ -80,18 +80,21 @@ def suspect_bars(raw: DataFrame, min_score: float = 25.0, min_error: float = 0.2
     )
 
 
-def _doubtful_minutes(quotes: DataFrame, min_error: float) -> DataFrame:
+def _doubtful_minutes(quotes: DataFrame, min_score: float) -> DataFrame:
     """The few minutes with any price far from the expected one, and their symbol's normal move."""
     context = materialize(_local_context(quotes))
     normal_move = F.greatest(F.percentile_approx("move", 0.75, 1000), F.lit(QUIETEST_MOVE))
     habits = context.groupBy("symbol").agg(normal_move.alias("normal_move"))
-    is_far = F.greatest(_error("lowest"), _error("highest")) > min_error
-    return context.where(is_far & (F.col("context_size") >= MIN_CONTEXT)).join(habits, "symbol")
+    error = F.greatest(_error("lowest"), _error("highest"))
+    may_be_shifted = error / F.log(F.lit(10)) > 1 - SHIFT_TOLERANCE
+    is_far = may_be_shifted | (error / F.col("normal_move") / F.col("allowance") > min_score)
+    is_doubtful = (F.col("lowest") <= 0) | (is_far & (F.col("context_size") >= MIN_CONTEXT))
+    return context.join(habits, "symbol").where(is_doubtful)
 
 
 def _local_context(quotes: DataFrame) -> DataFrame:
     """Per symbol and minute: its range of prices, its move, and what its neighbours suggest."""
-    in_time = Window.partitionBy("symbol", F.trunc(date_of("ts"), "month")).orderBy("ts")
+    in_time = Window.partitionBy("symbol").orderBy("ts")
     trusted = F.when(F.col("is_valid"), F.struct("deliveries", "first_landed_at", "close"))
     witness = F.when(F.col("close").isNotNull(), F.struct("close", "minute"))
     nearby = F.collect_list(witness).over(in_time.rowsBetween(-NEIGHBOURS, NEIGHBOURS))

@@ -144,3 +144,18 @@ def test_planted_errors_are_found_and_real_moves_are_not(spark):
         ("CALM", exchange_time(28), "not_positive", False),
         ("CALM", exchange_time(40), "decimal_shift", False),
     ]
+
+
+def test_errors_are_found_across_a_month_end_and_by_the_symbols_own_scale(spark):
+    next_month = 20 * 24 * 60
+    bars = [
+        *series("PAUSED", [100] * 60),
+        *series("PAUSED", [100, 1000], next_month),
+        *series("FLAT", [50] * 20 + [60] + [50] * 20),
+        bar("ALONE", 0, 0),
+    ]
+    assert tuples(suspect_bars(archive(spark, bars)), "symbol", "ts", "kind") == [
+        ("ALONE", exchange_time(0), "not_positive"),
+        ("FLAT", exchange_time(20), "spike"),
+        ("PAUSED", exchange_time(next_month + 1), "decimal_shift"),
+    ]
