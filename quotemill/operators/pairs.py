@@ -1,13 +1,11 @@
-"""Lining up the returns of given pairs of symbols, minute by minute.
+"""Lining up the returns of symbols that share a list, minute by minute.
 
 Joining minutes to pairs would shuffle a symbol's whole history once for each of its partners.
-Instead, symbols are hashed into tiles, and the pairs between two tiles make up a *cell*. A symbol's
-returns travel once to each cell that needs them, as one array per day. The single minutes of a
-pair exist only inside the cell's task, on their way into an aggregation.
+Instead, pairs are worked on in *cells*: a short list is one cell, and a long one is cut into tiles,
+with a cell for every two of them. A symbol's returns travel once to each cell that needs them, as
+one array per day. The single minutes of a pair exist only inside the cell's task.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,25 @@ from quotemill.operators.sizes import shuffle_tasks
 
 # So a cell has about 128 symbols and 4,096 pairs at most, however the pairs are distributed.
 SYMBOLS_PER_TILE = 64
-# Even a few symbols should make enough cells to go round.
-FEWEST_TILES = 8
+
+
+def listed_together(watchlists: DataFrame) -> DataFrame:
+    """Each pair of symbols that share a list, once, with its ``cell`` in the longest such list."""
+    lengths = watchlists.groupBy("poller_id").agg(F.count("*").alias("length"))
+    longest = lengths.agg(F.max("length")).first()[0]
+    a, b = (watchlists.withColumnRenamed("symbol", f"symbol_{side}") for side in "ab")
+    a = salted_join(a, lengths, "poller_id")
+    tiles = [
+        F.pmod(F.xxhash64(f"symbol_{side}"), F.ceil(F.col("length") / SYMBOLS_PER_TILE))
+        for side in "ab"
+    ]
+    cell = F.xxhash64("poller_id", F.least(*tiles), F.greatest(*tiles)).alias("cell")
+    return (
+        salted_join(a, b, "poller_id", fan_out=longest or 1, sized_by=watchlists)
+        .where("symbol_a < symbol_b")
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.max(F.struct("length", "poller_id", cell))["cell"].alias("cell"))
+    )
 
 
 def daily_series(returns: DataFrame) -> DataFrame:
@@ -43,22 +58,18 @@ def daily_series(returns: DataFrame) -> DataFrame:
 def shared_minutes(pairs: DataFrame, days: DataFrame) -> DataFrame:
     """The returns ``x`` of ``symbol_a`` and ``y`` of ``symbol_b`` in each minute that has both.
 
-    ``days`` are ``daily_series``. Group the result by its ``cell`` too, and it is never shuffled.
+    ``pairs`` have a ``cell``, and ``days`` are ``daily_series``. Group the result by the cell too,
+    and it is never shuffled.
     """
-    symbols = days.agg(F.approx_count_distinct("symbol")).first()[0]
-    tiles = max(FEWEST_TILES, ceil(symbols / SYMBOLS_PER_TILE))
     ends = ("symbol_a", "symbol_b")
-    tile_a, tile_b = (F.pmod(F.xxhash64(end), F.lit(tiles)) for end in ends)
-    placed = pairs.withColumn("cell", F.least(tile_a, tile_b) * tiles + F.greatest(tile_a, tile_b))
-
-    members = placed.select("cell", F.explode(F.array(*ends)).alias("symbol")).distinct()
+    members = pairs.select("cell", F.explode(F.array(*ends)).alias("symbol")).distinct()
     cell_days = (
         salted_join(members, days, "symbol", fan_out=MINUTES_PER_DAY)
         .repartition(shuffle_tasks(pairs.sparkSession), "cell")
         .groupBy("cell", "day_start")
         .agg(F.map_from_entries(F.collect_list(F.struct("symbol", "series"))).alias("series"))
     )
-    cell_pairs = placed.groupBy("cell").agg(F.collect_list(F.struct(*ends)).alias("pairs"))
+    cell_pairs = pairs.groupBy("cell").agg(F.collect_list(F.struct(*ends)).alias("pairs"))
     return (
         cell_days.join(cell_pairs.hint("shuffle_hash"), "cell")
         .select("cell", "series", F.inline("pairs"))

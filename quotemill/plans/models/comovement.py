@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.exact import summable_parts
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.joins import salted_join
-from quotemill.operators.pairs import daily_series, shared_minutes
+from quotemill.operators.pairs import daily_series, listed_together, shared_minutes
 from quotemill.operators.series import minute_returns
 from quotemill.sources.bars import read_final_bars
 from quotemill.sources.tables import read_watchlists
@@ -35,7 +35,7 @@ def correlate_followed(
     listed = salted_join(
         watchlists, active.where(F.col("known") >= min_minutes), "symbol", "left_semi"
     )
-    pairs = materialize(_listed_together(materialize(listed)))
+    pairs = materialize(listed_together(materialize(listed)))
 
     x, y = F.col("x"), F.col("y")
     spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
@@ -122,15 +122,3 @@ def fit_betas(bars: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
 
 def _varies(values: Column) -> Column:
     return F.max(values) - F.min(values) > F.abs(F.max(values)) * ROUNDING
-
-
-def _listed_together(watchlists: DataFrame) -> DataFrame:
-    """Each pair of symbols that share a list, once. A long list is paired up by many tasks."""
-    longest_list = watchlists.groupBy("poller_id").count().agg(F.max("count")).first()[0]
-    a, b = (watchlists.withColumnRenamed("symbol", f"symbol_{side}") for side in "ab")
-    return (
-        salted_join(a, b, "poller_id", fan_out=longest_list or 1)
-        .where("symbol_a < symbol_b")
-        .select("symbol_a", "symbol_b")
-        .distinct()
-    )

@@ -15,7 +15,7 @@ from quotemill.operators.analyses import arrival_panes
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.joins import salted_join
-from quotemill.operators.pairs import daily_series, shared_minutes
+from quotemill.operators.pairs import daily_series, listed_together, shared_minutes
 from quotemill.operators.sizes import in_hot_group
 from quotemill.operators.strength import moves_by_arrival
 from quotemill.operators.windows import Windows
@@ -123,6 +123,21 @@ def test_components_follow_long_chains_and_stars(spark):
 
 
 @pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")
+def test_a_short_list_is_one_cell_and_a_long_one_several_small_ones(spark):
+    lists = {n: ["HOT", f"A{n}", f"B{n}", f"C{n}"] for n in range(50)}
+    lists |= {50: ["HOT", "A0"], 51: [f"LONG{n}" for n in range(300)]}
+    entries = [(poller_id, symbol) for poller_id, own in lists.items() for symbol in own]
+    pairs = listed_together(spark.createDataFrame(entries, ["poller_id", "symbol"])).collect()
+
+    expected = {pair for own in lists.values() for pair in combinations(sorted(own), 2)}
+    assert sorted(pair[:2] for pair in pairs) == sorted(expected)
+    cells = {}
+    for a, b, cell in pairs:
+        cells.setdefault(cell, set()).update((a, b))
+    assert [len(symbols) for symbols in cells.values() if "HOT" in symbols] == [4] * 50
+    assert max(map(len, cells.values())) < 160
+
+
 def test_pairs_meet_in_exactly_the_minutes_they_share(spark):
     random = Random(9)
     minutes = [utc(minute) for minute in range(590, 610)]
@@ -139,7 +154,9 @@ def test_pairs_meet_in_exactly_the_minutes_they_share(spark):
         "symbol string, day_start timestamp_ntz, ts timestamp_ntz, minute_return double",
     )
 
-    met = shared_minutes(spark.createDataFrame(pairs, ["symbol_a", "symbol_b"]), daily_series(rows))
+    cells = [(*pair, number % 11) for number, pair in enumerate(pairs)]
+    placed = spark.createDataFrame(cells, ["symbol_a", "symbol_b", "cell"])
+    met = shared_minutes(placed, daily_series(rows))
 
     assert tuples(met, "symbol_a", "symbol_b", "x", "y") == sorted(
         (a, b, returns[a][ts], returns[b][ts])
