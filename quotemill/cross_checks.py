@@ -27,6 +27,8 @@ SHARED_STEPS = {
     "newest_response_bars": ("sources/newest_response_bars.sql", None),
     "archive_windows": ("operators/bar_time_windows.sql", "archive_bars"),
     "final_windows": ("operators/bar_time_windows.sql", "final_bars"),
+    "restated_bars": ("sources/restated_bars.sql", None),
+    "restated_windows": ("operators/bar_time_windows.sql", "restated_bars"),
     "archive_strength": ("operators/window_strength.sql", None),
     "archive_reports": ("operators/arrival_reports.sql", "archive_bars"),
     "poll_reports": ("operators/arrival_reports.sql", "poll_bars"),

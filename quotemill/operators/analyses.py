@@ -81,7 +81,7 @@ def report_rows(
     for analysis in analyses:
         alike[analysis.follows_bar_order, replace(analysis.windows, step=1)].append(analysis)
     named = panes.where("symbol IS NOT NULL")
-    parts = [_measure_together(named, group) for group in alike.values()]
+    parts = [measure_together(named, group) for group in alike.values()]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     # Joining after the union shuffles all rows by window once, for this and for their ranking.
@@ -98,7 +98,7 @@ def metric(analyses: Sequence[Analysis]) -> Column:
     return F.coalesce(*[F.col(each.metric).cast("double") for each in analyses]).alias("metric")
 
 
-def _measure_together(panes: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
+def measure_together(panes: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
     """Analyses that need the same sums over windows of the same length share one aggregation."""
     first = analyses[0]
     windows = replace(first.windows, step=gcd(*[each.windows.step for each in analyses]))

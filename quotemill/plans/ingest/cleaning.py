@@ -28,7 +28,7 @@ def quarantine_invalid_bars(
         partition_by=["landing_date"],
     )
     rejected = invalid_bars(read_archive(spark, data_dir))
-    quarantine.replace_partitions(rejected.withColumn("landing_date", date_of("landed_at")))
+    quarantine.rebuild(rejected.withColumn("landing_date", date_of("landed_at")))
     return quarantine.read().select("poll_id", "pos", "symbol", "bar_time", "reason")
 
 

@@ -1,16 +1,18 @@
 """A stored moving-average report that follows the bar table without being rebuilt."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of
 from quotemill.functions.indicators import mean_close
 from quotemill.operators.windows import TEN_MINUTES_EVERY_FIVE, WINDOW, WINDOW_SCHEMA, totals
-from quotemill.plans.warehouse.bar_table import accepted_bars, as_stored, open_bar_table
-from quotemill.sources.bars import BAR_KEY, final_bars
-from quotemill.sources.polls import poll_bars
-from quotemill.sources.tables import read_polls
-from quotemill.storage import Table, cached, materialize, output_folder
+from quotemill.plans.warehouse.bar_table import (
+    bars_around,
+    changes_for,
+    merge_bars,
+    open_bar_table,
+    polled_bars,
+    with_report_hour,
+)
+from quotemill.storage import Table, materialize, output_folder
 
 REPORT_KEY = [*WINDOW, "symbol"]
 
@@ -20,16 +22,16 @@ def refresh_changed_windows(
 ) -> DataFrame:
     """Merge new polls into the bar table and recompute only the averages that they touch.
 
+    Bars that other jobs have added to the table since the last refresh are taken in as well.
     Returns the touched rows of the report, before and after.
     """
     warehouse_dir = output_folder(spark, "warehouse", output_dir)
     bars = open_bar_table(spark, data_dir, warehouse_dir)
     report = open_average_report(bars, warehouse_dir)
 
-    with cached(as_stored(final_bars(poll_bars(read_polls(spark, data_dir))))) as offered:
-        accepted = materialize(accepted_bars(bars, offered))
-    bars.upsert(accepted, BAR_KEY)
-    return refresh(report, bars, accepted)
+    merge_bars(bars, polled_bars(spark, data_dir))
+    with changes_for(report, bars) as changed:
+        return refresh(report, bars, changed)
 
 
 def open_average_report(bars: Table, warehouse_dir: str) -> Table:
@@ -37,8 +39,9 @@ def open_average_report(bars: Table, warehouse_dir: str) -> Table:
     report = Table(
         bars.spark,
         f"{warehouse_dir}/moving_averages",
-        f"{WINDOW_SCHEMA}, symbol string, bar_count bigint, avg_close double, report_date date",
-        partition_by=["report_date"],
+        f"{WINDOW_SCHEMA}, symbol string, bar_count bigint, avg_close double, "
+        "report_date date, hour int",
+        partition_by=["report_date", "hour"],
         sort_by=["symbol", "window_end"],
     )
     report.seed(_averages(_in_windows(bars.read())))
@@ -47,13 +50,10 @@ def open_average_report(bars: Table, warehouse_dir: str) -> Table:
 
 def refresh(report: Table, bars: Table, changed_bars: DataFrame) -> DataFrame:
     """Recompute the windows around ``changed_bars`` from the bar table and store them."""
-    placed = _in_windows(changed_bars)
-    touched = placed.select(*REPORT_KEY).distinct()
-    # A date's last window reaches past midnight, so both ends tell which dates to read.
-    both_ends = F.explode(F.array(*map(date_of, WINDOW))).alias("trade_date")
-    dates = bars.partitions_of(placed.select(both_ends))
-    fresh = _averages(_in_windows(bars.read(dates)).join(touched, REPORT_KEY, "left_semi"))
-    stored = report.read(dates).selectExpr(
+    touched = _in_windows(changed_bars)
+    placed = _in_windows(bars_around(bars, touched))
+    fresh = _averages(placed.join(touched.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi"))
+    stored = report.read(report.partitions_of(with_report_hour(touched))).selectExpr(
         *REPORT_KEY, "bar_count AS old_bar_count", "avg_close AS old_avg_close"
     )
 
@@ -69,12 +69,10 @@ def refresh(report: Table, bars: Table, changed_bars: DataFrame) -> DataFrame:
 
 
 def _in_windows(bars: DataFrame) -> DataFrame:
-    placed = TEN_MINUTES_EVERY_FIVE.assign(bars, "ts")
-    return placed.withColumn("report_date", date_of("window_start"))
+    return TEN_MINUTES_EVERY_FIVE.assign(bars, "ts")
 
 
 def _averages(placed: DataFrame) -> DataFrame:
-    summed = placed.groupBy(*REPORT_KEY, "report_date").agg(*totals())
-    return summed.select(
-        *REPORT_KEY, "bar_count", mean_close().value().alias("avg_close"), "report_date"
-    )
+    summed = placed.groupBy(*REPORT_KEY).agg(*totals())
+    average = mean_close().value().alias("avg_close")
+    return with_report_hour(summed.select(*REPORT_KEY, "bar_count", average))

@@ -1,20 +1,28 @@
-"""The stored bar table: one bar per symbol and minute, partitioned by trading date.
+"""The stored bar table: one bar per symbol and minute, partitioned by trading date and hour.
 
-It is first filled from the archive. Merges and backfills read and write only the dates they have
-bars for, and can be repeated without changing anything.
+It is first filled from the archive. Merges and backfills write only the hours they have bars for,
+and can be repeated without changing anything. They first log which bars they are about to change,
+so that tables derived from this one can catch up, whichever job made the change.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.clock import date_of
 from quotemill.functions.indicators import as_doubles, mean_close
 from quotemill.operators.series import with_trade_date
-from quotemill.operators.windows import totals
+from quotemill.operators.windows import WINDOW, totals
 from quotemill.sources.bars import BAR_KEY, BAR_SCHEMA, NUMBERS, PRICES, final_bars
 from quotemill.sources.polls import poll_bars
 from quotemill.sources.responses import RESPONSE_ORDER, response_bars
 from quotemill.sources.tables import read_archive, read_polls, read_responses
-from quotemill.storage import Table, cached, output_folder
+from quotemill.storage import Table, cached, materialize, names_in, no_rows, output_folder
+
+KEY_SCHEMA = "symbol string, ts timestamp_ntz"
 
 
 def upsert_bar_table(
@@ -25,7 +33,7 @@ def upsert_bar_table(
     Returns the whole table. ``merge_action`` tells how a bar relates to the archive.
     """
     table = open_bar_table(spark, data_dir, output_folder(spark, "warehouse", output_dir))
-    merge_bars(table, final_bars(poll_bars(read_polls(spark, data_dir))))
+    merge_bars(table, polled_bars(spark, data_dir))
     return table.read().select(
         *BAR_KEY, *as_doubles(*PRICES), "volume", "landed_at", "merge_action"
     )
@@ -39,8 +47,7 @@ def backfill_missing_bars(
     Returns, per symbol and date, how many bars were there and how many were added.
     """
     table = open_bar_table(spark, data_dir, output_folder(spark, "warehouse", output_dir))
-    served = final_bars(response_bars(read_responses(spark, data_dir)), RESPONSE_ORDER)
-    insert_missing(table, served.withColumnRenamed("fetched_at", "landed_at"))
+    insert_missing(table, served_bars(spark, data_dir))
 
     added = F.col("merge_action") == "backfilled"
     return (
@@ -56,47 +63,83 @@ def backfill_missing_bars(
     )
 
 
+def polled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final bars of the newly landed polls."""
+    return final_bars(poll_bars(read_polls(spark, data_dir)))
+
+
+def served_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final bars of the history in raw responses."""
+    served = final_bars(response_bars(read_responses(spark, data_dir)), RESPONSE_ORDER)
+    return served.withColumnRenamed("fetched_at", "landed_at")
+
+
 def open_bar_table(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Table:
     """The warehouse's bar table; if it is new, it gets the final bars of the archive."""
     table = Table(
         spark,
         f"{warehouse_dir}/bars",
-        f"{BAR_SCHEMA}, landed_at timestamp_ntz, merge_action string, trade_date date",
-        partition_by=["trade_date"],
+        f"{BAR_SCHEMA}, landed_at timestamp_ntz, merge_action string, trade_date date, hour int",
+        partition_by=["trade_date", "hour"],
         sort_by=BAR_KEY,
     )
-    archived = with_trade_date(final_bars(read_archive(spark, data_dir)))
+    archived = _as_stored(final_bars(read_archive(spark, data_dir)))
     table.seed(archived.withColumn("merge_action", F.lit("kept")))
     return table
 
 
 def merge_bars(table: Table, changes: DataFrame) -> None:
     """Insert or replace final bars, unless the stored bar landed later."""
-    with cached(as_stored(changes)) as offered:
-        table.upsert(accepted_bars(table, offered), BAR_KEY)
-
-
-def accepted_bars(table: Table, offered: DataFrame) -> DataFrame:
-    """Those of the offered bars that aren't stale, with the ``merge_action`` they will have."""
-    stored = table.read(table.partitions_of(offered)).select(
-        *BAR_KEY, F.col("landed_at").alias("stored_at"), F.col("merge_action").alias("stored_as")
-    )
-    was_archived = F.col("stored_as").isin("kept", "updated")
-    return (
-        offered.join(stored, list(BAR_KEY), "left")
-        .where("stored_at IS NULL OR landed_at >= stored_at")
-        .withColumn("merge_action", F.when(was_archived, "updated").otherwise("inserted"))
-        .select(*table.columns)
-    )
+    with cached(_as_stored(changes)) as offered:
+        stored = table.read(table.partitions_of(offered)).selectExpr(
+            *BAR_KEY, "landed_at AS stored_at", "merge_action IN ('kept', 'updated') AS archived"
+        )
+        accepted = (
+            offered.join(stored, list(BAR_KEY), "left")
+            .where("stored_at IS NULL OR landed_at >= stored_at")
+            .withColumn("merge_action", F.when(F.col("archived"), "updated").otherwise("inserted"))
+        )
+        table.upsert(_logged(table, accepted), BAR_KEY)
 
 
 def insert_missing(table: Table, candidates: DataFrame) -> None:
     """Append the final bars whose symbol and minute aren't stored; no file is rewritten."""
-    with cached(as_stored(candidates)) as offered:
+    with cached(_as_stored(candidates)) as offered:
         stored = table.read(table.partitions_of(offered))
         missing = offered.join(stored, list(BAR_KEY), "left_anti")
-        table.append(missing.withColumn("merge_action", F.lit("backfilled")))
+        table.append(_logged(table, missing.withColumn("merge_action", F.lit("backfilled"))))
+
+
+@contextmanager
+def changes_for(derived: Table, bars: Table) -> Iterator[DataFrame]:
+    """The keys of the changed bars that ``derived`` hasn't seen; after the block, it has."""
+    log = f"{bars.path}/_changes"
+    unseen = set(names_in(bars.spark, log)) - set(names_in(bars.spark, f"{derived.path}/_seen"))
+    if unseen:
+        yield bars.spark.read.schema(KEY_SCHEMA).parquet(*[f"{log}/{entry}" for entry in unseen])
+    else:
+        yield no_rows(bars.spark, KEY_SCHEMA)
+    for entry in unseen:
+        derived.mark(f"seen/{entry}")
+
+
+def bars_around(bars: Table, windows: DataFrame) -> DataFrame:
+    """The stored bars of the dates that ``windows`` start or end on."""
+    both_ends = F.explode(F.array(*map(date_of, WINDOW))).alias("trade_date")
+    return bars.read(bars.partitions_of(windows.select(both_ends)))
+
+
+def with_report_hour(windows: DataFrame) -> DataFrame:
+    """Add ``report_date`` and ``hour``, by which the tables derived from bars are partitioned."""
+    start = "window_start"
+    return windows.withColumns({"report_date": date_of(start), "hour": F.hour(start)})
+
+
+def _logged(table: Table, changes: DataFrame) -> DataFrame:
+    changes = materialize(changes.select(*table.columns))
+    changes.select(*BAR_KEY).write.parquet(f"{table.path}/_changes/{uuid.uuid4().hex}")
+    return changes
 
 
-def as_stored(bars: DataFrame) -> DataFrame:
-    return with_trade_date(bars.select(*BAR_KEY, *NUMBERS, "landed_at"))
+def _as_stored(bars: DataFrame) -> DataFrame:
+    return with_trade_date(bars.select(*BAR_KEY, *NUMBERS, "landed_at", F.hour("ts").alias("hour")))

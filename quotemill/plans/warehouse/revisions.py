@@ -24,7 +24,7 @@ def bar_revision_history(
         partition_by=["trade_date"],
         sort_by=[*BAR_KEY, "version_no"],
     )
-    history.replace_partitions(with_trade_date(bar_versions(read_archive(spark, data_dir))))
+    history.rebuild(with_trade_date(bar_versions(read_archive(spark, data_dir))))
     return history.read().select(
         *BAR_KEY, "version_no", *as_doubles(*PRICES), "volume", "valid_from", "valid_to"
     )

@@ -68,10 +68,11 @@ def daily_session_summary(
         earlier = summary.read().where(F.col("trade_date") < day)
         closes = earlier.select("symbol", "trade_date", F.col("close").cast(PRICE_TYPE))
         sessions = session_totals(final_bars(of_day)).unionByName(closes, allowMissingColumns=True)
-        summary.replace_partitions(with_day_returns(sessions).where(F.col("trade_date") == day))
+        rows = with_day_returns(sessions).where(F.col("trade_date") == day)
+        summary.rebuild(rows, trade_date=[day])
     else:
         sessions = session_totals(read_final_bars(spark, data_dir))
-        summary.replace_partitions(with_day_returns(sessions))
+        summary.rebuild(with_day_returns(sessions))
     return summary.read()
 
 

@@ -44,7 +44,7 @@ def approx_distinct_bars(
         "landing_date date",
         partition_by=["landing_date"],
     )
-    sketches.replace_partitions(hourly_sketches(dated_bars(read_archive(spark, data_dir))))
+    sketches.rebuild(hourly_sketches(dated_bars(read_archive(spark, data_dir))))
     return estimates_by_period(sketches.read())
 
 

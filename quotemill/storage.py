@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def paths_matching(spark: SparkSession, pattern: str) -> set[str]:
+    file_system, location = _locate(spark, pattern)
+    return {entry.getPath().toString() for entry in file_system.globStatus(location) or []}
+
+
+@contextmanager
+def appearing_at_once(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A hidden draft folder to fill, which then becomes the new ``folder`` by one renaming."""
+    draft = f"{folder.rpartition('/')[0]}/_drafts/{uuid.uuid4().hex}"
+    yield draft
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"{draft} could not be published as {folder}")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
@@ -135,7 +150,11 @@ class Table:
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        rows = reader.parquet(*paths).select(*self.columns)
+        if not self.is_marked("shrunk"):
+            return rows
+        retired = [self._leaf_of(mark) for mark in self._in_leaves("_retired")]
+        return rows.where(~self._leaf().isin(retired))
 
     def partitions(self) -> list[str]:
         """The values of the stored top-level partitions, as sorted texts."""
@@ -144,9 +163,9 @@ class Table:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The top-level partitions that ``rows`` fall into."""
-        values = rows.select(self.partition_by[0]).distinct()
-        return [row[0] for row in values.select(values[0].cast("string")).collect()]
+        """The stored top-level partitions that ``rows`` fall into."""
+        stored = self.partitions()
+        return _values_of(rows.where(self._top().isin(stored)), self._top()) if stored else []
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -156,15 +175,31 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def rebuild(self, rows: DataFrame, **scope: Iterable[object]) -> None:
+        """Make ``rows`` all that the table holds, or all for some values of partition columns.
+
+        A partition in scope that gets no rows is not deleted but marked ``_retired``. That hides it
+        from `read` until it is written again.
+        """
+        before = self._in_leaves("*.parquet", **scope)
+        self.replace_partitions(rows)
+        left_over = before & self._in_leaves("*.parquet", **scope)
+        for folder in {file.rpartition("/")[0] for file in left_over}:
+            self.mark("shrunk")
+            make_folder(self.spark, f"{folder}/_retired")
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to a table partitioned by ``batch_id``; a replay takes its place."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Make the table ready: write its first content, unless an earlier run has done so."""
+    def seed(self, rows: DataFrame | Callable[[], DataFrame]) -> None:
+        """Make the table ready: write its first content, unless an earlier run has done so.
+
+        Give a function if even planning the rows takes work.
+        """
         self._finish_upserts()
         if not self.is_marked("seeded"):
-            self.replace_partitions(rows)
+            self.replace_partitions(rows() if callable(rows) else rows)
             self.mark("seeded")
 
     def mark(self, fact: str) -> None:
@@ -177,17 +212,19 @@ class Table:
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by ``keys``, which must determine the partition.
 
-        A crash while a partition is being replaced can lose it. So the merged rows are staged
-        first, and the next run finishes the job from there.
+        Only the innermost partitions that have changes are rewritten. A crash while one is being
+        replaced can lose it, so the merged rows are staged first for the next run to finish from.
         """
         self._finish_upserts()
         with cached(changes.select(*self.columns)) as rows:
             touched = self.partitions_of(rows)
-            if not self._stored_paths(touched):
+            if not touched:
                 self.replace_partitions(rows)
                 return
             staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-            unchanged = self.read(touched).join(rows, list(keys), "left_anti")
+            leaves = _values_of(rows.where(self._top().isin(touched)), self._leaf())
+            stored = self.read(touched).where(self._leaf().isin(leaves))
+            unchanged = stored.join(rows, list(keys), "left_anti")
             unchanged.unionByName(rows).write.parquet(f"{staged}/rows")
         make_folder(self.spark, f"{staged}/ready")
         self._finish_upserts()
@@ -206,10 +243,25 @@ class Table:
 
     def _stored_paths(self, partitions: Iterable[object] | None) -> list[str]:
         if partitions is None:
-            paths = [self.path]
-        else:
-            paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in partitions]
-        return [path for path in paths if exists(self.spark, path)]
+            return [self.path] if exists(self.spark, self.path) else []
+        wanted = sorted(set(map(str, partitions)).intersection(self.partitions()))
+        return [f"{self.path}/{self.partition_by[0]}={value}" for value in wanted]
+
+    def _top(self) -> Column:
+        return F.col(self.partition_by[0]).cast("string")
+
+    def _leaf(self) -> Column:
+        """A row's innermost partition, as its values with slashes between them."""
+        return F.concat_ws("/", *self.partition_by)
+
+    def _leaf_of(self, file: str) -> str:
+        folders = file.split("/")[-1 - len(self.partition_by) : -1]
+        return "/".join(folder.partition("=")[2] for folder in folders)
+
+    def _in_leaves(self, pattern: str, **scope: Iterable[object]) -> set[str]:
+        choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in scope.items()}
+        folders = [f"{name}={choices.get(name, '*')}" for name in self.partition_by]
+        return paths_matching(self.spark, "/".join([self.path, *folders, pattern]))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Few large files per partition; an oversized partition is split over many tasks."""
@@ -219,3 +271,7 @@ class Table:
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.partitionBy(*self.partition_by)
         )
+
+
+def _values_of(rows: DataFrame, column: Column) -> list[str]:
+    return [value for (value,) in rows.select(column).distinct().collect()]

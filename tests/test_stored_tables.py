@@ -10,11 +10,12 @@ from quotemill import jobs
 from quotemill.operators.analyses import VOLUME
 from quotemill.plans.ingest.polls import pack_polls
 from quotemill.plans.signals.moving_averages import crossovers
+from quotemill.plans.warehouse import restatement
 from quotemill.plans.warehouse.bar_table import open_bar_table
 from quotemill.sources.tables import read_polls
 from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize, work_folder
-from tests.building import bar, exchange_time, poll, series, utc, write_tables
-from tests.comparing import assert_matches_sql, file_states, tuples
+from tests.building import bar, exchange_time, poll, response_body, series, utc, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, file_states, tuples
 
 A_DAY = 24 * 60
 
@@ -27,6 +28,7 @@ A_DAY = 24 * 60
         "compact_poll_files",
         "daily_session_summary",
         "export_nested_polls",
+        "nightly_restatement",
         "quarantine_invalid_bars",
         "responses_to_poll_files",
         "upsert_bar_table",
@@ -38,6 +40,81 @@ def test_a_second_run_gives_the_same_table(spark, unruly_dir, tmp_path, job):
     assert_matches_sql(stored, job, unruly_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.approx_distinct_bars,
+        jobs.bar_revision_history,
+        jobs.daily_session_summary,
+        jobs.quarantine_invalid_bars,
+        jobs.replay_archive_reports,
+    ],
+)
+def test_a_rebuild_from_a_smaller_archive_equals_a_fresh_run(spark, tmp_path, job):
+    today, yesterday = series("A", [1, "N/A"]), series("A", [2, "N/A"], -A_DAY)
+    job(spark, write_tables(tmp_path / "both", landed_bars=today + yesterday), f"{tmp_path}/out")
+    smaller = write_tables(tmp_path / "today", landed_bars=today)
+    assert_same_rows(job(spark, smaller, f"{tmp_path}/out").toArrow(), job(spark, smaller).toArrow())
+
+
+def test_a_rebuild_retires_only_what_is_in_scope_and_only_until_it_returns(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "value int, kind string, part int", ["kind", "part"])
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 1)], table.schema)
+    table.rebuild(rows)
+    table.rebuild(rows.where("value = 2"), kind=["a"])
+    assert tuples(table.read(), "value") == [(2,), (3,)]
+    table.rebuild(rows.where("value = 1"), part=[1])
+    assert tuples(table.read(), "value") == [(1,), (2,)]
+
+
+def test_one_revised_bar_rewrites_only_its_hour(spark, tmp_path):
+    bars = [bar("A", 60 * hour, 1) for hour in range(5)]
+    data_dir = write_tables(tmp_path / "in", landed_bars=bars, poll_files=[poll(9, series("A", [2]))])
+    open_bar_table(spark, data_dir, str(tmp_path))
+    day = tmp_path / "bars/trade_date=2024-03-12"
+    before = file_states(day)
+    jobs.upsert_bar_table(spark, data_dir, str(tmp_path))
+    assert {path.parent.name for path in before.keys() ^ file_states(day).keys()} == {"hour=10"}
+
+
+@pytest.fixture
+def revised_and_backfilled(tmp_path):
+    answer = {"response_id": 1, "poll_id": 1, "poller_id": 1, "symbol": "C", "fetched_at": utc(5)}
+    return write_tables(
+        tmp_path / "in",
+        landed_bars=[bar("A", 0, 2), bar("B", 0, 3), bar("A", -A_DAY, 5)],
+        poll_files=[poll(2, [bar("A", 0, 7)])],
+        quote_responses=[answer | {"body": response_body([bar("C", 1, 4)])}],
+    )
+
+
+def test_a_refresh_takes_in_what_a_backfill_added(spark, tmp_path, revised_and_backfilled):
+    for job in (jobs.refresh_changed_windows, jobs.backfill_missing_bars, jobs.refresh_changed_windows):
+        job(spark, revised_and_backfilled, f"{tmp_path}/out")
+    report = spark.read.parquet(f"{tmp_path}/out/moving_averages")
+    assert tuples(report, "symbol", "avg_close") == sorted(2 * [("A", 5), ("A", 7), ("B", 3), ("C", 4)])
+
+
+def test_a_restatement_that_died_after_merging_is_finished(
+    spark, tmp_path, monkeypatch, revised_and_backfilled
+):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(restatement, "restate", Mock(side_effect=KeyboardInterrupt))
+        jobs.nightly_restatement(spark, revised_and_backfilled, f"{tmp_path}/out")
+    yesterday = tmp_path / "out/rankings/report_date=2024-03-11"
+    untouched = file_states(yesterday)
+
+    rankings = jobs.nightly_restatement(spark, revised_and_backfilled, f"{tmp_path}/out")
+
+    averages = rankings.where(f"analysis = 'sma' AND window_end = '{exchange_time(10)}'")
+    assert tuples(averages, "rank", "symbol", "metric", "old_rank", "old_metric") == [
+        (1, "A", 7.0, 2, 2.0),
+        (2, "C", 4.0, None, None),
+        (3, "B", 3.0, 1, 3.0),
+    ]
+    assert untouched and file_states(yesterday) == untouched
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(WORK_FOLDER_SETTING) in path for path in files)
