@@ -34,13 +34,13 @@ def parse_poll_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_nested_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the archive back out as polls, one line each, for a replay or for other consumers.
+    """Write the archive back out as polls, a bare array per line, for a replay or other readers.
 
     Texts go out as they came in, valid or not; a poll that was loaded twice goes out once.
     """
-    export = PollFolder(output_folder(spark, "exported-polls", output_dir), "json")
+    export = PollFolder(output_folder(spark, "exported-polls", output_dir))
     export.land_new(to_polls(read_archive(spark, data_dir)))
-    return parse_polls(export.read(spark)).select(
+    return parse_polls(export.landed(spark)).select(
         "poll_id",
         F.size("bars").cast("bigint").alias("bar_count"),
         F.try_element_at("bars", F.lit(1))["symbol"].alias("first_symbol"),

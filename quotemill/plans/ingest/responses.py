@@ -20,10 +20,10 @@ def responses_to_poll_files(
 
     The streaming jobs can watch the output folder. Returns the landed bars, texts unchanged.
     """
-    landing = PollFolder(output_folder(spark, "landed-polls", output_dir), "json")
+    landing = PollFolder(output_folder(spark, "landed-polls", output_dir))
     responses, watchlists = read_responses(spark, data_dir), read_watchlists(spark, data_dir)
     landing.land_new(assemble_polls(responses, watchlists))
-    return poll_rows(landing.read(spark)).select(
+    return poll_rows(landing.landed(spark)).select(
         "poll_id", bar_number(), "symbol", "bar_time", "price_data.*"
     )
 
@@ -34,6 +34,11 @@ def assemble_polls(responses: DataFrame, watchlists: DataFrame | None = None) ->
     With ``watchlists``, only answers about a symbol on the asker's own list count. A poll without
     a usable answer is ``[]``. It arrives when its last answer was fetched.
     """
+    return to_polls(newest_bars(responses, watchlists))
+
+
+def newest_bars(responses: DataFrame, watchlists: DataFrame | None) -> DataFrame:
+    """Each answer as a raw bar for `to_polls`, with a null ``pos`` if it doesn't count."""
     answers = parse_responses(responses).drop("series", "outcome")
     usable = F.col("newest").isNotNull()
     if watchlists is not None:
@@ -41,15 +46,14 @@ def assemble_polls(responses: DataFrame, watchlists: DataFrame | None = None) ->
         listed = watchlists.select(entry, F.lit(True).alias("listed"))
         answers = salted_join(answers.select("*", entry), listed, "entry", "left")
         usable &= F.col("listed")
-    return to_polls(
-        answers.select(
-            "poll_id",
-            "poller_id",
-            F.col("fetched_at").alias("landed_at"),
-            F.when(usable, F.col("response_id")).alias("pos"),
-            "symbol",
-            "newest.*",
-        )
+    return answers.select(
+        "response_id",
+        "poll_id",
+        "poller_id",
+        F.col("fetched_at").alias("landed_at"),
+        F.when(usable, F.col("response_id")).alias("pos"),
+        "symbol",
+        "newest.*",
     )
 
 

@@ -1,20 +1,23 @@
 """A folder of landed polls, to write to, read in one go or watch as a stream."""
 
+import uuid
+import warnings
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quotemill.functions.clock import from_instant, moment
-from quotemill.sources.tables import SCHEMAS, table_path
-from quotemill.storage import exists, is_file, materialize
+from quotemill.functions.clock import folder_stamp, from_instant, moment
+from quotemill.sources.tables import ANY_FILE_AGE, SCHEMAS, table_path, watchable
+from quotemill.storage import appearing_at_once, cached, exists, materialize, paths_matching
 
-# By default Spark passes over files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
-# By default it takes a line of JSON with a text of over 20 MB for a broken one.
+BYTES_PER_BATCH = 256 * 2**30
+# Where each delivery of lines lists its polls. The underscore hides it from readers of the lines.
+INDEX = "_index/polls"
+# By default Spark takes a line of JSON with a text of over 20 MB for a broken one.
 ANY_TEXT_LENGTH = 2**31 - 1
 # By default it writes times to JSON with milliseconds only.
 EXACT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -26,21 +29,22 @@ Reader = DataFrameReader | DataStreamReader
 class PollFolder:
     """Polls in one of three layouts, all read as rows with the columns of ``poll_files``.
 
-    * ``files``: one bare file per poll, as a simple poller leaves it. It arrived when it was last
-      modified. Ids are taken from ``poll_id=``/``poller_id=`` folders in its path, if any. Spark
-      passes over files of length zero.
+    * ``files``: text files with one bare poll on each line that isn't empty. A file arrived when
+      it was last modified, unless a folder such as ``arrived=2024-03-12_13-45`` names the minute.
+      A ``poller_id=`` folder names its poller. Lines have no ids, so they are given hashes.
     * ``json``: one line per poll, with its ids, arrival time and text; many polls to a file.
     * ``parquet``: the same rows in Parquet.
 
     A backlog is streamed ``bytes_per_batch`` at a time, or ``files_per_batch`` if that is given.
-    With ``since``, the scan skips the polls that landed earlier.
+    The scan skips the polls that landed before ``since`` or after ``until``.
     """
 
     path: str
     layout: Literal["files", "json", "parquet"] = "files"
     files_per_batch: int | None = None
-    bytes_per_batch: int | None = 256 * 2**30
+    bytes_per_batch: int | None = BYTES_PER_BATCH
     since: datetime | None = None
+    until: datetime | None = None
 
     @classmethod
     def of_table(cls, data_dir: str) -> "PollFolder":
@@ -55,6 +59,9 @@ class PollFolder:
         """
         if self.layout == "files":
             return self
+        if self.files_per_batch or self.bytes_per_batch not in (None, BYTES_PER_BATCH):
+            message = f"the batch limit for {self.path} is lifted, to keep polls in landing order"
+            warnings.warn(message, stacklevel=2)
         return replace(self, files_per_batch=None, bytes_per_batch=None)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -66,20 +73,42 @@ class PollFolder:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        # Spark won't watch a single file, but it will watch a pattern that matches just that one.
-        folder, slash, name = self.path.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
-        return self._load(reader, pattern if is_file(spark, self.path) else self.path)
+        return self._load(reader, watchable(spark, self.path))
 
     def land(self, polls: DataFrame) -> None:
         """Add polls to the folder. Files appear by renaming, so none is seen half-written."""
         if self.layout == "files":
-            ids = ("poller_id", "poll_id")
-            polls.select(*ids, "file_text").write.partitionBy(*ids).mode("append").text(self.path)
+            self.deliver(polls, f"run-{uuid.uuid4().hex}")
         else:
             writer = polls.write.format(self.layout).option("timestampNTZFormat", EXACT_TIMES)
             writer.mode("append").save(self.path)
 
+    def deliver(self, polls: DataFrame, name: str) -> None:
+        """Land polls as bare lines, all or none, unless a delivery of that name has been made.
+
+        The lines of a minute share a few files. The other columns of ``polls``, with their ids and
+        exact times, go to an index beside them.
+        """
+        spark = polls.sparkSession
+        if self.has_delivery(spark, name):
+            return
+        minute = F.substring(folder_stamp(F.col("landed_at")), 1, 16).alias("arrived")
+        with cached(polls), appearing_at_once(spark, f"{self.path}/delivery={name}") as draft:
+            lines = polls.select(minute, "file_text").hint("rebalance", "arrived")
+            lines.write.partitionBy("arrived").text(draft)
+            _with_digest(polls).drop("file_text").write.parquet(f"{draft}/{INDEX}")
+
+    def has_delivery(self, spark: SparkSession, name: str) -> bool:
+        return exists(spark, f"{self.path}/delivery={name}")
+
+    def landed(self, spark: SparkSession) -> DataFrame:
+        """What has been landed here, read back with the ids and times that it was landed with."""
+        indexes = f"{self.path}/delivery=*/{INDEX}"
+        if not paths_matching(spark, indexes):
+            return self.read(spark)
+        lines = _with_digest(self.read(spark).select("file_text")).dropDuplicates(["digest"])
+        return spark.read.parquet(indexes).join(materialize(lines), "digest").drop("digest")
+
     def land_new(self, polls: DataFrame) -> None:
         """Land the polls that the folder doesn't have yet, so that a watcher sees each once."""
         self.land(self.not_landed(polls))
@@ -88,30 +117,37 @@ class PollFolder:
         spark = polls.sparkSession
         if not exists(spark, self.path):
             return polls
-        return materialize(polls.join(self.read(spark), "poll_id", "left_anti"))
+        return materialize(polls.join(self.landed(spark), "poll_id", "left_anti"))
 
     def _load(self, reader: Reader, source: str) -> DataFrame:
         load = self._load_bare if self.layout == "files" else self._load_packed
-        return load(reader.option("recursiveFileLookup", True), source)
+        polls = load(reader.option("recursiveFileLookup", True), source)
+        if self.since:
+            polls = polls.where(F.col("landed_at") >= moment(self.since))
+        return polls.where(F.col("landed_at") <= moment(self.until)) if self.until else polls
 
     def _load_packed(self, reader: Reader, source: str) -> DataFrame:
         reader = reader.format(self.layout).schema(SCHEMAS["poll_files"])
         polls = reader.load(source, maxStringLen=ANY_TEXT_LENGTH)
-        return polls.where(F.col("landed_at") >= moment(self.since)) if self.since else polls
+        if self.layout == "parquet":
+            return polls
+        # A line of another shape has no time. With that of its file, it is noticed as broken.
+        written = from_instant(F.col("_metadata.file_modification_time"))
+        return polls.withColumn("landed_at", F.coalesce("landed_at", written))
 
     def _load_bare(self, reader: Reader, source: str) -> DataFrame:
-        files = reader.text(source, wholetext=True)
         path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-        if self.since:
-            files = files.where(written >= self.since.replace(tzinfo=UTC))
-        poll_id, poller_id = (
-            F.regexp_extract(path, f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
-            for name in ("poll_id", "poller_id")
-        )
-        return files.select(
-            F.coalesce(poll_id, F.xxhash64(path)).alias("poll_id"),
+        poller_id = F.regexp_extract(path, "/poller_id=(-?[0-9]+)/", 1).try_cast("bigint")
+        stamp = F.regexp_extract(path, "/arrived=([-_0-9]{16})/", 1)
+        minute = F.regexp_replace(stamp, "_(..)-", " $1:").try_cast("timestamp_ntz")
+        return reader.text(source).where("value <> ''").select(
+            F.xxhash64(path, "value").alias("poll_id"),
             F.coalesce(poller_id, F.lit(0)).alias("poller_id"),
             F.col("_metadata.file_name").alias("file_name"),
-            from_instant(written).alias("landed_at"),
+            F.coalesce(minute, from_instant(written)).alias("landed_at"),
             F.col("value").alias("file_text"),
         )
+
+
+def _with_digest(polls: DataFrame) -> DataFrame:
+    return polls.withColumn("digest", F.unhex(F.sha2("file_text", 256)))

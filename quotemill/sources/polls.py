@@ -65,18 +65,18 @@ def bar_number() -> Column:
     return F.coalesce(F.col("pos") + 1, F.lit(0)).alias("bar_no")
 
 
-def to_polls(raw: DataFrame) -> DataFrame:
+def to_polls(raw: DataFrame, *also_by: str) -> DataFrame:
     """The reverse of ``poll_rows``: raw bars as ``poll_files`` rows, each array in ``pos`` order.
 
     Exact copies count once and rows without ``pos`` add no bar, which can leave ``[]``. A poll
-    arrives with its last row.
+    arrives with its last row. The columns ``also_by`` tell apart polls that share an id.
     """
     bar = F.struct(
         "symbol", F.col("bar_time").alias("timestamp"), F.col("price_data").alias("priceData")
     )
     placed = F.when(F.col("pos").isNotNull(), F.struct("pos", bar.alias("bar")))
     bars = F.sort_array(F.collect_set(placed))["bar"]
-    return raw.groupBy("poll_id").agg(
+    return raw.groupBy("poll_id", *also_by).agg(
         F.min("poller_id").alias("poller_id"),
         F.format_string("poll_%d.json", "poll_id").alias("file_name"),
         F.max("landed_at").alias("landed_at"),

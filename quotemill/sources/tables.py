@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.storage import is_file
+
+# By default Spark passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 PRICE_DATA = "struct<open:string,high:string,low:string,close:string,volume:string>"
 
 SCHEMAS = {
@@ -30,6 +35,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def watchable(spark: SparkSession, path: str) -> str:
+    """Spark won't watch a single file, but it will watch a pattern that matches just that one."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream. Each micro-batch has all the files that were added since the last."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(watchable(spark, table_path(data_dir, name)), recursiveFileLookup=True)
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread an input of a few splits over the idle cores before it is parsed.
 

@@ -125,7 +125,9 @@ def test_bars_survive_landing_unchanged_and_land_only_once(spark, tmp_path, layo
         folder.land_new(to_polls(archive(spark, rows * 2)))
 
     columns = ["poll_id", "pos", "poller_id", "symbol", "bar_time", "price_data"]
-    assert tuples(poll_bars(folder.read(spark)), *columns) == tuples(archive(spark, rows), *columns)
+    landed = poll_bars(folder.landed(spark))
+    assert tuples(landed, *columns) == tuples(archive(spark, rows), *columns)
+    assert folder.read(spark).count() == 2
 
 
 @pytest.mark.usefixtures("foreign_zone")
