@@ -1,11 +1,12 @@
 """Tables of bars that follow the live feed: all deliveries, first deliveries and newest bars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of, delay_seconds, hour_stamp
+from quotemill.functions.clock import date_of, delay_seconds
 from quotemill.functions.indicators import as_doubles
 from quotemill.operators.series import with_trade_date
+from quotemill.operators.sizes import rows_per_task
 from quotemill.sources.bars import (
     BAR_KEY,
     BAR_SCHEMA,
@@ -24,7 +25,8 @@ from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 DELIVERED_BAR_SCHEMA = f"{BAR_SCHEMA}, poll_id bigint, landed_at timestamp_ntz"
-BOARD_SHARDS = 16
+# The board is written whole once in this many micro-batches. The others write only their changes.
+BATCHES_PER_SNAPSHOT = 30
 
 
 def load_bar_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,21 +98,25 @@ def run_first_deliveries(
 
     A copy is dropped however late it comes, so no watermark could ever free the memory of
     ``dropDuplicates``. The output table serves as the memory instead, and a micro-batch looks only
-    into the hours that its own bars are stamped with.
+    into the dates that its own bars are stamped with, and shuffles only the minutes among them.
     """
     passed = Table(
         spark,
         f"{output_dir}/bars",
-        f"{DELIVERED_BAR_SCHEMA}, hour string, batch_id bigint",
-        partition_by=["hour", "batch_id"],
+        f"{DELIVERED_BAR_SCHEMA}, trade_date date, batch_id bigint",
+        partition_by=["trade_date", "batch_id"],
+        sort_by=["ts"],
     )
 
     def pass_new(polls: DataFrame, batch_id: int) -> None:
         firsts = one_per_minute(valid_bars(poll_bars(polls)), DELIVERY_ORDER).select(
-            *BAR_KEY, *NUMBERS, "poll_id", "landed_at", hour_stamp("ts").alias("hour")
+            *BAR_KEY, *NUMBERS, "poll_id", "landed_at", date_of("ts").alias("trade_date")
         )
         with cached(firsts):
             earlier = passed.read(passed.partitions_of(firsts)).where(F.col("batch_id") < batch_id)
+            minutes = firsts.select("ts").distinct()
+            if minutes.count() <= rows_per_task(spark):
+                earlier = earlier.join(F.broadcast(minutes), "ts", "left_semi")
             passed.append_batch(firsts.join(earlier, list(BAR_KEY), "left_anti"), batch_id)
 
     stream = feed.in_landing_order().stream(spark)
@@ -132,14 +138,24 @@ def run_quote_board(
     """Keep the last delivery of each symbol's greatest minute, whatever order polls are found in.
 
     Bars stamped in the future stay off the board. The stream's state is one row per symbol.
+    Micro-batches write the rows they change to a ring of slots, which always holds a snapshot older
+    than the slot being replaced. The board is each symbol's row with the most ``bars_seen``.
     """
     board = Table(
         spark,
         f"{output_dir}/board",
-        f"{BAR_SCHEMA}, landed_at timestamp_ntz, bars_seen bigint, shard bigint",
-        partition_by=["shard"],
+        f"{BAR_SCHEMA}, landed_at timestamp_ntz, bars_seen bigint, slot int",
+        partition_by=["slot"],
         sort_by=["symbol"],
     )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        slot = batch_id % (2 * BATCHES_PER_SNAPSHOT)
+        if batch_id % BATCHES_PER_SNAPSHOT == 0:
+            others = board.read().where(F.col("slot") != slot)
+            changed = _newest_rows(changed.unionByName(others, allowMissingColumns=True))
+        board.replace_partitions(changed.withColumn("slot", F.lit(slot)))
+
     updates = (
         valid_bars(poll_bars(feed.stream(spark)))
         .where(delay_seconds() >= 0)
@@ -149,9 +165,14 @@ def run_quote_board(
             F.count("*").alias("bars_seen"),
         )
         .select("symbol", "newest.*", "bars_seen")
-        .withColumn("shard", F.pmod(F.xxhash64("symbol"), F.lit(BOARD_SHARDS)))
         .writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: board.upsert(changed, ["symbol"]))
+        .foreachBatch(store)
     )
     run_streams(output_dir, schedule, board=updates)
-    return board.read().select(*BAR_KEY, *as_doubles(*PRICES), "volume", "landed_at", "bars_seen")
+    quotes = _newest_rows(board.read())
+    return quotes.select(*BAR_KEY, *as_doubles(*PRICES), "volume", "landed_at", "bars_seen")
+
+
+def _newest_rows(versions: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bars_seen")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")

@@ -3,35 +3,25 @@
 Both jobs need polls to be found in the order in which they landed.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import (
-    date_of,
-    delay_seconds,
-    from_instant,
-    minute_number,
-    to_instant,
-    to_utc,
-)
+from quotemill.functions.clock import date_of, delay_seconds, minute_number, minutes, moment, to_utc
 from quotemill.functions.indicators import mean_close
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sequences import in_sequence, running_min
 from quotemill.operators.sizes import rows_per_task
 from quotemill.operators.windows import SUM_TYPE, TEN_MINUTES_EVERY_FIVE, WINDOW, WINDOW_SCHEMA
-from quotemill.sources.bars import dated_bars, typed_bars
+from quotemill.sources.bars import dated_bars
 from quotemill.sources.poll_folder import PollFolder
-from quotemill.sources.polls import poll_bars, poll_rows
+from quotemill.sources.polls import poll_bars
 from quotemill.sources.tables import SCHEMAS
-from quotemill.storage import Table, cached, exists, output_folder
+from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.carry import Carry
-from quotemill.streaming.runner import (
-    CATCH_UP,
-    Schedule,
-    checkpoint_folder,
-    each_batch,
-    run_streams,
-)
+from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 WINDOWS = TEN_MINUTES_EVERY_FIVE
 TALLY_SCHEMA = (
@@ -54,11 +44,10 @@ def run_patient_averages(
     schedule: Schedule = CATCH_UP,
     wait_minutes: int = 10,
 ) -> DataFrame:
-    """Publish each window once, when a watermark says that its wait is over.
+    """Publish each window once, when a poll lands that shows its wait to be over.
 
-    Bars that land later than the wait, or before their own minute, go to ``set_aside`` and never
-    move the watermark past the time of landing. Returns the published windows together with those
-    that are still waiting in the stream's state.
+    Bars that land later than the wait, or before their own minute, go to ``set_aside`` and affect
+    nothing else. Returns the published windows together with those that are still waiting.
     """
     published = Table(
         spark,
@@ -72,70 +61,37 @@ def run_patient_averages(
         f"{SCHEMAS['landed_bars']}, reason string, landing_date date, batch_id bigint",
         partition_by=["landing_date", "batch_id"],
     )
-    on_time = F.col("delay").between(0, wait_minutes * 60)
-
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        published.append_batch(_as_report(_on_exchange_clock(closed)), batch_id)
-
-    def put_aside(polls: DataFrame, batch_id: int) -> None:
-        bars = dated_bars(poll_bars(polls)).withColumn("delay", delay_seconds()).where(~on_time)
-        reason = F.when(F.col("delay") < 0, "future").otherwise("late")
-        labelled = bars.withColumns({"reason": reason, "landing_date": date_of("landed_at")})
-        set_aside.append_batch(labelled, batch_id)
-
-    feed = feed.in_landing_order()
-    # Rows that aren't on-time bars stay, without a symbol, to tell the watermark the time.
-    tallies = (
-        typed_bars(poll_rows(feed.stream(spark)))
-        .withColumns({"utc": to_utc(F.col("ts")), "delay": delay_seconds()})
-        .select(
-            F.when(on_time, F.col("symbol")).alias("symbol"),
-            to_instant(F.when(on_time, F.col("utc")).otherwise(F.col("landed_at"))).alias("time"),
-            (F.col("ts") - F.col("utc")).alias("utc_offset"),
-            "close",
-        )
-        .withWatermark("time", f"{wait_minutes} minutes")
-        .groupBy(WINDOWS.spans("time"), "utc_offset", "symbol")
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.count("close").alias("close_count"),
-            F.sum("close").alias("close_sum"),
-        )
-    )
-    run_streams(
-        output_dir,
-        schedule,
-        averages=tallies.writeStream.outputMode("append").foreachBatch(publish),
-        set_aside=each_batch(feed.stream(spark), put_aside),
+    waiting = Carry(spark, f"{output_dir}/open_windows", TALLY_SCHEMA)
+    delay, reason = F.col("delay"), F.col("reason")
+    # In the hour that a change of the clocks skips, a window's start can be the later of the two.
+    utc_end = F.greatest(
+        to_utc(F.col("window_end")), to_utc(F.col("window_start")) + minutes(WINDOWS.length)
     )
 
-    windows = published.read()
-    checkpoint = checkpoint_folder(output_dir, "averages")
-    if exists(spark, f"{checkpoint}/state"):
-        windows = windows.unionByName(_still_waiting(spark, checkpoint), allowMissingColumns=True)
-    # A window that spans a change of the clocks comes in two parts.
-    return _merged(windows).select(
-        *WINDOW, "symbol", "bar_count", mean_close().value().alias("avg_closing_price")
-    )
-
-
-def _still_waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The open windows. The state holds the aggregates in their order, but not by their names."""
-    buffers = f"struct<bar_count:bigint,close_count:bigint,close_sum:{SUM_TYPE},no_sum:boolean>"
-    state = spark.read.format("statestore").load(checkpoint)
-    named = state.withColumn("value", F.col("value").cast(buffers))
-    return _on_exchange_clock(named.select("key.*", "value.*"))
-
+    def advance(polls: DataFrame, batch_id: int) -> None:
+        now = polls.agg(F.max("landed_at")).first()[0]
+        is_due = utc_end + minutes(wait_minutes) <= moment(now) if now else F.lit(False)
+        bars = (
+            dated_bars(poll_bars(polls))
+            .withColumns({"delay": delay_seconds(), "landing_date": date_of("landed_at")})
+            .withColumn("reason", F.when(delay < 0, "future").when(delay > wait_minutes * 60, "late"))
+            .withColumn("price_data", F.when(reason.isNotNull(), F.col("price_data")))
+            .drop("open", "high", "low", "volume")
+        )
+        with cached(bars):
+            set_aside.append_batch(bars.where(reason.isNotNull()), batch_id)
+            fresh = WINDOWS.assign(_tallied(bars.where(reason.isNull())), "ts").drop("ts")
+            with cached(_merged(fresh.unionByName(waiting.before(batch_id)))) as tallies:
+                published.append_batch(_as_report(tallies.where(is_due)), batch_id)
+                waiting.save(tallies.where(~is_due), batch_id)
 
-def _on_exchange_clock(tallies: DataFrame) -> DataFrame:
-    return tallies.where("symbol IS NOT NULL").select(
-        (from_instant(F.col("window.start")) + F.col("utc_offset")).alias("window_start"),
-        (from_instant(F.col("window.end")) + F.col("utc_offset")).alias("window_end"),
-        "symbol",
-        "bar_count",
-        "close_count",
-        F.col("close_sum").cast(SUM_TYPE),
-    )
+    stream = feed.in_landing_order().stream(spark)
+    run_streams(output_dir, schedule, averages=each_batch(stream, advance))
+    # What was carried last is out of date if a later micro-batch closed all of it.
+    closed = published.read()
+    still_open = waiting.latest().join(closed.select(*WINDOW).distinct(), list(WINDOW), "left_anti")
+    windows = closed.unionByName(_as_report(still_open), allowMissingColumns=True)
+    return windows.select(*WINDOW, "symbol", "bar_count", "avg_closing_price")
 
 
 def stream_early_closing_windows(
@@ -164,17 +120,22 @@ def run_eager_averages(
         partition_by=["report_date", "batch_id"],
     )
     still_open = Carry(spark, f"{output_dir}/open_windows", TALLY_SCHEMA)
-    closings = Carry(
-        spark, f"{output_dir}/closings", "window_end timestamp_ntz, closed_at timestamp_ntz"
+    closings = Table(
+        spark,
+        f"{output_dir}/closings",
+        "window_end timestamp_ntz, closed_at timestamp_ntz, end_date date, batch_id bigint",
+        partition_by=["end_date", "batch_id"],
     )
 
     def advance(polls: DataFrame, batch_id: int) -> None:
         bars = dated_bars(poll_bars(polls)).where(delay_seconds() >= 0)
-        placed = WINDOWS.assign(bars, "ts").select(*WINDOW, "symbol", "landed_at", "close")
-        with cached(placed):
-            closings.save(_closing_times(closings.before(batch_id), placed), batch_id)
+        with cached(_tallied(bars, "landed_at")) as landings:
+            placed = WINDOWS.assign(landings, "ts")
             rows = placed.unionByName(still_open.before(batch_id), allowMissingColumns=True)
-            with cached(_eager_tallies(rows, closings.before(batch_id + 1))) as tallies:
+            with (
+                _updated_closings(closings, rows, batch_id) as times,
+                cached(_eager_tallies(rows, times)) as tallies,
+            ):
                 ledger.append_batch(_as_report(tallies.where("closed_at IS NOT NULL")), batch_id)
                 still_open.save(tallies.where("closed_at IS NULL"), batch_id)
 
@@ -191,6 +152,21 @@ def run_eager_averages(
     )
 
 
+@contextmanager
+def _updated_closings(closings: Table, placed: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """The closing times of the windows in ``placed``. Only those beyond all stored ones are added."""
+    first_date = placed.agg(F.min(date_of("window_start")).cast("string")).first()[0]
+    dates = [date for date in closings.partitions() if first_date and date >= first_date]
+    known = closings.read(dates).where(F.col("batch_id") < batch_id).drop("end_date", "batch_id")
+    end = minute_number(F.col("window_end"))
+    newest = known.agg(F.max(end)).first()[0]
+    with cached(_closing_times(known, placed)) as times:
+        new = times if newest is None else times.where(end > newest)
+        new = new.where("closed_at IS NOT NULL").withColumn("end_date", date_of("window_end"))
+        closings.append_batch(new, batch_id)
+        yield times
+
+
 def _closing_times(known: DataFrame, placed: DataFrame) -> DataFrame:
     """Per ``window_end``, the first landing of a bar in any window that starts then or later."""
     marks = F.array(
@@ -209,20 +185,26 @@ def _closing_times(known: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _eager_tallies(rows: DataFrame, closings: DataFrame) -> DataFrame:
-    """Merge the tallies of open windows with single bars, counting those that came in time."""
-    in_time = F.coalesce(F.col("landed_at") <= F.col("closed_at"), F.lit(True))
-    close = F.when(in_time, F.col("close"))
+    """Merge the tallies of open windows with those of single landings that came in time."""
+    too_late = F.col("landed_at") > F.col("closed_at")
+    sums = ("bar_count", "close_count", "close_sum")
     counted = salted_join(rows, closings, "window_end").withColumns(
         {
-            "bar_count": F.coalesce("bar_count", in_time.cast("int")),
-            "close_count": F.coalesce("close_count", close.isNotNull().cast("int")),
-            "close_sum": F.coalesce("close_sum", close),
-            "dropped_bars": (~in_time).cast("int"),
+            "dropped_bars": F.when(too_late, F.col("bar_count")),
+            **{name: F.when(too_late, 0).otherwise(F.col(name)) for name in sums},
         }
     )
     return _merged(counted, *_losses())
 
 
+def _tallied(bars: DataFrame, *also_by: str) -> DataFrame:
+    return bars.groupBy("symbol", "ts", *also_by).agg(
+        F.count("*").alias("bar_count"),
+        F.count("close").alias("close_count"),
+        F.sum("close").cast(SUM_TYPE).alias("close_sum"),
+    )
+
+
 def _as_report(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns(
         {"avg_closing_price": mean_close().value(), "report_date": date_of("window_start")}

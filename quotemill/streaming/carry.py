@@ -27,5 +27,8 @@ class Carry:
 
     def latest(self) -> DataFrame:
         """What the last micro-batch with anything to hand on left."""
-        last = self._table.read().agg(F.max("batch_id")).first()[0]
-        return self.before(0 if last is None else last + 1)
+        return self.before(self.last_batch() + 1)
+
+    def last_batch(self) -> int:
+        """The id of that micro-batch, or -1."""
+        return self._table.read().agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]

@@ -3,6 +3,10 @@
 This is the weighted Misra-Gries summary; see Agarwal et al., "Mergeable Summaries" (2012).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +14,7 @@ from quotemill.functions.clock import date_of
 from quotemill.sources.bars import valid_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_bars
-from quotemill.storage import cached, output_folder
-from quotemill.streaming.carry import Carry
+from quotemill.storage import Table, cached, output_folder
 from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_streams
 
 # A count is too low by at most the day's volume / (COUNTERS + 1), which is 0.4% of it.
@@ -29,9 +32,15 @@ def approx_most_traded(
 def run_most_traded(
     spark: SparkSession, feed: PollFolder, output_dir: str, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Return the symbols that may have reached 1%; none of them has less than 0.6%."""
-    summary = Carry(
-        spark, f"{output_dir}/summary", "landing_date date, symbol string, volume bigint"
+    """Return the symbols that may have reached 1%; none of them has less than 0.6%.
+
+    Each micro-batch adds a summary of its own to the dates it has bars for, and rewrites nothing.
+    """
+    summary = Table(
+        spark,
+        f"{output_dir}/summary",
+        "landing_date date, symbol string, volume bigint, batch_id bigint",
+        partition_by=["landing_date", "batch_id"],
     )
 
     def count(polls: DataFrame, batch_id: int) -> None:
@@ -41,17 +50,15 @@ def run_most_traded(
             F.explode(F.array("symbol", F.lit(None))).alias("symbol"),
             "volume",
         )
-        counts = fresh.unionByName(summary.before(batch_id)).groupBy("landing_date", "symbol")
-        with cached(counts.agg(F.sum("volume").alias("volume"))) as merged:
-            counters = _keep_largest(merged.where("symbol IS NOT NULL"))
-            summary.save(counters.unionByName(merged.where("symbol IS NULL")), batch_id)
+        with cached(_counters_per_task(fresh)) as counters:
+            summary.append_batch(_merged(counters), batch_id)
 
     run_streams(output_dir, schedule, summary=each_batch(feed.stream(spark), count))
 
     day = Window.partitionBy("landing_date")
     is_total, volume = F.col("symbol").isNull(), F.col("volume")
     return (
-        summary.latest()
+        _merged(summary.read())
         .withColumn("day_volume", F.sum(F.when(is_total, volume)).over(day))
         .withColumn("counted", F.sum(F.when(~is_total, volume)).over(day))
         .withColumn("shortfall", F.expr(f"(day_volume - counted) DIV {COUNTERS + 1}"))
@@ -60,6 +67,33 @@ def run_most_traded(
     )
 
 
+def _counters_per_task(volumes: DataFrame) -> DataFrame:
+    """Reduce each task's rows to one summary per date, before anything is shuffled."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        days = {}
+        for batch in batches:
+            for date in batch["landing_date"].unique():
+                fresh = batch.filter(pc.equal(batch["landing_date"], date))
+                rows = pa.Table.from_batches([fresh, *days.get(date, [])])
+                sums = rows.group_by(["landing_date", "symbol"]).aggregate([("volume", "sum")])
+                volume, is_symbol = sums["volume_sum"], sums["symbol"].is_valid()
+                largest = volume.filter(is_symbol).sort("descending")
+                if len(largest) > COUNTERS:
+                    volume = pc.if_else(is_symbol, pc.subtract(volume, largest[COUNTERS]), volume)
+                left = pa.table([sums["landing_date"], sums["symbol"], volume], schema=batch.schema)
+                days[date] = left.filter(pc.greater(volume, 0)).to_batches()
+        for counters in days.values():
+            yield from counters
+
+    return volumes.mapInArrow(summarize, volumes.schema)
+
+
+def _merged(summaries: DataFrame) -> DataFrame:
+    sums = summaries.groupBy("landing_date", "symbol").agg(F.sum("volume").alias("volume"))
+    return _keep_largest(sums.where("symbol IS NOT NULL")).unionByName(sums.where("symbol IS NULL"))
+
+
 def _keep_largest(counts: DataFrame) -> DataFrame:
     """Take the largest count that finds no counter off all the others, and drop those used up."""
     by_volume = Window.partitionBy("landing_date").orderBy(F.desc("volume"), "symbol")
