@@ -13,7 +13,7 @@ from quotemill.plans.reports.sql_views import register_views
 from quotemill.session import build_session
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.tables import read_archive
-from quotemill.streaming.reports import run_reports
+from quotemill.streaming.reports import publish_reports
 from quotemill.streaming.runner import CATCH_UP, LIVE, Schedule
 
 
@@ -34,7 +34,7 @@ def _watch(arguments: argparse.Namespace) -> None:
     analyses = [each for each in ALL_ANALYSES if each.label in arguments.analyses]
     spark = build_session()
     print(f"{utc_now():%Y-%m-%d %H:%M:%S} UTC  Watching {feed.path}", flush=True)
-    run_reports(spark, feed, arguments.output_dir, schedule, analyses, arguments.from_now)
+    publish_reports(spark, feed, arguments.output_dir, schedule, analyses, arguments.from_now)
     print(f"{utc_now():%Y-%m-%d %H:%M:%S} UTC  Stopped; see {arguments.output_dir}/reports")
 
 

@@ -7,6 +7,7 @@ micro-batch depends on the minutes it covers and not on how long the stream has
 """
 
 import operator
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -42,7 +43,8 @@ class Span(NamedTuple):
 class ArrivalWindows:
     """A stream that turns polls into panes and has the windows over them published.
 
-    * ``summarize(polls)`` returns the panes of a micro-batch, with a ``pane_start``.
+    * ``summarize(polls)`` returns the panes of a micro-batch, with a ``pane_start``. If they have
+      a `broken_count`, the polls that it counts are reported on the console.
     * ``publish(panes, is_due)`` saves the windows that meet the condition ``is_due``, in place of
       what it saved for them before. ``panes`` holds all that those windows contain.
     * ``window_minutes`` is the length of the longest window that is published.
@@ -60,6 +62,7 @@ class ArrivalWindows:
         publish: Callable[[DataFrame, Column], None],
         window_minutes: int = 10,
     ) -> None:
+        self._feed = feed
         self._polls = feed.stream(spark)
         self._output_dir = output_dir
         self._summarize = summarize
@@ -105,8 +108,9 @@ class ArrivalWindows:
         with self._lock:
             due, waiting = self._pending, []
             if due and time:
-                # A poll shows that its own minute has begun, whatever this machine's clock says.
-                due, waiting = split_spans(due, max(time, due[-1].last - self._length))
+                # A poll shows that its own minute has begun, if this machine's clock nearly agrees.
+                begun = [span.last - self._length for span in due]
+                due, waiting = split_spans(due, max([time, *(t for t in begun if t <= time + MINUTE)]))
             for spans in batched(due, SPANS_PER_PUBLICATION):
                 self._publish(self._panes_within(spans), _in_any("window_end", spans))
             self._pending = waiting
@@ -115,8 +119,16 @@ class ArrivalWindows:
         """Append a micro-batch's panes, and return the windows they lie in: a span per hour."""
         with cached(self._summarize(polls).withColumn("hour", hour_stamp("pane_start"))) as fresh:
             self._panes.append_batch(fresh, batch_id)
-            hours = fresh.groupBy("hour").agg(F.min("pane_start"), F.max("pane_start")).collect()
-        return [Span(first + MINUTE, last + self._length) for _, first, last in hours]
+            broken = F.sum("broken_count") if "broken_count" in fresh.columns else F.lit(0)
+            extents = fresh.groupBy("hour").agg(F.min("pane_start"), F.max("pane_start"), broken)
+            hours = extents.collect()
+        if count := sum(broken for *_, broken in hours):
+            print(
+                f"Skipped {count} broken polls in {self._feed.path}, "
+                f"which is read with the layout '{self._feed.layout}'",
+                file=sys.stderr,
+            )
+        return [Span(first + MINUTE, last + self._length) for _, first, last, _ in hours]
 
     def _left_open(self) -> list[Span]:
         """The windows that a killed live run may have held back: those around its newest pane.
@@ -160,6 +172,11 @@ def poll_count() -> Column:
     return F.count_if(starts_a_poll()).alias("poll_count")
 
 
+def broken_count() -> Column:
+    """A pane aggregate over ``poll_rows``: the polls whose text is no array of bars."""
+    return F.count_if(F.col("status") == "broken").alias("broken_count")
+
+
 def well_polled(panes: DataFrame, windows: Windows) -> DataFrame:
     """The ``window_end`` of each window whose ``poll_count`` is enough for a strength index."""
     return (

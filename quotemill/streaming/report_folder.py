@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import folder_stamp
-from quotemill.operators.analyses import Analysis, metric
+from quotemill.operators.analyses import Analysis
 from quotemill.operators.ranking import RANK_ORDER
 from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
 from quotemill.session import setting
@@ -60,12 +60,11 @@ class ReportFolder:
         return saved.where(F.col("analysis").isin([each.label for each in self._analyses]))
 
     def _show(self, ranked: DataFrame) -> None:
-        """Print a line per report with its ``shown_rows`` leading symbols."""
+        """Print a line per report with the full rows of its ``shown_rows`` leading symbols."""
         titles = {each.label: each.title for each in self._analyses}
         shown_rows = F.coalesce(*[each.in_own_rows(each.shown_rows) for each in self._analyses])
-        number = metric(self._analyses).cast("decimal(38,4)").cast("string")
-        value = F.coalesce(F.regexp_replace(number, r"\.0000$", ""), F.lit("n/a"))
-        entry = F.struct("rank", F.concat_ws(" ", "symbol", value).alias("text"))
+        text = F.coalesce(*[each.in_own_rows(_as_text(each)) for each in self._analyses])
+        entry = F.struct("rank", text.alias("text"))
         lines = (
             ranked.where(F.col("rank") <= shown_rows)
             .groupBy("window_end", "analysis")
@@ -74,3 +73,13 @@ class ReportFolder:
         )
         for window_end, label, line in lines.toLocalIterator():
             print(f"{window_end:%Y-%m-%d %H:%M:%S} UTC  {titles[label]}: {line}", flush=True)
+
+
+def _as_text(analysis: Analysis) -> Column:
+    """A symbol and its values, which are named if there are several."""
+    parts = []
+    for name in analysis.values():
+        number = F.regexp_replace(F.col(name).cast("decimal(38,4)").cast("string"), r"\.0000$", "")
+        label = f"{name}=" if len(analysis.values()) > 1 else ""
+        parts.append(F.concat(F.lit(label), F.coalesce(number, F.lit("n/a"))))
+    return F.concat_ws(" ", "symbol", *parts)

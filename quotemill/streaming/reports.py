@@ -4,10 +4,9 @@ Windows are on the time at which polls landed. Every bar with a symbol counts, a
 delivered; unreadable numbers are skipped and broken files give no bars.
 """
 
-import time
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +30,15 @@ from quotemill.sources.bars import typed_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import poll_rows
 from quotemill.sources.tables import read_polls, read_responses
-from quotemill.storage import make_folder, output_folder
-from quotemill.streaming.arrival_windows import ArrivalWindows, poll_count, well_polled
+from quotemill.storage import output_folder
+from quotemill.streaming.arrival_windows import (
+    ArrivalWindows,
+    broken_count,
+    poll_count,
+    well_polled,
+)
 from quotemill.streaming.report_folder import ReportFolder
-from quotemill.streaming.runner import CATCH_UP, LIVE, Schedule, replay
+from quotemill.streaming.runner import CATCH_UP, LIVE, Schedule
 
 
 def run_reports(
@@ -50,10 +54,30 @@ def run_reports(
     By default this looks for polls every 60 seconds and stops after 1810. With ``from_now`` it
     ignores the polls that are already there, and counts windows from this moment, not the hour.
     """
-    start = utc_now().replace(microsecond=0) if from_now else None
+    return publish_reports(spark, feed, output_dir, schedule, analyses, from_now).read()
+
+
+def publish_reports(
+    spark: SparkSession,
+    feed: PollFolder,
+    output_dir: str,
+    schedule: Schedule = LIVE,
+    analyses: Sequence[Analysis] = ALL_ANALYSES,
+    from_now: bool = False,
+    start: datetime | None = None,
+) -> ReportFolder:
+    """`run_reports` without reading anything back.
+
+    A ``start`` stands in for the present moment of ``from_now``, and the run time counts from it.
+    """
+    if start and schedule.run_seconds is not None:
+        elapsed = (utc_now() - start).total_seconds()
+        schedule = replace(schedule, run_seconds=schedule.run_seconds - elapsed)
+    elif from_now:
+        start = utc_now().replace(microsecond=0)
     stream, reports = report_stream(spark, feed, output_dir.rstrip("/"), analyses, start)
     stream.run(schedule)
-    return reports.read()
+    return reports
 
 
 def report_stream(
@@ -74,10 +98,12 @@ def report_stream(
     state_dir = f"{output_dir}/streams/{labels}{since}"
     analyses = [analysis.counted_from(origin) for analysis in analyses]
     reports = ReportFolder(spark, f"{output_dir}/reports", analyses)
+    by_bar_time = any(analysis.follows_bar_order for analysis in analyses)
+    grain = ["symbol", "bar_time"] if by_bar_time else ["symbol"]
 
     def summarize(polls: DataFrame) -> DataFrame:
         rows = typed_bars(poll_rows(polls))
-        return arrival_panes(rows, ["symbol", "bar_time"], poll_count(), origin=origin)
+        return arrival_panes(rows, grain, poll_count(), broken_count(), origin=origin)
 
     def publish(panes: DataFrame, is_due: Column) -> None:
         reports.publish(report_rows(panes, analyses, partial(well_polled, panes)).where(is_due))
@@ -127,36 +153,32 @@ def responses_to_stock_picks(
 ) -> DataFrame:
     """End to end: land raw responses as polls, stream those, and name each window's two picks."""
     output_dir = output_folder(spark, "stock-picks", output_dir)
-    feed = PollFolder(f"{output_dir}/polls", "json")
+    feed = PollFolder(f"{output_dir}/polls")
     feed.land_new(assemble_polls(read_responses(spark, data_dir)))
     analyses = [PROFIT, VOLUME]
     saved = run_reports(spark, feed, output_dir, CATCH_UP, analyses)
     return _with_metric(saved.where("rank = 1"), analyses).drop("rank")
 
 
-def live_timed_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse ``quotemill watch --from-now`` on recorded polls, as fast as they can be processed.
+def live_timed_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime | None = None,
+    run_seconds: float = LIVE.run_seconds,
+) -> DataFrame:
+    """Report on the polls that land within 1810 seconds of a start, as ``watch --from-now`` does.
 
-    The job starts on an empty folder, at the moment when the recording's first poll landed, and
-    the polls appear while it runs. Windows count from that moment, and each report is stamped with
-    the time at which it falls due. The run ends with the recording, or after 1810 seconds.
+    Windows count from ``start``, by default the moment when the table's first poll landed, and
+    each report is stamped with the time at which it falls due. The job waits for as much of the
+    run time as is still ahead, and ends only when all polls of that time have been reported.
     """
     output_dir = output_folder(spark, "live-run", output_dir)
-    recording = read_polls(spark, data_dir)
-    start = recording.agg(F.min("landed_at")).first()[0] or EPOCH
-    feed = PollFolder(f"{output_dir}/replayed_polls", "parquet")
-    unseen = feed.not_landed(recording)
-    make_folder(spark, feed.path)
-
-    stream, reports = report_stream(
-        spark, feed, output_dir, ALL_ANALYSES, start.replace(microsecond=0)
-    )
-    deadline = time.monotonic() + LIVE.run_seconds
-    with stream.running(Schedule(every_seconds=0.1)) as query:
-        for _ in replay(unseen, feed):
-            query.processAllAvailable()
-            if time.monotonic() > deadline:
-                break
+    start = start or read_polls(spark, data_dir).agg(F.min("landed_at")).first()[0] or EPOCH
+    start = start.replace(microsecond=0)
+    feed = replace(PollFolder.of_table(data_dir), until=start + timedelta(seconds=run_seconds))
+    schedule = replace(LIVE, run_seconds=run_seconds)
+    reports = publish_reports(spark, feed, output_dir, schedule, start=start)
     return _with_metric(reports.read(), ALL_ANALYSES)
 
 

@@ -55,21 +55,22 @@ def run_streams(output_dir: str, schedule: Schedule, **writers: DataStreamWriter
 def running(
     writer: DataStreamWriter, output_dir: str, name: str, schedule: Schedule
 ) -> Iterator[StreamingQuery]:
-    """Keep a stream running for the length of the block, then let it finish its micro-batch."""
+    """Keep a stream running for the length of the block.
+
+    A live stream then works off all that has landed by that time, however far it is behind.
+    """
+    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     if schedule.is_live:
-        writer = writer.trigger(processingTime=f"{schedule.every_seconds:f} seconds")
+        query = writer.trigger(processingTime=f"{schedule.every_seconds:f} seconds").start()
     else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint_folder(output_dir, name)).start()
+        query = writer.trigger(availableNow=True).start()
     try:
         yield query
         _finish_micro_batch(query)
     finally:
         query.stop()
-
-
-def checkpoint_folder(output_dir: str, name: str) -> str:
-    return f"{output_dir}/checkpoints/{name}"
+    if schedule.is_live:
+        run_streams(output_dir, CATCH_UP, **{name: writer})
 
 
 def wait(

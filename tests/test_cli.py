@@ -45,7 +45,7 @@ def test_wrong_arguments_give_the_usage_and_start_nothing(monkeypatch, capsys, a
 
 def test_watch_looks_every_minute_for_half_an_hour_by_default(quotemill, monkeypatch):
     calls = []
-    monkeypatch.setattr(cli, "run_reports", lambda *arguments: calls.append(arguments))
+    monkeypatch.setattr(cli, "publish_reports", lambda *arguments: calls.append(arguments))
     quotemill("watch", "in/", "out/")
 
     ((_, feed, output_dir, schedule, analyses, from_now),) = calls
@@ -60,6 +60,26 @@ def test_watch_reads_bare_poll_files(quotemill, tmp_path):
     assert "Stock to buy, by volume: A 7" in shown
 
 
+def test_watch_takes_each_line_for_a_poll_and_reports_broken_ones(spark, tmp_path, capsys):
+    lines = [poll_text([bar("A", 0, 1, volume=7)]), "[{", "", poll_text([bar("A", 1, 1, volume=2)])]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/quotes.txt").write_text("\n".join(lines))
+    watch = ["watch", f"{tmp_path}/in", "--catch-up"]
+
+    cli.main([*watch, f"{tmp_path}/out", "--analyses", "hvt"])
+    shown = capsys.readouterr()
+    assert "Stock to buy, by volume: A 9" in shown.out and "Skipped 1 broken polls" in shown.err
+
+    cli.main([*watch, f"{tmp_path}/other", "--analyses", "hvt", "--layout", "json"])
+    assert "Skipped 3 broken polls" in capsys.readouterr().err
+
+
+def test_an_export_can_be_watched_with_its_own_arrival_times(quotemill, data_dir, tmp_path):
+    quotemill("run", "export_nested_polls", data_dir, "--output-dir", tmp_path / "polls")
+    shown = quotemill("watch", tmp_path / "polls", tmp_path / "out", "--catch-up")
+    assert "2024-03-12 14:10:00 UTC  Stock to buy, by volume: A 300" in shown
+
+
 def test_run_keeps_the_tables_of_a_job_and_saves_its_result(spark, quotemill, data_dir, tmp_path):
     options = ["--output-dir", tmp_path / "kept", "--save", tmp_path / "saved", "--format", "csv"]
     quotemill("run", "quarantine_invalid_bars", data_dir, *options)

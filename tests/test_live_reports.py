@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -56,7 +57,7 @@ def test_each_report_is_one_ranked_text_file_and_its_leaders_are_shown(spark, tm
     }
     assert capsys.readouterr().out.splitlines()[2:] == [
         "2024-03-12 14:10:00 UTC  Stock to buy, by volume: A 9",
-        "2024-03-12 14:10:00 UTC  Most profitable stock: C 1",
+        "2024-03-12 14:10:00 UTC  Most profitable stock: C avg_close=2 avg_open=1 profit=1",
         "2024-03-12 14:10:00 UTC  Average closing price: B 3, C 2, A 1",
     ]
     assert list(tmp_path.glob("out/**/checkpoints/*/commits/0"))
@@ -140,18 +141,41 @@ def test_a_timed_run_from_now_skips_earlier_polls_and_stops(spark, tmp_path, set
     assert tuples(saved, "window_end", "total_volume") == [(utc(13.5), 6), (utc(23.5), 8)]
 
 
-def test_the_rehearsal_counts_its_windows_from_the_first_poll(spark, tmp_path):
+def test_a_backlog_is_worked_off_when_the_run_time_is_up(spark, tmp_path):
+    for minute in range(4):
+        feed = replace(land(tmp_path / "in", [traded(minute, 1)]), files_per_batch=1)
+    saved = run_reports(spark, feed, f"{tmp_path}/out", Schedule(0.1, 0.1), [VOLUME])
+    assert tuples(saved, "total_volume") == [(4,)]
+
+
+def test_a_timed_run_takes_exactly_the_polls_of_its_run_time(spark, tmp_path):
+    polls = [traded(0.9, 1), traded(1, 2), traded(31.1, 4), traded(31.2, 8)]
+    saved = jobs.live_timed_run(spark, write_tables(tmp_path, poll_files=polls), start=utc(1))
+    volumes = saved.where("analysis = 'hvt'")
+    assert tuples(volumes, "window_end", "metric") == [(utc(11), 2), (utc(41), 4)]
+
+
+def test_a_file_stamped_in_the_future_ends_no_window_early(spark, tmp_path, set_clock):
+    feed = land(tmp_path / "in", [traded(1, 2), traded(600, 1)])
+    stream, _ = report_stream(spark, feed, f"{tmp_path}/out", [VOLUME])
+    set_clock(2)
+    with stream.running(BRISK) as query:
+        query.processAllAvailable()
+        assert report_names(tmp_path / "out") == []
+
+
+def test_a_timed_run_counts_its_windows_from_the_first_poll(spark, tmp_path):
     def recording(folder, start):
         bars = [[bar("A", n, n % 7 + 1, open=4), bar("B", n, n % 3 + 3)] for n in range(30)]
         polls = [poll(start + n * 0.75, content) for n, content in enumerate(bars)]
         return write_tables(tmp_path / folder, poll_files=polls)
 
-    rehearsed = jobs.live_timed_run(spark, recording("shifted", start=2.5))
+    timed = jobs.live_timed_run(spark, recording("shifted", start=2.5))
 
     shift = timedelta(minutes=2.5)
-    bounds = {name: rehearsed[name] - shift for name in ("window_start", "window_end")}
+    bounds = {name: timed[name] - shift for name in ("window_start", "window_end")}
     on_the_clock = run_sql(cross_checks()["stream_four_analyses"], recording("aligned", start=0))
-    assert_same_rows(rehearsed.withColumns(bounds).toArrow(), on_the_clock)
+    assert_same_rows(timed.withColumns(bounds).toArrow(), on_the_clock)
 
 
 def test_spans_merge_where_they_touch_and_split_between_window_ends():
