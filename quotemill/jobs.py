@@ -57,6 +57,7 @@ from quotemill.plans.signals.moving_averages import (
 from quotemill.plans.signals.strength import bar_gain_loss, rsi_episodes, rsi_signals, smoothed_rsi
 from quotemill.plans.warehouse.average_report import refresh_changed_windows
 from quotemill.plans.warehouse.bar_table import backfill_missing_bars, upsert_bar_table
+from quotemill.plans.warehouse.restatement import nightly_restatement
 from quotemill.plans.warehouse.revisions import bar_revision_history
 from quotemill.plans.warehouse.rollups import (
     daily_session_summary,
@@ -72,6 +73,7 @@ from quotemill.streaming.bar_tables import (
     stream_latest_bars,
 )
 from quotemill.streaming.bar_time import stream_bar_time_sma, stream_early_closing_windows
+from quotemill.streaming.landing import stream_response_landing
 from quotemill.streaming.most_traded import approx_most_traded
 from quotemill.streaming.picks import stream_confirmed_picks, stream_watchlist_buy_picks
 from quotemill.streaming.reports import (
@@ -112,6 +114,7 @@ __all__ = [
     "most_profitable_stock",
     "next_window_direction",
     "next_window_volume",
+    "nightly_restatement",
     "parse_poll_files",
     "poller_runs",
     "profit_by_bar_time",
@@ -145,6 +148,7 @@ __all__ = [
     "stream_four_analyses",
     "stream_latest_bars",
     "stream_profit_report",
+    "stream_response_landing",
     "stream_restart_from_checkpoint",
     "stream_rsi_alerts",
     "stream_rsi_report",

@@ -4,15 +4,27 @@ from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from quotemill import jobs
 from quotemill.sources.poll_folder import PollFolder
+from quotemill.streaming import bar_tables
 from quotemill.streaming.alerts import run_rsi_alerts, run_silence_alarms
 from quotemill.streaming.bar_tables import run_bar_loader, run_first_deliveries
 from quotemill.streaming.bar_time import run_patient_averages
-from tests.building import bar, exchange_time, land, land_bare, poll, series, utc, write_tables
+from tests.building import (
+    arrow_table,
+    bar,
+    exchange_time,
+    land,
+    land_bare,
+    poll,
+    series,
+    utc,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, file_states, tuples
 from tests.unruly_feed import unruly_tables
 
@@ -70,6 +82,54 @@ def test_restarts_and_a_replayed_micro_batch_change_nothing(spark, tmp_path, job
     assert_matches_sql(run_after_landing(third), job, data_dir)
 
 
+def test_landing_resumes_in_the_middle_of_a_poll_and_lands_each_once(spark, tmp_path):
+    tables, out = unruly_tables(), tmp_path / "out"
+    responses = sorted(tables["quote_responses"], key=itemgetter("fetched_at", "response_id"))
+    poll_ids = [row["poll_id"] for row in responses]
+    inside = [place for place, poll_id in enumerate(poll_ids) if poll_id in poll_ids[:place]]
+    data_dir = write_tables(tmp_path / "in", watchlists=tables["watchlists"])
+    watched = tmp_path / "in/quote_responses.parquet"
+    watched.unlink()
+    watched.mkdir()
+
+    def run_after_adding(start, end):
+        pq.write_table(arrow_table(watched.stem, responses[start:end]), watched / f"{start}.parquet")
+        return jobs.stream_response_landing(spark, data_dir, str(out), complete=end is None)
+
+    first_cut, second_cut = inside[len(inside) // 3], inside[-1]
+    assert run_after_adding(0, first_cut).count() > 0
+    run_after_adding(first_cut, second_cut)
+    lose_last_commit(out)
+    before = file_states(out / "polls")
+    landed = run_after_adding(second_cut, None)
+
+    assert_matches_sql(landed, "stream_response_landing", data_dir)
+    assert before.items() <= file_states(out / "polls").items()
+    assert PollFolder(f"{out}/polls").read(spark).count() == landed.where("bar_no <= 1").count()
+
+
+@pytest.mark.parametrize("job", [*NEED_LANDING_ORDER[:3], "approx_most_traded", "stream_latest_bars"])
+def test_what_a_micro_batch_writes_does_not_grow_with_the_past(spark, tmp_path, job):
+    def rows_written_for(days):
+        before = file_states(tmp_path / "out")
+        polls = [poll(day * 1440 + 1, [bar(f"S{day}", day * 1440, 1)]) for day in days]
+        land(tmp_path / "poll_files.parquet", polls)
+        getattr(jobs, job)(spark, str(tmp_path), f"{tmp_path}/out")
+        written = file_states(tmp_path / "out").keys() - before.keys()
+        return sum(pq.read_metadata(path).num_rows for path in written if path.suffix == ".parquet")
+
+    assert rows_written_for(range(20)) >= 20
+    assert 0 < rows_written_for([20]) < 10
+
+
+def test_the_board_keeps_a_quiet_symbol_when_its_slot_is_reused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bar_tables, "BATCHES_PER_SNAPSHOT", 2)
+    polls = [poll(n + 1, [bar(symbol, n, n + 1)]) for n, symbol in enumerate("ABAAAA")]
+    feed = replace(land_bare(tmp_path / "in", polls), files_per_batch=1)
+    board = bar_tables.run_quote_board(spark, feed, f"{tmp_path}/out")
+    assert tuples(board, "symbol", "close", "bars_seen") == [("A", 6.0, 5), ("B", 2.0, 1)]
+
+
 def test_a_run_without_new_files_writes_nothing(spark, unruly_dir, tmp_path):
     jobs.stream_restart_from_checkpoint(spark, unruly_dir, str(tmp_path))
     before = file_states(tmp_path / "totals")
@@ -84,7 +144,9 @@ def test_a_backlog_of_packed_files_is_not_split_against_landing_order(spark, tmp
     for minute in (2, 1):
         land(tmp_path / "in", [poll(minute, [bar("A", 0, minute)])])
     feed = PollFolder(f"{tmp_path}/in", "parquet", bytes_per_batch=1)
-    assert tuples(run_first_deliveries(spark, feed, f"{tmp_path}/out"), "landed_at") == [(utc(1),)]
+    with pytest.warns(UserWarning, match="batch limit"):
+        firsts = run_first_deliveries(spark, feed, f"{tmp_path}/out")
+    assert tuples(firsts, "landed_at") == [(utc(1),)]
 
 
 def test_a_backlog_of_bare_files_is_worked_off_oldest_first(spark, tmp_path):
