@@ -34,7 +34,6 @@ from quotemill.llm.arrays import (
 from quotemill.llm.cluster import look_up, settle, ship_library
 from quotemill.llm.rows import Blocks, texts_by_id
 from quotemill.llm.suffix_order import anchored_runs, longest_previous_factors, sorted_suffixes
-from quotemill.operators.joins import salted_join
 
 MATCH_BYTES = 400
 SEGMENTS_PER_SORT = 4096
@@ -78,7 +77,7 @@ def remove_repeated_bytes(
     ship_library(docs.sparkSession)
     blocks = Blocks.of(texts_by_id(docs, id_col, text_col), F.octet_length("text"))
     matches = reduce(DataFrame.unionByName, _matches(blocks, length, segments_per_sort))
-    matches = settle(matches.where("is_later") if keep_first else matches)
+    matches = matches.where("is_later") if keep_first else matches
     cleaned = blocks.visit(matches, "doc_id", partial(_cut_out, length), _RESULT)
     n_removed = F.col("n_bytes") - F.coalesce(F.octet_length("kept"), F.lit(0))
     return cleaned.select("doc_id", "kept", "n_bytes", n_removed.alias("n_removed"), "spans")
@@ -132,10 +131,11 @@ def _contested(distinct: DataFrame) -> DataFrame:
 
 
 def _ties(segments: DataFrame, distinct: DataFrame) -> DataFrame:
-    place = F.struct("doc_id", "start")
-    firsts = distinct.where("copies > 1").select("anchor", "digest", place.alias("first"))
-    tied = salted_join(segments.drop("text"), firsts, "digest", also_on=["anchor"])
-    return tied.select("doc_id", "start", "n_starts", (place != F.col("first")).alias("is_later"))
+    content, place = F.struct("anchor", "digest").alias("content"), F.struct("doc_id", "start")
+    firsts = distinct.where("copies > 1").select(content, place.alias("first"))
+    tied = look_up(segments.select(content, "doc_id", "start", "n_starts"), firsts, "content")
+    is_later = (place != F.col("first")).alias("is_later")
+    return settle(tied.select("doc_id", "start", "n_starts", is_later))
 
 
 def _sort_buckets(segments: DataFrame, length: int, choices: int, most: int) -> DataFrame:
@@ -146,7 +146,7 @@ def _sort_buckets(segments: DataFrame, length: int, choices: int, most: int) ->
         return _match_suffixes(table, length, choices)
 
     by_load = segments.withColumn("load", F.pmod("anchor", F.lit(loads))).groupBy("load")
-    return by_load.applyInArrow(match, _MATCHES)
+    return settle(by_load.applyInArrow(match, _MATCHES))
 
 
 def _in_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
