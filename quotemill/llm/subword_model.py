@@ -7,6 +7,7 @@ turns that into class probabilities. Vectors and softmax are trained together.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ HASH_BITS = 23
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 # Longer n-grams count only at the start of a word, where they spell its stem.
 LONGEST_STEM = 14
-_WORDS_AT_ONCE = 1 << 15
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 200, 10_000
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,14 @@ class _Vocabulary:
     """Texts as sequences of numbers that stand for their distinct words."""
 
     def __init__(self, texts: Sequence[bytes | None]):
-        words = Words(texts, ALPHANUMERIC)
-        coded = pa.array(words.hashes()).dictionary_encode()
-        self.codes, self.offsets = coded.indices.to_numpy(), words.offsets
-        self.size = len(coded.dictionary)
-        example = np.empty(self.size, np.int64)
-        example[self.codes] = np.arange(len(self.codes))
-        self._folded = np.frombuffer(words.folded, np.uint8)
-        self._starts, self._ends = words.starts[example], words.ends[example]
+        spelled, counts = [], []
+        for some in batched(texts, _TEXTS_AT_ONCE):
+            words = Words(some, ALPHANUMERIC)
+            spelled.append(words.spelled())
+            counts += words.counts.tolist()
+        coded = pa.chunked_array(spelled, pa.binary()).dictionary_encode().combine_chunks()
+        self.codes, self.offsets = coded.indices.to_numpy(), offsets_of(counts)
+        self._words, self.size = coded.dictionary, len(coded.dictionary)
 
     def subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a word's number and the hash of one of its n-grams, a portion at a time.
@@ -57,8 +58,7 @@ class _Vocabulary:
         The spaces on both sides of a word count as its first and last character.
         """
         for first in range(0, self.size, _WORDS_AT_ONCE):
-            starts, ends = (at[first : first + _WORDS_AT_ONCE] for at in (self._starts, self._ends))
-            spelled = self._folded[ranges(starts - 1, ends - starts + 2)].tobytes()
+            spelled = b" %s " % b"  ".join(self._words.slice(first, _WORDS_AT_ONCE).to_numpy(False))
             letters = np.frombuffer(spelled.decode(errors="replace").encode("utf-32-le"), "<u4")
             at = np.arange(len(letters))
             bounds = np.append(np.flatnonzero(letters == SPACE)[::2], len(letters))
@@ -163,10 +163,9 @@ def fit(
 
 def _telling_subwords(vocabulary: _Vocabulary, labels: np.ndarray, training: Training) -> np.ndarray:
     """The sorted hashes of the subwords that lean most clearly towards class 1, by a z-test."""
-    text = owners_of(np.diff(vocabulary.offsets))
-    pairs = np.sort(text * vocabulary.size + vocabulary.codes)
-    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(vocabulary.size, 1))
-    uses = [np.bincount(word[labels[text] == label], minlength=vocabulary.size) for label in (0, 1)]
+    uses = np.zeros((2, vocabulary.size), np.int64)
+    for label, words in zip(labels, np.split(vocabulary.codes, vocabulary.offsets[1:-1])):
+        uses[label, np.unique(words)] += 1
     seen = np.zeros((2, 1 << HASH_BITS), np.float32)
     for word, hashes in vocabulary.subwords():
         for label in (0, 1):

@@ -4,6 +4,7 @@ import string
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from quotemill.llm.arrays import offsets_of, ranges, scramble
 
@@ -44,6 +45,13 @@ class Words:
         """``count`` folded words from word ``first`` on, joined by single spaces."""
         return b" ".join(self.folded[self.starts[first] : self.ends[first + count - 1]].split())
 
+    def spelled(self) -> pa.Array:
+        """All folded words, as a binary column."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.folded))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.folded)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).cast(pa.binary())
+
     def byte_spans(
         self, text: int, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
