@@ -106,7 +106,8 @@ class _WindowSet:
             firsts, _ = words.windows(width)
             hashes = fingerprints.of(firsts, width)
             maybe = self._bitmap[self._cells(hashes)]
-            low, high = (self._hashes.searchsorted(hashes[maybe], side) for side in ("left", "right"))
+            low = self._hashes.searchsorted(hashes[maybe], "left")
+            high = self._hashes.searchsorted(hashes[maybe], "right")
             for first, *entries in np.stack([firsts[maybe], low, high], 1)[low < high].tolist():
                 phrase = words.phrase(first, width)
                 if phrase not in verified:
@@ -166,8 +167,9 @@ def _findings(spark: SparkSession, windows: _WindowSet, text_col: str) -> Column
 
 def _scan(windows: _WindowSet, texts: list[bytes | None], earlier: list[dict | None]) -> list[dict]:
     words = Words(texts, ALPHANUMERIC)
-    spans = [[tuple(span.values()) for span in known["spans"]] if known else [] for known in earlier]
-    items = [set(known["item_ids"]) if known else set() for known in earlier]
+    earlier = [known or {"spans": [], "item_ids": []} for known in earlier]
+    spans = [[(span["start"], span["end"]) for span in known["spans"]] for known in earlier]
+    items = [set(known["item_ids"]) for known in earlier]
     for first, width, item_ids in windows.hits(words):
         row = words.offsets.searchsorted(first, "right") - 1
         start = first - words.offsets[row]

@@ -80,7 +80,7 @@ def similar_vector_groups(
 
     No pair below the threshold is linked. One exactly on it is found with the chance ``recall``,
     at any size of input, and closer ones more surely. Per vector, the result has ``vec_id``,
-    ``n_links``, ``component_id`` (the smallest id reachable) and ``kept`` (whether that is its own).
+    ``n_links``, ``component_id`` (the smallest id reachable) and ``kept`` (if that is its own).
 
     Vectors that are null, empty or zero, or that hold a null or non-finite number, link with
     nothing; nor do vectors of different lengths. Rows that share an id are one vector, their

@@ -59,7 +59,8 @@ class Encoder:
         data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
         cuts = self._cuts(data, texts, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         encoded = pa.array(self._ids_of(pieces.dictionary.to_numpy(False)), pa.large_binary())
         _, offsets, ids = encoded.take(pieces.indices).buffers()
         offsets = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // 4

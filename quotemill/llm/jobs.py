@@ -54,7 +54,8 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 13 consecutive words that an earlier document has, and digest the words left."""
     cleaned = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, marking those that can be used to measure the model."""
-    score = toxicity_score(spark, toxicity_model(spark, data_dir), F.col("text"))
-    scored = _texts(spark, data_dir).select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    score = toxicity_score(spark, toxicity_model(spark, data_dir), F.col("text")).alias("score")
+    scored = _texts(spark, data_dir).select("doc_id", held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -107,7 +108,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "target_weight", "block", "release", "deadline", "slot")
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and checksum each as it is read back from them."""
     folder = output_folder(spark, "tokens", output_dir)
     docs = read_corpus(spark, data_dir, "documents")
@@ -143,4 +146,5 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    docs = read_corpus(spark, data_dir, "documents")
+    return on_all_cores(docs.select("doc_id", "text"), "doc_id")

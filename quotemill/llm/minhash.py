@@ -69,7 +69,7 @@ class MinHash:
     def least_agreement(self) -> int:
         """The number of equal minima below which a pair is not worth confirming."""
         size, p = self.bands * self.band_rows, Fraction(self.threshold)
-        chances = (comb(size, equal) * p**equal * (1 - p) ** (size - equal) for equal in range(size))
+        chances = (comb(size, n) * p**n * (1 - p) ** (size - n) for n in range(size))
         return sum(below <= SIGNATURE_RISK for below in accumulate(chances))
 
     def reaches(self, part: Counts, whole: Counts) -> Counts:
@@ -129,8 +129,8 @@ def near_duplicate_groups(
     classes = _with_family(distinct.select("doc_id", "digest"), roots).drop("doc_id")
     placed = look_up(sketches.drop("signature"), classes, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("family", "doc_id"))
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(
@@ -182,7 +182,8 @@ def _connect(signatures: DataFrame, texts: DataFrame, method: MinHash) -> DataFr
     undecided = _in_mixed_buckets(_with_family(followers.drop("leader"), roots))
     if undecided.isEmpty():
         return roots
-    suspects = _suspects(sets.join(undecided.select("doc_id", "family").distinct(), "doc_id"), method)
+    families = undecided.select("doc_id", "family").distinct()
+    suspects = _suspects(sets.join(families, "doc_id"), method)
     if suspects.isEmpty():
         return roots
     tiles = into_tiles(settle(undecided.join(suspects, "doc_id")), "doc_id", method.chunk_rows)

@@ -126,7 +126,7 @@ def even_weights(docs: DataFrame, budget: float, *, source_col: str = "source")
 
 
 def whole_quotas[Key](weights: Mapping[Key, float]) -> dict[Key, int]:
-    """The smallest whole numbers in proportion to ``weights``, adding up to `MAX_PERIOD` at most."""
+    """The smallest whole numbers in proportion to ``weights``, with a sum up to `MAX_PERIOD`."""
     exact = {key: Fraction(weight).limit_denominator(10**9) for key, weight in weights.items()}
     scale, total = lcm(*(weight.denominator for weight in exact.values())), sum(exact.values())
     if total * scale > MAX_PERIOD:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.sequences import so_far
 from quotemill.operators.sizes import shuffle_tasks
 
 # Cells reach tasks by hash, so it takes a few per task to fill them evenly.
@@ -32,5 +33,5 @@ def with_total_before(
     through_cell = F.sum("total").over(Window.partitionBy(*within).orderBy("cell"))
     bases = totals.select(*cell, (through_cell - F.col("total")).alias("base"))
     in_cell = Window.partitionBy(*cell).orderBy(fraction, ties)
-    before = F.col("base") + F.sum(size).over(in_cell.rowsBetween(Window.unboundedPreceding, 0)) - size
+    before = F.col("base") + F.sum(size).over(so_far(in_cell)) - size
     return rows.join(bases, cell).withColumn(name, before).drop("cell", "base")

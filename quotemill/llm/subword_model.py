@@ -161,7 +161,9 @@ def fit(
     return model
 
 
-def _telling_subwords(vocabulary: _Vocabulary, labels: np.ndarray, training: Training) -> np.ndarray:
+def _telling_subwords(
+    vocabulary: _Vocabulary, labels: np.ndarray, training: Training
+) -> np.ndarray:
     """The sorted hashes of the subwords that lean most clearly towards class 1, by a z-test."""
     uses = np.zeros((2, vocabulary.size), np.int64)
     for label, words in zip(labels, np.split(vocabulary.codes, vocabulary.offsets[1:-1])):

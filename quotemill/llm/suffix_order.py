@@ -15,7 +15,7 @@ def anchored_runs(texts: Sequence[bytes], length: int, choices: int) -> tuple[np
 
     A suffix's anchor is the place with the smallest hash among its first ``choices``. Only its
     first ``length`` bytes decide, so suffixes that agree in them have their anchors equally far in.
-    Gives each run's text, first start, number of starts, and distance from that start to the anchor.
+    Gives each run's text, first start, number of starts, and distance from there to the anchor.
     """
     offsets = offsets_of([len(text) for text in texts])
     total = int(offsets[-1])

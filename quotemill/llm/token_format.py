@@ -78,7 +78,8 @@ class TokenWriter:
     def _write_chunk(self) -> None:
         chunk, self._pending = np.split(self._pending, [self._layout.chunk_ids])
         for plane in self._layout.to_planes(chunk):
-            self._index.append(self._index[-1] + self._stream.write(self._compressor.compress(plane)))
+            written = self._stream.write(self._compressor.compress(plane))
+            self._index.append(self._index[-1] + written)
 
 
 class TokenReader:
@@ -110,11 +111,10 @@ class TokenReader:
             n_planes, size = len(self.layout.shifts), self.layout.chunk_ids
             first, *ends = self._index[number * n_planes : (number + 1) * n_planes + 1]
             packed = self._bytes(first, ends[-1] - first)
-            planes = [
-                np.frombuffer(self._decompressor.decompress(packed[a - first : b - first]), np.uint8)
-                for a, b in zip([first, *ends], ends)
-            ]
-            self._last_chunk = self.layout.from_planes(planes, min(size, self.n_ids - number * size))
+            frames = [packed[a - first : b - first] for a, b in zip([first, *ends], ends)]
+            planes = [np.frombuffer(self._decompressor.decompress(x), np.uint8) for x in frames]
+            count = min(size, self.n_ids - number * size)
+            self._last_chunk = self.layout.from_planes(planes, count)
             self._last_number = number
         return self._last_chunk
 

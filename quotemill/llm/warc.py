@@ -118,7 +118,7 @@ def read_archives(spark: SparkSession, path: str, *, contents: bool = True) -> D
 
     Files of any size are streamed, and a damaged one is an error that names it. A response's digest
     and size are taken from its payload. A revisit has the digest it declares, and no size or
-    payload until `resolve_revisits`. Without ``contents``, ``http_head`` and ``payload`` are left out.
+    payload until `resolve_revisits`. Only ``contents`` gives ``http_head`` and ``payload``.
     """
     ship_library(spark)
     schema = pa.schema(_HEADERS | _CONTENTS if contents else _HEADERS)
@@ -155,7 +155,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where(~is_response).select("payload_digest", F.struct("*").alias("row"))
     resolved = look_up(revisits, originals, "payload_digest", "left")
     responses = records.where(is_response).drop("original")
-    return responses.unionByName(unpacked(resolved, *restored, "original"), allowMissingColumns=True)
+    resolved = unpacked(resolved, *restored, "original")
+    return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def deduplicate_archives(spark: SparkSession, path: str, folder: str, min_bytes: int = 0) -> None:
@@ -178,7 +179,8 @@ def _revisits(captures: DataFrame, min_bytes: int, keep_last: bool) -> DataFrame
     own = F.struct("page_id", "key", "url", "date")
     headers = settle(large.select(digest.alias("digest"), own.alias("own")))
     originals = headers.groupBy("digest").agg(
-        (F.max("own") if keep_last else F.min("own")).alias("original"), F.count("*").alias("copies")
+        (F.max("own") if keep_last else F.min("own")).alias("original"),
+        F.count("*").alias("copies"),
     )
     joined = look_up(headers.select("digest", "own.key"), originals.where("copies > 1"), "digest")
     return joined.where("key <> original.key").select("key", "original")

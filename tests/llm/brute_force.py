@@ -81,7 +81,8 @@ def similar_vectors(rows: list[tuple[int, list | None]]) -> Iterator[tuple]:
         for (one, a), (other, b) in combinations(units.items(), 2)
         if len(a) == len(b) and math.sumprod(a, b) >= 0.9
     ]
-    degrees, roots = Counter(x for link in links for x in link), smallest_reachable(dict(rows), links)
+    degrees = Counter(x for link in links for x in link)
+    roots = smallest_reachable(dict(rows), links)
     return ((x, degrees[x], roots[x], roots[x] == x) for x, _ in rows)
 
 
@@ -105,4 +106,5 @@ def contamination(docs: list[Doc], items: list[Doc]) -> Iterator[tuple]:
                     hit.update(range(start, start + length))
                     found |= owners[window] - {None}
         dirty = bool(hit) and 20 * len(hit) >= len(words)
-        yield doc_id, len(words), len(hit), tuple(sorted(map(str, found))), tuple(spans_of(hit)), dirty
+        names = tuple(sorted(map(str, found)))
+        yield doc_id, len(words), len(hit), names, tuple(spans_of(hit)), dirty

@@ -64,7 +64,7 @@ def one_text_per_id(docs: Iterable[Doc]) -> list[Doc]:
 def frame(
     spark: SparkSession, rows: Sequence[tuple], clashing: bool = True, **types: pa.DataType
 ) -> DataFrame:
-    """Rows of the given column types, by default documents, with extra columns of clashing names."""
+    """Rows of the given column types, by default documents, plus columns of clashing names."""
     types = types or {"doc_id": pa.int64(), "text": pa.string()}
     table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
     extra = {name: F.lit(name) for name in CLASHING if clashing}

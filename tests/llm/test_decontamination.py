@@ -36,7 +36,8 @@ DOCS = [
 
 
 def findings(spark, docs, items, rule=Overlap()):
-    rows = find_contamination(frame(spark, docs), frame(spark, items).withColumnRenamed("doc_id", "item_id"), rule)
+    benchmark = frame(spark, items).withColumnRenamed("doc_id", "item_id")
+    rows = find_contamination(frame(spark, docs), benchmark, rule)
     return tally(
         (x.doc_id, x.n_words, x.n_hit, tuple(x.item_ids), tuple(x.spans), x.contaminated)
         for x in rows.drop("text").collect()
@@ -48,7 +49,7 @@ def benchmark(spark):
     return frame(spark, ITEMS).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("rule", [Overlap(), Overlap(broadcast_bytes=500)], ids=["whole", "in parts"])
+@pytest.mark.parametrize("rule", [Overlap(), Overlap(broadcast_bytes=500)])
 def test_hits_match_brute_force_on_plain_and_odd_rows(spark, rule):
     docs = DOCS + odd_docs()
     assert findings(spark, docs, ITEMS, rule) == tally(contamination(docs, ITEMS))
@@ -56,7 +57,7 @@ def test_hits_match_brute_force_on_plain_and_odd_rows(spark, rule):
 
 def test_an_equal_hash_alone_is_no_hit(spark):
     # Polynomial hashes modulo a power of two cannot tell a Thue-Morse sequence from its opposite.
-    docs = [(flip, " ".join("ab"[(x.bit_count() + flip) % 2] for x in range(2048))) for flip in (0, 1)]
+    docs = [(n, " ".join("ab"[(x.bit_count() + n) % 2] for x in range(2048))) for n in (0, 1)]
     found = findings(spark, docs, docs[:1], Overlap(window_words=2048))
     assert {doc_id: n_hit for doc_id, _, n_hit, *_ in found} == {0: 2048, 1: 0}
 

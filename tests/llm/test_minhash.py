@@ -39,7 +39,7 @@ def test_crowded_buckets_lose_no_link(spark, tiny_tasks):
 
 def test_one_whole_row_of_each_group_stays(spark):
     twin = prose(1, 60)
-    docs = [(2, twin), (1, twin), (1, twin), (3, "a"), (3, "b"), (4, None), (None, twin), (None, twin)]
+    docs = [(2, twin), (1, twin), (1, twin), (3, "a"), (3, "b"), (4, None)] + 2 * [(None, twin)]
     kept = [(1, twin), (3, "b"), (4, None), (None, twin), (None, twin)]
     assert tally(drop_near_duplicates(frame(spark, docs))) == tally((*x, *CLASHING) for x in kept)
 

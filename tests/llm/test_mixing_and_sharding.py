@@ -36,7 +36,8 @@ def largest_lag(sequence, weights):
     counts, lags = Counter(), [0]
     for length, source in enumerate(sequence, 1):
         counts[source] += 1
-        lags += [abs(counts[x] - Fraction(w * length, sum(weights.values()))) for x, w in weights.items()]
+        progress = Fraction(length, sum(weights.values()))
+        lags += [abs(counts[x] - weight * progress) for x, weight in weights.items()]
     return max(lags)
 
 
@@ -122,4 +123,5 @@ def test_sharding_places_every_odd_row_even_with_shards_to_spare(spark):
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(corpus(spark), 3), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
-    assert [x for file in files for x in pq.read_table(file)["slot"].to_pylist()] == list(range(500))
+    slots = [x for file in files for x in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(500))

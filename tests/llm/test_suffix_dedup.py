@@ -1,5 +1,6 @@
 """Repeated byte strings and the suffix order behind them, against brute force."""
 
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -40,7 +41,7 @@ def test_induced_orders_equal_sorted_suffixes(rows):
     for column, order, common in sorted_suffixes(matrix, np.array([x for x, _ in rows]), 3):
         found = [(rows[row][0], rows[row][1][column:]) for row in order]
         assert found == sorted(found)
-        shared = [len(commonprefix([a[1], b[1]])) * (a[0] == b[0]) for a, b in zip(found, found[1:])]
+        shared = [len(commonprefix([a[1], b[1]])) * (a[0] == b[0]) for a, b in pairwise(found)]
         assert common.tolist() == [*shared, 0]
 
 
@@ -63,7 +64,8 @@ def test_copies_passages_and_matches_at_the_limit(spark, keep_first):
     docs = [(number, edited(base, number, number % 7)) for number in range(15)]
     docs += [(100 + x, f"{prose(x + 10, 50)} {passage}\n{prose(x + 50, x)}") for x in range(15)]
     docs += [(200, plain), (201, f"<{plain[5:404]}>"), (202, f"[{plain[450:850]}]")]
-    docs += [(203, "=" * 1500), (204, f"{prose(4, 60)} " * 2), (205, plain[:200]), (206, plain[200:400])]
+    docs += [(203, "=" * 1500), (204, f"{prose(4, 60)} " * 2)]
+    docs += [(205, plain[:200]), (206, plain[200:400])]
     rows = removed(spark, docs, 400, keep_first)
     assert [rows[x].n_removed for x in (201, 202, 205, 206)] == [0, 400, 0, 0]
     assert rows[200].n_removed == (0 if keep_first else 400)

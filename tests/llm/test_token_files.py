@@ -71,7 +71,8 @@ def test_plain_and_odd_documents_read_back_in_order(spark, tmp_path, plane_bits)
 
     readers = [TokenReader(io.BytesIO(x.read_bytes())) for x in sorted(folder.glob("*.tokens"))]
     assert len(readers) > 1
-    assert np.array_equal(np.concatenate([x.read(0, x.n_ids) for x in readers]), np.concatenate(ids))
+    stream = np.concatenate([reader.read(0, reader.n_ids) for reader in readers])
+    assert np.array_equal(stream, np.concatenate(ids))
     (one,) = read_tokens(spark, str(folder), where=F.col("doc_id") == 37, packed=True).collect()
     assert (*one[:3], np.frombuffer(one.ids, "<u4").tolist()) in expected
 

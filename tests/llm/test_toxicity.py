@@ -10,6 +10,7 @@ from tests.llm.corpora import CLASHING, frame, odd_docs, prose, tally
 
 # Insults made up for the test.
 INSULTS = ["grumblewort", "snarfblatter", "dunderquib"]
+MISSPELT = ["GRUMBLEWORT", "grumblew0rt", "snarfblater", "dunderquibs"]
 DOCS = [
     (x, prose(x, 40) + (f" {INSULTS[x % 3]}, {INSULTS[x % 2]}!" if x % 4 == 0 else ""))
     for x in range(400)
@@ -28,7 +29,7 @@ def model(spark):
     return trained(spark, DOCS + odd_docs(), LABELS + odd_labels)
 
 
-@pytest.mark.parametrize("word", [*INSULTS, "GRUMBLEWORT", "grumblew0rt", "snarfblater", "dunderquibs"])
+@pytest.mark.parametrize("word", INSULTS + MISSPELT)
 def test_unseen_texts_and_misspellings_are_caught(model, word):
     clean = prose(777, 15)
     with_word, without = model.scores([f"{clean} {word}".encode(), clean.encode()])

@@ -73,7 +73,8 @@ def test_foreign_archives_are_deduplicated_with_their_dates_and_heads(spark, tmp
     (tmp_path / "old.warc").write_bytes(FOREIGN)
     deduplicate_archives(spark, str(tmp_path), str(tmp_path / "new"))
     records = resolve_revisits(read_archives(spark, str(tmp_path / "new")))
-    assert sorted(map(tuple, records.select("record_type", "url", "date", "http_head").collect())) == [
+    captures = records.select("record_type", "url", "date", "http_head").collect()
+    assert sorted(map(tuple, captures)) == [
         ("response", "http://example.org/2", "2020-01-02T00:00:00Z", b"HTTP/1.0 404 Lost"),
         ("revisit", "http://example.org/3", "2020-01-03T00:00:00Z", b"HTTP/1.0 404 Lost"),
     ]
