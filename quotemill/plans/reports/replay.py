@@ -40,7 +40,9 @@ def replay_archive_reports(
     )
     raw = read_archive(spark, data_dir)
     rows = replay_day(raw, day, analyses) if day else replay_reports(raw, analyses)
-    scope = {"analysis": [each.label for each in analyses]} | ({"report_date": [day]} if day else {})
+    scope = {"analysis": [each.label for each in analyses]}
+    if day:
+        scope["report_date"] = [day]
     reports.rebuild(rows.withColumn("report_date", date_of("window_end")), **scope)
     return reports.read().drop("report_date")
 

@@ -78,7 +78,8 @@ def restate(rankings: Table, bars: Table, changed_bars: DataFrame) -> None:
 
 def _ranked(bars: DataFrame, window_ends: DataFrame | None = None) -> DataFrame:
     panes = PANES.assign(bars, "ts", "pane").groupBy("pane_start", "symbol").agg(*totals())
-    rows = measure_together(panes, ANALYSES).select("analysis", *WINDOW, *RANK_ORDER, metric(ANALYSES))
+    rows = measure_together(panes, ANALYSES)
+    rows = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(ANALYSES))
     if window_ends is not None:
         rows = only_windows(rows, window_ends)
     ranked = rank_symbols(rows, has_many_values(bars, "symbol"), ["window_end", "analysis"])

@@ -110,7 +110,8 @@ class ArrivalWindows:
             if due and time:
                 # A poll shows that its own minute has begun, if this machine's clock nearly agrees.
                 begun = [span.last - self._length for span in due]
-                due, waiting = split_spans(due, max([time, *(t for t in begun if t <= time + MINUTE)]))
+                credible = [minute for minute in begun if minute <= time + MINUTE]
+                due, waiting = split_spans(due, max([time, *credible]))
             for spans in batched(due, SPANS_PER_PUBLICATION):
                 self._publish(self._panes_within(spans), _in_any("window_end", spans))
             self._pending = waiting

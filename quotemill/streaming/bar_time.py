@@ -63,6 +63,7 @@ def run_patient_averages(
     )
     waiting = Carry(spark, f"{output_dir}/open_windows", TALLY_SCHEMA)
     delay, reason = F.col("delay"), F.col("reason")
+    untimely = F.when(delay < 0, "future").when(delay > wait_minutes * 60, "late")
     # In the hour that a change of the clocks skips, a window's start can be the later of the two.
     utc_end = F.greatest(
         to_utc(F.col("window_end")), to_utc(F.col("window_start")) + minutes(WINDOWS.length)
@@ -74,7 +75,7 @@ def run_patient_averages(
         bars = (
             dated_bars(poll_bars(polls))
             .withColumns({"delay": delay_seconds(), "landing_date": date_of("landed_at")})
-            .withColumn("reason", F.when(delay < 0, "future").when(delay > wait_minutes * 60, "late"))
+            .withColumn("reason", untimely)
             .withColumn("price_data", F.when(reason.isNotNull(), F.col("price_data")))
             .drop("open", "high", "low", "volume")
         )
@@ -154,7 +155,7 @@ def run_eager_averages(
 
 @contextmanager
 def _updated_closings(closings: Table, placed: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-    """The closing times of the windows in ``placed``. Only those beyond all stored ones are added."""
+    """The closing times of the windows in ``placed``. Only new ones are added to the table."""
     first_date = placed.agg(F.min(date_of("window_start")).cast("string")).first()[0]
     dates = [date for date in closings.partitions() if first_date and date >= first_date]
     known = closings.read(dates).where(F.col("batch_id") < batch_id).drop("end_date", "batch_id")

@@ -29,7 +29,8 @@ def stream_response_landing(
     """
     output_dir = output_folder(spark, "landed-rounds", output_dir)
     responses = stream_table(spark, data_dir, "quote_responses")
-    landing = run_landing(responses, read_watchlists(spark, data_dir), output_dir, complete=complete)
+    watchlists = read_watchlists(spark, data_dir)
+    landing = run_landing(responses, watchlists, output_dir, complete=complete)
     header = ["round_id", "poll_id", "poller_id", "landed_at"]
     rows = poll_rows(landing.landed(spark))
     return rows.select(*header, bar_number(), "symbol", "bar_time", "price_data.*")
@@ -69,7 +70,8 @@ def run_landing(
 
 def _in_rounds(answers: DataFrame) -> DataFrame:
     """Add ``round_no``, from 1 for each poller, and the poller's number of ``rounds``."""
-    in_order, hot = (["poller_id"], ["landed_at", "response_id"]), in_hot_group(answers, "poller_id")
+    in_order = ["poller_id"], ["landed_at", "response_id"]
+    hot = in_hot_group(answers, "poller_id")
     answers = in_sequence(answers, *in_order, {"poll_before": previous("poll_id")}, hot)
     answers = answers.withColumn("opens", F.expr("int(poll_before IS DISTINCT FROM poll_id)"))
     counts = {"round_no": running_sum("opens"), "rounds": group_sum("opens")}

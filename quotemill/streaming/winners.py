@@ -1,11 +1,9 @@
 """The most profitable stock of each window, beside how much of the feed it was chosen from."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.analyses import PROFIT, arrival_panes, report_rows
+from quotemill.operators.analyses import PROFIT, arrival_panes, measure_together
 from quotemill.operators.ranking import RANK_ORDER
 from quotemill.operators.windows import WINDOW
 from quotemill.sources.bars import typed_bars
@@ -17,7 +15,6 @@ from quotemill.streaming.arrival_windows import (
     WindowTable,
     broken_count,
     poll_count,
-    well_polled,
 )
 from quotemill.streaming.report_folder import ReportFolder
 from quotemill.streaming.runner import CATCH_UP, Schedule
@@ -50,7 +47,8 @@ def run_profit_winners(
             F.sum("broken_count").alias("broken_count"),
             F.sum(F.expr("IF(symbol IS NULL, 0, bar_count)")).alias("bar_count"),
         )
-        with cached(report_rows(panes, [PROFIT], partial(well_polled, panes)).where(is_due)) as rows:
+        profits = measure_together(panes.where("symbol IS NOT NULL"), [PROFIT])
+        with cached(profits.where(is_due)) as rows:
             reports.publish(rows)
             first = F.min(F.struct(*RANK_ORDER, *PROFIT.values())).alias("first")
             best = rows.groupBy(*WINDOW).agg(first).select(*WINDOW, "first.*")

@@ -93,7 +93,8 @@ def test_landing_resumes_in_the_middle_of_a_poll_and_lands_each_once(spark, tmp_
     watched.mkdir()
 
     def run_after_adding(start, end):
-        pq.write_table(arrow_table(watched.stem, responses[start:end]), watched / f"{start}.parquet")
+        added = arrow_table("quote_responses", responses[start:end])
+        pq.write_table(added, watched / f"{start}.parquet")
         return jobs.stream_response_landing(spark, data_dir, str(out), complete=end is None)
 
     first_cut, second_cut = inside[len(inside) // 3], inside[-1]
@@ -108,7 +109,9 @@ def test_landing_resumes_in_the_middle_of_a_poll_and_lands_each_once(spark, tmp_
     assert PollFolder(f"{out}/polls").read(spark).count() == landed.where("bar_no <= 1").count()
 
 
-@pytest.mark.parametrize("job", [*NEED_LANDING_ORDER[:3], "approx_most_traded", "stream_latest_bars"])
+@pytest.mark.parametrize(
+    "job", [*NEED_LANDING_ORDER[:3], "approx_most_traded", "stream_latest_bars"]
+)
 def test_what_a_micro_batch_writes_does_not_grow_with_the_past(spark, tmp_path, job):
     def rows_written_for(days):
         before = file_states(tmp_path / "out")

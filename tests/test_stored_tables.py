@@ -54,7 +54,8 @@ def test_a_rebuild_from_a_smaller_archive_equals_a_fresh_run(spark, tmp_path, jo
     today, yesterday = series("A", [1, "N/A"]), series("A", [2, "N/A"], -A_DAY)
     job(spark, write_tables(tmp_path / "both", landed_bars=today + yesterday), f"{tmp_path}/out")
     smaller = write_tables(tmp_path / "today", landed_bars=today)
-    assert_same_rows(job(spark, smaller, f"{tmp_path}/out").toArrow(), job(spark, smaller).toArrow())
+    rebuilt = job(spark, smaller, f"{tmp_path}/out")
+    assert_same_rows(rebuilt.toArrow(), job(spark, smaller).toArrow())
 
 
 def test_a_rebuild_retires_only_what_is_in_scope_and_only_until_it_returns(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_a_rebuild_retires_only_what_is_in_scope_and_only_until_it_returns(spark
 
 def test_one_revised_bar_rewrites_only_its_hour(spark, tmp_path):
     bars = [bar("A", 60 * hour, 1) for hour in range(5)]
-    data_dir = write_tables(tmp_path / "in", landed_bars=bars, poll_files=[poll(9, series("A", [2]))])
+    revision = poll(9, series("A", [2]))
+    data_dir = write_tables(tmp_path / "in", landed_bars=bars, poll_files=[revision])
     open_bar_table(spark, data_dir, str(tmp_path))
     day = tmp_path / "bars/trade_date=2024-03-12"
     before = file_states(day)
@@ -89,10 +91,12 @@ def revised_and_backfilled(tmp_path):
 
 
 def test_a_refresh_takes_in_what_a_backfill_added(spark, tmp_path, revised_and_backfilled):
-    for job in (jobs.refresh_changed_windows, jobs.backfill_missing_bars, jobs.refresh_changed_windows):
+    refresh = jobs.refresh_changed_windows
+    for job in (refresh, jobs.backfill_missing_bars, refresh):
         job(spark, revised_and_backfilled, f"{tmp_path}/out")
     report = spark.read.parquet(f"{tmp_path}/out/moving_averages")
-    assert tuples(report, "symbol", "avg_close") == sorted(2 * [("A", 5), ("A", 7), ("B", 3), ("C", 4)])
+    in_both_windows = 2 * [("A", 5), ("A", 7), ("B", 3), ("C", 4)]
+    assert tuples(report, "symbol", "avg_close") == sorted(in_both_windows)
 
 
 def test_a_restatement_that_died_after_merging_is_finished(
