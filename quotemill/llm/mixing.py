@@ -1,18 +1,11 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al. 1996).
+"""Interleaving sources to target weights by proportionate-fair scheduling.
 
-Each source is shuffled and cut into blocks. Block ``j``, counted from 0, of a source with weight
-``w`` is released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot
-goes to the released block with the earliest deadline. After any number of slots, each source is
-then less than one block away from its exact share.
-
-With whole-number weights the schedule repeats. So one period is worked out and broadcast, and every
-block finds its slot from that by arithmetic, in parallel.
+Each source is shuffled and cut into blocks, which are joined with their slots in the timetable of
+`pfair`. After any number of slots, each source is less than one block away from its exact share.
+Only keys are ranked and scheduled; the rows move once.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from math import gcd, lcm
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +13,9 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.cluster import settle
 from quotemill.llm.ordering import uniform, with_total_before
+from quotemill.llm.pfair import Pfair, timetable
 from quotemill.llm.rows import keyed, unpacked
 
-# Weights that need a longer period are rounded down to this many parts. It bounds the broadcast.
-MAX_PERIOD = 100_000
 # `even_weights` names at most this many sources, and pools the smaller ones.
 MAX_SOURCES = 1000
 
@@ -62,36 +54,19 @@ def mix_sources(
     keys = settle(_in_lanes(rows, sources, source_col, size.cast("bigint"), seed))
 
     supply = dict(keys.groupBy("lane").sum("size").collect())
-    blocks = {lane: units * max_epochs // block_size for lane, units in sorted(supply.items())}
-    quotas = whole_quotas({lane: weights.get(sources[lane], 0) for lane in blocks if blocks[lane]})
-    turns = dict(zip(quotas, pfair_period(list(quotas.values()))))
-    period = max(sum(quotas.values()), 1)
-    first_unfilled = [
-        blocks[lane] // quota * period + turns[lane][blocks[lane] % quota]
-        for lane, quota in quotas.items()
-    ]
-    end = min(first_unfilled + ([] if max_blocks is None else [max_blocks]), default=0)
-
-    spark = docs.sparkSession
-    lanes = _small_table(spark, "lane quota supply", [(x, quotas[x], supply[x]) for x in quotas])
-    timetable = _small_table(
-        spark, "lane turn phase", [(x, *turn) for x in turns for turn in enumerate(turns[x])]
-    )
+    blocks = {lane: units * max_epochs // block_size for lane, units in supply.items()}
+    schedule = Pfair({lane: weights.get(sources[lane], 0) for lane in blocks if blocks[lane]})
+    slots = _filled_slots(docs.sparkSession, schedule, blocks, max_blocks)
     scheduled = (
         with_total_before(keys, "start", F.col("size"), "draw", "key", within=["lane"])
-        .join(lanes, "lane")
+        .join(_per_lane(docs.sparkSession, "supply", supply), "lane")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .selectExpr(
             "*",
             f"(epoch * supply + start) div {block_size} AS block",
             f"(epoch * supply + start) % {block_size} AS offset",
-            "block % quota AS turn",
-            f"block * {period} div quota AS release",
-            f"((block + 1) * {period} + quota - 1) div quota AS deadline",
         )
-        .join(timetable, ["lane", "turn"])
-        .withColumn("slot", F.expr(f"block div quota * {period} + phase"))
-        .where(F.col("slot") < end)
+        .join(slots, ["lane", "block"])
     )
     added = ["epoch", "block", "release", "deadline", "slot", "offset"]
     return unpacked(rows.join(scheduled, "key"), *added)
@@ -125,29 +100,17 @@ def even_weights(docs: DataFrame, budget: float, *, source_col: str = "source")
     return weights
 
 
-def whole_quotas[Key](weights: Mapping[Key, float]) -> dict[Key, int]:
-    """The smallest whole numbers in proportion to ``weights``, with a sum up to `MAX_PERIOD`."""
-    exact = {key: Fraction(weight).limit_denominator(10**9) for key, weight in weights.items()}
-    scale, total = lcm(*(weight.denominator for weight in exact.values())), sum(exact.values())
-    if total * scale > MAX_PERIOD:
-        scale = MAX_PERIOD / total
-    quotas = {key: int(weight * scale) for key, weight in exact.items()}
-    return {key: quota // gcd(*quotas.values()) for key, quota in quotas.items() if quota}
-
-
-def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets among ``sum(quotas)``. The first source wins ties."""
-    period, slots = sum(quotas), [[] for _ in quotas]
-    waiting, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
-    return slots
+def _filled_slots(
+    spark: SparkSession, schedule: Pfair, blocks: Mapping[int, int], max_blocks: int | None
+) -> DataFrame:
+    """The timetable up to ``max_blocks``, or to the first slot whose lane has no blocks left."""
+    horizon = min((schedule.block(x, blocks[x]).deadline for x in schedule.quotas), default=0)
+    if max_blocks is not None:
+        horizon = min(horizon, max_blocks)
+    slots = settle(timetable(spark, schedule, horizon))
+    unfilled = slots.join(_per_lane(spark, "blocks", blocks), "lane").where("block >= blocks")
+    end = unfilled.agg(F.coalesce(F.min("slot"), F.lit(horizon))).first()[0]
+    return slots.where(F.col("slot") < end)
 
 
 def _in_lanes(
@@ -165,9 +128,8 @@ def _in_lanes(
     return named.fillna({"lane": 0}).drop("source")
 
 
-def _small_table(spark: SparkSession, names: str, rows: list[tuple[int, ...]]) -> DataFrame:
-    columns = {
-        name: pa.array([row[number] for row in rows], pa.int64())
-        for number, name in enumerate(names.split())
-    }
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+def _per_lane(spark: SparkSession, name: str, values: Mapping[int, int]) -> DataFrame:
+    """A table to broadcast, with at most one row for each weight and one for the pool."""
+    schema = pa.schema({"lane": pa.int64(), name: pa.int64()})
+    table = pa.table({"lane": list(values), name: list(values.values())}, schema)
+    return F.broadcast(spark.createDataFrame(table))

@@ -2,21 +2,17 @@
 
 from collections import Counter
 from fractions import Fraction
+from math import ceil, floor
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.llm.mixing import (
-    MAX_PERIOD,
-    even_sample,
-    even_weights,
-    mix_sources,
-    pfair_period,
-    whole_quotas,
-)
+from quotemill.llm.mixing import even_sample, even_weights, mix_sources
+from quotemill.llm.pfair import Pfair, timetable
 from quotemill.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import CLASHING, frame, odd_docs, tally
 
@@ -41,18 +37,55 @@ def largest_lag(sequence, weights):
     return max(lags)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
-def test_a_period_keeps_every_source_within_one_block(quotas):
-    owners = {slot: source for source, own in enumerate(pfair_period(quotas)) for slot in own}
-    assert largest_lag([owners[slot] for slot in range(sum(quotas))], dict(enumerate(quotas))) < 1
-
-
-def test_weights_become_small_whole_numbers():
-    assert whole_quotas({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
-    rounded = whole_quotas({"a": 2**0.5, "b": 1})
-    assert sum(rounded.values()) <= MAX_PERIOD
-    assert rounded["a"] / rounded["b"] == pytest.approx(2**0.5, rel=1e-4)
+def earliest_deadlines(quotas, n_slots):
+    """The lane of each slot, found by looking at every lane's next block."""
+    shares = {lane: Fraction(quota, sum(quotas.values())) for lane, quota in quotas.items()}
+    served, lanes = Counter(), []
+    for slot in range(n_slots):
+        released = [lane for lane, share in shares.items() if floor(served[lane] / share) <= slot]
+        lanes.append(min(released, key=lambda lane: ceil((served[lane] + 1) / shares[lane])))
+        served[lanes[-1]] += 1
+    return lanes
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=12), st.integers(1, 50))
+def test_stretches_add_up_to_one_pass_that_keeps_every_source_within_one_block(sizes, length):
+    quotas = dict(enumerate(sizes))
+    schedule, backlog, lanes = Pfair(quotas), [], []
+    for start in range(0, sum(sizes) + 1, length):
+        slots = range(start, start + length)
+        lanes += [block.lane for _, block in schedule.serve(slots, list(backlog))]
+        backlog = schedule.backlog_after(slots, backlog, schedule.left_over(slots))
+        assert len(backlog) < len(quotas)
+    assert lanes == earliest_deadlines(quotas, slots.stop)
+    assert largest_lag(lanes, quotas) < 1
+
+
+@pytest.mark.parametrize("stretch_slots", [7, 5000])
+def test_the_timetable_is_the_same_however_it_is_shared_out(spark, stretch_slots):
+    quotas = dict(enumerate([701, 1, 330, 2, 97, 97, 13]))
+    rows = sorted(timetable(spark, Pfair(quotas), 1500, stretch_slots).collect())
+    assert [(row.slot, row.lane) for row in rows] == [*enumerate(earliest_deadlines(quotas, 1500))]
+
+
+def test_weights_become_whole_numbers_without_rounding():
+    assert Pfair({0: 0.5, 1: 0.3, 2: 0.2, 3: 0}).quotas == {0: 5, 1: 3, 2: 2}
+    assert Pfair({0: 2, 1: 2e-12}).quotas == {0: 10**12, 1: 1}
+    quotas = Pfair({0: 2**0.5, 1: 1}).quotas
+    assert quotas[0] / quotas[1] == 2**0.5
+
+
+def test_a_long_mixture_keeps_its_exact_weights_and_its_rarest_source(spark):
+    sizes = {"web": 170_003, "books": 89_999, "code": 40_009, "rare": 1}
+    sources = list(Counter(sizes).elements())
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(sources)), "source": sources}))
+    mixed = mix_sources(docs, sizes).select("slot", "source").toArrow().sort_by("slot")
+    assert mixed["slot"].to_pylist() == list(range(len(sources)))
+    for source, size in sizes.items():
+        served = np.cumsum(mixed["source"].to_numpy() == source)
+        lags = served * len(sources) - np.arange(1, len(sources) + 1) * size
+        assert np.abs(lags).max() < len(sources)
 
 
 def test_blocks_meet_their_deadlines_until_a_source_runs_out(spark):
