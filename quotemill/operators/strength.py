@@ -37,14 +37,31 @@ def close_range() -> list[Column]:
     ]
 
 
-def moves_by_bar_time(bars: DataFrame, windows: Windows) -> DataFrame:
-    """``gains``, ``losses`` and ``bar_count`` per symbol and window on ``ts``, from dated bars."""
-    ranges = bars.groupBy("symbol", "ts").agg(F.count("*").alias("bar_count"), *close_range())
-    return _window_moves(ranges, windows, time="ts", order="ts")
+def with_poll_rows(bars: DataFrame, time: str) -> DataFrame:
+    """Split each bar in two: a row with only its ``time`` and ``poll_id``, and one without the id.
+
+    Grouped by the id as well, they give the sums per symbol and the polls per minute in one pass.
+    """
+    doubled = bars.withColumn("is_poll", F.explode(F.array(F.lit(False), F.lit(True))))
+    parts = {
+        name: F.when(F.col("is_poll") == (name == "poll_id"), F.col(name))
+        for name in bars.columns
+        if name != time
+    }
+    return doubled.withColumns(parts).drop("is_poll")
+
+
+def minute_ranges(bars: DataFrame) -> DataFrame:
+    """Dated bars as a ``close_range`` per symbol and ``ts``, beside a row per poll and ``ts``."""
+    by_minute = with_poll_rows(bars, "ts").groupBy("symbol", "ts", "poll_id")
+    return by_minute.agg(F.count("*").alias("bar_count"), *close_range())
 
 
 def moves_by_arrival(panes: DataFrame, windows: Windows) -> DataFrame:
-    """The same per window of arrival, from panes. Bars go by the raw text of their time."""
+    """``gains``, ``losses`` and ``bar_count`` per symbol and window of arrival, from panes.
+
+    Bars go by the raw text of their time.
+    """
     return _window_moves(panes, windows, time="pane_start", order="bar_time")
 
 
@@ -74,10 +91,10 @@ def well_polled_windows(
     )
 
 
-def published_moves(bars: DataFrame, windows: Windows) -> DataFrame:
-    """``moves_by_bar_time`` in the windows that have enough polls for an index."""
-    well_polled = well_polled_windows(bars, windows, "ts")
-    return only_windows(moves_by_bar_time(bars, windows), well_polled)
+def published_moves(ranges: DataFrame, windows: Windows) -> DataFrame:
+    """The moves in the windows on ``ts`` with enough polls for an index, from `minute_ranges`."""
+    moves = _window_moves(ranges.where("symbol IS NOT NULL"), windows, time="ts", order="ts")
+    return only_windows(moves, well_polled_windows(ranges.where("symbol IS NULL"), windows, "ts"))
 
 
 def with_trailing_rsi(

@@ -12,7 +12,7 @@ from quotemill.functions.exact import Ratio, count_sort_key
 from quotemill.functions.indicators import mean_close, profit, profit_values, rsi, rsi_signal
 from quotemill.operators.ranking import best_symbol, rank_symbols, rankable
 from quotemill.operators.sizes import has_many_values
-from quotemill.operators.strength import published_moves
+from quotemill.operators.strength import minute_ranges, published_moves
 from quotemill.operators.windows import (
     TEN_MINUTES,
     TEN_MINUTES_EVERY_FIVE,
@@ -23,6 +23,7 @@ from quotemill.operators.windows import (
 )
 from quotemill.sources.bars import dated_bars
 from quotemill.sources.tables import read_archive
+from quotemill.storage import materialize
 
 
 def sma_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,29 +73,27 @@ def best_profits(bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_FIVE) ->
 
 def rsi_by_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's relative strength over 10 minutes, for every minute of history, ranked."""
-    raw = read_archive(spark, data_dir)
-    return rank_strengths(dated_bars(raw), sized_by=raw)
+    return rank_strengths(dated_bars(read_archive(spark, data_dir)))
 
 
-def rank_strengths(
-    bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_ONE, sized_by: DataFrame | None = None
-) -> DataFrame:
+def rank_strengths(bars: DataFrame, windows: Windows = TEN_MINUTES_EVERY_ONE) -> DataFrame:
     """Windows with too few polls, by ``poll_id``, are left out.
 
-    A window's first bar has no change, and counts in the averages as 0.
+    A window's first bar has no change, and counts in the averages as 0. The bars are read once.
     """
     values = {
         "avg_gain": Ratio(F.col("gains"), F.col("bar_count")).value(),
         "avg_loss": Ratio(F.col("losses"), F.col("bar_count")).value(),
         "rsi": rsi().value(),
     }
-    return _ranking(published_moves(bars, windows), rsi().sort_key(), values, sized_by or bars)
+    ranges = materialize(minute_ranges(bars))
+    return _ranking(published_moves(ranges, windows), rsi().sort_key(), values, ranges)
 
 
 def rsi_window_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol was overbought, oversold or neutral in each window of history."""
-    bars = dated_bars(read_archive(spark, data_dir))
-    return published_moves(bars, TEN_MINUTES_EVERY_ONE).select(
+    ranges = materialize(minute_ranges(dated_bars(read_archive(spark, data_dir))))
+    return published_moves(ranges, TEN_MINUTES_EVERY_ONE).select(
         *WINDOW, "symbol", rsi().value().alias("rsi"), rsi_signal().alias("signal")
     )
 

@@ -11,7 +11,7 @@ from quotemill.functions.clock import date_of, moment
 from quotemill.operators.analyses import ALL_ANALYSES, Analysis, arrival_panes, metric, report_rows
 from quotemill.operators.ranking import RANK_ORDER, rank_symbols
 from quotemill.operators.sizes import has_many_values
-from quotemill.operators.strength import well_polled_windows
+from quotemill.operators.strength import well_polled_windows, with_poll_rows
 from quotemill.operators.windows import WINDOW, WINDOW_SCHEMA
 from quotemill.sources.bars import typed_bars
 from quotemill.sources.tables import read_archive
@@ -48,10 +48,11 @@ def replay_archive_reports(
 
 
 def replay_reports(raw: DataFrame, analyses: Sequence[Analysis] = ALL_ANALYSES) -> DataFrame:
-    """The ranked rows of ``analyses``. The bars are parsed once, into panes that they all share."""
-    named = raw.where("symbol IS NOT NULL")
-    panes = materialize(arrival_panes(typed_bars(named), ["symbol", "bar_time"]))
-    rows = report_rows(panes, analyses, partial(well_polled_windows, named, time="landed_at"))
+    """The ranked rows of ``analyses``. The bars are read once, into panes that they all share."""
+    bars = with_poll_rows(typed_bars(raw.where("symbol IS NOT NULL")), "landed_at")
+    panes = materialize(arrival_panes(bars, ["symbol", "bar_time", "poll_id"]))
+    polls = panes.where("symbol IS NULL")
+    rows = report_rows(panes, analyses, partial(well_polled_windows, polls, time="pane_start"))
     measured = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(analyses))
     ranked = rank_symbols(measured, has_many_values(panes, "symbol"), ["window_end", "analysis"])
     return ranked.select("analysis", *WINDOW, "symbol", "metric", "rank")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.indicators import mean_close, profit_values, rsi, rsi_signal
-from quotemill.operators.strength import published_moves
+from quotemill.operators.strength import minute_ranges, published_moves
 from quotemill.operators.windows import TEN_MINUTES, WINDOW, Windows, window_totals
 from quotemill.sources.bars import dated_bars
 from quotemill.sources.tables import read_archive
@@ -33,10 +33,11 @@ def register_views(raw: DataFrame, windows: Windows = TEN_MINUTES) -> None:
     """
     bars = dated_bars(raw).drop("bar_time", "price_data")
     totals = materialize(window_totals(bars, windows))
+    moves = published_moves(minute_ranges(bars), windows)
     analyses = {
         "sma": (totals, {"avg_closing_price": mean_close().value()}),
         "profit": (totals, profit_values()),
-        "rsi": (published_moves(bars, windows), {"rsi": rsi().value(), "signal": rsi_signal()}),
+        "rsi": (moves, {"rsi": rsi().value(), "signal": rsi_signal()}),
         "volume": (totals, {"total_volume": totals["total_volume"]}),
     }
     bars.createOrReplaceTempView("bars")

@@ -3,8 +3,12 @@
 import pytest
 
 from quotemill import jobs
+from quotemill.operators.strength import minute_ranges
+from quotemill.plans.reports.rankings import rank_strengths
+from quotemill.plans.reports.replay import replay_reports
 from quotemill.plans.warehouse.rollups import session_totals
-from quotemill.sources.bars import read_final_bars
+from quotemill.sources.bars import dated_bars, read_final_bars
+from quotemill.sources.tables import read_archive
 
 
 @pytest.fixture
@@ -22,6 +26,26 @@ def test_a_moving_average_reads_only_the_close_of_the_nested_prices(spark, small
     assert read in plan and "PushedFilters: [IsNotNull(symbol)]" in plan
 
 
+@pytest.mark.parametrize(
+    "report", [replay_reports, lambda raw: rank_strengths(dated_bars(raw))], ids=["replay", "rsi"]
+)
+def test_a_report_with_a_poll_rule_scans_the_archive_once(spark, small_dir, report):
+    raw, rows_read = read_archive(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert report(raw.mapInArrow(counting, raw.schema)).collect()
+    assert rows_read.value == raw.count()
+
+
+def test_that_scan_reads_and_parses_only_time_and_close(spark, small_dir, plan_of):
+    plan = plan_of(minute_ranges(dated_bars(read_archive(spark, small_dir))))
+    assert "price_data:struct<close:string>>" in plan and plan.count("RLIKE") == 2
+
+
 def test_each_text_is_parsed_once_however_many_filters_follow(spark, small_dir, plan_of):
     time_and_five_numbers = 6
     plan = plan_of(session_totals(read_final_bars(spark, small_dir)))
