@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import MINUTES_PER_DAY, minute_of_day
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sizes import shuffle_tasks
+from quotemill.storage import materialize
 
 # So a cell has about 128 symbols and 4,096 pairs at most, however the pairs are distributed.
 SYMBOLS_PER_TILE = 64
@@ -19,21 +20,21 @@ SYMBOLS_PER_TILE = 64
 
 def listed_together(watchlists: DataFrame) -> DataFrame:
     """Each pair of symbols that share a list, once, with its ``cell`` in the longest such list."""
-    lengths = watchlists.groupBy("poller_id").agg(F.count("*").alias("length"))
-    longest = lengths.agg(F.max("length")).first()[0]
-    a, b = (watchlists.withColumnRenamed("symbol", f"symbol_{side}") for side in "ab")
-    a = salted_join(a, lengths, "poller_id")
-    tiles = [
-        F.pmod(F.xxhash64(f"symbol_{side}"), F.ceil(F.col("length") / SYMBOLS_PER_TILE))
-        for side in "ab"
-    ]
-    cell = F.xxhash64("poller_id", F.least(*tiles), F.greatest(*tiles)).alias("cell")
-    return (
-        salted_join(a, b, "poller_id", fan_out=longest or 1, sized_by=watchlists)
-        .where("symbol_a < symbol_b")
-        .groupBy("symbol_a", "symbol_b")
-        .agg(F.max(F.struct("length", "poller_id", cell))["cell"].alias("cell"))
-    )
+    return _once_each(_on_one_list(_in_tiles(watchlists)))
+
+
+def within_tiles(watchlists: DataFrame) -> DataFrame:
+    """The pairs that share a short list or a tile. Their number grows only as the lists do."""
+    a, b = _sides(_in_tiles(watchlists))
+    return _once_each(a.join(b, "poller_id").where("tile_a = tile_b"))
+
+
+def across_tiles(watchlists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The other pairs of a list, less those that ``roots`` (``node``, ``root``) has connected."""
+    long_lists = _in_tiles(watchlists).where(F.col("length") > SYMBOLS_PER_TILE)
+    rooted = salted_join(long_lists, roots.withColumnRenamed("node", "symbol"), "symbol", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "symbol")))
+    return _once_each(_on_one_list(rooted).where("tile_a <> tile_b AND root_a <> root_b"))
 
 
 def daily_series(returns: DataFrame) -> DataFrame:
@@ -79,3 +80,30 @@ def shared_minutes(pairs: DataFrame, days: DataFrame) -> DataFrame:
         .where("x IS NOT NULL AND y IS NOT NULL")
         .select("cell", *ends, "x", "y")
     )
+
+
+def _in_tiles(watchlists: DataFrame) -> DataFrame:
+    """Add to each entry the ``length`` of its list, and its ``tile`` there."""
+    lengths = watchlists.groupBy("poller_id").agg(F.count("*").alias("length"))
+    tile = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("length") / SYMBOLS_PER_TILE))
+    return salted_join(watchlists, lengths, "poller_id").withColumn("tile", tile)
+
+
+def _sides(entries: DataFrame) -> list[DataFrame]:
+    own = [name for name in entries.columns if name != "poller_id"]
+    return [entries.withColumnsRenamed({x: f"{x}_{side}" for x in own}) for side in "ab"]
+
+
+def _on_one_list(entries: DataFrame) -> DataFrame:
+    longest = entries.agg(F.max("length")).first()[0]
+    return salted_join(*_sides(entries), "poller_id", fan_out=longest or 1)
+
+
+def _once_each(pairs: DataFrame) -> DataFrame:
+    tiles = ("tile_a", "tile_b")
+    cell = F.xxhash64("poller_id", F.least(*tiles), F.greatest(*tiles)).alias("cell")
+    return (
+        pairs.where("symbol_a < symbol_b")
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.max(F.struct("length_a", "poller_id", cell))["cell"].alias("cell"))
+    )

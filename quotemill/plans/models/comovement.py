@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from quotemill.functions.exact import summable_parts
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.joins import salted_join
-from quotemill.operators.pairs import daily_series, listed_together, shared_minutes
+from quotemill.operators.pairs import (
+    across_tiles,
+    daily_series,
+    listed_together,
+    shared_minutes,
+    within_tiles,
+)
 from quotemill.operators.series import minute_returns
 from quotemill.sources.bars import read_final_bars
 from quotemill.sources.tables import read_watchlists
@@ -31,12 +37,17 @@ def correlate_followed(
     Symbols with too few minutes are left out before any pair is formed.
     """
     days = materialize(daily_series(minute_returns(bars)))
-    active = days.groupBy("symbol").agg(F.sum("known").alias("known"))
-    listed = salted_join(
-        watchlists, active.where(F.col("known") >= min_minutes), "symbol", "left_semi"
-    )
-    pairs = materialize(listed_together(materialize(listed)))
+    listed = _active_entries(watchlists, days, min_minutes)
+    return _correlations(materialize(listed_together(listed)), days, min_minutes)
+
+
+def _active_entries(watchlists: DataFrame, days: DataFrame, min_minutes: int) -> DataFrame:
+    minutes = days.groupBy("symbol").agg(F.sum("known").alias("known"))
+    active = minutes.where(F.col("known") >= min_minutes)
+    return materialize(salted_join(watchlists, active, "symbol", "left_semi"))
 
+
+def _correlations(pairs: DataFrame, days: DataFrame, min_minutes: int) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
     return (
@@ -61,9 +72,23 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_followed(
     bars: DataFrame, watchlists: DataFrame, min_correlation: float = 0.6
 ) -> DataFrame:
-    """Groups are joined by chains of correlated pairs, and named after their smallest symbol."""
-    links = correlate_followed(bars, watchlists).where(F.col("correlation") >= min_correlation)
-    roots = smallest_connected(links.select("symbol_a", "symbol_b")).toDF("symbol", "group_symbol")
+    """Groups are joined by chains of correlated pairs, and named after their smallest symbol.
+
+    Short lists and the tiles of long ones come first. Of the many pairs across tiles, only those
+    that are not connected by then are stored and correlated.
+    """
+    days = materialize(daily_series(minute_returns(bars)))
+    listed = _active_entries(watchlists, days, MIN_MINUTES)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        close = F.col("correlation") >= min_correlation
+        return _correlations(pairs, days, MIN_MINUTES).where(close).select("symbol_a", "symbol_b")
+
+    roots = smallest_connected(links_among(materialize(within_tiles(listed))))
+    unconnected = materialize(across_tiles(listed, roots))
+    if not unconnected.isEmpty():
+        roots = smallest_connected(roots.union(links_among(unconnected)))
+    roots = roots.toDF("symbol", "group_symbol")
     members = (
         watchlists.select("symbol")
         .distinct()

@@ -9,6 +9,7 @@ from quotemill import jobs
 from quotemill.cross_checks import with_shared_steps
 from quotemill.plans.models.bad_prices import suspect_bars
 from quotemill.plans.models.clusters import FEATURES, cluster_symbols
+from quotemill.plans.models.comovement import group_followed
 from quotemill.plans.models.forecasts import (
     TRAIN_BEFORE,
     forecast_direction,
@@ -159,3 +160,16 @@ def test_errors_are_found_across_a_month_end_and_by_the_symbols_own_scale(spark)
         ("FLAT", exchange_time(20), "spike"),
         ("PAUSED", exchange_time(next_month + 1), "decimal_shift"),
     ]
+
+
+def test_symbols_that_move_alike_are_grouped_from_all_over_a_long_list(spark):
+    random = Random(4)
+    courses = [[random.randint(900, 1100) for _ in range(120)] for _ in range(40)]
+    symbols = [f"S{n:03}" for n in range(160)]
+    bars = [row for n, symbol in enumerate(symbols) for row in series(symbol, courses[n % 40])]
+    entries = spark.createDataFrame([(1, symbol) for symbol in symbols], ["poller_id", "symbol"])
+
+    groups = group_followed(final_bars(archive(spark, bars)), entries)
+
+    expected = [(symbol, symbols[n % 40], 4) for n, symbol in enumerate(symbols)]
+    assert tuples(groups, "symbol", "group_symbol", "group_size") == expected

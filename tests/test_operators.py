@@ -15,7 +15,13 @@ from quotemill.operators.analyses import arrival_panes
 from quotemill.operators.components import smallest_connected
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.joins import salted_join
-from quotemill.operators.pairs import daily_series, listed_together, shared_minutes
+from quotemill.operators.pairs import (
+    across_tiles,
+    daily_series,
+    listed_together,
+    shared_minutes,
+    within_tiles,
+)
 from quotemill.operators.sizes import in_hot_group
 from quotemill.operators.strength import moves_by_arrival
 from quotemill.operators.windows import Windows
@@ -138,6 +144,18 @@ def test_a_short_list_is_one_cell_and_a_long_one_several_small_ones(spark):
     assert max(map(len, cells.values())) < 160
 
 
+@pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")
+def test_pairs_across_tiles_are_all_the_rest_but_for_the_connected_ones(spark):
+    symbols = [f"S{n:03}" for n in range(200)]
+    entries = spark.createDataFrame([(1, symbol) for symbol in symbols], ["poller_id", "symbol"])
+    roots = spark.createDataFrame([(node, symbols[0]) for node in symbols[1:150]], ["node", "root"])
+    inner = {pair[:2] for pair in within_tiles(entries).collect()}
+    outer = {pair[:2] for pair in across_tiles(entries, roots).collect()}
+
+    assert len(inner) < 32 * len(symbols)
+    assert outer == set(combinations(symbols, 2)) - inner - set(combinations(symbols[:150], 2))
+
+
 def test_pairs_meet_in_exactly_the_minutes_they_share(spark):
     random = Random(9)
     minutes = [utc(minute) for minute in range(590, 610)]
