@@ -146,15 +146,12 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some top-level partitions without listing any of the others."""
-        paths = self._stored_paths(partitions)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*paths).select(*self.columns)
-        if not self.is_marked("shrunk"):
-            return rows
-        retired = [self._leaf_of(mark) for mark in self._in_leaves("_retired")]
-        return rows.where(~self._leaf().isin(retired))
+        return self._read_folders(self._stored_paths(partitions))
+
+    def read_scope(self, **scope: Iterable[object]) -> DataFrame:
+        """The rows with some values of partition columns, without opening any other folder."""
+        files = self._in_leaves("*.parquet", **scope)
+        return self._read_folders(sorted({file.rpartition("/")[0] for file in files}))
 
     def partitions(self) -> list[str]:
         """The values of the stored top-level partitions, as sorted texts."""
@@ -241,6 +238,16 @@ class Table:
                 self.replace_partitions(rows)
                 make_folder(self.spark, f"{staged}/applied")
 
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*paths).select(*self.columns)
+        if not self.is_marked("shrunk"):
+            return rows
+        retired = [self._leaf_of(mark) for mark in self._in_leaves("_retired")]
+        return rows.where(~self._leaf().isin(retired))
+
     def _stored_paths(self, partitions: Iterable[object] | None) -> list[str]:
         if partitions is None:
             return [self.path] if exists(self.spark, self.path) else []

@@ -1,5 +1,7 @@
 """Tables of bars that follow the live feed: all deliveries, first deliveries and newest bars."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from quotemill.streaming.runner import CATCH_UP, Schedule, each_batch, run_strea
 DELIVERED_BAR_SCHEMA = f"{BAR_SCHEMA}, poll_id bigint, landed_at timestamp_ntz"
 # The board is written whole once in this many micro-batches. The others write only their changes.
 BATCHES_PER_SNAPSHOT = 30
+# The keys of the bars that this many micro-batches passed on are compacted into one bundle.
+BATCHES_PER_BUNDLE = 30
 
 
 def load_bar_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,8 +101,9 @@ def run_first_deliveries(
     """Append the first valid delivery of each bar. Polls must be found in landing order.
 
     A copy is dropped however late it comes, so no watermark could ever free the memory of
-    ``dropDuplicates``. The output table serves as the memory instead, and a micro-batch looks only
-    into the dates that its own bars are stamped with, and shuffles only the minutes among them.
+    ``dropDuplicates``. Tables serve as the memory instead: the output of the last micro-batches,
+    and compacted bundles of all earlier keys. A micro-batch looks only into the dates that its own
+    bars are stamped with, and shuffles only the minutes among them.
     """
     passed = Table(
         spark,
@@ -107,13 +112,26 @@ def run_first_deliveries(
         partition_by=["trade_date", "batch_id"],
         sort_by=["ts"],
     )
+    bundles = replace(
+        passed,
+        path=f"{output_dir}/passed_keys",
+        schema="symbol string, ts timestamp_ntz, trade_date date, batch_id bigint",
+    )
+
+    def keys_before(batch_id: int, dates: list[str]) -> DataFrame:
+        unbundled = range(batch_id - batch_id % BATCHES_PER_BUNDLE, batch_id)
+        recent = passed.read_scope(trade_date=dates, batch_id=unbundled)
+        return recent.select(*BAR_KEY).union(bundles.read(dates).select(*BAR_KEY))
 
     def pass_new(polls: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_BUNDLE == 0:
+            finished = range(batch_id - BATCHES_PER_BUNDLE, batch_id)
+            bundles.append_batch(passed.read_scope(batch_id=finished), batch_id)
         firsts = one_per_minute(valid_bars(poll_bars(polls)), DELIVERY_ORDER).select(
             *BAR_KEY, *NUMBERS, "poll_id", "landed_at", date_of("ts").alias("trade_date")
         )
         with cached(firsts):
-            earlier = passed.read(passed.partitions_of(firsts)).where(F.col("batch_id") < batch_id)
+            earlier = keys_before(batch_id, passed.partitions_of(firsts))
             minutes = firsts.select("ts").distinct()
             if minutes.count() <= rows_per_task(spark):
                 earlier = earlier.join(F.broadcast(minutes), "ts", "left_semi")

@@ -133,6 +133,30 @@ def test_the_board_keeps_a_quiet_symbol_when_its_slot_is_reused(spark, tmp_path,
     assert tuples(board, "symbol", "close", "bars_seen") == [("A", 6.0, 5), ("B", 2.0, 1)]
 
 
+def test_copies_are_known_from_bundles_without_the_old_output(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bar_tables, "BATCHES_PER_BUNDLE", 2)
+    deliveries, out = ["A", "AB", "BC", "ACD", "ABCDE"], tmp_path / "out"
+    polls = [poll(n, [bar(symbol, 0, n) for symbol in own]) for n, own in enumerate(deliveries, 1)]
+
+    def run_after_landing(polls):
+        feed = replace(land_bare(tmp_path / "in", polls), files_per_batch=1)
+        return run_first_deliveries(spark, feed, str(out))
+
+    run_after_landing(polls[:3])
+    lose_last_commit(out)
+    run_after_landing([])
+    # The first outputs are spoilt on purpose, so that opening one would stop the stream.
+    bundled = {file: file.read_bytes() for file in out.glob("bars/*/batch_id=[01]/*.parquet")}
+    for file in bundled:
+        file.write_bytes(b"not Parquet")
+    run_after_landing(polls[3:])
+    for file, content in bundled.items():
+        file.write_bytes(content)
+
+    assert len(bundled) == 2
+    assert tuples(run_after_landing([]), "symbol", "close") == list(zip("ABCDE", range(1, 6)))
+
+
 def test_a_run_without_new_files_writes_nothing(spark, unruly_dir, tmp_path):
     jobs.stream_restart_from_checkpoint(spark, unruly_dir, str(tmp_path))
     before = file_states(tmp_path / "totals")
