@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.joins import salted_join
 from quotemill.operators.sizes import rows_per_task
-from quotemill.storage import materialize
+from quotemill.storage import LoopTable
 
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
@@ -23,7 +23,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     ``links`` has two columns, the ends of each link.
     """
     one, other = links.columns
-    edges = materialize(
+    state = LoopTable()
+    edges = state.store(
         links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .where("node <> root")
         .distinct()
@@ -33,7 +34,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         if settled:
             return edges
         join = salted_join if edge_count > rows_per_task(links.sparkSession) else DataFrame.join
-        edges = materialize(_small_star(_large_star(edges, join), join))
+        edges = state.store(_small_star(_large_star(edges, join), join))
 
 
 def _large_star(edges: DataFrame, join: Join) -> DataFrame:

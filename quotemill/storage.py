@@ -109,8 +109,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lies in a new folder of its own that goes away when the application ends.
     """
+    return _stored_for_now(rows, output_folder(rows.sparkSession, "intermediate"))
+
+
+class LoopTable:
+    """The state of a loop, stored as by `materialize`. Only that of the last pass stays on disk."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The frame that the call before returned can then not be read."""
+        folder = output_folder(rows.sparkSession, "intermediate")
+        stored = _stored_for_now(rows, folder)
+        outdated, self._own_folder = self._own_folder, folder
+        if outdated:
+            file_system, location = _locate(rows.sparkSession, outdated)
+            file_system.delete(location, True)
+        return stored
+
+
+def _stored_for_now(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = output_folder(spark, "intermediate")
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)

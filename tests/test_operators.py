@@ -27,6 +27,7 @@ from quotemill.operators.strength import moves_by_arrival
 from quotemill.operators.windows import Windows
 from quotemill.session import setting
 from quotemill.sources.bars import typed_bars
+from quotemill.storage import materialize, names_in, work_folder
 from tests.building import archive, bar, utc
 from tests.comparing import tuples
 
@@ -128,6 +129,15 @@ def test_components_follow_long_chains_and_stars(spark):
     assert tuples(smallest_connected(links), "node", "root") == expected
 
 
+def test_components_leave_only_their_last_pass_on_disk(spark):
+    chain = materialize(spark.range(12).selectExpr("id", "id + 1 AS next"))
+    before = set(names_in(spark, work_folder(spark)))
+    roots = smallest_connected(chain)
+    after = set(names_in(spark, work_folder(spark)))
+    assert before < after and len(after - before) == 1
+    assert tuples(roots, "node", "root") == [(node, 0) for node in range(1, 13)]
+
+
 @pytest.mark.usefixtures("tiny_tasks", "plain_shuffles")
 def test_a_short_list_is_one_cell_and_a_long_one_several_small_ones(spark):
     lists = {n: ["HOT", f"A{n}", f"B{n}", f"C{n}"] for n in range(50)}
