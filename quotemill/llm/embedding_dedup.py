@@ -4,22 +4,27 @@ In each of several tables, the signs of a vector against some random hyperplanes
 (Charikar 2002). Buckets are compared by matrix products in tiles, which return a count of links and
 one connecting edge per vector rather than the pairs.
 
+There are dozens of tables, so vectors are not sent to them. A *sketch* of their first signs goes
+instead, and a vector follows only to the tiles where its sketch found a likely new partner. Tables
+are taken a few at a time, so that the shuffle files on disk do not grow with their number.
+
 Large groups of copies are not compared pair by pair. Equal vectors are collapsed into one with a
 weight. Vectors within half the threshold angle of a common centre form a *clique*: by the triangle
 inequality they are all linked, so their links are counted without being looked at.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from math import acos, ceil, cos, log, log1p, log2, pi
+from functools import lru_cache, reduce
+from itertools import accumulate
+from math import acos, ceil, comb, cos, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import list_column, numbers, ranges, scramble, unnest
+from quotemill.llm.arrays import list_column, numbers, ranges, unnest
 from quotemill.llm.cluster import look_up, settle, ship_library
 from quotemill.llm.rows import one_per_id
 from quotemill.llm.tiles import TILE, into_tiles
@@ -28,6 +33,10 @@ from quotemill.operators.components import smallest_connected
 MIN_COSINE = 0.9
 MIN_BITS = 8
 CHUNK_ROWS = 1024
+TABLES_PER_PASS = 16
+SKETCH_BITS = 256
+# Of the links that may be missed, this share is allowed to the sketches and the rest to the tables.
+SKETCH_MISSES = 0.01
 # Centres of cliques are looked for among this many vectors. They save work and decide no link.
 CENTRE_SAMPLE = 2048
 _ROUNDING_MARGIN = 1e-9
@@ -48,23 +57,38 @@ class Hyperplanes:
         collides = (1 - acos(min_cosine) / pi) ** bits
         return cls(ceil(log(1 - recall) / log1p(-collides)), bits)
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table.
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """The side of each plane that each vector is on: table by table, and at least a sketch.
 
         Vectors and planes are rounded to whole numbers, whose products are exact. So a sign never
         depends on the machine or on the batch, and tiles can work buckets out again.
         """
-        width = vectors.shape[1]
-        signs = np.rint(vectors * 2**20) @ _planes(self, width) > 0
-        codes = signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
-        names = scramble(np.arange(self.tables, dtype=np.uint64) + np.uint64(width << 32))
-        return scramble(codes.view(np.uint64) + names).view(np.int64)
+        return np.rint(vectors * 2**20) @ _planes(self, vectors.shape[1]) > 0
+
+    def codes(self, signs: np.ndarray) -> np.ndarray:
+        """The bucket that ``signs`` spell in each table that they cover in full."""
+        tables = min(signs.shape[1] // self.bits, self.tables)
+        by_table = signs[:, : tables * self.bits].reshape(len(signs), tables, self.bits)
+        return by_table @ (1 << np.arange(self.bits))
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's bucket in each table."""
+        return self.codes(self.signs(vectors))
 
 
 @lru_cache(maxsize=4)
 def _planes(hyperplanes: Hyperplanes, width: int) -> np.ndarray:
-    shape = (width, hyperplanes.tables * hyperplanes.bits)
-    return np.rint(np.random.default_rng(hyperplanes.seed).normal(0, 2**10, shape))
+    """A column per plane: those of the tables, then any more that it takes to fill a sketch."""
+    random, count = np.random.default_rng(hyperplanes.seed), hyperplanes.tables * hyperplanes.bits
+    shapes = [(width, count), (width, max(SKETCH_BITS - count, 0))]
+    return np.rint(np.hstack([random.normal(0, 2**10, shape) for shape in shapes]))
+
+
+def most_flips(min_cosine: float, risk: float) -> int:
+    """The sketches of the weakest link differ in more signs than this with the chance ``risk``."""
+    size, p = SKETCH_BITS, acos(min_cosine) / pi
+    chances = (comb(size, n) * p**n * (1 - p) ** (size - n) for n in range(size, 0, -1))
+    return size - sum(beyond <= risk for beyond in accumulate(chances))
 
 
 def similar_vector_groups(
@@ -75,6 +99,7 @@ def similar_vector_groups(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     chunk_rows: int = CHUNK_ROWS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``min_cosine``, and group them.
 
@@ -86,9 +111,13 @@ def similar_vector_groups(
     nothing; nor do vectors of different lengths. Rows that share an id are one vector, their
     greatest. Rows without an id link with nothing and are kept, with a null component. Other
     columns are ignored, and an empty table gives no rows.
+
+    ``chunk_rows`` bounds the memory of a task, and ``tables_per_pass`` the shuffle files on disk.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
+    if chunk_rows < 1 or tables_per_pass < 1:
+        raise ValueError("chunk_rows and tables_per_pass must be positive")
     ship_library(rows.sparkSession)
     vectors = _with_digest(rows, id_col, vector_col)
     distinct = settle(
@@ -100,14 +129,18 @@ def similar_vector_groups(
             F.first("vector").alias("vector"),
         )
     )
-    hyperplanes = Hyperplanes.sized_for(distinct.count(), min_cosine, recall)
-    hashed = settle(_hashed(distinct, hyperplanes, min_cosine))
+    risk = (1 - recall) * SKETCH_MISSES
+    hyperplanes = Hyperplanes.sized_for(distinct.count(), min_cosine, recall + risk)
+    hashed, flips = settle(_hashed(distinct, hyperplanes, min_cosine)), most_flips(min_cosine, risk)
+    passes = [
+        _shortlist(_members(hashed, first, tables_per_pass), hyperplanes, flips, chunk_rows)
+        for first in range(0, hyperplanes.tables, tables_per_pass)
+    ]
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, hyperplanes, min_cosine)
 
-    members = hashed.select("vec_id", "family", F.posexplode("buckets").alias("table", "bucket"))
-    tiles = into_tiles(members, "vec_id", chunk_rows).join(distinct.drop("digest"), "vec_id")
+    tiles = reduce(DataFrame.unionByName, passes).join(distinct.drop("digest"), "vec_id")
     found = tiles.groupBy(*TILE).applyInArrow(compare, "vec_id bigint, links bigint, root bigint")
     found = settle(found.unionByName(_clique_links(hashed)))
 
@@ -173,7 +206,7 @@ def _centres(distinct: DataFrame, reach: float) -> dict[int, np.ndarray]:
 
 
 def _hashed(distinct: DataFrame, hyperplanes: Hyperplanes, min_cosine: float) -> DataFrame:
-    """Each distinct vector's ``buckets``, and as ``family`` its clique if it lies in one."""
+    """Each distinct vector's ``sketch`` and ``codes``, and as ``family`` its clique, if any."""
     reach = cos(acos(min_cosine) / 2) + _ROUNDING_MARGIN
     centres = _centres(distinct, reach)
 
@@ -184,17 +217,28 @@ def _hashed(distinct: DataFrame, hyperplanes: Hyperplanes, min_cosine: float) ->
                 inside = _cosines(matrix, centres[width]) >= reach
                 cliques = width * CENTRE_SAMPLE + inside.argmax(axis=1)
                 family = pa.array(cliques, mask=~inside.any(axis=1))
+            signs = hyperplanes.signs(matrix)
             offsets = np.arange(len(rows) + 1) * hyperplanes.tables
-            buckets = list_column(hyperplanes.buckets(matrix).ravel(), offsets)
-            own = batch.select(["vec_id", "weight"]).take(rows)
-            yield own.append_column("family", family).append_column("buckets", buckets)
+            yield pa.record_batch(
+                {
+                    "vec_id": batch["vec_id"].take(rows),
+                    "weight": batch["weight"].take(rows),
+                    "family": family,
+                    "width": np.full(len(rows), width),
+                    "sketch": list(map(bytes, np.packbits(signs[:, :SKETCH_BITS], axis=1))),
+                    "codes": list_column(hyperplanes.codes(signs).ravel(), offsets),
+                }
+            )
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), CHUNK_ROWS):
                 yield from hash_rows(batch.slice(start, CHUNK_ROWS))
 
-    schema = "vec_id bigint, weight bigint, family bigint, buckets array<bigint>"
+    schema = (
+        "vec_id bigint, weight bigint, family bigint, "
+        "width bigint, sketch binary, codes array<bigint>"
+    )
     return distinct.drop("digest").mapInArrow(hash_batches, schema)
 
 
@@ -208,27 +252,69 @@ def _clique_links(hashed: DataFrame) -> DataFrame:
     return linked.selectExpr("vec_id", "total - weight AS links", "root")
 
 
-def _compare_tile(tile: pa.Table, hyperplanes: Hyperplanes, min_cosine: float) -> pa.Table:
-    """Count and connect the similar pairs of a tile that no clique and no earlier table has."""
-    vec_id, weight, chunk, table, low, high = numbers(
-        tile, "vec_id", "weight", "chunk", "table", *TILE[1:]
-    )
+def _members(hashed: DataFrame, first: int, count: int) -> DataFrame:
+    """A row for each vector and each of ``count`` tables from the ``first`` on."""
+    placed = hashed.select("*", F.posexplode(F.slice("codes", first + 1, count)))
+    table = F.col("pos") + first
+    bucket = F.xxhash64("width", table, "col").alias("bucket")
+    return placed.select("vec_id", "family", "sketch", table.alias("table"), bucket)
+
+
+def _shortlist(
+    members: DataFrame, hyperplanes: Hyperplanes, flips: int, chunk_rows: int
+) -> DataFrame:
+    """The places in tiles where a vector first meets one with a sketch within ``flips`` signs."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.uint8)
+        signs = np.unpackbits(packed).reshape(-1, SKETCH_BITS)
+        sides, least = 1 - 2 * signs.astype(np.float32), SKETCH_BITS - 2 * flips
+        close, one, other = _new_pairs(
+            tile,
+            similar=lambda left, right: sides[left] @ sides[right].T >= least,
+            buckets=lambda rows: hyperplanes.codes(signs[rows]),
+        )
+        return tile.drop_columns("sketch").take(close[np.union1d(one, other)])
+
+    tiles = into_tiles(members, "vec_id", chunk_rows)
+    return settle(tiles.groupBy(*TILE).applyInArrow(screen, tiles.drop("sketch").schema))
+
+
+def _new_pairs(
+    tile: pa.Table,
+    similar: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    buckets: Callable[[np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``similar`` pairs of a tile that share no clique and none of their earlier ``buckets``.
+
+    The result is some rows of the tile, and the two ends of each pair as places among those rows.
+    """
+    chunk, table, low, high = numbers(tile, "chunk", "table", *TILE[1:])
     family = tile["family"].fill_null(-1).to_numpy()
-    _, matrix = next(_matrices(tile["vector"]))
     left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-    one, other = np.nonzero(_cosines(matrix[left], matrix[right]) >= min_cosine)
+    one, other = np.nonzero(similar(left, right))
     one, other = left[one], right[other]
     new = (family[one] != family[other]) | (family[one] < 0)
     if low[0] == high[0]:
         new &= one < other
-    one, other = one[new], other[new]
 
-    linked, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    rows, ends = np.unique(np.stack([one[new], other[new]]), return_inverse=True)
     one, other = ends.reshape(2, -1)
-    for earlier in hyperplanes.buckets(matrix[linked]).T[: table[0]]:
+    for earlier in buckets(rows).T[: table[0]]:
         apart = earlier[one] != earlier[other]
         one, other = one[apart], other[apart]
+    return rows, one, other
+
 
+def _compare_tile(tile: pa.Table, hyperplanes: Hyperplanes, min_cosine: float) -> pa.Table:
+    """Count and connect the new pairs of a tile whose exact cosine is high enough."""
+    vec_id, weight = numbers(tile, "vec_id", "weight")
+    _, matrix = next(_matrices(tile["vector"]))
+    linked, one, other = _new_pairs(
+        tile,
+        similar=lambda left, right: _cosines(matrix[left], matrix[right]) >= min_cosine,
+        buckets=lambda rows: hyperplanes.buckets(matrix[rows]),
+    )
     vec_id, weight = vec_id[linked], weight[linked]
     links = np.zeros(len(linked), np.int64)
     np.add.at(links, one, weight[other])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotemill.llm.embedding_dedup import Hyperplanes, similar_vector_groups
+from quotemill.llm.embedding_dedup import SKETCH_BITS, Hyperplanes, most_flips, similar_vector_groups
 from tests.llm.brute_force import similar_vectors
 from tests.llm.corpora import frame, tally
 
@@ -48,12 +48,38 @@ def test_an_empty_table(spark):
     assert not groups(spark, [])
 
 
-@pytest.mark.parametrize("n_vectors", [100, 10**6])
-def test_tables_find_the_promised_share_of_the_weakest_links(n_vectors):
-    one, across = np.random.default_rng(2).normal(size=(2, 3000, 64))
+def pairs_at(cosine, count):
+    one, across = np.random.default_rng(2).normal(size=(2, count, 64))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     across -= (across * one).sum(axis=1, keepdims=True) * one
-    other = 0.9 * one + sin(acos(0.9)) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    return one, cosine * one + sin(acos(cosine)) * across
+
+
+def test_weak_links_are_counted_once_whichever_pass_finds_them(spark):
+    rows = list(enumerate(np.concatenate(pairs_at(0.9001, 300)).tolist()))
+    expected = [(x, 1, x % 300, x < 300) for x in range(600)]
+    assert groups(spark, rows, recall=1 - 1e-7, tables_per_pass=12) == tally(expected)
+
+
+@pytest.mark.parametrize(("risk", "least", "most"), [(0.05, 0.01, 0.06), (1e-6, 0, 0)])
+def test_sketches_turn_away_no_more_than_the_allowed_share_of_the_weakest_links(risk, least, most):
+    one, other = map(Hyperplanes(tables=2, bits=8).signs, pairs_at(0.9, 3000))
+    flips = (one != other)[:, :SKETCH_BITS].sum(axis=1)
+    assert least <= (flips > most_flips(0.9, risk)).mean() <= most
+
+
+@pytest.mark.parametrize("n_vectors", [100, 10**9])
+def test_a_sketch_spells_the_buckets_of_the_first_tables(n_vectors):
+    hyperplanes, (vectors, _) = Hyperplanes.sized_for(n_vectors, 0.9, 0.999), pairs_at(0.9, 20)
+    spelled = hyperplanes.codes(hyperplanes.signs(vectors)[:, :SKETCH_BITS])
+    covered = SKETCH_BITS // hyperplanes.bits
+    assert np.array_equal(spelled, hyperplanes.buckets(vectors)[:, :covered])
+
+
+@pytest.mark.parametrize("n_vectors", [100, 10**6])
+def test_tables_find_the_promised_share_of_the_weakest_links(n_vectors):
+    one, other = pairs_at(0.9, 3000)
     hyperplanes = Hyperplanes.sized_for(n_vectors, 0.9, recall=0.95)
     collides = hyperplanes.buckets(one) == hyperplanes.buckets(other)
     assert collides.any(axis=1).mean() > 0.93
