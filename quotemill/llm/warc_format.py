@@ -19,7 +19,8 @@ def digest_of(data: bytes) -> str:
 
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own. Headers that are None are left out."""
-    fields = {**headers, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
+    digest = f"sha1:{digest_of(block)}"
+    fields = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = [VERSION, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return gzip.compress(BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""]), level, mtime=0)
 
