@@ -32,6 +32,8 @@ from quotemill.operators.windows import (
 
 # How many symbols the console shows of a report that isn't about a single winner.
 LEADING_ROWS = 20
+# The numbers of a bar that panes sum up.
+PANE_NUMBERS = ("open", "close", "volume")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Analysis:
     shown_rows: int
     value_type: str = "double"
     follows_bar_order: bool = False  # it needs panes per bar time, and windows with enough polls
+    numbers: tuple[str, ...] = PANE_NUMBERS  # those that its values depend on
 
     def counted_from(self, origin: datetime) -> "Analysis":
         return replace(self, windows=self.windows.counted_from(origin))
@@ -56,6 +59,12 @@ class Analysis:
         return F.when(F.col("analysis") == self.label, value)
 
 
+def needed_by(analyses: Sequence[Analysis], bars: DataFrame) -> DataFrame:
+    """Typed bars with null for the numbers that no analysis uses, which are then never parsed."""
+    unused = [name for name in PANE_NUMBERS if all(name not in each.numbers for each in analyses)]
+    return bars.withColumns({name: F.lit(None).cast(bars.schema[name].dataType) for name in unused})
+
+
 def arrival_panes(
     bars: DataFrame, by: Sequence[str], *extras: Column, origin: datetime = EPOCH
 ) -> DataFrame:
@@ -129,6 +138,7 @@ SMA = Analysis(
     metric="avg_closing_price",
     sort_key=lambda: mean_close().sort_key(),
     shown_rows=LEADING_ROWS,
+    numbers=("close",),
 )
 PROFIT = Analysis(
     label="mps",
@@ -138,6 +148,7 @@ PROFIT = Analysis(
     metric="profit",
     sort_key=lambda: profit().sort_key(),
     shown_rows=1,
+    numbers=("open", "close"),
 )
 RSI = Analysis(
     label="rsi",
@@ -148,6 +159,7 @@ RSI = Analysis(
     sort_key=lambda: rsi().sort_key(),
     shown_rows=LEADING_ROWS,
     follows_bar_order=True,
+    numbers=("close",),
 )
 VOLUME = Analysis(
     label="hvt",
@@ -158,5 +170,6 @@ VOLUME = Analysis(
     sort_key=lambda: count_sort_key(F.col("total_volume")),
     shown_rows=1,
     value_type="bigint",
+    numbers=("volume",),
 )
 ALL_ANALYSES = (SMA, PROFIT, RSI, VOLUME)

@@ -22,6 +22,7 @@ from quotemill.operators.analyses import (
     Analysis,
     arrival_panes,
     metric,
+    needed_by,
     report_rows,
 )
 from quotemill.operators.windows import WINDOW
@@ -102,7 +103,7 @@ def report_stream(
     grain = ["symbol", "bar_time"] if by_bar_time else ["symbol"]
 
     def summarize(polls: DataFrame) -> DataFrame:
-        rows = typed_bars(poll_rows(polls))
+        rows = needed_by(analyses, typed_bars(poll_rows(polls)))
         return arrival_panes(rows, grain, poll_count(), broken_count(), origin=origin)
 
     def publish(panes: DataFrame, is_due: Column) -> None:

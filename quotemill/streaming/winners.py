@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.analyses import PROFIT, arrival_panes, measure_together
+from quotemill.operators.analyses import PROFIT, arrival_panes, measure_together, needed_by
 from quotemill.operators.ranking import RANK_ORDER
 from quotemill.operators.windows import WINDOW
 from quotemill.sources.bars import typed_bars
@@ -38,7 +38,8 @@ def run_profit_winners(
     )
 
     def summarize(polls: DataFrame) -> DataFrame:
-        return arrival_panes(typed_bars(poll_rows(polls)), ["symbol"], poll_count(), broken_count())
+        rows = needed_by([PROFIT], typed_bars(poll_rows(polls)))
+        return arrival_panes(rows, ["symbol"], poll_count(), broken_count())
 
     def publish(panes: DataFrame, is_due: Column) -> None:
         due = PROFIT.windows.assign(panes, "pane_start").where(is_due)

@@ -3,11 +3,12 @@
 import pytest
 
 from quotemill import jobs
+from quotemill.operators.analyses import PROFIT, RSI, SMA, VOLUME, arrival_panes, needed_by
 from quotemill.operators.strength import minute_ranges
 from quotemill.plans.reports.rankings import rank_strengths
 from quotemill.plans.reports.replay import replay_reports
 from quotemill.plans.warehouse.rollups import session_totals
-from quotemill.sources.bars import dated_bars, read_final_bars
+from quotemill.sources.bars import dated_bars, read_final_bars, typed_bars
 from quotemill.sources.tables import read_archive
 
 
@@ -46,6 +47,14 @@ def test_that_scan_reads_and_parses_only_time_and_close(spark, small_dir, plan_o
     assert "price_data:struct<close:string>>" in plan and plan.count("RLIKE") == 2
 
 
+@pytest.mark.parametrize(
+    ("analyses", "numbers"), [([SMA, RSI], 1), ([VOLUME], 1), ([PROFIT], 2), ([PROFIT, VOLUME], 3)]
+)
+def test_panes_parse_only_what_their_reports_need(spark, small_dir, plan_of, analyses, numbers):
+    bars = needed_by(analyses, typed_bars(read_archive(spark, small_dir)))
+    assert plan_of(arrival_panes(bars, ["symbol"])).count("RLIKE") == numbers
+
+
 def test_each_text_is_parsed_once_however_many_filters_follow(spark, small_dir, plan_of):
     time_and_five_numbers = 6
     plan = plan_of(session_totals(read_final_bars(spark, small_dir)))
