@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.decontamination import find_contamination
 from quotemill.llm.embedding_dedup import similar_vector_groups
 from quotemill.llm.minhash import near_duplicate_groups
-from quotemill.llm.mixing import even_weights, mix_sources
+from quotemill.llm.mixing import even_weights, mix_sources, with_target_weight
 from quotemill.llm.sharding import assign_shards
 from quotemill.llm.substring_dedup import remove_repeated_passages
 from quotemill.llm.subword_model import SubwordModel
@@ -100,11 +100,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule four fifths of the documents so that the sources weigh as equally as they can."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
     weights = even_weights(docs, MIXTURE_BUDGET)
-    length = sum(weights.values())
-    shares = {source: rows / max(length, 1) for source, rows in weights.items()}
-    targets = spark.createDataFrame(list(shares.items()), "source string, target_weight double")
-    mixed = mix_sources(docs, weights, length).join(F.broadcast(targets), "source", "left")
-    mixed = mixed.fillna({"target_weight": shares[None]})
+    length = weights.agg(F.sum("weight")).first()[0]
+    mixed = with_target_weight(mix_sources(docs, weights, length), weights)
     return mixed.select("doc_id", "source", "target_weight", "block", "release", "deadline", "slot")
 
 

@@ -5,21 +5,21 @@ Each source is shuffled and cut into blocks, which are joined with their slots i
 Only keys are ranked and scheduled; the rows move once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.cluster import settle
+from quotemill.llm.cluster import look_up, settle
 from quotemill.llm.ordering import uniform, with_total_before
 from quotemill.llm.pfair import Pfair, timetable
 from quotemill.llm.rows import keyed, unpacked
 
-# `even_weights` names at most this many sources, and pools the smaller ones.
-MAX_SOURCES = 1000
+Weights = Mapping[str | None, float] | DataFrame
 
-Weights = Mapping[str | None, float]
+# The label of the null source. Those of all others start with a sign, so none is empty.
+_UNNAMED = ""
 
 
 def mix_sources(
@@ -37,6 +37,7 @@ def mix_sources(
     """Schedule a mixture with the given ``weights``.
 
     It ends after ``max_blocks``, or as soon as a source has been used ``max_epochs`` times over.
+    ``weights`` is a mapping, or a table of any length with a ``weight`` for each ``source``.
     The weight under the key None is shared by all sources not named, and by rows without a source.
     Sources without weight, or without one whole block, are left out, and the rest share their part.
     Weights and ``block_size`` count rows, or else the units of ``size_col``, such as tokens; a row
@@ -47,26 +48,35 @@ def mix_sources(
     Texts are not looked at. If ids are missing or repeated, every row still counts on its own,
     shuffled by its position in the input. An empty table gives no rows.
     """
-    if block_size < 1 or max_epochs < 1 or any(weight < 0 for weight in weights.values()):
+    lanes, lane_weights = _lanes(docs.sparkSession, weights)
+    if block_size < 1 or max_epochs < 1 or any(weight < 0 for weight in lane_weights):
         raise ValueError("block_size and max_epochs must be positive, and no weight negative")
-    rows, sources = keyed(docs, id_col), [None, *sorted(weights.keys() - {None})]
+    rows = keyed(docs, id_col)
     size = F.greatest(F.col("row")[size_col], F.lit(0)) if size_col else F.lit(1)
-    keys = settle(_in_lanes(rows, sources, source_col, size.cast("bigint"), seed))
-
-    supply = dict(keys.groupBy("lane").sum("size").collect())
-    blocks = {lane: units * max_epochs // block_size for lane, units in supply.items()}
-    schedule = Pfair({lane: weights.get(sources[lane], 0) for lane in blocks if blocks[lane]})
-    slots = _filled_slots(docs.sparkSession, schedule, blocks, max_blocks)
+    keys = settle(_labelled_keys(rows, lanes, source_col, size.cast("bigint"), seed))
+
+    sources = (
+        keys.groupBy("label")
+        .agg(F.sum("size").alias("supply"))
+        .join(lanes, "label")
+        .selectExpr("*", f"supply * {max_epochs} div {block_size} AS blocks")
+        .where("blocks > 0")
+        .withColumn("draw", uniform("label", F.lit(seed)))
+    )
+    seats = settle(with_total_before(sources, "seat", F.lit(1), "draw", "label", within=["lane"]))
+    slots = _filled_slots(seats, lane_weights, max_blocks)
+    # The salted join has a ``lane`` column of its own, so this one travels in a struct.
+    places = seats.select("label", F.struct("lane", "seat", "supply").alias("place"))
+    seated = look_up(keys, places, "label").select("key", "size", "draw", "place.*")
     scheduled = (
-        with_total_before(keys, "start", F.col("size"), "draw", "key", within=["lane"])
-        .join(_per_lane(docs.sparkSession, "supply", supply), "lane")
+        with_total_before(seated, "start", F.col("size"), "draw", "key", within=["lane", "seat"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .selectExpr(
             "*",
             f"(epoch * supply + start) div {block_size} AS block",
             f"(epoch * supply + start) % {block_size} AS offset",
         )
-        .join(slots, ["lane", "block"])
+        .join(slots, ["lane", "seat", "block"])
     )
     added = ["epoch", "block", "release", "deadline", "slot", "offset"]
     return unpacked(rows.join(scheduled, "key"), *added)
@@ -80,56 +90,92 @@ def even_sample(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.struct("*").alias("own")
     )
     weights = even_weights(wrapped, budget)
-    return mix_sources(wrapped, weights, sum(weights.values())).select("own.*")
+    length = weights.agg(F.sum("weight")).first()[0]
+    return mix_sources(wrapped, weights, length).select("own.*")
 
 
-def even_weights(docs: DataFrame, budget: float, *, source_col: str = "source") -> Weights:
+def even_weights(docs: DataFrame, budget: float, *, source_col: str = "source") -> DataFrame:
     """Weights that spread a share ``budget`` of all rows as evenly as can be without repeats.
 
     Small sources are used up and the large ones are cut to a common size (UniMax, Chung et al.
-    2023). The weights are those numbers of rows.
+    2023), the smallest that fills the budget. Every ``source``, null too, gets that number of rows
+    as its ``weight``. Only the histogram of sizes is collected, and ``n`` rows make fewer than
+    ``sqrt(2 * n)`` different sizes.
     """
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count().dropna()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").take(MAX_SOURCES))
-    total = docs.count()
-    sizes[None] = total - sum(sizes.values())
-    weights, left = {}, round(total * budget)
-    for taken, source in enumerate(sorted(sizes, key=sizes.get)):
-        weights[source] = min(sizes[source], -(-left // (len(sizes) - taken)))
-        left -= weights[source]
-    return weights
-
-
-def _filled_slots(
-    spark: SparkSession, schedule: Pfair, blocks: Mapping[int, int], max_blocks: int | None
+    sizes = settle(docs.groupBy(F.col(source_col).cast("string").alias("source")).count())
+    histogram = dict(sizes.groupBy(F.col("count").alias("size")).count().collect())
+    level = F.lit(_cut_level(histogram, budget))
+    return sizes.select("source", F.least("count", level).alias("weight"))
+
+
+def with_target_weight(
+    docs: DataFrame, weights: DataFrame, *, source_col: str = "source"
 ) -> DataFrame:
-    """The timetable up to ``max_blocks``, or to the first slot whose lane has no blocks left."""
-    horizon = min((schedule.block(x, blocks[x]).deadline for x in schedule.quotas), default=0)
+    """Add ``target_weight``: the share of all ``weights`` listed for the row's source, or null."""
+    total = weights.agg(F.sum("weight")).first()[0] or 1
+    shares = weights.select(_label("source"), (F.col("weight") / total).alias("target_weight"))
+    rows = settle(docs.select(_label(source_col), F.struct("*").alias("row")))
+    return unpacked(look_up(rows, shares, "label", "left"), "target_weight")
+
+
+def _cut_level(histogram: Mapping[int, int], budget: float) -> int:
+    """The fewest rows per source that fill ``budget``, given how many sources have each size."""
+    left = round(budget * sum(size * sources for size, sources in histogram.items()))
+    sharing = sum(histogram.values())
+    for size, sources in sorted(histogram.items()):
+        if size * sharing >= left:
+            return -(-left // sharing)
+        left, sharing = left - size * sources, sharing - sources
+    return max(histogram, default=0)
+
+
+def _filled_slots(seats: DataFrame, weights: list[float], max_blocks: int | None) -> DataFrame:
+    """The timetable up to ``max_blocks``, or to the first slot whose source has no blocks left."""
+    first_missing = F.min(F.struct(F.col("blocks").alias("block"), "seat")).alias("missing")
+    lanes = seats.groupBy("lane").agg(F.count("*").alias("seats"), first_missing)
+    known = lanes.collect()
+    schedule = Pfair({x.lane: weights[x.lane] for x in known}, {x.lane: x.seats for x in known})
+    missing = [schedule.block(x.lane, x.missing.block) for x in known if weights[x.lane]]
+    horizon = min((block.deadline for block in missing), default=0)
     if max_blocks is not None:
         horizon = min(horizon, max_blocks)
-    slots = settle(timetable(spark, schedule, horizon))
-    unfilled = slots.join(_per_lane(spark, "blocks", blocks), "lane").where("block >= blocks")
+    slots = settle(timetable(seats.sparkSession, schedule, horizon))
+    unfilled = slots.join(F.broadcast(lanes.select("lane", "missing.*")), ["lane", "seat", "block"])
     end = unfilled.agg(F.coalesce(F.min("slot"), F.lit(horizon))).first()[0]
     return slots.where(F.col("slot") < end)
 
 
-def _in_lanes(
-    rows: DataFrame, sources: Sequence[str | None], source_col: str, size: Column, seed: int
+def _lanes(spark: SparkSession, weights: Weights) -> tuple[DataFrame, list[float]]:
+    """The ``lane`` for each source's ``label``, and the weight of one source in each lane."""
+    if isinstance(weights, Mapping):
+        sources = [None, *sorted(weights.keys() - {None})]
+        names = pa.table({"source": pa.array(sources, pa.string()), "lane": range(len(sources))})
+        lanes, values = spark.createDataFrame(names), [weights.get(x, 0) for x in sources]
+    else:
+        if not weights.groupBy(_label("source")).count().where("count > 1").isEmpty():
+            raise ValueError("no source may have more than one weight")
+        weights = weights.select("source", "weight").fillna({"weight": 0})
+        levels = weights.select("weight").distinct().toArrow().sort_by("weight")
+        levels = levels.append_column("lane", pa.array(range(len(levels)), pa.int64()))
+        lanes = weights.join(F.broadcast(spark.createDataFrame(levels)), "weight")
+        values = levels["weight"].to_pylist()
+    return lanes.select(_label("source"), "lane"), values
+
+
+def _labelled_keys(
+    rows: DataFrame, lanes: DataFrame, source_col: str, size: Column, seed: int
 ) -> DataFrame:
-    """Each row's key, size, random draw and lane: the number of its source, or 0 for the pool."""
-    names = pa.table({"source": pa.array(sources, pa.string()), "lane": range(len(sources))})
+    """Each row's key, size, random draw and label, which is that of null if it has no lane."""
     keys = rows.select(
         "key",
-        F.col("row")[source_col].cast("string").alias("source"),
+        _label(F.col("row")[source_col]),
         size.alias("size"),
         uniform("key", F.lit(seed), F.lit("mixing")).alias("draw"),
     )
-    named = keys.join(F.broadcast(rows.sparkSession.createDataFrame(names)), "source", "left")
-    return named.fillna({"lane": 0}).drop("source")
+    found = look_up(keys, lanes.selectExpr("label", "label AS named"), "label", "left")
+    return found.withColumn("label", F.coalesce("named", F.lit(_UNNAMED))).drop("named")
 
 
-def _per_lane(spark: SparkSession, name: str, values: Mapping[int, int]) -> DataFrame:
-    """A table to broadcast, with at most one row for each weight and one for the pool."""
-    schema = pa.schema({"lane": pa.int64(), name: pa.int64()})
-    table = pa.table({"lane": list(values), name: list(values.values())}, schema)
-    return F.broadcast(spark.createDataFrame(table))
+def _label(source: Column | str) -> Column:
+    """A join key that tells all sources apart and is never null."""
+    return F.coalesce(F.concat(F.lit("="), source).cast("string"), F.lit(_UNNAMED)).alias("label")

@@ -8,9 +8,14 @@ The slots are cut into stretches. All that one needs from those before it is the
 blocks released but not yet served, of which there are fewer than lanes. Each stretch is first
 served without any. What it leaves over gives all true backlogs (see `Pfair.backlog_after`), and it
 is served again from its own. The result is exactly that of one pass through all slots.
+
+Sources of equal weight have the same release times and deadlines, so they can take the *seats* of
+one lane. Each is served exactly as if it had a lane of its own, but what is kept in memory grows
+only with the number of different weights.
 """
 
 import heapq
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
@@ -32,26 +37,33 @@ _ROWS_PER_BATCH = 50_000
 
 
 class Block(NamedTuple):
-    """The ``block``-th block of a ``lane``. The smaller of two is the more urgent."""
+    """The ``block``-th block of a ``seat`` in a ``lane``. The smaller of two is the more urgent.
+
+    In a backlog it also stands for the blocks of that number in all later seats of the lane.
+    """
 
     deadline: int
     lane: int
     block: int
     release: int
+    seat: int = 0
 
 
 class Pfair:
     """Earliest deadline first for lanes with the given weights. The lowest lane wins ties.
 
     Weights count exactly as they are written in decimals. Lanes with a weight of 0 get no slots.
+    A lane has one seat unless ``seats`` gives it more. Each has the lane's whole weight, and the
+    lowest seat goes first.
     """
 
-    def __init__(self, weights: Mapping[int, float]):
+    def __init__(self, weights: Mapping[int, float], seats: Mapping[int, int] | None = None):
         exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
         scale = lcm(*(weight.denominator for weight in exact.values()))
         divisor = gcd(*(int(weight * scale) for weight in exact.values()))
         self.quotas = {lane: weight * scale // divisor for lane, weight in exact.items()}
-        self._period = sum(self.quotas.values())
+        self._seats = {lane: (seats or {}).get(lane, 1) for lane in self.quotas}
+        self._period = sum(quota * self._seats[lane] for lane, quota in self.quotas.items())
 
     def block(self, lane: int, number: int) -> Block:
         quota = self.quotas[lane]
@@ -68,7 +80,10 @@ class Pfair:
                 heapq.heappush(backlog, upcoming)
                 upcoming = next(releases, None)
             if backlog:
-                yield slot, heapq.heappop(backlog)
+                block = heapq.heappop(backlog)
+                if self._waiting(block) > 1:
+                    heapq.heappush(backlog, block._replace(seat=block.seat + 1))
+                yield slot, block
 
     def left_over(self, slots: range) -> list[Block]:
         """The backlog after ``slots`` if there had been none before them."""
@@ -88,11 +103,27 @@ class Pfair:
         """
         released = dict(self._released_in(slots))
         lanes = [map(partial(self.block, lane), reversed(own)) for lane, own in released.items()]
-        size = sum(own.stop for own in released.values()) - slots.stop
-        backlog = sorted(islice(heapq.merge(reversed(before), *lanes, reverse=True), size))
-        backlog[: len(left_over)] = map(min, backlog, sorted(left_over))
+        size = sum(own.stop * self._seats[lane] for lane, own in released.items()) - slots.stop
+        if_busy = Counter()
+        for block in heapq.merge(reversed(before), *lanes, reverse=True):
+            if not size:
+                break
+            if_busy[block._replace(seat=0)] = waiting = min(self._waiting(block), size)
+            size -= waiting
+        if_idle = Counter({block._replace(seat=0): self._waiting(block) for block in left_over})
+
+        backlog, busy, idle = [], 0, 0
+        for block in sorted(if_busy.keys() | if_idle.keys()):
+            more_urgent = max(busy, idle)
+            busy, idle = busy + if_busy[block], idle + if_idle[block]
+            if waiting := max(busy, idle) - more_urgent:
+                backlog.append(block._replace(seat=self._seats[block.lane] - waiting))
         return backlog
 
+    def _waiting(self, block: Block) -> int:
+        """The number of blocks that an entry of a backlog stands for."""
+        return self._seats[block.lane] - block.seat
+
     def _released_in(self, slots: range) -> Iterator[tuple[int, range]]:
         """Each lane, with the numbers of the blocks that it releases during ``slots``."""
         for lane, quota in self.quotas.items():

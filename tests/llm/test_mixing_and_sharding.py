@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quotemill.llm.jobs import source_mixture
 from quotemill.llm.mixing import even_sample, even_weights, mix_sources
 from quotemill.llm.pfair import Pfair, timetable
 from quotemill.llm.sharding import assign_shards, write_shards
@@ -28,6 +29,13 @@ def corpus(spark, rows=DOCS):
     return frame(spark, rows, **types)
 
 
+def mixture_of(spark, folder, sizes):
+    sources = list(Counter(sizes).elements())
+    docs = pa.table({"doc_id": range(len(sources)), "source": sources})
+    pq.write_table(docs, folder / "documents.parquet")
+    return sorted(source_mixture(spark, str(folder)).collect(), key=lambda row: row.slot)
+
+
 def largest_lag(sequence, weights):
     counts, lags = Counter(), [0]
     for length, source in enumerate(sequence, 1):
@@ -62,6 +70,23 @@ def test_stretches_add_up_to_one_pass_that_keeps_every_source_within_one_block(s
     assert largest_lag(lanes, quotas) < 1
 
 
+@settings(database=None, deadline=None, max_examples=200)
+@given(
+    st.lists(st.tuples(st.integers(1, 12), st.integers(1, 5)), min_size=1, max_size=5),
+    st.integers(1, 30),
+)
+def test_seats_are_served_exactly_like_lanes_of_their_own(lanes, length):
+    quotas, seats = (dict(enumerate(column)) for column in zip(*lanes))
+    alone = {(lane, seat): quotas[lane] for lane in quotas for seat in range(seats[lane])}
+    schedule, backlog, served = Pfair(quotas, seats), [], []
+    for start in range(0, sum(alone.values()) + 1, length):
+        slots = range(start, start + length)
+        served += [(block.lane, block.seat) for _, block in schedule.serve(slots, list(backlog))]
+        backlog = schedule.backlog_after(slots, backlog, schedule.left_over(slots))
+        assert len(backlog) <= len(lanes)
+    assert served == earliest_deadlines(alone, slots.stop)
+
+
 @pytest.mark.parametrize("stretch_slots", [7, 5000])
 def test_the_timetable_is_the_same_however_it_is_shared_out(spark, stretch_slots):
     quotas = dict(enumerate([701, 1, 330, 2, 97, 97, 13]))
@@ -110,10 +135,24 @@ def test_small_sources_repeat_and_weights_can_count_tokens(spark):
 
 def test_even_weights_trim_only_the_largest_sources(spark):
     expected = {"web": 225, "books": 225, "code": 200, "rare": 7, None: 93}
-    assert even_weights(corpus(spark), 0.5) == expected
+    assert dict(even_weights(corpus(spark), 0.5).collect()) == expected
     assert Counter(row.source for row in even_sample(corpus(spark), 0.5).collect()) == expected
 
 
+def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark, tmp_path):
+    small = dict.fromkeys([None, "", *(f"site {number}" for number in range(4998))], 20)
+    rows = mixture_of(spark, tmp_path, small | {"hot": 50_000})
+    quotas, length, served = small | {"hot": 20_000}, 120_000, Counter()
+    assert Counter(row.source for row in rows) == quotas
+    assert len({row.doc_id for row in rows}) == length
+    for slot, row in enumerate(rows):
+        share = Fraction(quotas[row.source], length)
+        assert (row.slot, row.block, row.target_weight) == (slot, served[row.source], float(share))
+        assert (row.release, row.deadline) == (row.block // share, ceil((row.block + 1) / share))
+        assert row.release <= slot < row.deadline
+        served[row.source] += 1
+
+
 def test_mixing_counts_every_odd_row_and_keeps_its_columns(spark):
     assert tally(even_sample(corpus(spark, ODD), 1)) == tally((*row, *CLASHING) for row in ODD)
     assert even_sample(corpus(spark, []), 0.8).count() == 0
