@@ -46,7 +46,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the schedule for the most even mixture has room for.
+    """Even out the sources, dropping documents only where the target weights require it.
 
     Rows without a source are one more source. Every row counts, whatever its id or text.
     """

@@ -24,7 +24,7 @@ from quotemill.storage import output_folder
 SHARDS = 24
 # A stored document costs its text and an eight-byte length.
 FRAMING_BYTES = 8
-# The share of all documents that the mixture has room for.
+# The target weights are the most even ones that at least this share of all documents can meet.
 MIXTURE_BUDGET = 0.8
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 
@@ -97,11 +97,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule four fifths of the documents so that the sources weigh as equally as they can."""
+    """Schedule the documents to the targets of `even_weights`, until a source is used up."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
     weights = even_weights(docs, MIXTURE_BUDGET)
-    length = weights.agg(F.sum("weight")).first()[0]
-    mixed = with_target_weight(mix_sources(docs, weights, length), weights)
+    mixed = with_target_weight(mix_sources(docs, weights), weights)
     return mixed.select("doc_id", "source", "target_weight", "block", "release", "deadline", "slot")
 
 

@@ -85,13 +85,15 @@ def mix_sources(
 def even_sample(
     docs: DataFrame, budget: float, *, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """The rows that `mix_sources` schedules for `even_weights`, with exactly their own columns."""
+    """The rows that `mix_sources` schedules for `even_weights`, with exactly their own columns.
+
+    ``budget`` only sets the weights. The mixture runs until a source is used up, so at least that
+    share of the rows stays, and all of them do if they already meet the weights.
+    """
     wrapped = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.struct("*").alias("own")
     )
-    weights = even_weights(wrapped, budget)
-    length = weights.agg(F.sum("weight")).first()[0]
-    return mix_sources(wrapped, weights, length).select("own.*")
+    return mix_sources(wrapped, even_weights(wrapped, budget)).select("own.*")
 
 
 def even_weights(docs: DataFrame, budget: float, *, source_col: str = "source") -> DataFrame:

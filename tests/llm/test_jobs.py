@@ -93,7 +93,7 @@ def test_the_pipeline_leaves_clean_and_distinct_documents_in_even_shards(spark,
 
 
 @pytest.mark.parametrize(
-    ("rows", "counts"), [(odd_docs(), [19, 11, 11, 9, 9]), ([], [0] * 5)], ids=["odd", "empty"]
+    ("rows", "counts"), [(odd_docs(), [19, 11, 11, 11, 11]), ([], [0] * 5)], ids=["odd", "empty"]
 )
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_dir, rows, counts):
     docs = frame(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())

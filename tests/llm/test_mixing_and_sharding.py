@@ -143,8 +143,9 @@ def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark, tmp
     small = dict.fromkeys([None, "", *(f"site {number}" for number in range(4998))], 20)
     rows = mixture_of(spark, tmp_path, small | {"hot": 50_000})
     quotas, length, served = small | {"hot": 20_000}, 120_000, Counter()
-    assert Counter(row.source for row in rows) == quotas
-    assert len({row.doc_id for row in rows}) == length
+    # The hot source is due once more before the first slot that a small one cannot fill.
+    assert Counter(row.source for row in rows) == small | {"hot": 20_001}
+    assert len({row.doc_id for row in rows}) == length + 1
     for slot, row in enumerate(rows):
         share = Fraction(quotas[row.source], length)
         assert (row.slot, row.block, row.target_weight) == (slot, served[row.source], float(share))
@@ -153,6 +154,13 @@ def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark, tmp
         served[row.source] += 1
 
 
+def test_a_corpus_that_already_meets_its_weights_stays_whole(spark, tmp_path):
+    sizes = {f"site {number}": 51 for number in range(20)}
+    rows = mixture_of(spark, tmp_path, sizes)
+    assert Counter(row.source for row in rows) == sizes
+    assert {row.target_weight for row in rows} == {0.05}
+
+
 def test_mixing_counts_every_odd_row_and_keeps_its_columns(spark):
     assert tally(even_sample(corpus(spark, ODD), 1)) == tally((*row, *CLASHING) for row in ODD)
     assert even_sample(corpus(spark, []), 0.8).count() == 0
