@@ -7,7 +7,7 @@ turns that into class probabilities. Vectors and softmax are trained together.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,20 @@ HASH_BITS = 23
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 # Longer n-grams count only at the start of a word, where they spell its stem.
 LONGEST_STEM = 14
-_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 200, 10_000
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE, _VECTORS_AT_ONCE = 200, 10_000, 4096
+# A softmax over two classes depends only on the difference of their logits.
+_SIDES = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    At most ``subwords`` n-grams get a vector, each at least ``min_lift`` times as common in class 1
-    as in class 0; all others count as zero. ``sparsity`` pulls the unhelpful ones towards zero too.
+    Every n-gram of the examples gets a vector, in one of ``2 ** HASH_BITS`` buckets. ``sparsity``
+    pulls the unhelpful ones towards zero.
     """
 
     dimensions: int = 8
-    subwords: int = 2000
-    min_lift: float = 10
     steps: int = 200
     learning_rate: float = 0.3
     sparsity: float = 2e-7
@@ -75,38 +75,48 @@ class _Vocabulary:
 
 
 class _Bags:
-    """The sparse matrix of how often, per word of its length, each text holds each subword."""
+    """The sparse matrix of how often, per word of its length, each text holds each subword.
+
+    It is kept as two far smaller factors: the words of each text, and the subwords of each word.
+    Both are built a portion at a time, so that working arrays stay small.
+    """
 
     def __init__(self, vocabulary: _Vocabulary, subwords: np.ndarray):
-        known = np.zeros(1 << HASH_BITS, bool)
-        known[subwords] = True
-        pairs = [np.zeros((2, 0), np.int64)]
+        places = np.full(1 << HASH_BITS, -1, np.int32)
+        places[subwords] = np.arange(len(subwords))
+        self._spellings = []
         for word, hashes in vocabulary.subwords():
-            found = known[hashes]
-            pairs.append(np.stack([word[found], np.searchsorted(subwords, hashes[found])]))
-        word, subword = np.concatenate(pairs, axis=1)
-        subword = subword[np.argsort(word)]
-        per_word = np.bincount(word, minlength=vocabulary.size)
-
-        sizes, lengths = per_word[vocabulary.codes], np.diff(vocabulary.offsets)
-        used = np.flatnonzero(sizes)
-        columns = subword[ranges(offsets_of(per_word)[vocabulary.codes[used]], sizes[used])]
-        rows = np.repeat(owners_of(lengths)[used], sizes[used])
-        cells, counts = np.unique(rows * len(subwords) + columns, return_counts=True)
-        self._rows, self._columns = np.divmod(cells, len(subwords))
-        self._shares = counts / lengths[self._rows]
-        self._offsets = np.searchsorted(self._rows, np.arange(len(lengths) + 1))
-        self._width = len(subwords)
+            found = places[hashes]
+            self._spellings.append((word[found >= 0].astype(np.int32), found[found >= 0]))
+
+        self._texts = []
+        for first in range(0, len(vocabulary.offsets) - 1, _TEXTS_AT_ONCE):
+            bounds = vocabulary.offsets[first : first + _TEXTS_AT_ONCE + 1]
+            lengths = np.diff(bounds)
+            cells = owners_of(lengths) * vocabulary.size + vocabulary.codes[bounds[0] : bounds[-1]]
+            cells, counts = np.unique(cells, return_counts=True)
+            rows, words = np.divmod(cells, vocabulary.size)
+            offsets = np.searchsorted(rows, np.arange(len(bounds)))
+            self._texts.append((first, words.astype(np.int32), counts / lengths[rows], offsets))
+        self._n_words, self._width = vocabulary.size, len(subwords)
 
     def means(self, per_subword: np.ndarray) -> np.ndarray:
         """For each text, the mean over its words of what their subwords add up to."""
-        sums = [piece_sums(x[self._columns] * self._shares, self._offsets) for x in per_subword.T]
-        return np.stack(sums, axis=1)
+        per_word = np.zeros(self._n_words)
+        for words, subwords in self._spellings:
+            np.add.at(per_word, words, per_subword[subwords].astype(float))
+        sums = [piece_sums(per_word[x] * shares, offsets) for _, x, shares, offsets in self._texts]
+        return np.concatenate([[], *sums])
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `means`, which carries gradients from texts back to subwords."""
-        weights = [x[self._rows] * self._shares for x in per_text.T]
-        return np.stack([np.bincount(self._columns, x, self._width) for x in weights], axis=1)
+        per_word, per_subword = np.zeros(self._n_words), np.zeros(self._width)
+        for first, words, shares, offsets in self._texts:
+            own = per_text[first : first + _TEXTS_AT_ONCE]
+            np.add.at(per_word, words, np.repeat(own, np.diff(offsets)) * shares)
+        for words, subwords in self._spellings:
+            np.add.at(per_subword, subwords, per_word[words])
+        return per_subword
 
 
 @dataclass(frozen=True)
@@ -120,11 +130,19 @@ class SubwordModel:
 
     def scores(self, texts: Sequence[bytes | None]) -> np.ndarray:
         """The probability of class 1 for each text; the bias alone decides one without words."""
-        return self._probabilities(_Bags(_Vocabulary(texts), self.subwords))[:, 1]
+        return self._probabilities(_Bags(_Vocabulary(texts), self.subwords), self._leanings())[:, 1]
+
+    def projected(self) -> "SubwordModel":
+        """A model with the same scores and one number per subword, which is cheaper to send."""
+        weights = np.array([[0, 1]], np.float32)
+        return SubwordModel(self.subwords, self._leanings()[:, None], weights, self.bias)
 
-    def _probabilities(self, bags: _Bags) -> np.ndarray:
+    def _leanings(self) -> np.ndarray:
         # Both layers are linear, so the vectors can be projected before they are averaged.
-        logits = bags.means(self.vectors @ self.weights) + self.bias
+        return self.vectors @ (self.weights @ _SIDES)
+
+    def _probabilities(self, bags: _Bags, leanings: np.ndarray) -> np.ndarray:
+        logits = np.outer(bags.means(leanings), _SIDES / 2) + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -137,34 +155,45 @@ def fit(
     Without any examples the model keeps its starting bias and calls every text class 0.
     """
     vocabulary = _Vocabulary(texts)
-    subwords = _telling_subwords(vocabulary, labels, training)
+    pa.default_memory_pool().release_unused()
+    subwords, scales = _scaled_subwords(vocabulary, labels)
     bags = _Bags(vocabulary, subwords)
     random = np.random.default_rng(training.seed)
     model = SubwordModel(
         subwords,
-        vectors=random.normal(0, 0.01, (len(subwords), training.dimensions)),
-        weights=random.normal(0, 1, (training.dimensions, 2)),
+        vectors=0.01 * random.standard_normal((len(subwords), training.dimensions), np.float32),
+        weights=random.standard_normal((training.dimensions, 2), np.float32),
         bias=np.array([1.0, -1.0]),
     )
-    parameters = [model.vectors, model.weights, model.bias]
+    portions = [slice(x, x + _VECTORS_AT_ONCE) for x in range(0, len(subwords), _VECTORS_AT_ONCE)]
+    parameters = [model.weights, model.bias, *(model.vectors[some] for some in portions)]
     means, squares = ([np.zeros_like(x) for x in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        errors = (model._probabilities(bags) - np.eye(2)[labels]) / max(len(labels), 1)
-        pulls = bags.spread(errors) + training.sparsity * np.sign(model.vectors @ model.weights)
-        gradients = [pulls @ model.weights.T, model.vectors.T @ pulls, errors.sum(axis=0)]
+        leanings, direction = model._leanings(), model.weights @ _SIDES
+        errors = model._probabilities(bags, scales * leanings) - np.eye(2)[labels]
+        errors /= max(len(labels), 1)
+        pulls = scales * bags.spread(errors[:, 1]) + training.sparsity * np.sign(leanings)
+        pulls = pulls.astype(np.float32)
+        gradients = chain(
+            [np.outer(pulls @ model.vectors, _SIDES), errors.sum(axis=0)],
+            (np.outer(pulls[some], direction) for some in portions),
+        )
         rate = training.learning_rate * (1 - step / (training.steps + 1))
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-9
             parameter -= rate * mean / (1 - 0.9**step) / scale
+    np.multiply(model.vectors, scales[:, None], out=model.vectors)
     return model
 
 
-def _telling_subwords(
-    vocabulary: _Vocabulary, labels: np.ndarray, training: Training
-) -> np.ndarray:
-    """The sorted hashes of the subwords that lean most clearly towards class 1, by a z-test."""
+def _scaled_subwords(vocabulary: _Vocabulary, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all subwords, and for each a scale above 0 and at most 1.
+
+    A vector is trained at its scale, which grows with how clearly the subword leans towards either
+    class (after Wang and Manning 2012). Otherwise the many rare ones learn the examples by heart.
+    """
     uses = np.zeros((2, vocabulary.size), np.int64)
     for label, words in zip(labels, np.split(vocabulary.codes, vocabulary.offsets[1:-1])):
         uses[label, np.unique(words)] += 1
@@ -172,11 +201,14 @@ def _telling_subwords(
     for word, hashes in vocabulary.subwords():
         for label in (0, 1):
             np.add.at(seen[label], hashes, uses[label][word].astype(np.float32))
-    hashes = np.flatnonzero(seen[1])
-    against, towards = seen[:, hashes].astype(float)
+    hashes = np.flatnonzero(seen.any(axis=0))
     share = (uses[1].sum() + 1) / (uses[0].sum() + uses[1].sum() + 2)
-    total = against + towards
-    evidence = (towards - total * share) / np.sqrt(total * share * (1 - share))
-    lift = (towards + share) / (against + 1 - share) * (1 - share) / share
-    hashes, evidence = hashes[lift >= training.min_lift], evidence[lift >= training.min_lift]
-    return np.sort(hashes[np.argsort(-evidence, kind="stable")[: training.subwords]])
+    scales = np.ones(len(hashes))
+    for first in range(0, len(hashes), _VECTORS_AT_ONCE):
+        some = slice(first, first + _VECTORS_AT_ONCE)
+        against, towards = seen[:, hashes[some]].astype(float)
+        total = against + towards
+        evidence = (towards - total * share) / np.sqrt(total * share * (1 - share))
+        lift = (towards + share) / (against + 1 - share) * (1 - share) / share
+        scales[some] += np.abs(evidence * np.log(lift))
+    return hashes, (scales / scales.max(initial=1)).astype(np.float32)

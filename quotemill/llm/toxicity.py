@@ -57,6 +57,7 @@ def train_toxicity(
 def toxicity_score(spark: SparkSession, model: SubwordModel, text: Column) -> Column:
     """How likely each whole text is toxic, from 0 to 1. Null scores like a text without words."""
     ship_library(spark)
+    model = model.projected()
 
     def score(texts: pa.Array) -> pa.Array:
         scores = [model.scores(bite) for bite in text_bites(texts, _SCORING_BITE)]

@@ -1,10 +1,12 @@
 """The subword classifier: accuracy on unseen documents, misspellings and odd rows."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import toxicity
+from quotemill.llm.subword_model import fit
 from quotemill.llm.toxicity import drop_toxic, toxicity_score, train_toxicity
 from tests.llm.corpora import CLASHING, frame, odd_docs, prose, tally
 
@@ -36,6 +38,19 @@ def test_unseen_texts_and_misspellings_are_caught(model, word):
     assert without < 0.1 and with_word > 0.9
 
 
+def test_every_subword_gets_a_vector_and_clean_ones_count_too():
+    # Each word has three n-grams of three characters, two of four and one of five.
+    model = fit([b"abc", b"xyz"] * 20, np.array([0, 1] * 20))
+    assert len(model.subwords) == 12 and model.vectors.any(axis=1).all()
+    clean, unknown, toxic = model.scores([b"abc", b"klm", b"xyz"])
+    assert clean < unknown < toxic
+
+
+def test_a_projected_model_gives_the_same_scores(model):
+    texts = [text.encode() for _, text in DOCS[:8]]
+    assert model.projected().scores(texts).tolist() == model.scores(texts).tolist()
+
+
 def test_the_end_of_a_long_text_counts_like_its_start(model):
     clean, abuse = prose(1, 50_000), " ".join(INSULTS * 1000)
     first, last = model.scores([f"{abuse} {clean}".encode(), f"{clean} {abuse}".encode()])
