@@ -8,7 +8,7 @@ from quotemill.functions.indicators import as_doubles
 from quotemill.sources.bars import PRICES, typed_bars
 from quotemill.sources.poll_folder import PollFolder
 from quotemill.sources.polls import bar_number, parse_polls, poll_rows, to_polls
-from quotemill.sources.tables import SCHEMAS, read_archive, read_polls, read_table
+from quotemill.sources.tables import SCHEMAS, read_archive, read_polls, read_table, small_splits
 from quotemill.storage import Table, output_folder
 
 
@@ -32,14 +32,16 @@ def parse_poll_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_nested_polls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Write the archive back out as polls, a bare array per line, for a replay or other readers.
 
     Texts go out as they came in, valid or not; a poll that was loaded twice goes out once.
+    As plain text, which ``compression="none"`` gives, the lines are ten times the archive's size.
     """
-    export = PollFolder(output_folder(spark, "exported-polls", output_dir))
-    export.land_new(to_polls(read_archive(spark, data_dir)))
+    export = PollFolder(output_folder(spark, "exported-polls", output_dir), compression=compression)
+    with small_splits(spark):
+        export.land_new(to_polls(read_archive(spark, data_dir)))
     return parse_polls(export.landed(spark)).select(
         "poll_id",
         F.size("bars").cast("bigint").alias("bar_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.functions.clock import folder_stamp, from_instant, moment
+from quotemill.operators.joins import salted_join
 from quotemill.sources.tables import ANY_FILE_AGE, SCHEMAS, table_path, watchable
 from quotemill.storage import appearing_at_once, cached, exists, materialize, paths_matching
 
@@ -36,7 +37,8 @@ class PollFolder:
     * ``parquet``: the same rows in Parquet.
 
     A backlog is streamed ``bytes_per_batch`` at a time, or ``files_per_batch`` if that is given.
-    The scan skips the polls that landed before ``since`` or after ``until``.
+    The scan skips the polls that landed before ``since`` or after ``until``. Bare lines are landed
+    with the codec ``compression``; they are read with whichever one their file name shows.
     """
 
     path: str
@@ -45,6 +47,7 @@ class PollFolder:
     bytes_per_batch: int | None = BYTES_PER_BATCH
     since: datetime | None = None
     until: datetime | None = None
+    compression: str = "none"
 
     @classmethod
     def of_table(cls, data_dir: str) -> "PollFolder":
@@ -95,7 +98,7 @@ class PollFolder:
         minute = F.substring(folder_stamp(F.col("landed_at")), 1, 16).alias("arrived")
         with cached(polls), appearing_at_once(spark, f"{self.path}/delivery={name}") as draft:
             lines = polls.select(minute, "file_text").hint("rebalance", "arrived")
-            lines.write.partitionBy("arrived").text(draft)
+            lines.write.partitionBy("arrived").text(draft, compression=self.compression)
             _with_digest(polls).drop("file_text").write.parquet(f"{draft}/{INDEX}")
 
     def has_delivery(self, spark: SparkSession, name: str) -> bool:
@@ -107,7 +110,8 @@ class PollFolder:
         if not paths_matching(spark, indexes):
             return self.read(spark)
         lines = _with_digest(self.read(spark).select("file_text")).dropDuplicates(["digest"])
-        return spark.read.parquet(indexes).join(materialize(lines), "digest").drop("digest")
+        # The lines are already spread by digest, so the join moves only the index.
+        return salted_join(spark.read.parquet(indexes), lines, "digest").drop("digest")
 
     def land_new(self, polls: DataFrame) -> None:
         """Land the polls that the folder doesn't have yet, so that a watcher sees each once."""

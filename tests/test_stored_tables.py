@@ -1,10 +1,12 @@
 """Jobs that write: repeating one changes nothing, and it touches only the dates it must."""
 
+import gzip
 from datetime import date
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DataType
 
 from quotemill import jobs
 from quotemill.operators.analyses import VOLUME
@@ -12,6 +14,7 @@ from quotemill.plans.ingest.polls import pack_polls
 from quotemill.plans.signals.moving_averages import crossovers
 from quotemill.plans.warehouse import restatement
 from quotemill.plans.warehouse.bar_table import open_bar_table
+from quotemill.sources.polls import POLL_TEXT_SCHEMA
 from quotemill.sources.tables import read_polls
 from quotemill.storage import WORK_FOLDER_SETTING, Table, materialize, work_folder
 from tests.building import bar, exchange_time, poll, response_body, series, utc, write_tables
@@ -225,6 +228,21 @@ def test_one_session_can_be_summarized_alone(spark, small_dir, tmp_path):
     assert rewritten == {tmp_path / "trade_date=2024-03-11"}
 
 
+def test_an_export_is_compressed_and_read_back_without_another_copy(spark, tmp_path):
+    equal_polls = [bar("A", 0, 1), bar("A", 0, 1)]
+    data_dir = write_tables(tmp_path / "in", landed_bars=[*equal_polls, bar("B", 1, 2)])
+    out = tmp_path / "out"
+
+    exported = jobs.export_nested_polls(spark, data_dir, str(out))
+
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in out.glob("*/arrived=*/part-*")]
+    lines = sorted((line,) for text in texts for line in text.splitlines())
+    assert len(lines) == 3 and tuples(exported, "json_text") == lines
+    assert all(str(out) in file for file in exported.inputFiles())
+    bars = spark.read.json(str(out), DataType.fromDDL(POLL_TEXT_SCHEMA).elementType)
+    assert tuples(bars, "symbol") == [("A",), ("A",), ("B",)]
+
+
 def test_packing_keeps_every_character(spark, unruly_dir, tmp_path):
     polls = read_polls(spark, unruly_dir)
     packed = pack_polls(polls, str(tmp_path))
