@@ -55,7 +55,8 @@ def count_sort_key(count: Column) -> Column:
 
 def to_ticks(price: Column) -> Column:
     """A price as a whole number, which Spark sorts and adds several times faster than a decimal."""
-    return (price * TICKS_PER_UNIT).cast("bigint")
+    # A price has 13 digits at most, so a double holds its ticks exactly.
+    return _whole_double(price).cast("bigint")
 
 
 def from_ticks(ticks: Column) -> Column:

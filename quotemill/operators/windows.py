@@ -7,14 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import (
-    EPOCH,
-    MINUTES_PER_DAY,
-    date_of,
-    minutes,
-    moment,
-    seconds_between,
-)
+from quotemill.functions.clock import EPOCH, MINUTES_PER_DAY, date_of, minutes, moment
 
 WINDOW = ("window_start", "window_end")
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
@@ -51,7 +44,9 @@ class Windows:
 
     def start_at(self, time: str) -> Column:
         """Whether one of these windows starts at ``time``."""
-        return seconds_between(moment(self.origin), F.col(time)) % (self.step * 60) == 0
+        elapsed = F.col(time) - moment(self.origin)
+        whole_steps = F.call_function("div", elapsed, minutes(self.step))
+        return elapsed == minutes(self.step) * whole_steps
 
     def spans(self, time: str) -> Column:
         """These windows as Spark's ``window`` column."""
@@ -73,13 +68,13 @@ TEN_MINUTES_EVERY_FIVE = Windows(10, 5)
 TEN_MINUTES_EVERY_ONE = Windows(10, 1)
 
 
-def totals() -> list[Column]:
+def totals(sum_type: str = SUM_TYPE) -> list[Column]:
     """Aggregates over typed bars. Spark drops, and doesn't parse for, those that go unused."""
     return [
         F.count("*").alias("bar_count"),
-        F.sum("close").cast(SUM_TYPE).alias("close_sum"),
+        F.sum("close").cast(sum_type).alias("close_sum"),
         F.count("close").alias("close_count"),
-        F.sum("open").cast(SUM_TYPE).alias("open_sum"),
+        F.sum("open").cast(sum_type).alias("open_sum"),
         F.count("open").alias("open_count"),
         F.sum("volume").alias("total_volume"),
     ]

@@ -99,7 +99,8 @@ def merge_bars(table: Table, changes: DataFrame) -> None:
             .where("stored_at IS NULL OR landed_at >= stored_at")
             .withColumn("merge_action", F.when(F.col("archived"), "updated").otherwise("inserted"))
         )
-        table.upsert(_logged(table, accepted), BAR_KEY)
+        logged = _logged(table, accepted)
+    table.upsert(logged, BAR_KEY, listed_in=logged)
 
 
 def insert_missing(table: Table, candidates: DataFrame) -> None:

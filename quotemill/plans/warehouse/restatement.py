@@ -1,9 +1,13 @@
 """The nightly job: bring the bar table and the rankings made from it up to date."""
 
+from dataclasses import replace
+from math import lcm
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.analyses import PROFIT, SMA, VOLUME, measure_together, metric
+from quotemill.functions.exact import TICKS_PER_UNIT, count_sort_key, to_ticks
+from quotemill.operators.analyses import PROFIT, SMA, VOLUME, Analysis, measure_together, metric
 from quotemill.operators.ranking import RANK_ORDER, rank_symbols
 from quotemill.operators.sizes import has_many_values
 from quotemill.operators.windows import (
@@ -24,9 +28,9 @@ from quotemill.plans.warehouse.bar_table import (
     served_bars,
     with_report_hour,
 )
+from quotemill.sources.tables import small_splits
 from quotemill.storage import Table, materialize, output_folder
 
-ANALYSES = (SMA, PROFIT, VOLUME)
 RANKING_KEY = ["analysis", "window_end", "symbol"]
 # Every window of the three analyses is made of two such panes.
 PANES = Windows(5, 5)
@@ -42,12 +46,13 @@ def nightly_restatement(
     if it had no bar in that window then. A repeated or resumed run gives the same.
     """
     warehouse_dir = output_folder(spark, "warehouse", output_dir)
-    bars = open_bar_table(spark, data_dir, warehouse_dir)
-    rankings = open_rankings(bars, warehouse_dir)
-    merge_bars(bars, polled_bars(spark, data_dir))
-    insert_missing(bars, served_bars(spark, data_dir))
-    with changes_for(rankings, bars) as changed:
-        restate(rankings, bars, changed)
+    with small_splits(spark):
+        bars = open_bar_table(spark, data_dir, warehouse_dir)
+        rankings = open_rankings(bars, warehouse_dir)
+        merge_bars(bars, polled_bars(spark, data_dir))
+        insert_missing(bars, served_bars(spark, data_dir))
+        with changes_for(rankings, bars) as changed:
+            restate(rankings, bars, changed)
     return rankings.read().drop("report_date", "hour")
 
 
@@ -73,14 +78,35 @@ def restate(rankings: Table, bars: Table, changed_bars: DataFrame) -> None:
     fresh = _ranked(bars_around(bars, touched), touched.select("window_end"))
     stored = rankings.read(rankings.partitions_of(touched))
     as_built = stored.select(*RANKING_KEY, "old_metric", "old_rank")
-    rankings.upsert(fresh.join(as_built, RANKING_KEY, "left"), RANKING_KEY)
+    # No bar ever leaves the table, so the fresh rows replace a touched window as a whole.
+    rankings.upsert(fresh.join(as_built, RANKING_KEY, "left"), ["window_end"], listed_in=touched)
 
 
 def _ranked(bars: DataFrame, window_ends: DataFrame | None = None) -> DataFrame:
-    panes = PANES.assign(bars, "ts", "pane").groupBy("pane_start", "symbol").agg(*totals())
-    rows = measure_together(panes, ANALYSES)
-    rows = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(ANALYSES))
+    analyses = (
+        _mean_of_ticks(SMA, "bigint(close_sum)"),
+        _mean_of_ticks(PROFIT, "bigint(close_sum) - bigint(open_sum)"),
+        VOLUME,
+    )
+    ticks = bars.withColumns({name: to_ticks(F.col(name)) for name in ("open", "close")})
+    panes = PANES.assign(ticks, "ts", "pane").groupBy("pane_start", "symbol").agg(*totals("bigint"))
+    rows = measure_together(panes, analyses)
+    rows = rows.select("analysis", *WINDOW, *RANK_ORDER, metric(analyses))
     if window_ends is not None:
         rows = only_windows(rows, window_ends)
     ranked = rank_symbols(rows, has_many_values(bars, "symbol"), ["window_end", "analysis"])
     return with_report_hour(ranked)
+
+
+def _mean_of_ticks(analysis: Analysis, total: str) -> Analysis:
+    """``analysis`` for final bars, whose metric is the mean of a ``total`` in ticks.
+
+    A window has at most one final bar per symbol and minute. Scaled by a multiple of every possible
+    count, the means are whole numbers, which rank exactly without any decimal division.
+    """
+    scale = lcm(*range(1, analysis.windows.length + 1))
+    return replace(
+        analysis,
+        values=lambda: {analysis.metric: F.expr(f"({total}) / (bar_count * {TICKS_PER_UNIT})")},
+        sort_key=lambda: count_sort_key(F.expr(f"({total}) * ({scale} div bar_count)")),
+    )

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DataType
 
-from quotemill import jobs
+from quotemill import jobs, storage
 from quotemill.operators.analyses import VOLUME
 from quotemill.plans.ingest.polls import pack_polls
 from quotemill.plans.signals.moving_averages import crossovers
@@ -122,6 +122,22 @@ def test_a_restatement_that_died_after_merging_is_finished(
     assert untouched and file_states(yesterday) == untouched
 
 
+def test_a_restatement_ranks_close_means_exactly_and_caches_no_upsert(spark, tmp_path, monkeypatch):
+    high, higher = "999999999.9998", "999999999.9999"
+    bars = [row for n in range(10) for row in series(f"S{n}", [high, *[higher] * n])]
+    tied_with_s1 = poll(9, series("A", [high, higher] * 3))
+    data_dir = write_tables(tmp_path, landed_bars=bars, poll_files=[tied_with_s1])
+    monkeypatch.setattr(storage, "cached", Mock(wraps=storage.cached))
+
+    rankings = jobs.nightly_restatement(spark, data_dir)
+
+    averages = rankings.where(f"analysis = 'sma' AND window_end = '{exchange_time(10)}'")
+    leaders = [(rank, f"S{10 - rank}", rank) for rank in range(1, 9)]
+    rest = [(9, "A", None), (10, "S1", 9), (11, "S0", 10)]
+    assert tuples(averages, "rank", "symbol", "old_rank") == leaders + rest
+    storage.cached.assert_not_called()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(WORK_FOLDER_SETTING) in path for path in files)
