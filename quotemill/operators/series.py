@@ -1,12 +1,17 @@
 """Final bars as time series. A symbol has at most 1,440 a day, however often it was polled."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, in_session, minutes
 from quotemill.functions.exact import Ratio
-from quotemill.operators.sizes import HotRows, has_many_values, in_hot_group
+from quotemill.operators.sequences import Step, in_sequence
+from quotemill.operators.sizes import HotRows, has_many_values, in_hot_group, tasks_for
 from quotemill.operators.windows import overlapping_days, within_day
+from quotemill.sources.tables import small_splits
+from quotemill.storage import materialize
 
 
 def with_trade_date(bars: DataFrame) -> DataFrame:
@@ -23,6 +28,17 @@ def long_histories(raw: DataFrame) -> HotRows:
     return has_many_values(raw, "bar_time") and in_hot_group(raw, "symbol")
 
 
+def through_history(bars: DataFrame, steps: Mapping[str, Step], hot: HotRows) -> DataFrame:
+    """Add a column for each of ``steps``, taking every symbol's bars of all dates in time order.
+
+    Spark would size the tasks by compressed bytes, of which a sorted history has very few. So the
+    bars are stored and counted, and a larger archive gets more tasks rather than larger ones.
+    """
+    with small_splits(bars.sparkSession):
+        stored = materialize(bars)
+    return in_sequence(stored, ["symbol"], ["ts"], steps, hot, tasks_for(stored))
+
+
 def session_bars(bars: DataFrame) -> DataFrame:
     """The bars of regular trading hours."""
     return bars.where(in_session(F.col("ts")))

@@ -9,8 +9,13 @@ from quotemill.functions.clock import minute_number
 from quotemill.functions.exact import Ratio
 from quotemill.functions.indicators import as_doubles
 from quotemill.operators.decay import decayed_sums
-from quotemill.operators.sequences import in_sequence, previous, so_far
-from quotemill.operators.series import long_histories, through_the_day, with_trade_date
+from quotemill.operators.sequences import previous, so_far
+from quotemill.operators.series import (
+    long_histories,
+    through_history,
+    through_the_day,
+    with_trade_date,
+)
 from quotemill.sources.bars import BAR_KEY, final_bars, read_final_bars
 from quotemill.sources.tables import read_archive
 
@@ -81,7 +86,7 @@ def fading_average(raw: DataFrame, period: int = 10) -> DataFrame:
     """
     bars = final_bars(raw).select(*BAR_KEY, "close", minute_number(F.col("ts")).alias("minute"))
     steps = {"close_before": previous("close"), "minute_before": previous("minute")}
-    paired = in_sequence(bars, ["symbol"], ["ts"], steps, long_histories(raw))
+    paired = through_history(bars, steps, long_histories(raw))
 
     factor = (period - 1) / (period + 1)
     change = F.expr("close - close_before") * F.pow(factor, F.expr("minute - minute_before"))

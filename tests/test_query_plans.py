@@ -1,15 +1,19 @@
 """Properties of the physical plans that matter on a large archive."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import jobs
 from quotemill.operators.analyses import PROFIT, RSI, SMA, VOLUME, arrival_panes, needed_by
+from quotemill.operators.sizes import rows_per_task
 from quotemill.operators.strength import minute_ranges
 from quotemill.plans.reports.rankings import rank_strengths
 from quotemill.plans.reports.replay import replay_reports
 from quotemill.plans.warehouse.rollups import session_totals
 from quotemill.sources.bars import dated_bars, read_final_bars, typed_bars
 from quotemill.sources.tables import read_archive
+from tests.building import series, write_tables
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -80,3 +84,16 @@ def test_no_nested_loops_python_or_single_tasks(spark, small_dir, plan_of, job):
     plan = plan_of(getattr(jobs, job)(spark, small_dir))
     for operator in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert operator not in plan
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("job", ["exponential_moving_average"])
+def test_histories_are_smoothed_in_tasks_of_bounded_size(spark, tmp_path, job):
+    bars = [row for n in range(100) for row in series(f"S{n}", [1, n + 3, 2] * 4)]
+    data_dir = write_tables(tmp_path, landed_bars=bars)
+
+    smoothed = getattr(jobs, job)(spark, data_dir)
+
+    tasks = smoothed.select("symbol", F.spark_partition_id().alias("task")).toPandas()
+    assert 12 * tasks.groupby("task")["symbol"].nunique().max() <= 3 * rows_per_task(spark)
+    assert_matches_sql(smoothed, job, data_dir)
