@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from quotemill.functions.indicators import as_doubles, gain, loss
 from quotemill.operators.decay import decayed_sums
 from quotemill.operators.sequences import in_sequence, position, previous, so_far
-from quotemill.operators.series import long_histories, through_the_day, with_trade_date
+from quotemill.operators.series import (
+    long_histories,
+    through_history,
+    through_the_day,
+    with_trade_date,
+)
 from quotemill.operators.sizes import in_hot_group
 from quotemill.operators.strength import with_trailing_rsi
 from quotemill.sources.bars import BAR_KEY, dated_bars, final_bars, read_final_bars
@@ -89,7 +94,7 @@ def wilder_rsi(raw: DataFrame, period: int = 10) -> DataFrame:
     """
     bars = final_bars(raw).select(*BAR_KEY, "close")
     steps = {"bar_no": position(), "before": previous("close")}
-    numbered = in_sequence(bars, ["symbol"], ["ts"], steps, long_histories(raw))
+    numbered = through_history(bars, steps, long_histories(raw))
 
     factor = (period - 1) / period
     first_average = period + 1

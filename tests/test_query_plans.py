@@ -87,7 +87,7 @@ def test_no_nested_loops_python_or_single_tasks(spark, small_dir, plan_of, job):
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("job", ["exponential_moving_average"])
+@pytest.mark.parametrize("job", ["exponential_moving_average", "smoothed_rsi"])
 def test_histories_are_smoothed_in_tasks_of_bounded_size(spark, tmp_path, job):
     bars = [row for n in range(100) for row in series(f"S{n}", [1, n + 3, 2] * 4)]
     data_dir = write_tables(tmp_path, landed_bars=bars)
